@@ -42,11 +42,6 @@ def hour_start(day: Column, hour: Column) -> Column:
     return day.cast("timestamp_ntz") + F.make_dt_interval(hours=hour)
 
 
-def hours_since_epoch(time: Column | str) -> Column:
-    """The number of the clock hour that holds ``time``, counted from 1970-01-01."""
-    return F.unix_date(F.to_date(time)).cast("bigint") * HOURS_PER_DAY + F.hour(time)
-
-
 def iso_weekday(day: Column | str) -> Column:
     """1 for Monday to 7 for Sunday."""
     return F.weekday(day) + 1

@@ -7,21 +7,18 @@ the occasional jam doesn't pull up. Hours and cells with few trips lean on the c
 """
 
 from dataclasses import dataclass
-from datetime import timedelta
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.functions.clock import HOURS_PER_DAY, duration, minutes_between
+from kerbside.functions.clock import HOURS_PER_DAY
 from kerbside.functions.numbers import constants
+from kerbside.operators.cleaning import LONGEST_MINUTES, SHORTEST_MINUTES
 from kerbside.operators.joins import join_lookup
-from kerbside.sources.schemas import DROPOFF_CELL, DROPOFF_TIME, PICKUP_CELL, PICKUP_TIME
+from kerbside.sources.schemas import DROPOFF_CELL, PICKUP_CELL, PICKUP_TIME
 from kerbside.workspace import checkpoint
 
-SHORTEST_MINUTES = 1
-LONGEST_MINUTES = 180
-
 # How many trips it takes for their own evidence to weigh as much as the wider average.
 HOUR_PRIOR_TRIPS = 10
 DAY_TYPE_PRIOR_TRIPS = 100
@@ -32,14 +29,6 @@ _LOG_DISTANCE = "ln(trip_distance + 0.25)"
 _TIME_SLOT = f"hour({PICKUP_TIME}) * 2 + int(weekday({PICKUP_TIME}) >= 5)"
 
 
-def with_duration(trips: DataFrame) -> DataFrame:
-    """The trips of believable duration, with that duration as ``actual_minutes``."""
-    start, end = F.col(PICKUP_TIME), F.col(DROPOFF_TIME)
-    limits = (duration(timedelta(minutes=m)) for m in (SHORTEST_MINUTES, LONGEST_MINUTES))
-    believable = trips.where((end - start).between(*limits))
-    return believable.withColumn("actual_minutes", minutes_between(start, end))
-
-
 @dataclass(frozen=True)
 class DurationModel:
     """Curve coefficients by hour, day type and power, and a table of corrections by cell."""
@@ -50,7 +39,7 @@ class DurationModel:
 
     @classmethod
     def fit(cls, training: DataFrame) -> "DurationModel":
-        """Learn from cleaned trips ``with_duration``, in two scans."""
+        """Learn from cleaned trips that have ``actual_minutes``, in two scans."""
         trips = training.selectExpr("*", "ln(actual_minutes) AS y")
         curves = _fit_curves(trips)
         ends = trips.select(

@@ -1,4 +1,4 @@
-"""When trips happen. All functions take cleaned, capped and geocoded trips.
+"""When trips happen.
 
 The calendar span always runs from the first to the last pickup date of the whole city, and days
 without trips count in full. Each function scans the trips once, into counts, and takes the span
@@ -8,7 +8,7 @@ from those.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbside.functions.clock import DAYS_PER_WEEK, days_spanned, hour_label, iso_weekday
+from kerbside.functions.clock import DAYS_PER_WEEK, days_spanned, hour_label, hour_start, iso_weekday
 from kerbside.operators import tallies
 from kerbside.operators.insights import calendar_span
 from kerbside.workspace import checkpoint
@@ -35,6 +35,42 @@ def trips_per_date_hour(reportable: DataFrame) -> DataFrame:
     )
 
 
+def outages(trips: DataFrame, quiet_share: float = 0.1, min_missing: int = 20) -> DataFrame:
+    """Runs of hours that each have at most ``quiet_share`` of the median for that hour of day.
+
+    The first and last date of the span may be covered only in part, so hours before the first
+    trip and after the last don't count. Nor do runs that lack fewer than ``min_missing`` trips,
+    which chance alone explains.
+    """
+    hour = F.col("hour_of_day").cast("int")
+    hours = checkpoint(
+        trips_per_date_hour(trips).withColumn("start", hour_start(F.col("pickup_date"), hour))
+    )
+    busy = hours.where("number_of_trips > 0")
+    first, last = (busy.agg(end("start")).scalar() for end in (F.min, F.max))
+    quiet = (
+        hours.where(F.col("start").between(first, last))
+        .withColumn("usual", F.median("number_of_trips").over(Window.partitionBy("hour_of_day")))
+        .where(F.col("number_of_trips") <= F.col("usual") * quiet_share)
+    )
+    return (
+        quiet.groupBy(F.session_window("start", "1 hour").alias("run"))
+        .agg(
+            F.expr("count(*) AS hours"),
+            F.expr("sum(number_of_trips) AS recorded_trips"),
+            F.expr("sum(usual) AS usual_trips"),
+        )
+        .where(F.expr("usual_trips - recorded_trips") >= min_missing)
+        .selectExpr(
+            "run.start AS outage_start",
+            "run.end AS outage_end",
+            "hours",
+            "recorded_trips",
+            "usual_trips",
+        )
+    )
+
+
 def peak_hours(reportable: DataFrame, top: int = 3) -> DataFrame:
     """Each pickup zone's ``top`` busiest hours of the day; ties go to the earlier hour."""
     day = tallies.key(reportable, "pickup_date")

@@ -13,6 +13,7 @@ from kerbside.workspace import checkpoint
 
 MIN_TRIPS_PER_BIN = 3
 LOWEST_CREDIBLE_PRICE_PER_MILE = 2.0
+PAYMENT_METHODS = {1: "card", 2: "cash", 3: "no charge", 4: "disputed"}
 
 # Keeps rounding noise from clipping a bin whose fares are all the same.
 _CLIPPING_SLACK = 0.001
@@ -84,6 +85,25 @@ def fare_quartiles(reportable: DataFrame) -> DataFrame:
     return by_zone.toDF("zone", "fares", *quartiles)
 
 
+def payments(reportable: DataFrame) -> DataFrame:
+    """Per pickup borough and payment method: trips, their share, takings and the rate of tips.
+
+    The tip rate is tips over fares, both summed over the paid trips whose tip is known.
+    """
+    methods = F.create_map(*(F.lit(item) for entry in PAYMENT_METHODS.items() for item in entry))
+    method = F.coalesce(methods[F.col("payment_type")], F.lit("unknown"))
+    tippable = "FILTER (WHERE fare_amount > 0 AND tip_amount IS NOT NULL)"
+    totals = reportable.groupBy(
+        F.col("pickup_borough").alias("borough"), method.alias("payment_method")
+    ).agg(
+        F.expr("count(*) AS number_of_trips"),
+        F.expr("sum(total_amount) AS takings"),
+        F.expr(f"try_divide(sum(tip_amount) {tippable}, sum(fare_amount) {tippable}) AS tip_rate"),
+    )
+    in_borough = F.sum("number_of_trips").over(Window.partitionBy("borough"))
+    return totals.withColumn("share_of_trips", F.col("number_of_trips") / in_borough)
+
+
 def clipped_fares(
     cleaned: DataFrame,
     rules: TripRules = DEFAULT_RULES,

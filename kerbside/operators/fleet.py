@@ -118,21 +118,46 @@ def empty_moves(
     )
 
 
-def activity(trips: DataFrame) -> DataFrame:
-    """Per taxi: trips, active days, first and last pickup and where the last trip ended.
-
-    No aggregate depends on the order of the rows, so ``trips`` may be a stream with late rows.
-    """
+def overlapping_trips(trips: DataFrame, slice_length: timedelta) -> DataFrame:
+    """Per taxi that has any: the pickups that precede the dropoff of the trip before."""
     return (
-        trips.where("taxi_id IS NOT NULL")
+        with_previous_trip(trips, slice_length)
         .groupBy("taxi_id")
         .agg(
-            F.expr("count(*) AS number_of_trips"),
-            F.size(F.collect_set(F.to_date(PICKUP_TIME))).alias("active_days"),
-            F.min(PICKUP_TIME).alias("first_pickup"),
-            F.max(PICKUP_TIME).alias("last_pickup"),
-            F.max(F.struct(PICKUP_TIME, DROPOFF_CELL))[DROPOFF_CELL].alias("last_dropoff_cell"),
+            F.expr("count(*) + 1 AS number_of_trips"),
+            F.expr(f"count_if({PICKUP_TIME} < previous.time) AS overlapping_trips"),
         )
+        .where("overlapping_trips > 0")
+        .selectExpr("*", "overlapping_trips / number_of_trips AS overlap_share")
+    )
+
+
+def activity(trips: DataFrame) -> DataFrame:
+    """Per taxi: trips, active dates, first and last pickup and where the last trip ended."""
+    single_trips = trips.where("taxi_id IS NOT NULL").selectExpr(
+        "taxi_id",
+        "1 AS number_of_trips",
+        f"{PICKUP_TIME} AS first_pickup",
+        f"{PICKUP_TIME} AS last_pickup",
+        f"{DROPOFF_CELL} AS last_dropoff_cell",
+    )
+    return _total_activity(single_trips, F.collect_set(F.to_date("first_pickup")))
+
+
+def merge_activity(activities: DataFrame) -> DataFrame:
+    """Combine rows of ``activity`` into one per taxi. Their order doesn't matter."""
+    return _total_activity(activities, F.array_distinct(F.flatten(F.collect_list("active_dates"))))
+
+
+def _total_activity(rows: DataFrame, dates: Column) -> DataFrame:
+    latest = F.max(F.struct("last_pickup", "last_dropoff_cell"))
+    return rows.groupBy("taxi_id").agg(
+        F.expr("sum(number_of_trips) AS number_of_trips"),
+        F.size(dates).alias("active_days"),
+        F.expr("min(first_pickup) AS first_pickup"),
+        F.expr("max(last_pickup) AS last_pickup"),
+        latest["last_dropoff_cell"].alias("last_dropoff_cell"),
+        dates.alias("active_dates"),
     )
 
 

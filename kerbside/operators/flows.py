@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.functions.clock import hour_label
-from kerbside.operators import tallies
+from kerbside.operators import cleaning, insights, tallies
+from kerbside.operators.order_statistics import exact_quantiles
 from kerbside.workspace import checkpoint
 
 
@@ -16,9 +17,7 @@ def dropoff_rollup(reportable: DataFrame) -> DataFrame:
     )
     levels = zones.rollup("borough", "zone").agg(
         F.expr("decode(grouping_id(), 0, 'zone', 1, 'borough', 'city') AS level"),
-        tallies.trip_count(zones).alias("number_of_dropoffs"),
-        tallies.average_fare(zones).alias("average_total_fare"),
-        tallies.average_distance(zones).alias("average_trip_distance"),
+        *insights.dropoff_stats(zones),
     )
     siblings = Window.partitionBy("level", F.expr("CASE WHEN level = 'zone' THEN borough END"))
     dropoffs = F.col("number_of_dropoffs")
@@ -73,3 +72,18 @@ def net_flow_by_hour(reportable: DataFrame) -> DataFrame:
         "number_of_dropoffs",
         F.expr("number_of_dropoffs - number_of_pickups AS net_inflow"),
     )
+
+
+def travel_times(reportable: DataFrame) -> DataFrame:
+    """Per pair of zones, the median and 90th percentile of believable durations.
+
+    Durations are taken in started minutes, which leaves at most 180 values per pair to shuffle.
+    """
+    quantiles = {"median_minutes": 0.5, "slow_minutes": 0.9}
+    by_pair = exact_quantiles(
+        cleaning.with_duration(reportable),
+        ["pickup_zone", "dropoff_zone"],
+        F.ceil("actual_minutes"),
+        quantiles,
+    )
+    return by_pair.withColumnRenamed("group_size", "number_of_trips")

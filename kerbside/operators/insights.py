@@ -6,7 +6,7 @@ also accepts a tally of those trips that has the keys it groups by.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.functions.clock import days_spanned, hour_label
@@ -31,13 +31,18 @@ def pickups_by(rows: DataFrame, level: str, name: str = "zone") -> DataFrame:
     return tallies.count_by(rows, f"pickup_{level}").toDF(name, "number_of_pickups")
 
 
-def dropoff_stats_by(rows: DataFrame, level: str, within: Sequence[str] = ()) -> DataFrame:
-    """Dropoffs, average fare and average distance per ``zone`` or ``borough``."""
-    stats = tallies.group_by(rows, *within, f"dropoff_{level}").agg(
+def dropoff_stats(rows: DataFrame) -> list[Column]:
+    """Aggregates: the number of dropoffs, their average fare and their average distance."""
+    return [
         tallies.trip_count(rows).alias("number_of_dropoffs"),
         tallies.average_fare(rows).alias("average_total_fare"),
         tallies.average_distance(rows).alias("average_trip_distance"),
-    )
+    ]
+
+
+def dropoff_stats_by(rows: DataFrame, level: str, within: Sequence[str] = ()) -> DataFrame:
+    """The ``dropoff_stats`` per ``zone`` or ``borough``, optionally ``within`` further keys."""
+    stats = tallies.group_by(rows, *within, f"dropoff_{level}").agg(*dropoff_stats(rows))
     return stats.withColumnRenamed(f"dropoff_{level}", level)
 
 
@@ -46,15 +51,15 @@ def trips_by_zone_pair(rows: DataFrame) -> DataFrame:
     return tallies.count_by(rows, "pickup_zone", "dropoff_zone", name="number_of_dropoffs")
 
 
-def rank_dropoffs(zone_pairs: DataFrame, top: int = TOP_DROPOFFS) -> DataFrame:
-    """Keep each pickup zone's ``top`` rows of ``trips_by_zone_pair``; ties go to the first name."""
+def rank_dropoffs(zone_pairs: DataFrame) -> DataFrame:
+    """Rank ``trips_by_zone_pair`` from 1 within each pickup zone; ties go to the first name."""
     order = Window.partitionBy("pickup_zone").orderBy(F.desc("number_of_dropoffs"), "dropoff_zone")
-    return zone_pairs.select("*", F.row_number().over(order).alias("rank")).where(f"rank <= {top}")
+    return zone_pairs.withColumn("rank", F.row_number().over(order))
 
 
 def top_dropoffs(rows: DataFrame, top: int = TOP_DROPOFFS) -> DataFrame:
-    """The commonest dropoff zones of each pickup zone, ranked from 1."""
-    return rank_dropoffs(trips_by_zone_pair(rows), top)
+    """The ``top`` commonest dropoff zones of each pickup zone."""
+    return rank_dropoffs(trips_by_zone_pair(rows)).where(F.col("rank") <= top)
 
 
 def calendar_span(rows: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from kerbside.functions.numbers import distance_bin
 from kerbside.sources.schemas import PICKUP_TIME
 
-_MEASURES = {
+MEASURES = {
     "tallied_trips": "count(*)",
     "tallied_fares": "count(fare_amount)",
     "fare_sum": "sum(fare_amount)",
@@ -39,7 +39,7 @@ def group_by(rows: DataFrame, *keys: str) -> GroupedData:
 
 def measures(rows: DataFrame) -> list[Column]:
     """The aggregates that make a tally of ``rows``."""
-    return [F.expr(f"{_total(rows, name)} AS {name}") for name in _MEASURES]
+    return [F.expr(f"{_total(rows, name)} AS {name}") for name in MEASURES]
 
 
 def tally(rows: DataFrame, *keys: str) -> DataFrame:
@@ -74,4 +74,4 @@ def _is_tally(rows: DataFrame) -> bool:
 
 
 def _total(rows: DataFrame, measure: str) -> str:
-    return f"sum({measure})" if _is_tally(rows) else _MEASURES[measure]
+    return f"sum({measure})" if _is_tally(rows) else MEASURES[measure]

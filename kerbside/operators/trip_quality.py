@@ -46,6 +46,25 @@ def repeated_trips(trips: DataFrame) -> DataFrame:
     )
 
 
+def arrival_delays(cleaned: DataFrame) -> DataFrame:
+    """Per pickup date, how many calendar days later its trips arrived, and when the last did.
+
+    A report made the next morning sees only ``same_day``. Trips without an arrival time, or with
+    one before their pickup date, are ``unknown``.
+    """
+    day = F.to_date(PICKUP_TIME)
+    delays = cleaned.withColumn("days", F.datediff(F.to_date("received_at"), day))
+    return delays.groupBy(day.alias("pickup_date")).agg(
+        F.expr("count(*) AS number_of_trips"),
+        F.expr("count_if(days = 0) AS same_day"),
+        F.expr("count_if(days = 1) AS next_day"),
+        F.expr("count_if(days BETWEEN 2 AND 7) AS within_week"),
+        F.expr("count_if(days > 7) AS later"),
+        F.expr("count_if(days IS NULL OR days < 0) AS unknown"),
+        F.expr("max(received_at) AS last_received"),
+    )
+
+
 def cleaning_funnel(
     trips: DataFrame,
     erased_taxis: DataFrame,

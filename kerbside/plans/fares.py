@@ -47,3 +47,10 @@ def clipped_fare_by_distance_bin(
 ) -> DataFrame:
     """The average fare per whole mile once extreme fares have been clipped away."""
     return fares.clipped_fares(TripData(spark, data_dir, rules).cleaned(), rules)
+
+
+def payments_by_borough(
+    spark: SparkSession, data_dir: str, rules: TripRules = DEFAULT_RULES
+) -> DataFrame:
+    """Takings and tips per pickup borough and way of paying, which the fare alone leaves out."""
+    return fares.payments(TripData(spark, data_dir, rules).reportable())

@@ -1,8 +1,11 @@
 """The input tables, and the trips at each stage of cleaning."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbside.operators import cleaning, geocoding
+from kerbside.operators import cleaning, fleet, geocoding
+from kerbside.operators.joins import estimated_bytes
 from kerbside.rules import DEFAULT_RULES, TripRules
 from kerbside.sources.tables import InputFolder
 
@@ -29,3 +32,8 @@ class TripData(InputFolder):
     def reportable(self) -> DataFrame:
         """The capped trips with a zone and a borough at both ends."""
         return geocoding.reportable_trips(self.trips, self.erased_taxis, self.zone_cells, self.rules)
+
+    def slice_length(self) -> timedelta:
+        """The slice of time by which to divide one taxi's trips, given the size of the table."""
+        period = self.rules.period_end - self.rules.period_start
+        return fleet.slice_length_for(estimated_bytes(self.trips), period)

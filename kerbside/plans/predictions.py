@@ -18,7 +18,7 @@ from kerbside.models import (
     tariff,
     zone_clusters,
 )
-from kerbside.operators import tallies
+from kerbside.operators import cleaning, tallies
 from kerbside.plans.inputs import TripData
 from kerbside.rules import DEFAULT_RULES, TripRules
 from kerbside.sources.schemas import PICKUP_TIME
@@ -38,7 +38,7 @@ def trip_duration_model(
     spark: SparkSession, data_dir: str, rules: TripRules = DEFAULT_RULES
 ) -> DataFrame:
     """Predict how long the last week's trips take, next to how long they took."""
-    trips = duration.with_duration(TripData(spark, data_dir, rules).capped())
+    trips = cleaning.with_duration(TripData(spark, data_dir, rules).capped())
     model = duration.DurationModel.fit(trips.where(~_is_held_out(rules)))
     return model.predict(trips.where(_is_held_out(rules))).select(
         "taxi_id", PICKUP_TIME, "trip_distance", "actual_minutes", "predicted_minutes"

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbside.operators import comparison, lookup_quality, trip_quality
+from kerbside.operators import comparison, demand, fleet, lookup_quality, trip_quality
 from kerbside.plans.inputs import TripData
 from kerbside.rules import DEFAULT_RULES, TripRules
 from kerbside.sinks import files
@@ -66,3 +66,25 @@ def resent_days_equal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell which days of a second delivery differ from the first and need to be reprocessed."""
     data = TripData(spark, data_dir)
     return comparison.resent_days(data.trips, data.resent_trips)
+
+
+def arrival_delays_by_day(
+    spark: SparkSession, data_dir: str, rules: TripRules = DEFAULT_RULES
+) -> DataFrame:
+    """Show how late each day's trips arrived, to decide how long to wait before reporting."""
+    return trip_quality.arrival_delays(TripData(spark, data_dir, rules).cleaned())
+
+
+def outage_periods(
+    spark: SparkSession, data_dir: str, rules: TripRules = DEFAULT_RULES
+) -> DataFrame:
+    """Find the stretches of hours in which far fewer trips were recorded than usual."""
+    return demand.outages(TripData(spark, data_dir, rules).cleaned())
+
+
+def overlapping_trips_by_taxi(
+    spark: SparkSession, data_dir: str, rules: TripRules = DEFAULT_RULES
+) -> DataFrame:
+    """Find the ids that start trips before finishing the last, as meters that share an id do."""
+    data = TripData(spark, data_dir, rules)
+    return fleet.overlapping_trips(data.capped(), data.slice_length())

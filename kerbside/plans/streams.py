@@ -1,10 +1,11 @@
-"""Jobs that replay stored trips through the streams in ``kerbside.streaming``.
+"""Jobs that bring the live tables of ``kerbside.streaming`` up to date.
 
-A replay builds up a live table from history and shows that a stream agrees with its batch
-counterpart. To follow files that are really arriving, give the same streams an inbox of your own.
+Given an ``inbox``, a job processes the Parquet files that have arrived in ``<inbox>/trips`` since
+its last run with the same ``output_dir``, and stops; it is meant to be run on a schedule. Without
+one, it replays the stored trips in their order of arrival, which builds a table up from history.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,67 +15,89 @@ from kerbside.operators import cleaning
 from kerbside.plans.inputs import TripData
 from kerbside.rules import DEFAULT_RULES, TripRules
 from kerbside.sources import deliveries
-from kerbside.sources.schemas import CORE_COLUMNS
+from kerbside.sources.schemas import CORE_COLUMNS, trip_schema
 from kerbside.streaming import tables
 from kerbside.streaming.arrivals import Inbox, catch_up
 from kerbside.streaming.live_table import LiveTable
 from kerbside.workspace import output_folder
 
-DELIVERIES = 3
+REPLAY_DELIVERIES = 3
 
 
-class Replay(TripData):
-    """An input folder whose ``trips`` are a stream, delivered in the order in which they arrived."""
+class ArrivingTrips(TripData):
+    """An input folder whose ``trips`` are a stream, from an inbox or from a replay."""
 
     def __init__(
         self,
-        spark: SparkSession,
-        data_dir: str,
-        rules: TripRules,
+        stored: TripData,
+        table_name: str,
         output_dir: str | None,
-        name: str,
+        inbox: str | None,
         further_columns: Sequence[str] = (),
     ) -> None:
-        super().__init__(spark, data_dir, rules)
-        self.folder = f"{output_folder(spark, output_dir)}/live/{name}"
+        super().__init__(stored.spark, stored.path, stored.rules)
+        self.folder = f"{output_folder(self.spark, output_dir)}/live/{table_name}"
+        self._stored = stored
+        self._inbox = inbox
         self._columns = (*CORE_COLUMNS, *further_columns)
-        self._feeds: list[tuple[Inbox, Sequence[DataFrame]]] = []
+        self._replays: list[tuple[Inbox, list[DataFrame]]] = []
 
     @cached_property
     def trips(self) -> DataFrame:
-        """The stored trips as a stream."""
-        cuts = deliveries.even_cuts(self.rules, DELIVERIES)
-        parts = deliveries.split_by_arrival(TripData(self.spark, self.path).trips, cuts)
-        return self.feed("trips", [part.select(*self._columns) for part in parts.values()])
-
-    def feed(self, name: str, parts: Sequence[DataFrame]) -> DataFrame:
-        """A stream on which ``run`` will make ``parts`` arrive, one per delivery."""
-        inbox = Inbox(self.spark, f"{self.folder}/inbox/{name}", parts[0].schema)
-        self._feeds.append((inbox, parts))
-        return inbox.stream()
+        """The arriving trips."""
+
+        def by_arrival() -> list[DataFrame]:
+            cuts = deliveries.even_cuts(self.rules, REPLAY_DELIVERIES)
+            parts = deliveries.split_by_arrival(self._stored.trips, cuts)
+            return [part.select(*self._columns) for part in parts.values()]
+
+        return self._stream("trips", trip_schema(self._columns), by_arrival)
 
-    def run(self, table: LiveTable) -> DataFrame:
-        """Make the deliveries in turn, and return the table as it is at the end.
+    @cached_property
+    def requests(self) -> DataFrame:
+        """The arriving erasure requests.
 
-        The stream stops after each delivery and resumes from its checkpoint for the next, as it
-        would on a schedule.
+        The stored list doesn't say when its entries came, so a replay spreads them over the
+        deliveries by a hash. Most then arrive after some of the taxi's trips.
         """
-        for number in range(DELIVERIES):
-            for inbox, parts in self._feeds:
+
+        def spread_evenly() -> list[DataFrame]:
+            turn = F.pmod(F.xxhash64("taxi_id"), F.lit(REPLAY_DELIVERIES))
+            return [self.erased_taxis.where(turn == number) for number in range(REPLAY_DELIVERIES)]
+
+        return self._stream("requests", "taxi_id bigint", spread_evenly)
+
+    def update(self, table: LiveTable) -> DataFrame:
+        """Process everything that has arrived, and return the table.
+
+        A replay stops the stream after each delivery and resumes it from its checkpoint for the
+        next, just as scheduled runs would.
+        """
+        for number in range(REPLAY_DELIVERIES if self._replays else 1):
+            for inbox, parts in self._replays:
                 inbox.deliver(f"delivery_{number}", parts[number])
             catch_up(table.stream)
         return table.read()
 
+    def _stream(self, name: str, schema: str, history: Callable[[], list[DataFrame]]) -> DataFrame:
+        if self._inbox:
+            return Inbox(self.spark, f"{self._inbox}/{name}", schema).stream()
+        inbox = Inbox(self.spark, f"{self.folder}/replay/{name}", schema)
+        self._replays.append((inbox, history()))
+        return inbox.stream()
+
 
 def stream_geocoded_trips(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     rules: TripRules = DEFAULT_RULES,
+    inbox: str | None = None,
 ) -> DataFrame:
     """Clean and geocode trips as they arrive, appending each to a table exactly once."""
-    replay = Replay(spark, data_dir, rules, output_dir, "geocoded_trips")
-    return replay.run(tables.geocoded_trips(replay.reportable(), replay.folder))
+    stored = TripData(spark, data_dir, rules)
+    data = ArrivingTrips(stored, "geocoded_trips", output_dir, inbox)
+    return data.update(tables.geocoded_trips(data.reportable(), data.folder))
 
 
 def stream_distinct_trips(
@@ -82,10 +105,12 @@ def stream_distinct_trips(
     data_dir: str,
     output_dir: str | None = None,
     rules: TripRules = DEFAULT_RULES,
+    inbox: str | None = None,
 ) -> DataFrame:
     """Store each cleaned trip when it first arrives, and suppress the copies that follow."""
-    replay = Replay(spark, data_dir, rules, output_dir, "distinct_trips")
-    return replay.run(tables.distinct_trips(replay.cleaned(), replay.folder))
+    stored = TripData(spark, data_dir, rules)
+    data = ArrivingTrips(stored, "distinct_trips", output_dir, inbox)
+    return data.update(tables.distinct_trips(data.cleaned(), data.folder))
 
 
 def stream_dropoff_stats(
@@ -93,10 +118,12 @@ def stream_dropoff_stats(
     data_dir: str,
     output_dir: str | None = None,
     rules: TripRules = DEFAULT_RULES,
+    inbox: str | None = None,
 ) -> DataFrame:
     """Update the stored dropoff statistics per zone as trips arrive."""
-    replay = Replay(spark, data_dir, rules, output_dir, "dropoff_stats")
-    return replay.run(tables.dropoff_stats(replay.reportable(), replay.folder))
+    stored = TripData(spark, data_dir, rules)
+    data = ArrivingTrips(stored, "dropoff_stats", output_dir, inbox)
+    return data.update(tables.dropoff_stats(data.reportable(), data.folder))
 
 
 def stream_hourly_zone_pickups(
@@ -104,10 +131,12 @@ def stream_hourly_zone_pickups(
     data_dir: str,
     output_dir: str | None = None,
     rules: TripRules = DEFAULT_RULES,
+    inbox: str | None = None,
 ) -> DataFrame:
     """Count pickups, and late ones, per zone and clock hour as trips arrive."""
-    replay = Replay(spark, data_dir, rules, output_dir, "hourly_pickups", ["received_at"])
-    return replay.run(tables.hourly_pickups(replay.reportable(), replay.folder))
+    stored = TripData(spark, data_dir, rules)
+    data = ArrivingTrips(stored, "hourly_pickups", output_dir, inbox, ["received_at"])
+    return data.update(tables.hourly_pickups(data.reportable(), data.folder))
 
 
 def stream_top_dropoffs(
@@ -115,10 +144,12 @@ def stream_top_dropoffs(
     data_dir: str,
     output_dir: str | None = None,
     rules: TripRules = DEFAULT_RULES,
+    inbox: str | None = None,
 ) -> DataFrame:
     """Update each zone's five commonest destinations as trips arrive."""
-    replay = Replay(spark, data_dir, rules, output_dir, "top_dropoffs")
-    return replay.run(tables.top_dropoffs(replay.reportable(), replay.folder))
+    stored = TripData(spark, data_dir, rules)
+    data = ArrivingTrips(stored, "top_dropoffs", output_dir, inbox)
+    return data.update(tables.top_dropoffs(data.reportable(), data.folder))
 
 
 def stream_taxi_activity(
@@ -126,10 +157,12 @@ def stream_taxi_activity(
     data_dir: str,
     output_dir: str | None = None,
     rules: TripRules = DEFAULT_RULES,
+    inbox: str | None = None,
 ) -> DataFrame:
     """Update each taxi's totals and last known cell as trips arrive."""
-    replay = Replay(spark, data_dir, rules, output_dir, "taxi_activity")
-    return replay.run(tables.taxi_activity(replay.capped(), replay.folder))
+    stored = TripData(spark, data_dir, rules)
+    data = ArrivingTrips(stored, "taxi_activity", output_dir, inbox)
+    return data.update(tables.taxi_activity(data.capped(), data.folder))
 
 
 def stream_erasure_requests(
@@ -137,15 +170,15 @@ def stream_erasure_requests(
     data_dir: str,
     output_dir: str | None = None,
     rules: TripRules = DEFAULT_RULES,
+    inbox: str | None = None,
 ) -> DataFrame:
     """Update the fare-by-distance report as trips arrive and as taxis ask to be forgotten.
 
-    The erasure list doesn't say when its entries came, so they are spread over the deliveries by
-    a hash. Most therefore arrive when some of the taxi's trips have been counted already.
+    Requests arrive in ``<inbox>/requests`` as Parquet files with a ``taxi_id`` column. The taxis
+    of the standing list are then left out from the start; a replay makes them the requests.
     """
-    replay = Replay(spark, data_dir, rules, output_dir, "fares_with_erasure")
-    trips = cleaning.keep_with_distance(cleaning.keep_in_period(replay.trips, rules))
-    turn = F.pmod(F.xxhash64("taxi_id"), F.lit(DELIVERIES))
-    parts = [replay.erased_taxis.where(turn == number) for number in range(DELIVERIES)]
-    requests = replay.feed("requests", parts)
-    return replay.run(tables.fares_with_erasure(trips, requests, replay.folder))
+    stored = TripData(spark, data_dir, rules)
+    data = ArrivingTrips(stored, "fares_with_erasure", output_dir, inbox)
+    candidates = data.retained() if inbox else data.trips
+    trips = cleaning.keep_with_distance(cleaning.keep_in_period(candidates, rules))
+    return data.update(tables.fares_with_erasure(trips, data.requests, data.folder))

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.operators import demand, fleet, flows, insights
-from kerbside.operators.joins import estimated_bytes
 from kerbside.plans.inputs import TripData
 from kerbside.rules import DEFAULT_RULES, TripRules
 
@@ -74,6 +73,11 @@ def empty_moves_between_zones(
 ) -> DataFrame:
     """Count the moves that taxis make between fares, by pair of zones, with the idle time."""
     data = TripData(spark, data_dir, rules)
-    period = rules.period_end - rules.period_start
-    slice_length = fleet.slice_length_for(estimated_bytes(data.trips), period)
-    return fleet.empty_moves(data.capped(), data.zone_cells, slice_length)
+    return fleet.empty_moves(data.capped(), data.zone_cells, data.slice_length())
+
+
+def zone_pair_travel_times(
+    spark: SparkSession, data_dir: str, rules: TripRules = DEFAULT_RULES
+) -> DataFrame:
+    """How long the ride between two zones usually takes, and how long on a bad day."""
+    return flows.travel_times(TripData(spark, data_dir, rules).reportable())

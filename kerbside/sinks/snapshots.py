@@ -1,10 +1,8 @@
 """A Parquet table whose next content is computed from its current content."""
 
-from collections.abc import Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from kerbside import filesystem
@@ -42,8 +40,8 @@ class SnapshotTable:
         return self.spark.read.schema(schema).parquet(self._folder(self._current["version"]))
 
     def with_rows(self, rows: DataFrame) -> DataFrame:
-        """The stored rows, if there are any, together with ``rows``."""
-        return self.read().unionByName(rows) if self.exists() else rows
+        """``rows`` together with the same columns of the stored rows, if there are any."""
+        return self.read().select(rows.columns).union(rows) if self.exists() else rows
 
     def commit(self, rows: DataFrame, **notes: Any) -> None:
         """Make ``rows`` the table's content."""
@@ -53,19 +51,6 @@ class SnapshotTable:
         filesystem.write_json(self.spark, self._marker(version), marker)
         self._current = marker
 
-    def upsert(self, changes: DataFrame, keys: Sequence[str], **notes: Any) -> None:
-        """Replace the rows with the keys in ``changes``, one row per key, and add the new ones."""
-        if self.exists():
-            stored = self.read().withColumn("is_change", F.lit(False))
-            newest_first = Window.partitionBy(*keys).orderBy(F.desc("is_change"))
-            changes = (
-                stored.unionByName(changes.withColumn("is_change", F.lit(True)))
-                .withColumn("age", F.row_number().over(newest_first))
-                .where("age = 1")
-                .drop("is_change", "age")
-            )
-        self.commit(changes, **notes)
-
     def _folder(self, version: int) -> str:
         return f"{self.path}/slot_{version % 2}"
 

@@ -1,6 +1,7 @@
 """Structured Streaming queries that keep tables current while trip files arrive.
 
 None of them uses a watermark. Meters report up to twelve days late and wrong clocks send times
-years ahead, so any watermark would drop real trips. State is bounded by the reporting period
-instead, because trips outside it are filtered out before they reach a stateful step.
+years ahead, so any watermark would drop real trips. Without one, Spark's state store could never
+evict a row and would only hold a second copy of the stored table. So the table itself is the
+state: each batch is reduced to totals and merged into it.
 """

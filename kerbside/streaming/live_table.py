@@ -1,6 +1,6 @@
 """A stream together with the table that it maintains, exactly once across restarts."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -8,51 +8,69 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from kerbside.sinks.snapshots import SnapshotTable
 
+Transform = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class LiveTable:
     """``stream`` is ready to start with any trigger, and ``read`` gives the table as it stands.
 
-    The table lies in ``<folder>/table`` and the stream's progress in ``<folder>/checkpoint``.
+    The table and the stream's checkpoint share a folder and belong together: to start afresh,
+    use a new folder.
     """
 
     stream: DataStreamWriter
     read: Callable[[], DataFrame]
 
 
+def checkpointed(rows: DataFrame, folder: str) -> DataStreamWriter:
+    """A writer that keeps its progress in ``folder``."""
+    return rows.writeStream.option("checkpointLocation", f"{folder}/checkpoint")
+
+
 def appended(rows: DataFrame, folder: str) -> LiveTable:
     """Append a stream to a Parquet table. Spark's file log hides the files of a failed batch."""
     path = f"{folder}/table"
-    stream = _writer(rows, folder, "append").format("parquet").option("path", path)
+    stream = checkpointed(rows, folder).format("parquet").option("path", path)
     return LiveTable(stream, lambda: rows.sparkSession.read.schema(rows.schema).parquet(path))
 
 
-def upserted(aggregate: DataFrame, folder: str, keys: Sequence[str]) -> LiveTable:
-    """Upsert the changed rows of a streaming aggregate after each batch.
+def accumulated(
+    rows: DataFrame, folder: str, total: Transform, merge: Transform, view: Transform
+) -> LiveTable:
+    """Keep running totals of a stream in a stored table.
 
-    The rows are running totals rather than increments, so a replayed batch does no harm.
+    ``total`` reduces a batch to one row per key. ``merge`` is given those rows together with the
+    stored ones and reduces them to one row per key again. ``view`` picks what readers see.
     """
-    return maintained(
-        aggregate, folder, "update", lambda table, changes, _: table.upsert(changes, keys)
-    )
-
-
-def maintained(
-    rows: DataFrame,
-    folder: str,
-    output_mode: str,
-    apply_batch: Callable[[SnapshotTable, DataFrame, int], None],
-) -> LiveTable:
-    """Call ``apply_batch(table, batch, batch_id)`` for each batch; after a stop, maybe twice."""
     spark, path = rows.sparkSession, f"{folder}/table"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        apply_batch(SnapshotTable(spark, path), batch, batch_id)
+        merge_once(SnapshotTable(spark, path), total(batch), batch_id, merge)
+
+    def read() -> DataFrame:
+        table = SnapshotTable(spark, path)
+        return view(table.read() if table.exists() else merge(total(no_rows(rows))))
+
+    return LiveTable(checkpointed(rows, folder).foreachBatch(on_batch), read)
 
-    stream = _writer(rows, folder, output_mode).foreachBatch(on_batch)
-    return LiveTable(stream, lambda: SnapshotTable(spark, path).read())
 
+def no_rows(stream: DataFrame) -> DataFrame:
+    """An empty batch of a stream, which gives a table its columns before anything has arrived."""
+    return stream.sparkSession.createDataFrame([], stream.schema)
 
-def _writer(rows: DataFrame, folder: str, output_mode: str) -> DataStreamWriter:
-    writer = rows.writeStream.outputMode(output_mode)
-    return writer.option("checkpointLocation", f"{folder}/checkpoint")
+
+def merge_once(table: SnapshotTable, totals: DataFrame, batch_id: int, merge: Transform) -> None:
+    """Merge a batch's totals into ``table``, unless a run that was stopped has done so already.
+
+    The batch id is committed together with the rows, so a replayed batch is recognised.
+    """
+    last_merged = table.notes.get("batch_id", -1)
+    if batch_id == last_merged:
+        return
+    if batch_id != last_merged + 1:
+        raise RuntimeError(
+            f"{table.path} ends with batch {last_merged}, but the stream is at batch {batch_id}:"
+            " the table and the checkpoint don't belong together"
+        )
+    table.commit(merge(table.with_rows(totals)), batch_id=batch_id)

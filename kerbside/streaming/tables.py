@@ -9,12 +9,20 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kerbside import filesystem
 from kerbside.functions.clock import duration, hour_start
-from kerbside.operators import fleet, insights, tallies
+from kerbside.operators import comparison, fleet, insights, tallies
 from kerbside.operators.geocoding import GEOCODED_COLUMNS
 from kerbside.sinks.snapshots import SnapshotTable
-from kerbside.sources.schemas import CORE_COLUMNS, PICKUP_TIME
-from kerbside.streaming.live_table import LiveTable, appended, maintained, upserted
+from kerbside.sources.schemas import CORE_COLUMNS, DROPOFF_CELL, PICKUP_TIME
+from kerbside.streaming.live_table import (
+    LiveTable,
+    accumulated,
+    appended,
+    checkpointed,
+    merge_once,
+    no_rows,
+)
 
 LATE_AFTER = timedelta(hours=3)
 
@@ -25,44 +33,98 @@ def geocoded_trips(reportable: DataFrame, folder: str) -> LiveTable:
 
 
 def distinct_trips(cleaned: DataFrame, folder: str) -> LiveTable:
-    """The first arrival of every trip, however much later its copies come."""
-    return appended(cleaned.select(*CORE_COLUMNS).dropDuplicates(), folder)
+    """The first arrival of every trip, however much later its copies come.
+
+    Each batch is compared with the earlier ones and stored in a partition of its own, so a
+    replayed batch just writes the same partition again.
+    """
+    trips = cleaned.select(*CORE_COLUMNS)
+    spark, path = trips.sparkSession, f"{folder}/table"
+    filesystem.make_folder(spark, path)
+
+    def stored() -> DataFrame:
+        return spark.read.schema(f"{trips.schema.toDDL()}, batch bigint").parquet(path)
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            if batch_id == 0:
+                first_arrivals = batch.distinct()
+            else:
+                earlier = stored().where(F.col("batch") < batch_id).drop("batch")
+                first_arrivals = comparison.unseen_trips(batch, earlier)
+            first_arrivals.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+        finally:
+            batch.unpersist()
+
+    stream = checkpointed(trips, folder).foreachBatch(on_batch)
+    return LiveTable(stream, lambda: stored().drop("batch"))
 
 
 def dropoff_stats(reportable: DataFrame, folder: str) -> LiveTable:
-    """Dropoffs, average fare and average distance per zone."""
-    return upserted(insights.dropoff_stats_by(reportable, "zone"), folder, ["zone"])
+    """Dropoffs, average fare and average distance per zone, stored with the sums behind them."""
+
+    def merge(totals: DataFrame) -> DataFrame:
+        return totals.groupBy("zone").agg(*insights.dropoff_stats(totals), *tallies.measures(totals))
+
+    return accumulated(
+        reportable.selectExpr("dropoff_zone AS zone", "fare_amount", "trip_distance"),
+        folder,
+        total=lambda batch: tallies.tally(batch, "zone"),
+        merge=merge,
+        view=lambda report: report.drop(*tallies.MEASURES),
+    )
 
 
 def hourly_pickups(
     reportable: DataFrame, folder: str, late_after: timedelta = LATE_AFTER
 ) -> LiveTable:
-    """Pickups per zone and clock hour, and those received over ``late_after`` into the hour."""
+    """Pickups per zone and clock hour, and those received over ``late_after`` after its start."""
     hour = hour_start(F.to_date(PICKUP_TIME), F.hour(PICKUP_TIME))
     is_late = F.expr("received_at - hour_start") > duration(late_after)
-    counts = (
-        reportable.withColumns({"zone": F.col("pickup_zone"), "hour_start": hour})
-        .groupBy("zone", "hour_start")
-        .agg(F.expr("count(*) AS number_of_pickups"), F.count_if(is_late).alias("late_pickups"))
+    keys, counts = ["zone", "hour_start"], ["number_of_pickups", "late_pickups"]
+
+    def total(batch: DataFrame) -> DataFrame:
+        return batch.groupBy(keys).agg(F.count("*"), F.count_if(is_late)).toDF(*keys, *counts)
+
+    return accumulated(
+        reportable.select("pickup_zone", hour, "received_at").toDF(*keys, "received_at"),
+        folder,
+        total=total,
+        merge=lambda totals: totals.groupBy(keys).sum(*counts).toDF(*keys, *counts),
+        view=lambda table: table,
     )
-    return upserted(counts, folder, ["zone", "hour_start"])
 
 
-def top_dropoffs(reportable: DataFrame, folder: str) -> LiveTable:
+def top_dropoffs(reportable: DataFrame, folder: str, top: int = insights.TOP_DROPOFFS) -> LiveTable:
     """The commonest dropoff zones of each pickup zone.
 
-    The state counts all pairs of zones, since any of them may rise into the ranking later.
+    The stored ranking goes on below the ``top``, since any pair may rise into it later.
     """
-
-    def refresh(ranking: SnapshotTable, zone_pairs: DataFrame, _: int) -> None:
-        ranking.commit(insights.rank_dropoffs(zone_pairs))
-
-    return maintained(insights.trips_by_zone_pair(reportable), folder, "complete", refresh)
+    pair = ["pickup_zone", "dropoff_zone"]
+
+    def merge(totals: DataFrame) -> DataFrame:
+        merged = totals.groupBy(pair).agg(F.expr("sum(number_of_dropoffs) AS number_of_dropoffs"))
+        return insights.rank_dropoffs(merged)
+
+    return accumulated(
+        reportable.select(pair),
+        folder,
+        total=insights.trips_by_zone_pair,
+        merge=merge,
+        view=lambda ranking: ranking.where(F.col("rank") <= top),
+    )
 
 
 def taxi_activity(capped: DataFrame, folder: str) -> LiveTable:
     """Each taxi's running totals and where its latest trip ended."""
-    return upserted(fleet.activity(capped), folder, ["taxi_id"])
+    return accumulated(
+        capped.select("taxi_id", PICKUP_TIME, DROPOFF_CELL),
+        folder,
+        total=fleet.activity,
+        merge=fleet.merge_activity,
+        view=lambda taxis: taxis.drop("active_dates"),
+    )
 
 
 def fares_with_erasure(trips: DataFrame, requests: DataFrame, folder: str) -> LiveTable:
@@ -71,21 +133,27 @@ def fares_with_erasure(trips: DataFrame, requests: DataFrame, folder: str) -> Li
     A ledger beside the report holds each taxi's share of each distance bin. A request removes the
     taxi's shares and stays in the ledger to block later ones, so no trip is ever read again.
     """
-    spark = trips.sparkSession
+    spark, report_path = trips.sparkSession, f"{folder}/table"
+    keys = ("taxi_id", "is_request", "distance_bin")
     events = trips.selectExpr("taxi_id", "trip_distance", "fare_amount", "false AS is_request")
     events = events.unionByName(
         requests.where("taxi_id IS NOT NULL").selectExpr("taxi_id", "true AS is_request"),
         allowMissingColumns=True,
     )
 
-    def book(report: SnapshotTable, batch: DataFrame, batch_id: int) -> None:
+    def merge(shares: DataFrame) -> DataFrame:
+        is_erased = F.bool_or("is_request").over(Window.partitionBy("taxi_id"))
+        flagged = tallies.tally(shares, *keys).withColumn("is_erased", is_erased)
+        return flagged.where("is_request OR NOT is_erased").drop("is_erased")
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
         ledger = SnapshotTable(spark, f"{folder}/ledger")
-        if batch_id != ledger.notes.get("batch_id"):
-            keys = ("taxi_id", "is_request", "distance_bin")
-            shares = tallies.tally(ledger.with_rows(tallies.tally(batch, *keys)), *keys)
-            is_erased = F.bool_or("is_request").over(Window.partitionBy("taxi_id"))
-            kept = shares.withColumn("is_erased", is_erased).where("is_request OR NOT is_erased")
-            ledger.commit(kept.drop("is_erased"), batch_id=batch_id)
-        report.commit(insights.fare_by_distance_bin(ledger.read().where("NOT is_request")))
-
-    return maintained(events, folder, "append", book)
+        merge_once(ledger, tallies.tally(batch, *keys), batch_id, merge)
+        report = insights.fare_by_distance_bin(ledger.read().where("NOT is_request"))
+        SnapshotTable(spark, report_path).commit(report)
+
+    def read() -> DataFrame:
+        report = SnapshotTable(spark, report_path)
+        return report.read() if report.exists() else insights.fare_by_distance_bin(no_rows(trips))
+
+    return LiveTable(checkpointed(events, folder).foreachBatch(on_batch), read)
