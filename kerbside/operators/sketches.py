@@ -15,7 +15,7 @@ from kerbside.operators.insights import calendar_span
 from kerbside.sources.schemas import DROPOFF_CELL, PICKUP_CELL, trip_schema
 from kerbside.workspace import checkpoint
 
-# HyperLogLog sizes as powers of two: standard errors of 0.8% (8 kB) and 0.4% (32 kB).
+# HyperLogLog sizes as powers of two: standard errors of 0.8% (16 kB) and 0.4% (64 kB).
 ZONE_SKETCH_BITS = 14
 DAY_SKETCH_BITS = 16
 
