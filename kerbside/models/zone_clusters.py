@@ -49,7 +49,7 @@ def cluster_zones(
 def _k_means(zones: DataFrame, clusters: int, seed: int) -> tuple[DataFrame, list]:
     """The zones with their ``cluster``, and the centres. A run that leaves one empty is redone."""
     points = zones.withColumn("features", array_to_vector("shares"))
-    k_means = KMeans(k=clusters, tol=0.0, maxIter=MAX_ITERATIONS, predictionCol="cluster")
+    k_means = KMeans(k=clusters, tol=1e-9, maxIter=MAX_ITERATIONS, predictionCol="cluster")
     for attempt in range(MAX_ATTEMPTS):
         model = k_means.setSeed(seed + attempt).fit(points)
         if len(model.clusterCenters()) == clusters and all(model.summary.clusterSizes):

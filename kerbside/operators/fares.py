@@ -121,33 +121,37 @@ def clipped_fares(
         .groupBy("distance_bin", F.col("fare_amount").alias("fare"))
         .agg(F.expr("count(*) AS copies"))
     )
+    # Squares are summed around a typical fare, or rounding would swamp a small spread. A mean on a
+    # logarithmic scale stays typical however absurd the fares that are yet to be clipped.
+    bins = counts.groupBy("distance_bin").agg(
+        F.expr("sinh(sum(copies * asinh(fare)) / sum(copies)) AS typical"),
+        F.expr("sum(copies) AS fares"),
+        F.expr("sum(copies) AS kept_before"),
+        F.expr("0 AS passes"),
+        F.expr("double('-inf') AS low"),
+        F.expr("double('inf') AS high"),
+    )
+    spread = F.expr("sqrt(greatest(mean_square - pow(mean_offset, 2), 0))")
+    mean, reach = F.col("mean"), spread * deviations + _CLIPPING_SLACK
+    narrowed = {
+        "passes": F.expr("passes + int(kept < kept_before)"),
+        "kept_before": F.col("kept"),
+        "low": F.greatest("low", mean - reach),
+        "high": F.least("high", mean + reach),
+    }
     moments = [
         F.expr("sum(copies) AS kept"),
         F.expr("sum(copies * fare) / sum(copies) AS mean"),
-        F.expr("sum(copies * fare * fare) / sum(copies) AS mean_square"),
-    ]
-    spread = "sqrt(greatest(mean_square - mean * mean, 0))"
-    reach = f"({float(deviations)!r}D * {spread} + {_CLIPPING_SLACK}D)"
-    narrowed = [
-        f"greatest(low, nanvl(mean - {reach}, NULL), double('-inf')) AS low",
-        f"least(high, mean + {reach}) AS high",
+        F.expr("sum(copies * (fare - typical)) / sum(copies) AS mean_offset"),
+        F.expr("sum(copies * pow(fare - typical, 2)) / sum(copies) AS mean_square"),
     ]
-    bins = (
-        counts.groupBy("distance_bin")
-        .agg(*moments)
-        .selectExpr("*", "kept AS fares", "0 AS passes", "NULL AS low", "NULL AS high")
-    )
-    for _ in range(max_passes):
-        limits = bins.selectExpr("distance_bin", "fares", "passes", "kept AS before", *narrowed)
+    state = bins.columns
+    for _ in range(1 + max_passes):
         limited = join_lookup(
-            counts, limits, "distance_bin", spread_by="fare", lookup_rows=_most_bins(rules)
-        )
-        bins = (
-            limited.where("fare >= low AND fare <= high")
-            .groupBy(*limits.columns)
-            .agg(*moments)
-            .withColumn("passes", F.expr("passes + int(kept < before)"))
+            counts, bins, "distance_bin", spread_by="fare", lookup_rows=_most_bins(rules)
         )
+        within = limited.where("fare >= low AND fare <= high OR isnan(low)")
+        bins = within.groupBy(state).agg(*moments).withColumns(narrowed)
     return bins.select("distance_bin", "fares", "kept", "mean", "passes").toDF(
         "trip_distance", "fares", "kept_fares", "average_total_fare", "rounds"
     )

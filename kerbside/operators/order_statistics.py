@@ -62,7 +62,8 @@ def exact_quantiles(
     def interpolated(share: float) -> Column:
         position = f"({float(share)!r}D * (group_size - 1))"
         lower, upper = value_at(f"floor({position})"), value_at(f"ceil({position})")
-        between = f"{lower} + ({upper} - {lower}) * ({position} - floor({position}))"
+        weight = f"({position} - floor({position}))"
+        between = f"{lower} * (1 - {weight}) + {upper} * {weight}"
         return F.expr(f"CASE WHEN {lower} = {upper} THEN {lower} ELSE {between} END")
 
     return (

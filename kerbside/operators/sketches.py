@@ -4,7 +4,7 @@ Each task summarises its own trips and only the summaries are shuffled.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,15 +12,21 @@ from pyspark.sql import functions as F
 from kerbside.functions.clock import DAYS_PER_WEEK
 from kerbside.operators import tallies
 from kerbside.operators.insights import calendar_span
-from kerbside.sources.schemas import DROPOFF_CELL, PICKUP_CELL, trip_schema
-from kerbside.workspace import checkpoint
+from kerbside.sources.schemas import DROPOFF_CELL, PICKUP_CELL
 
 # HyperLogLog sizes as powers of two: standard errors of 0.8% (16 kB) and 0.4% (64 kB).
 ZONE_SKETCH_BITS = 14
 DAY_SKETCH_BITS = 16
 
+# The largest KLL sketch (1.5 MB). Its standard error in rank is about 0.00002.
+QUANTILE_SKETCH_SIZE = 65535
 DISTANCE_QUANTILES = (0.5, 0.9, 0.99, 0.999, 0.9999)
 
+SKETCHES_PER_MERGE = 1000
+
+# A frequent-items sketch that tracks n items miscounts by at most this many n-ths of all rows.
+_FREQUENT_ITEMS_ERROR = 3.5 * 0.75
+
 
 def taxis_per_zone(reportable: DataFrame) -> DataFrame:
     """Per pickup zone, the exact number of pickups and an estimate of the different taxis."""
@@ -58,69 +64,54 @@ def active_fleet(daily_sketches: DataFrame) -> DataFrame:
 
 
 def distance_quantiles(
-    cleaned: DataFrame, quantiles: Sequence[float] = DISTANCE_QUANTILES, rank_error: float = 0.00005
+    cleaned: DataFrame, quantiles: Sequence[float] = DISTANCE_QUANTILES
 ) -> DataFrame:
-    """Distances within ``rank_error`` of each quantile's rank, labelled ``p50``, ``p99.9``, ..."""
-    accuracy = math.ceil(1 / rank_error)
+    """Distances within 0.0001 of each quantile's rank, labelled ``p50``, ``p99.9`` and so on."""
+    summary = _summarise(
+        cleaned,
+        sketch=F.kll_sketch_agg_double("trip_distance", QUANTILE_SKETCH_SIZE),
+        merge=F.kll_merge_agg_double("sketch", QUANTILE_SKETCH_SIZE),
+    )
+    distances = F.kll_sketch_get_quantile_double("sketch", F.lit(list(quantiles)))
     labels = F.lit([f"p{100 * share:g}" for share in quantiles])
     return (
-        cleaned.agg(
-            F.percentile_approx("trip_distance", list(quantiles), accuracy).alias("distances"),
-            F.expr("count(*) AS number_of_trips"),
-        )
-        .select(F.posexplode("distances"), "number_of_trips")
-        .select(labels[F.col("pos")], "col", "number_of_trips")
+        summary.select(F.posexplode(F.when(F.col("size") > 0, distances)), "size")
+        .select(labels[F.col("pos")], "col", "size")
         .toDF("quantile", "trip_distance", "number_of_trips")
     )
 
 
-def frequent_routes(
-    trips: DataFrame, support: float = 0.0003, error: float = 0.0001, chunk_rows: int = 500_000
-) -> DataFrame:
+def frequent_routes(trips: DataFrame, support: float = 0.0003, error: float = 0.0001) -> DataFrame:
     """The cell-to-cell routes that carry at least ``support`` of the trips with both cells.
 
-    Counts are too low by at most ``error`` of all trips and never too high, so no route with less
-    than ``support - error`` appears. Each task keeps a Misra-Gries summary of ``1 / error``
-    counters and folds ``chunk_rows`` trips at a time into it (Agarwal et al., "Mergeable
-    Summaries", 2012), so the long tail of rare routes is never shuffled.
+    Counts are off by at most half of ``error``, as a share of those trips, and no route with less
+    than ``support - error`` appears. The long tail of rare routes is never shuffled.
     """
-    if not 0 < error < support:
-        raise ValueError(f"error must lie between 0 and the support, not at {error}")
-    route = [PICKUP_CELL, DROPOFF_CELL]
-    counters = math.ceil(1 / error)
-
-    def summarise(batches: Iterator) -> Iterator:
-        import numpy as np
-        import pyarrow as pa
-
-        def fold(tables: list[pa.Table]) -> pa.Table:
-            merged = pa.concat_tables(tables).group_by(route, use_threads=False)
-            merged = merged.aggregate([("trips", "sum")])
-            counts = merged["trips_sum"].to_numpy()
-            if len(counts) > counters:
-                counts = counts - np.partition(counts, -counters - 1)[-counters - 1]
-            return merged.select(route).append_column("trips", [counts]).filter(counts > 0)
-
-        pending, seen, folded = [], 0, 0
-        for batch in batches:
-            once_each = np.ones(len(batch), dtype=np.int64)
-            pending.append(pa.table(batch).append_column("trips", [once_each]))
-            seen += len(batch)
-            if seen - folded >= chunk_rows:
-                pending, folded = [fold(pending)], seen
-        if seen:
-            summary = fold(pending)
-            # A row without a route holds the trips that the counters gave up, so totals stay exact.
-            rest = {"trips": seen - int(summary["trips"].to_numpy().sum())}
-            yield from summary.to_batches()
-            yield pa.RecordBatch.from_pylist([rest], schema=summary.schema)
-
-    routes = trips.select(*route).where(" AND ".join(f"{cell} IS NOT NULL" for cell in route))
-    summaries = routes.mapInArrow(summarise, f"{trip_schema(route)}, trips bigint")
-    totals = checkpoint(summaries.groupBy(*route).agg(F.expr("sum(trips) AS estimated_trips")))
-    return totals.withColumn("all_trips", totals.agg(F.sum("estimated_trips")).scalar()).where(
-        F.col(PICKUP_CELL).isNotNull()
-        & (F.col("estimated_trips") >= F.col("all_trips") * (support - error))
+    if not 0 < error <= support / 2:
+        raise ValueError(f"error must be positive and at most half the support, not {error}")
+    tracked = math.ceil(_FREQUENT_ITEMS_ERROR / (error / 2))
+    most_routes = math.ceil(1 / (support - error))
+
+    # A cell text may hold any character, so the length of the first tells where the second begins.
+    routes = trips.selectExpr(
+        f"concat({PICKUP_CELL}, {DROPOFF_CELL}, ' ', length({PICKUP_CELL})) AS route"
+    ).where("route IS NOT NULL")
+    summary = _summarise(
+        routes,
+        sketch=F.expr(f"approx_top_k_accumulate(route, {tracked})"),
+        merge=F.expr(f"approx_top_k_combine(sketch, {tracked})"),
+    )
+    return (
+        summary.selectExpr(f"inline(approx_top_k_estimate(sketch, {most_routes}))", "size")
+        .where(F.col("count") >= F.col("size") * (support - error / 2))
+        .withColumn("cut", F.expr("int(substring_index(item, ' ', -1))"))
+        .withColumn("cells", F.regexp_replace("item", r" \d+\z", ""))
+        .selectExpr(
+            f"left(cells, cut) AS {PICKUP_CELL}",
+            f"substr(cells, cut + 1) AS {DROPOFF_CELL}",
+            "count AS estimated_trips",
+            "size AS all_trips",
+        )
     )
 
 
@@ -134,3 +125,14 @@ def repeatable_sample(rows: DataFrame, fraction: float, seed: int = 0) -> DataFr
         raise ValueError(f"fraction must lie between 0 and 1, not at {fraction}")
     hashed = F.xxhash64(F.lit(seed).cast("bigint"), *sorted(rows.columns))
     return rows.where(F.shiftrightunsigned(hashed, 11) < round(fraction * 2**53))
+
+
+def _summarise(rows: DataFrame, sketch: Column, merge: Column) -> DataFrame:
+    """One row with a ``sketch`` of all ``rows`` and their exact number, ``size``.
+
+    A large scan has far too many tasks for one to merge all their sketches, so they are merged in
+    groups first.
+    """
+    groups = rows.groupBy(F.expr(f"spark_partition_id() DIV {SKETCHES_PER_MERGE}"))
+    partial = groups.agg(sketch.alias("sketch"), F.expr("count(*) AS size"))
+    return partial.agg(merge.alias("sketch"), F.expr("sum(size) AS size"))
