@@ -75,7 +75,7 @@ def distance_quantiles(
     distances = F.kll_sketch_get_quantile_double("sketch", F.lit(list(quantiles)))
     labels = F.lit([f"p{100 * share:g}" for share in quantiles])
     return (
-        summary.select(F.posexplode(F.when(F.col("size") > 0, distances)), "size")
+        summary.select(F.posexplode(distances), "size")
         .select(labels[F.col("pos")], "col", "size")
         .toDF("quantile", "trip_distance", "number_of_trips")
     )
@@ -128,11 +128,13 @@ def repeatable_sample(rows: DataFrame, fraction: float, seed: int = 0) -> DataFr
 
 
 def _summarise(rows: DataFrame, sketch: Column, merge: Column) -> DataFrame:
-    """One row with a ``sketch`` of all ``rows`` and their exact number, ``size``.
+    """A ``sketch`` of all ``rows`` and their exact number, ``size``; no row if there are none.
 
     A large scan has far too many tasks for one to merge all their sketches, so they are merged in
     groups first.
     """
     groups = rows.groupBy(F.expr(f"spark_partition_id() DIV {SKETCHES_PER_MERGE}"))
     partial = groups.agg(sketch.alias("sketch"), F.expr("count(*) AS size"))
-    return partial.agg(merge.alias("sketch"), F.expr("sum(size) AS size"))
+    # An ungrouped aggregate would also run on no sketches at all, which the merge can't handle.
+    merged = partial.groupBy(F.lit("all")).agg(merge.alias("sketch"), F.expr("sum(size) AS size"))
+    return merged.select("sketch", "size")

@@ -1,8 +1,7 @@
-SELECT column_name, count(*) AS row_count, count(*) - count(value) AS null_count,
-       count(DISTINCT value) AS distinct_count
-FROM (
-    SELECT COLUMNS(['taxi_id', 'tpep_pickup_datetime', 'trip_distance', 'fare_amount',
-                    'pickup_h3_index', 'dropoff_h3_index'])::VARCHAR
-    FROM trips
-) UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
-GROUP BY column_name
+SELECT column_name, profile.* FROM (
+    SELECT {'row_count': count(*),
+            'null_count': count(*) - count(COLUMNS(*)),
+            'distinct_count': count(DISTINCT COLUMNS(*))}
+    FROM (SELECT taxi_id, tpep_pickup_datetime, trip_distance, fare_amount,
+                 pickup_h3_index, dropoff_h3_index FROM trips)
+) UNPIVOT (profile FOR column_name IN (COLUMNS(*)))
