@@ -3,12 +3,13 @@
 Every algorithm first reduces the trips to one leg per pair of cells, so even the busiest cell has
 no more legs than there are cells. It then iterates on a table with one row per cell. The legs stay
 cached where they are, partitioned by the cell that they lead to, and while the cell table is small
-enough to broadcast, a step shuffles nothing. The cell table is checkpointed every few steps, so a
-lost executor costs a few steps and never another scan of the trips.
+enough to broadcast, a step shuffles nothing. The cell table is checkpointed after every step, so a
+lost executor costs that step and never another scan of the trips.
 """
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,113 +21,134 @@ from kerbside.sources.schemas import DROPOFF_CELL, PICKUP_CELL
 from kerbside.workspace import checkpoint
 
 SHORT_TRIP_MILES = 1.0
-STEPS_PER_CHECKPOINT = 5
-EDGES_PER_PARTITION = 1_000_000
+FEWEST_EDGES_PER_PARTITION = 50_000
+MOST_EDGES_PER_PARTITION = 2_000_000
 
-# A node that is no cell: cell keys are hex digits.
-_POOL = "pool"
+# A node that is no cell: cells are numbered from zero.
+_POOL = -1
 
 
-def legs(trips: DataFrame) -> DataFrame:
-    """Per ``source`` and ``target`` cell, the number of ``trips`` and their mean ``length``."""
-    return trips.groupBy(
-        F.col(PICKUP_CELL).alias("source"), F.col(DROPOFF_CELL).alias("target")
-    ).agg(F.expr("count(*) AS trips"), F.expr("avg(trip_distance) AS length"))
+@dataclass(frozen=True)
+class CellGraph:
+    """The trips between the cells that the lookup lists, however often or incompletely.
 
+    ``names`` gives each of the ``size`` listed cells a number, its ``node``. Numbers are much
+    cheaper to iterate on than text, and they rise with the text, so they break ties the same way.
+    ``legs`` holds, per ``source`` and ``target`` node, the ``trips`` and their mean ``length``.
+    """
+
+    names: DataFrame
+    size: int
+    legs: DataFrame
+
+    @classmethod
+    def of(cls, trips: DataFrame, zone_cells: DataFrame) -> "CellGraph":
+        """Build the graph in one scan of the trips."""
+        cells = geocoding.listings(zone_cells).select("cell").distinct().orderBy("cell")
+        # The checkpoint fixes the numbers, which another computation might hand out differently.
+        names = checkpoint(cells.withColumn("node", F.monotonically_increasing_id()))
+        size = names.count()
+        legs = (
+            geocoding.join_both_ends(trips, names, "inner", lookup_rows=size)
+            .groupBy("pickup_node", "dropoff_node")
+            .agg(F.count("*"), F.avg("trip_distance"))
+            .toDF("source", "target", "trips", "length")
+        )
+        return cls(names, size, checkpoint(legs))
+
+    def trip_ends(self) -> DataFrame:
+        """The ``pickups`` and ``dropoffs`` of each ``node`` that has any."""
+        return checkpoint(
+            self.legs.selectExpr("stack(2, source, trips, 0L, target, 0L, trips) AS (node, out, in)")
+            .groupBy("node")
+            .agg(F.sum("out").alias("pickups"), F.sum("in").alias("dropoffs"))
+        )
 
-def listed_legs(trips: DataFrame, zone_cells: DataFrame) -> DataFrame:
-    """The ``legs`` between cells that the lookup lists, however often or incompletely."""
-    cells = geocoding.listings(zone_cells).select("cell")
-    return legs(geocoding.join_both_ends(trips, cells, "left_semi"))
+    def look_up(self, rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+        """Join two tables that each have at most one row per node; ``key`` may be a hot node."""
+        return join_lookup(rows, table, key, how, spread_by="node", lookup_rows=self.size)
+
+    def named(self, rows: DataFrame, **columns: str) -> DataFrame:
+        """Add columns of cell text, each given as ``<new column>=<column of nodes>``."""
+        for text, node in columns.items():
+            rows = self.look_up(rows, self.names.toDF(text, node), node, "left")
+        return rows
 
 
 def short_hops(trips: DataFrame, miles: float = SHORT_TRIP_MILES) -> DataFrame:
     """The trips between two different cells that are short enough to make them neighbours."""
-    return trips.where((F.col("trip_distance") <= miles) & F.expr(f"{PICKUP_CELL} <> {DROPOFF_CELL}"))
+    return trips.where(F.col("trip_distance") <= miles).where(f"{PICKUP_CELL} <> {DROPOFF_CELL}")
 
 
-def flow_rank(cell_legs: DataFrame, steps: int = 20, damping: float = 0.85) -> DataFrame:
+def flow_rank(graph: CellGraph, steps: int = 20, damping: float = 0.85) -> DataFrame:
     """PageRank of the cells after ``steps`` steps, with legs weighted by their trips.
 
     Besides what flows along legs, every cell gets an equal share of the undamped score and of the
     score of dead ends, the cells without pickups. An extra node, the pool, holds that share for
     the coming step. This makes a step one join and one sum, with no total to compute in between.
     """
-    flows = checkpoint(cell_legs.select("source", "target", "trips"))
-    cells = checkpoint(
-        flows.selectExpr("stack(2, source, trips, 0L, target, 0L, trips) AS (cell, out, in)")
-        .groupBy("cell")
-        .agg(F.sum("out").alias("pickups"), F.sum("in").alias("number_of_dropoffs"))
+    nodes = graph.trip_ends()
+    size, dead_ends = nodes.selectExpr("greatest(count(*), 1)", "count_if(pickups = 0)").first()
+    first_share = (1 - damping + damping * dead_ends / size) / size
+    scores = nodes.select("node", F.lit(1 / size).alias("score")).union(
+        nodes.sparkSession.range(0, 1, numPartitions=1).select(F.lit(_POOL), F.lit(first_share))
+    )
+    received = F.expr("sum(score * weight)")
+    with _cached_by_target(checkpoint(_flow_weights(graph.legs, nodes, size, damping))) as edges:
+        for _ in range(steps):
+            passed_on = _at_source(edges, scores, size + 1)
+            scores = checkpoint(passed_on.groupBy("target").agg(received).toDF("node", "score"))
+    return graph.named(graph.look_up(nodes, scores, "node"), cell="node").selectExpr(
+        "cell", "dropoffs AS number_of_dropoffs", "score"
     )
-    size, dead_ends = cells.selectExpr("greatest(count(*), 1)", "count_if(pickups = 0)").first()
 
-    pickups = cells.select("cell", "pickups")
-    along_legs = _at_source(flows, pickups, size).select(
+
+def _flow_weights(legs: DataFrame, nodes: DataFrame, size: int, damping: float) -> DataFrame:
+    """The ``weight`` with which each ``source`` passes its score to each ``target`` in a step."""
+    along_legs = _at_source(legs, nodes.select("node", "pickups"), size).select(
         "source", "target", (F.expr("trips / pickups") * damping).alias("weight")
     )
-    to_cells = along_legs.union(cells.select(F.lit(_POOL), "cell", F.lit(1.0)))
+    to_cells = along_legs.union(nodes.select(F.lit(_POOL), "node", F.lit(1.0)))
     # What reaches a dead end in this step is shared out in the next, so the pool collects it now.
+    dead_ends = nodes.where("pickups = 0").selectExpr("node AS target")
     stranded = join_lookup(
-        to_cells,
-        cells.where("pickups = 0").selectExpr("cell AS target"),
-        "target",
-        "left_semi",
-        spread_by="source",
-        lookup_rows=size,
+        to_cells, dead_ends, "target", "left_semi", spread_by="source", lookup_rows=size
     )
     to_pool = (
         stranded.select("source", (F.col("weight") * damping).alias("weight"))
-        .union(cells.select("cell", F.lit(1 - damping)))
+        .union(nodes.select("node", F.lit(1 - damping)))
         .groupBy("source")
         .agg(F.lit(_POOL).alias("target"), (F.sum("weight") / size).alias("weight"))
     )
-
-    first_share = (1 - damping + damping * dead_ends / size) / size
-    scores = cells.select("cell", F.lit(1 / size).alias("score")).union(
-        cells.sparkSession.range(1).select(F.lit(_POOL), F.lit(first_share))
-    )
-    received = F.expr("sum(score * weight)")
-    with _cached_by_target(to_cells.unionByName(to_pool), flows.count()) as edges:
-        for done in range(0, steps, STEPS_PER_CHECKPOINT):
-            for _ in range(min(STEPS_PER_CHECKPOINT, steps - done)):
-                passed_on = _at_source(edges, scores, size + 1)
-                scores = passed_on.groupBy("target").agg(received).toDF("cell", "score")
-            scores = checkpoint(scores)
-    return cells.join(scores, "cell").select("cell", "number_of_dropoffs", "score")
+    return to_cells.unionByName(to_pool)
 
 
-def distances_from_hub(cell_legs: DataFrame) -> DataFrame:
+def distances_from_hub(graph: CellGraph) -> DataFrame:
     """The shortest chain of legs from the cell with most pickups to every cell it can reach.
 
     This is Bellman-Ford, run until no distance improves. Only cells that have just improved
     offer new distances; an edge from each cell to itself carries its best distance so far.
     """
-    roads = checkpoint(cell_legs)
-    cells = checkpoint(
-        roads.selectExpr("stack(2, source, trips, target, 0L) AS (cell, trips)")
-        .groupBy("cell")
-        .agg(F.expr("sum(trips) AS pickups"))
-    )
-    size = cells.count()
-    hub = cells.orderBy(F.desc("pickups"), "cell").limit(1)
-    moves = roads.where("source <> target").select("source", "target", "length")
-    stays = cells.selectExpr("cell", "cell", "0D")
+    nodes = graph.trip_ends()
+    hub = checkpoint(nodes.orderBy(F.desc("pickups"), "node").limit(1))
+    moves = graph.legs.where("source <> target").select("source", "target", "length")
+    stays = nodes.selectExpr("node", "node", "0D")
 
-    reached = hub.selectExpr("cell", "0D AS distance", "true AS improved")
+    reached = hub.selectExpr("node", "0D AS distance", "true AS improved")
     best = F.expr("min(distance + length)")
     improved = F.expr("NOT min(distance + length) <=> min(distance) FILTER (WHERE source = target)")
-    with _cached_by_target(moves.union(stays), roads.count()) as edges:
+    with _cached_by_target(moves.union(stays)) as edges:
         while not reached.where("improved").isEmpty():
-            for _ in range(STEPS_PER_CHECKPOINT):
-                offers = _at_source(edges, reached, size).where("improved OR source = target")
-                reached = offers.groupBy("target").agg(best, improved).toDF(*reached.columns)
-            reached = checkpoint(reached)
+            offers = _at_source(edges, reached, graph.size).where("improved OR source = target")
+            reached = checkpoint(offers.groupBy("target").agg(best, improved).toDF(*reached.columns))
 
-    direct = _at_source(moves, hub, 1).selectExpr("target AS cell", "length AS direct_distance")
-    return reached.selectExpr("cell", "distance AS shortest_distance").join(direct, "cell", "left")
+    direct = _at_source(moves, hub, 1).selectExpr("target AS node", "length")
+    return graph.named(graph.look_up(reached, direct, "node", "left"), cell="node").selectExpr(
+        "cell", "distance AS shortest_distance", "length AS direct_distance"
+    )
 
 
-def catchments(cell_legs: DataFrame) -> DataFrame:
+def catchments(graph: CellGraph) -> DataFrame:
     """The connected sets of cells that arise when each is linked to its commonest target.
 
     As every cell has at most one link, all chains of a set end in the same loop or dead end.
@@ -135,38 +157,39 @@ def catchments(cell_legs: DataFrame) -> DataFrame:
     on the way. The smallest cell of the loop is then a label that the whole set agrees on.
     """
     links = checkpoint(
-        cell_legs.groupBy("source")
+        graph.legs.groupBy("source")
         .agg(F.expr("min(struct(-trips, target)).target AS target"))
-        .selectExpr("stack(2, source, target, target, NULL) AS (cell, top_dropoff)")
-        .groupBy("cell")
-        .agg(F.expr("max(top_dropoff) AS top_dropoff"))
+        .selectExpr("stack(2, source, target, target, NULL) AS (node, link)")
+        .groupBy("node")
+        .agg(F.expr("max(link) AS link"))
     )
-    size = links.count()
 
-    def look_up(rows: DataFrame, key: str, *columns: str) -> DataFrame:
-        there = rows.selectExpr(f"cell AS {key}", *(f"{c} AS {c}_there" for c in columns))
-        return join_lookup(rows, there, key, spread_by="cell", lookup_rows=size)
+    def follow(rows: DataFrame, key: str, *columns: str) -> DataFrame:
+        there = rows.selectExpr(f"node AS {key}", *(f"{c} AS {c}_there" for c in columns))
+        return graph.look_up(rows, there, key)
 
     def leap(rows: DataFrame) -> DataFrame:
-        return look_up(rows, "ahead", "ahead", "lowest").selectExpr(
-            "cell",
-            "top_dropoff",
+        return follow(rows, "ahead", "ahead", "lowest").selectExpr(
+            "node",
+            "link",
             "ahead_there AS ahead",
             "least(lowest, lowest_there) AS lowest",
             "lowest_there AS label",
         )
 
-    labelled = links.selectExpr("*", "coalesce(top_dropoff, cell) AS ahead", "cell AS lowest")
+    labelled = links.selectExpr("*", "coalesce(link, node) AS ahead", "node AS lowest")
     while True:
         labelled = checkpoint(leap(leap(labelled)))
-        if look_up(labelled, "top_dropoff", "label").where("label <> label_there").isEmpty():
+        if follow(labelled, "link", "label").where("label <> label_there").isEmpty():
             break
 
     sets = labelled.groupBy("label").agg(
-        F.expr("min(cell) AS catchment"), F.expr("count(*) AS catchment_cells")
+        F.expr("min(node) AS first_node"), F.expr("count(*) AS catchment_cells")
+    )
+    members = graph.look_up(labelled, sets, "label")
+    return graph.named(members, cell="node", top_dropoff="link", catchment="first_node").select(
+        "cell", "top_dropoff", "catchment", "catchment_cells"
     )
-    members = join_lookup(labelled, sets, "label", spread_by="cell", lookup_rows=size)
-    return members.select("cell", "top_dropoff", "catchment", "catchment_cells")
 
 
 def spread_zones(hops: DataFrame, zone_cells: DataFrame) -> DataFrame:
@@ -188,11 +211,12 @@ def spread_zones(hops: DataFrame, zone_cells: DataFrame) -> DataFrame:
         .groupBy("source", "source_zone", "target")
         .agg(F.expr("count(*) AS trips"))
     )
-    link_count, size = links.selectExpr("count(*)", "count(DISTINCT target)").first()
+    unknown = links.selectExpr("target AS node").distinct()
+    size = unknown.count()
 
     def elect(neighbours: DataFrame) -> DataFrame:
         # The earliest step wins, so electing a cell again gives the result that it already has.
-        return (
+        return checkpoint(
             neighbours.groupBy(
                 "target",
                 F.expr("coalesce(source_zone, zone) AS zone"),
@@ -202,32 +226,29 @@ def spread_zones(hops: DataFrame, zone_cells: DataFrame) -> DataFrame:
             .where("zone IS NOT NULL")
             .groupBy("target")
             .agg(F.expr("min(struct(step, -votes, zone, votes)) AS winner"))
-            .selectExpr("target AS cell", "winner.zone", "winner.step", "winner.votes")
+            .selectExpr("target AS node", "winner.zone", "winner.step", "winner.votes")
         )
 
-    with _cached_by_target(links, link_count) as edges:
+    with _cached_by_target(links) as edges:
         proposed, steps = elect(edges.selectExpr("*", "NULL AS zone", "NULL AS step")), 1
-        while True:
-            for _ in range(STEPS_PER_CHECKPOINT):
-                proposed, steps = elect(_at_source(edges, proposed, size, "left")), steps + 1
-            proposed = checkpoint(proposed)
-            if proposed.where(F.col("step") == steps).isEmpty():
-                break
+        while not proposed.where(F.col("step") == steps).isEmpty():
+            proposed, steps = elect(_at_source(edges, proposed, size, "left")), steps + 1
 
-    unknown = links.selectExpr("target AS cell").distinct()
-    return unknown.join(proposed, "cell", "left").withColumnRenamed("step", "round_no")
+    return unknown.join(proposed, "node", "left").toDF("cell", "zone", "round_no", "votes")
 
 
-def _at_source(edges: DataFrame, cells: DataFrame, size: int, how: str = "inner") -> DataFrame:
-    """Give each edge the columns of its source's row in ``cells``, which has at most ``size``."""
-    sources = cells.withColumnRenamed("cell", "source")
+def _at_source(edges: DataFrame, nodes: DataFrame, size: int, how: str = "inner") -> DataFrame:
+    """Give each edge the columns of its source's row in ``nodes``, which has at most ``size``."""
+    sources = nodes.withColumnRenamed("node", "source")
     return join_lookup(edges, sources, "source", how, spread_by="target", lookup_rows=size)
 
 
 @contextmanager
-def _cached_by_target(edges: DataFrame, count: int) -> Iterator[DataFrame]:
-    cores = edges.sparkSession.sparkContext.defaultParallelism
-    cached = edges.repartition(max(cores, count // EDGES_PER_PARTITION), "target").persist()
+def _cached_by_target(edges: DataFrame) -> Iterator[DataFrame]:
+    count, cores = edges.count(), edges.sparkSession.sparkContext.defaultParallelism
+    worthwhile = min(cores, count // FEWEST_EDGES_PER_PARTITION)
+    partitions = max(worthwhile, count // MOST_EDGES_PER_PARTITION + 1)
+    cached = edges.repartition(partitions, "target").persist()
     try:
         # Once the cache is filled, the planner knows its partitioning and plans no shuffle.
         cached.count()

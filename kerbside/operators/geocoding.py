@@ -47,22 +47,22 @@ def zone_per_cell(zone_cells: DataFrame) -> DataFrame:
 
 
 def join_end(
-    trips: DataFrame, by_cell: DataFrame, end: str, how: str, spread_by: str = PICKUP_TIME
+    trips: DataFrame, by_cell: DataFrame, end: str, how: str, lookup_rows: int | None = None
 ) -> DataFrame:
     """Join a table keyed by ``cell`` to one end of the trips, prefixing its other columns."""
     if end not in TRIP_ENDS:
         raise ValueError(f"a trip end is one of {TRIP_ENDS}, not {end!r}")
     key = f"{end}_h3_index"
     renamed = by_cell.toDF(*(key if c == "cell" else f"{end}_{c}" for c in by_cell.columns))
-    return join_lookup(trips, renamed, key, how, spread_by=spread_by)
+    return join_lookup(trips, renamed, key, how, lookup_rows=lookup_rows)
 
 
 def join_both_ends(
-    trips: DataFrame, by_cell: DataFrame, how: str, spread_by: str = PICKUP_TIME
+    trips: DataFrame, by_cell: DataFrame, how: str, lookup_rows: int | None = None
 ) -> DataFrame:
-    """``join_end`` for the pickup and then the dropoff. The two joins share one broadcast."""
+    """``join_end`` for the pickup and then the dropoff."""
     for end in TRIP_ENDS:
-        trips = join_end(trips, by_cell, end, how, spread_by)
+        trips = join_end(trips, by_cell, end, how, lookup_rows)
     return trips
 
 

@@ -2,14 +2,20 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from kerbside.sources.schemas import PICKUP_TIME
 
 BROADCAST_LIMIT_SETTING = "spark.kerbside.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
-BYTES_PER_ROW = 64
+DEFAULT_BROADCAST_LIMIT = 128 * 1024 * 1024
 SALTS = 32
 
+# How much larger than its files a table may be in memory before its rows have to be counted.
+COMPRESSION_ALLOWANCE = 64
+
+# What a row takes in a broadcast table: its entry, and each number or other value in it.
+_ENTRY_BYTES, _NUMBER_BYTES, _OTHER_VALUE_BYTES = 16, 8, 40
+
 
 def estimated_bytes(table: DataFrame) -> int:
     """Spark's estimate of a table's size, taken from its files without running a job."""
@@ -19,11 +25,21 @@ def estimated_bytes(table: DataFrame) -> int:
 def fits_broadcast(table: DataFrame, rows: float | None = None) -> bool:
     """Whether ``table`` is within the broadcast limit.
 
-    Spark takes an aggregate to be as large as its input, so callers who know how many rows a
-    table has at most pass that as ``rows``.
+    Callers who know how many rows it has at most pass that as ``rows``. Otherwise the size of its
+    files settles the clear cases, and in those between, where compression could hide a large
+    table, its rows are counted.
     """
-    limit = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-    return (estimated_bytes(table) if rows is None else rows * BYTES_PER_ROW) <= int(limit)
+    limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    if rows is None:
+        stored = estimated_bytes(table)
+        if stored > limit or stored * COMPRESSION_ALLOWANCE <= limit:
+            return stored <= limit
+        rows = table.count()
+    widths = (
+        _NUMBER_BYTES if isinstance(field.dataType, NumericType) else _OTHER_VALUE_BYTES
+        for field in table.schema
+    )
+    return rows * (_ENTRY_BYTES + sum(widths)) <= limit
 
 
 def join_lookup(
@@ -46,4 +62,5 @@ def join_lookup(
         return facts.join(F.broadcast(lookup), key, how)
     spread = facts.withColumn("salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
     copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return spread.join(copies, [key, "salt"], how).drop("salt")
+    # Spark's size estimate doesn't see the copies, so without the hint it might broadcast them.
+    return spread.join(copies.hint("merge"), [key, "salt"], how).drop("salt")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.operators import cell_graph
+from kerbside.operators.cell_graph import CellGraph
 from kerbside.plans.inputs import TripData
 from kerbside.rules import DEFAULT_RULES, TripRules
 
@@ -12,7 +13,7 @@ def cell_flow_rank(
 ) -> DataFrame:
     """Score cells by how often a taxi that goes from fare to fare ends up there."""
     data = TripData(spark, data_dir, rules)
-    return cell_graph.flow_rank(cell_graph.listed_legs(data.capped(), data.zone_cells))
+    return cell_graph.flow_rank(CellGraph.of(data.capped(), data.zone_cells))
 
 
 def shortest_distance_from_hub(
@@ -20,7 +21,7 @@ def shortest_distance_from_hub(
 ) -> DataFrame:
     """Estimate road distances from the busiest cell by chaining the trips that were driven."""
     data = TripData(spark, data_dir, rules)
-    return cell_graph.distances_from_hub(cell_graph.listed_legs(data.capped(), data.zone_cells))
+    return cell_graph.distances_from_hub(CellGraph.of(data.capped(), data.zone_cells))
 
 
 def cell_catchments(
@@ -29,7 +30,7 @@ def cell_catchments(
     """Group cells into the neighbourhoods that their commonest short trips tie together."""
     data = TripData(spark, data_dir, rules)
     hops = cell_graph.short_hops(data.capped())
-    return cell_graph.catchments(cell_graph.listed_legs(hops, data.zone_cells))
+    return cell_graph.catchments(CellGraph.of(hops, data.zone_cells))
 
 
 def infer_unmatched_cell_zones(
