@@ -23,13 +23,6 @@ def make_folder(spark: SparkSession, path: str) -> None:
     files.mkdirs(location)
 
 
-def move(spark: SparkSession, path: str, destination: str) -> None:
-    """Give a finished folder its final name, which must not be taken yet."""
-    files, location = _locate(spark, path)
-    if not files.rename(location, _locate(spark, destination)[1]):
-        raise OSError(f"could not move {path} to {destination}")
-
-
 def read_text(spark: SparkSession, path: str) -> str | None:
     """The content of a small UTF-8 file, or ``None`` if there is no such file."""
     files, location = _locate(spark, path)

@@ -30,7 +30,14 @@ def is_within_cap(rules: TripRules = DEFAULT_RULES) -> Column:
 
 
 def keep_in_period(trips: DataFrame, rules: TripRules = DEFAULT_RULES) -> DataFrame:
-    """The trips picked up in the reporting period."""
+    """The trips picked up in the reporting period.
+
+    Spark can't skip Parquet files by wall-clock times. In a table that is partitioned by
+    ``pickup_date``, as a ``DailyTripTable`` is, days outside the period aren't opened at all.
+    """
+    if ("pickup_date", "date") in trips.dtypes:
+        first_day, last_day = rules.period_start.date(), rules.period_end.date()
+        trips = trips.where(F.col("pickup_date").between(first_day, last_day))
     return trips.where(is_in_period(rules))
 
 

@@ -7,7 +7,6 @@ sides go through a single aggregation, so many copies of one row collapse before
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.functions.clock import wall_clock
 from kerbside.operators.joins import fits_broadcast, join_lookup
 from kerbside.sources.schemas import PICKUP_TIME, SchemaError
 from kerbside.workspace import checkpoint
@@ -43,20 +42,19 @@ def tables_equal(left: DataFrame, right: DataFrame) -> bool:
 
 
 def unseen_trips(batch: DataFrame, earlier: DataFrame) -> DataFrame:
-    """The distinct rows of ``batch`` that are not among the ``earlier`` cleaned trips.
+    """The distinct rows of ``batch`` that are not among the ``earlier`` trips.
 
-    The earlier trips may far outnumber the batch, so they are narrowed down before anything is
-    shuffled: to the batch's range of pickup times, which reaches the Parquet scan, and for a
-    batch small enough to broadcast, to the very pickup times that it has.
+    Both have a ``pickup_date``, never null. The earlier trips may far outnumber the batch, so they
+    are narrowed down before anything is shuffled: to the batch's range of dates, for which the scan
+    skips older files, and for a batch small enough to broadcast, to the very times that it has.
     """
-    size, first, last = batch.selectExpr(
-        "count(*)", f"min({PICKUP_TIME})", f"max({PICKUP_TIME})"
-    ).first()
+    size, first, last = batch.selectExpr("count(*)", "min(pickup_date)", "max(pickup_date)").first()
     if not size:
         return batch
-    rivals = earlier.where(F.col(PICKUP_TIME).between(wall_clock(first), wall_clock(last)))
-    if fits_broadcast(batch, size):
-        rivals = rivals.join(F.broadcast(batch.select(PICKUP_TIME)), PICKUP_TIME, "left_semi")
+    rivals = earlier.where(F.col("pickup_date").between(first, last))
+    times = batch.select(PICKUP_TIME)
+    if fits_broadcast(times, size):
+        rivals = rivals.join(F.broadcast(times), PICKUP_TIME, "left_semi")
     copies = count_copies(rivals, batch, sides=("earlier", "batch"))
     return copies.where("earlier_copies = 0").select(batch.columns)
 

@@ -126,34 +126,38 @@ def clipped_fares(
     bins = counts.groupBy("distance_bin").agg(
         F.expr("sinh(sum(copies * asinh(fare)) / sum(copies)) AS typical"),
         F.expr("sum(copies) AS fares"),
-        F.expr("sum(copies) AS kept_before"),
-        F.expr("0 AS passes"),
+        F.expr("sum(copies) AS kept_fares"),
+        F.expr("0 AS rounds"),
         F.expr("double('-inf') AS low"),
         F.expr("double('inf') AS high"),
     )
-    spread = F.expr("sqrt(greatest(mean_square - pow(mean_offset, 2), 0))")
-    mean, reach = F.col("mean"), spread * deviations + _CLIPPING_SLACK
-    narrowed = {
-        "passes": F.expr("passes + int(kept < kept_before)"),
-        "kept_before": F.col("kept"),
-        "low": F.greatest("low", mean - reach),
-        "high": F.least("high", mean + reach),
-    }
+    state = bins.columns
     moments = [
         F.expr("sum(copies) AS kept"),
         F.expr("sum(copies * fare) / sum(copies) AS mean"),
         F.expr("sum(copies * (fare - typical)) / sum(copies) AS mean_offset"),
         F.expr("sum(copies * pow(fare - typical, 2)) / sum(copies) AS mean_square"),
+        F.expr("min(fare) AS cheapest"),
+        F.expr("max(fare) AS dearest"),
     ]
-    state = bins.columns
+    spread = F.expr("sqrt(greatest(mean_square - pow(mean_offset, 2), 0))")
+    mean, reach = F.col("mean"), spread * deviations + _CLIPPING_SLACK
+    narrowed = {
+        "rounds": F.expr("rounds + int(kept < kept_fares)"),
+        "kept_fares": F.col("kept"),
+        "low": F.greatest("low", F.nanvl(mean - reach, "low")),
+        "high": F.least("high", F.nanvl(mean + reach, "high")),
+    }
     for _ in range(1 + max_passes):
         limited = join_lookup(
             counts, bins, "distance_bin", spread_by="fare", lookup_rows=_most_bins(rules)
         )
-        within = limited.where("fare >= low AND fare <= high OR isnan(low)")
-        bins = within.groupBy(state).agg(*moments).withColumns(narrowed)
-    return bins.select("distance_bin", "fares", "kept", "mean", "passes").toDF(
-        "trip_distance", "fares", "kept_fares", "average_total_fare", "rounds"
+        within = limited.where("fare >= low AND fare <= high OR isnan(fare)")
+        bins = checkpoint(within.groupBy(state).agg(*moments).withColumns(narrowed))
+        if bins.where("cheapest < low OR dearest > high").isEmpty():
+            break
+    return bins.selectExpr(
+        "distance_bin AS trip_distance", "fares", "kept_fares", "mean AS average_total_fare", "rounds"
     )
 
 

@@ -1,8 +1,8 @@
 """Following each taxi through its trips.
 
-Every unconfigured meter sends the same id, so one "taxi" can hold a large share of all trips.
-Nothing here therefore orders a taxi's whole history in one task: the work is done per taxi and
-slice of time, and only a row or two per slice go into a window over the taxi.
+Every unconfigured meter sends the same id, so one "taxi" can hold a large share of all trips. The
+history of such an id is never ordered in one task: the work is done per slice of time, and only a
+row or two per slice go into a window over the whole taxi.
 """
 
 from datetime import timedelta
@@ -12,13 +12,18 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.clock import duration, minutes_between
 from kerbside.operators import geocoding
+from kerbside.operators.joins import join_lookup
 from kerbside.sources.schemas import DROPOFF_CELL, DROPOFF_TIME, PICKUP_CELL, PICKUP_TIME
+from kerbside.workspace import checkpoint
 
 LONGEST_BREAK = timedelta(hours=3)
 LONGEST_IDLE_TIME = timedelta(minutes=60)
-BYTES_PER_SLICE = 64 * 1024 * 1024
+
+# An id with more trips than this is cut into slices of time that have about as many.
+TRIPS_PER_SLICE = 250_000
 
 _TRIP_ORDER = (PICKUP_TIME, DROPOFF_TIME, PICKUP_CELL, DROPOFF_CELL)
+_TRIP_IDENTITY = ("taxi_id", *_TRIP_ORDER)
 
 
 def shifts(trips: DataFrame, longest_break: timedelta = LONGEST_BREAK) -> DataFrame:
@@ -26,9 +31,12 @@ def shifts(trips: DataFrame, longest_break: timedelta = LONGEST_BREAK) -> DataFr
 
     Two pickups in one slice of that length can't be further apart, so slices are totalled first.
     """
+    seconds = longest_break // timedelta(seconds=1)
+    if seconds < 1:
+        raise ValueError(f"a break lasts at least a second, not {longest_break}")
     slices = (
         trips.where(f"taxi_id IS NOT NULL AND {PICKUP_TIME} IS NOT NULL")
-        .groupBy("taxi_id", _time_slice(longest_break))
+        .groupBy("taxi_id", _time_slice(seconds))
         .agg(
             F.min(PICKUP_TIME).alias("earliest"),
             F.max(PICKUP_TIME).alias("latest"),
@@ -54,58 +62,72 @@ def shifts(trips: DataFrame, longest_break: timedelta = LONGEST_BREAK) -> DataFr
     )
 
 
-def slice_length_for(trip_bytes: int, period: timedelta) -> timedelta:
-    """A slice of time whose trips suit one task even if a single taxi made all of them."""
-    length = period * min(BYTES_PER_SLICE / max(trip_bytes, 1), 1)
-    return min(max(length, timedelta(seconds=1)), timedelta(days=1))
-
-
-def with_previous_trip(trips: DataFrame, slice_length: timedelta) -> DataFrame:
-    """Each distinct trip but a taxi's first, with the ``previous`` trip's dropoff time and cell.
+def with_previous_trip(trips: DataFrame, trips_per_slice: int = TRIPS_PER_SLICE) -> DataFrame:
+    """Each distinct trip but a taxi's first, with the ``previous`` trip's times and cells.
 
     Trips are ordered by pickup time, dropoff time and cells; those that lack any of these or a
-    taxi id are left out. ``slice_length`` affects only how the work is spread.
+    taxi id are left out. Ordinary taxis take a single shuffle, so the few busy ids are found first
+    and only their trips are sliced. ``trips_per_slice`` affects only how the work is spread.
     """
-    identity = ("taxi_id", *_TRIP_ORDER)
-    distinct = (
-        trips.select(*identity)
-        .where(" AND ".join(f"{name} IS NOT NULL" for name in identity))
-        .distinct()
+    is_complete = " AND ".join(f"{name} IS NOT NULL" for name in _TRIP_IDENTITY)
+    complete = trips.select(*_TRIP_IDENTITY).where(is_complete)
+    second, slices = F.unix_timestamp(PICKUP_TIME), F.count(PICKUP_TIME) / trips_per_slice
+    slice_seconds = F.ceil((F.max(second) - F.min(second) + 1) / slices)
+    busy = checkpoint(
+        trips.groupBy("taxi_id")
+        .agg(F.when(slices > 1, slice_seconds).alias("slice_seconds"))
+        .dropna()
     )
-    dropoff = F.expr(f"struct({DROPOFF_TIME} AS time, {DROPOFF_CELL} AS cell)")
+    busy_ids = busy.count()
+    if not busy_ids:
+        return _link_whole_histories(complete)
+    ordinary = join_lookup(complete, busy, "taxi_id", "left_anti", lookup_rows=busy_ids)
+    crowded = join_lookup(complete, busy, "taxi_id", lookup_rows=busy_ids)
+    return _link_whole_histories(ordinary).unionByName(_link_in_slices(crowded))
+
+
+def _link_whole_histories(trips: DataFrame) -> DataFrame:
+    # Sorting puts copies side by side, so all but the first have their own values before them.
+    linked = trips.withColumn("previous", _trip_before("taxi_id"))
+    return linked.where(F.col("previous") != F.struct(*_TRIP_ORDER))
+
+
+def _link_in_slices(trips: DataFrame) -> DataFrame:
+    # Copies are dropped ahead of the slicing, as any number of them may share one instant.
+    sliced = trips.distinct().select(*_TRIP_IDENTITY, _time_slice(F.col("slice_seconds")))
     in_slice = Window.partitionBy("taxi_id", "slice").orderBy(*_TRIP_ORDER)
-    linked = distinct.select("*", _time_slice(slice_length)).select(
-        *identity,
-        F.lag(dropoff).over(in_slice).alias("previous"),
+    linked = sliced.select(
+        *_TRIP_IDENTITY,
+        _trip_before("taxi_id", "slice").alias("previous"),
         F.lead("slice").over(in_slice).isNull().alias("closes_slice"),
     )
     # The trip that opens a slice follows the one that closed the taxi's slice before.
-    in_taxi = Window.partitionBy("taxi_id").orderBy(*_TRIP_ORDER)
     across_slices = (
         linked.where("previous IS NULL OR closes_slice")
-        .withColumn("before_slice", F.lag(dropoff).over(in_taxi))
+        .withColumn("before_slice", _trip_before("taxi_id"))
         .where("previous IS NULL")
-        .select(*identity, F.col("before_slice").alias("previous"))
+        .select(*_TRIP_IDENTITY, F.col("before_slice").alias("previous"))
     )
     return linked.drop("closes_slice").unionByName(across_slices).where("previous IS NOT NULL")
 
 
+def _trip_before(*within: str) -> Column:
+    return F.lag(F.struct(*_TRIP_ORDER)).over(Window.partitionBy(*within).orderBy(*_TRIP_ORDER))
+
+
 def empty_moves(
-    trips: DataFrame,
-    zone_cells: DataFrame,
-    slice_length: timedelta,
-    longest_idle_time: timedelta = LONGEST_IDLE_TIME,
+    trips: DataFrame, zone_cells: DataFrame, longest_idle_time: timedelta = LONGEST_IDLE_TIME
 ) -> DataFrame:
     """Moves from a dropoff zone to the same taxi's next pickup zone, with their mean idle time."""
-    freed, hired = F.col("previous.time"), F.col(PICKUP_TIME)
+    freed, hired = F.col(f"previous.{DROPOFF_TIME}"), F.col(PICKUP_TIME)
     is_move = (hired - freed).between(duration(timedelta(0)), duration(longest_idle_time))
     # A move is a trip without passengers: it starts where the last fare ended.
     moves = (
-        with_previous_trip(trips, slice_length)
+        with_previous_trip(trips)
         .where(is_move)
         .select(
             PICKUP_TIME,
-            F.col("previous.cell").alias(PICKUP_CELL),
+            F.col(f"previous.{DROPOFF_CELL}").alias(PICKUP_CELL),
             F.col(PICKUP_CELL).alias(DROPOFF_CELL),
             minutes_between(freed, hired).alias("idle_minutes"),
         )
@@ -118,14 +140,14 @@ def empty_moves(
     )
 
 
-def overlapping_trips(trips: DataFrame, slice_length: timedelta) -> DataFrame:
+def overlapping_trips(trips: DataFrame) -> DataFrame:
     """Per taxi that has any: the pickups that precede the dropoff of the trip before."""
     return (
-        with_previous_trip(trips, slice_length)
+        with_previous_trip(trips)
         .groupBy("taxi_id")
         .agg(
             F.expr("count(*) + 1 AS number_of_trips"),
-            F.expr(f"count_if({PICKUP_TIME} < previous.time) AS overlapping_trips"),
+            F.expr(f"count_if({PICKUP_TIME} < previous.{DROPOFF_TIME}) AS overlapping_trips"),
         )
         .where("overlapping_trips > 0")
         .selectExpr("*", "overlapping_trips / number_of_trips AS overlap_share")
@@ -161,9 +183,8 @@ def _total_activity(rows: DataFrame, dates: Column) -> DataFrame:
     )
 
 
-def _time_slice(length: timedelta) -> Column:
-    seconds = length // timedelta(seconds=1)
-    if seconds < 1:
-        raise ValueError(f"a slice of time lasts at least a second, not {length}")
-    elapsed = f"bigint({PICKUP_TIME} - TIMESTAMP_NTZ '0001-01-01 00:00:00')"
-    return F.expr(f"{elapsed} DIV {seconds} AS slice")
+def _time_slice(seconds: Column | int) -> Column:
+    # Whole seconds are rounded towards 1970, so the second before it has to be told apart.
+    is_before_1970 = F.expr(f"{PICKUP_TIME} < TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+    elapsed = F.unix_timestamp(PICKUP_TIME) - is_before_1970.cast("int")
+    return F.floor(elapsed / seconds).alias("slice")

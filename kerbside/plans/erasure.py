@@ -7,7 +7,6 @@ from kerbside.operators import cleaning, erasure, insights
 from kerbside.plans.inputs import TripData
 from kerbside.rules import DEFAULT_RULES, TripRules
 from kerbside.session import run_together
-from kerbside.sinks import files
 from kerbside.sinks.daily_table import DailyTripTable, days_of
 from kerbside.sinks.snapshots import SnapshotTable
 from kerbside.sources import csv_inputs
@@ -28,8 +27,8 @@ def erasure_list_merge(
 ) -> DataFrame:
     """Merge new erasure files into the stored list, and quarantine lines that name no taxi.
 
-    A request that can't be read is still a request, so someone has to follow it up. Returns every
-    listed taxi with the file that added it and its number of requests.
+    A request that can't be read is still a request, so it stays in quarantine for someone to
+    follow up. Returns every listed taxi with the file that added it and its number of requests.
     """
     data, output_dir = TripData(spark, data_dir), output_folder(spark, output_dir)
     requests = csv_inputs.parse_erasure_lines(data.erasure_file_lines)
@@ -38,7 +37,7 @@ def erasure_list_merge(
     run_together(
         spark,
         lambda: record_requests(stored, data.erased_taxis, requests),
-        lambda: files.publish_table(unreadable, f"{output_dir}/quarantine/erasure_lines"),
+        lambda: SnapshotTable(spark, f"{output_dir}/quarantine/erasure_lines").add_new(unreadable),
     )
     return erasure.listed_taxis(stored.read())
 
@@ -71,11 +70,14 @@ def erasure_report_refresh(
     requests = csv_inputs.parse_erasure_lines(data.erasure_file_lines)
     report = SnapshotTable(spark, f"{output_dir}/dropoff_stats")
     erasure_list = SnapshotTable(spark, f"{output_dir}/erasure_list")
-    if not report.exists():
-        stats = insights.dropoff_stats_by(trips, "zone")
-        report.commit(stats.selectExpr("zone", "0L AS removed_dropoffs", *stats.columns[1:]))
-    record_requests(erasure_list, data.erased_taxis, requests)
 
+    def publish_once() -> None:
+        if not report.exists():
+            stats = insights.dropoff_stats_by(trips, "zone")
+            report.commit(stats.selectExpr("zone", "0L AS removed_dropoffs", *stats.columns[1:]))
+
+    standing = data.erased_taxis
+    run_together(spark, publish_once, lambda: record_requests(erasure_list, standing, requests))
     remaining = erasure.dropoff_stats_without(trips, erasure_list.read())
     amended = report.read().select("zone").join(remaining, "zone", "left")
     report.commit(amended.fillna(0, ["removed_dropoffs", "number_of_dropoffs"]))

@@ -14,9 +14,10 @@ from kerbside.session import run_together
 from kerbside.sinks import files
 from kerbside.sinks.daily_table import DailyTripTable, days_of
 from kerbside.sinks.snapshots import SnapshotTable
-from kerbside.sources import csv_inputs, deliveries
+from kerbside.sources import csv_inputs
+from kerbside.sources.deliveries import Deliveries
 from kerbside.sources.schemas import FILE_LINE_TYPES, PICKUP_TIME
-from kerbside.workspace import output_folder
+from kerbside.workspace import checkpoint, output_folder
 
 
 def incremental_trip_load(
@@ -29,15 +30,17 @@ def incremental_trip_load(
     """Merge trips into a stored summary per date and zone, in the batches in which they arrived.
 
     Late trips correct the day on which they were driven. Batches that the summary already holds
-    are skipped, so a stopped load is resumed by running it again on the same input.
+    are skipped, so a stopped load is resumed by running it again on the same input. The trips are
+    scanned once for all batches. ``load_batch`` adds deliveries that come after the stored ones.
     """
-    data = TripData(spark, data_dir, rules)
     summary = SnapshotTable(spark, f"{output_folder(spark, output_dir)}/daily_zone_summary")
-    arrivals = deliveries.split_by_arrival(data.reportable(), deliveries.even_cuts(rules, batches))
-    if not set(summary.notes.get("loaded_batches", [])) <= arrivals.keys():
+    deliveries = Deliveries.evenly(rules, batches)
+    if not summary.notes.get("loaded_batches", {}).keys() <= set(deliveries.names()):
         raise ValueError(f"{summary.path} was loaded in other batches, which these would overlap")
-    for name, batch in arrivals.items():
-        load_batch(summary, name, batch)
+    trips = TripData(spark, data_dir, rules).reportable().withColumn("batch", deliveries.number())
+    totals = checkpoint(_per_day_and_zone(trips, "batch"))
+    for number, name in enumerate(deliveries.names()):
+        load_batch(summary, name, totals.where(F.col("batch") == number))
     return summary.read().selectExpr(
         "pickup_date",
         "pickup_zone AS zone",
@@ -50,20 +53,25 @@ def incremental_trip_load(
 def load_batch(summary: SnapshotTable, name: str, reportable: DataFrame) -> bool:
     """Add a batch of geocoded trips to the daily summary, unless one of that name is in it.
 
-    The name is committed together with the totals. Returns whether the batch was new.
+    Its name and size are committed together with the totals. A batch that comes again with
+    another size is refused, since skipping it would lose trips. Returns whether it was new.
     """
-    loaded = summary.notes.get("loaded_batches", [])
+    totals = checkpoint(_per_day_and_zone(reportable))
+    size = totals.agg(F.zeroifnull(tallies.trip_count(totals))).first()[0]
+    loaded = summary.notes.get("loaded_batches", {})
     if name in loaded:
+        if loaded[name] != size:
+            raise ValueError(f"batch {name} was loaded with {loaded[name]} trips and now has {size}")
         return False
+    merged = _per_day_and_zone(summary.with_rows(totals))
+    summary.commit(merged, loaded_batches=loaded | {name: size})
+    return True
 
-    def per_day_and_zone(rows: DataFrame) -> DataFrame:
-        return tallies.group_by(rows, "pickup_date", "pickup_zone").agg(
-            *tallies.measures(rows), F.expr("max(received_at) AS received_at")
-        )
 
-    merged = per_day_and_zone(summary.with_rows(per_day_and_zone(reportable)))
-    summary.commit(merged, loaded_batches=[*loaded, name])
-    return True
+def _per_day_and_zone(rows: DataFrame, *further_keys: str) -> DataFrame:
+    return tallies.group_by(rows, "pickup_date", "pickup_zone", *further_keys).agg(
+        *tallies.measures(rows), F.expr("max(received_at) AS received_at")
+    )
 
 
 def replace_resent_days(
@@ -141,7 +149,7 @@ def zone_lookup_upsert(
     run_together(
         spark,
         lambda: stored.commit(zone_revisions.revise(current, lines)),
-        lambda: files.publish_table(invalid, f"{output_dir}/quarantine/zone_lines"),
+        lambda: SnapshotTable(spark, f"{output_dir}/quarantine/zone_lines").add_new(invalid),
     )
     return stored.read()
 

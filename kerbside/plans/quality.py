@@ -86,5 +86,4 @@ def overlapping_trips_by_taxi(
     spark: SparkSession, data_dir: str, rules: TripRules = DEFAULT_RULES
 ) -> DataFrame:
     """Find the ids that start trips before finishing the last, as meters that share an id do."""
-    data = TripData(spark, data_dir, rules)
-    return fleet.overlapping_trips(data.capped(), data.slice_length())
+    return fleet.overlapping_trips(TripData(spark, data_dir, rules).capped())

@@ -2,27 +2,23 @@
 
 Given an ``inbox``, a job processes the Parquet files that have arrived in ``<inbox>/trips`` since
 its last run with the same ``output_dir``, and stops; it is meant to be run on a schedule. Without
-one, it replays the stored trips in their order of arrival, which builds a table up from history.
+one, it streams the files of the stored trip table, which builds a live table up from history.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
+from contextlib import ExitStack
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from kerbside.operators import cleaning
 from kerbside.plans.inputs import TripData
 from kerbside.rules import DEFAULT_RULES, TripRules
-from kerbside.sources import deliveries
-from kerbside.sources.schemas import CORE_COLUMNS, trip_schema
-from kerbside.streaming import tables
-from kerbside.streaming.arrivals import Inbox, catch_up
+from kerbside.sources.schemas import CORE_COLUMNS, ERASURE_TYPES, TRIP_TYPES
+from kerbside.streaming import arrivals, tables
 from kerbside.streaming.live_table import LiveTable
 from kerbside.workspace import output_folder
 
-REPLAY_DELIVERIES = 3
-
 
 class ArrivingTrips(TripData):
     """An input folder whose ``trips`` are a stream, from an inbox or from a replay."""
@@ -37,54 +33,32 @@ class ArrivingTrips(TripData):
     ) -> None:
         super().__init__(stored.spark, stored.path, stored.rules)
         self.folder = f"{output_folder(self.spark, output_dir)}/live/{table_name}"
-        self._stored = stored
         self._inbox = inbox
-        self._columns = (*CORE_COLUMNS, *further_columns)
-        self._replays: list[tuple[Inbox, list[DataFrame]]] = []
+        self._trip_types = {name: TRIP_TYPES[name] for name in (*CORE_COLUMNS, *further_columns)}
+        self._replays = ExitStack()
 
     @cached_property
     def trips(self) -> DataFrame:
         """The arriving trips."""
-
-        def by_arrival() -> list[DataFrame]:
-            cuts = deliveries.even_cuts(self.rules, REPLAY_DELIVERIES)
-            parts = deliveries.split_by_arrival(self._stored.trips, cuts)
-            return [part.select(*self._columns) for part in parts.values()]
-
-        return self._stream("trips", trip_schema(self._columns), by_arrival)
+        return self._stream("trips", self._trip_types)
 
     @cached_property
     def requests(self) -> DataFrame:
-        """The arriving erasure requests.
-
-        The stored list doesn't say when its entries came, so a replay spreads them over the
-        deliveries by a hash. Most then arrive after some of the taxi's trips.
-        """
-
-        def spread_evenly() -> list[DataFrame]:
-            turn = F.pmod(F.xxhash64("taxi_id"), F.lit(REPLAY_DELIVERIES))
-            return [self.erased_taxis.where(turn == number) for number in range(REPLAY_DELIVERIES)]
-
-        return self._stream("requests", "taxi_id bigint", spread_evenly)
+        """The arriving erasure requests."""
+        return self._stream("erased_taxis", ERASURE_TYPES)
 
     def update(self, table: LiveTable) -> DataFrame:
-        """Process everything that has arrived, and return the table.
-
-        A replay stops the stream after each delivery and resumes it from its checkpoint for the
-        next, just as scheduled runs would.
-        """
-        for number in range(REPLAY_DELIVERIES if self._replays else 1):
-            for inbox, parts in self._replays:
-                inbox.deliver(f"delivery_{number}", parts[number])
-            catch_up(table.stream)
+        """Process everything that has arrived, and return the table."""
+        with self._replays:
+            arrivals.catch_up(table.stream)
         return table.read()
 
-    def _stream(self, name: str, schema: str, history: Callable[[], list[DataFrame]]) -> DataFrame:
+    def _stream(self, name: str, types: Mapping[str, str]) -> DataFrame:
         if self._inbox:
-            return Inbox(self.spark, f"{self._inbox}/{name}", schema).stream()
-        inbox = Inbox(self.spark, f"{self.folder}/replay/{name}", schema)
-        self._replays.append((inbox, history()))
-        return inbox.stream()
+            return arrivals.inbox(self.spark, f"{self._inbox}/{name}", types)
+        note_path = f"{self.folder}/_REPLAY_{name}"
+        replay = arrivals.replay(self.spark, self.table_path(name), types, note_path)
+        return self._replays.enter_context(replay)
 
 
 def stream_geocoded_trips(
@@ -174,8 +148,9 @@ def stream_erasure_requests(
 ) -> DataFrame:
     """Update the fare-by-distance report as trips arrive and as taxis ask to be forgotten.
 
-    Requests arrive in ``<inbox>/requests`` as Parquet files with a ``taxi_id`` column. The taxis
-    of the standing list are then left out from the start; a replay makes them the requests.
+    Requests arrive in ``<inbox>/erased_taxis`` as Parquet files with a ``taxi_id`` column, and the
+    taxis of the standing list are left out from the start. A replay makes that list the requests
+    and spreads it over the batches, so that most come after some of their taxi's trips.
     """
     stored = TripData(spark, data_dir, rules)
     data = ArrivingTrips(stored, "fares_with_erasure", output_dir, inbox)

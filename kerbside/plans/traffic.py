@@ -73,7 +73,7 @@ def empty_moves_between_zones(
 ) -> DataFrame:
     """Count the moves that taxis make between fares, by pair of zones, with the idle time."""
     data = TripData(spark, data_dir, rules)
-    return fleet.empty_moves(data.capped(), data.zone_cells, data.slice_length())
+    return fleet.empty_moves(data.capped(), data.zone_cells)
 
 
 def zone_pair_travel_times(

@@ -75,7 +75,7 @@ class DailyTripTable:
         """
         if filesystem.read_marker(self.spark, self._pending_marker):
             raise RuntimeError(f"an earlier rewrite of {self.path} has to be recovered first")
-        _write_by_day(trips, self._staging, "static", regroup=False)
+        _dated(trips).write.mode("overwrite").parquet(self._staging)
         filesystem.write_json(self.spark, self._pending_marker, list(days))
         self._publish_staged(days)
         filesystem.remove_own_folder(self.spark, self._staging)

@@ -51,6 +51,10 @@ class SnapshotTable:
         filesystem.write_json(self.spark, self._marker(version), marker)
         self._current = marker
 
+    def add_new(self, rows: DataFrame) -> None:
+        """Add those of ``rows`` that the table doesn't hold yet."""
+        self.commit(self.with_rows(rows).distinct())
+
     def _folder(self, version: int) -> str:
         return f"{self.path}/slot_{version % 2}"
 

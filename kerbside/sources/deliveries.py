@@ -1,35 +1,41 @@
-"""Cutting stored trips into the deliveries in which they arrived, to load or replay them."""
+"""Assigning stored trips to the deliveries in which they arrived."""
 
+from dataclasses import dataclass
 from datetime import datetime
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from kerbside.functions.clock import wall_clock
 from kerbside.rules import TripRules
 
 
-def even_cuts(rules: TripRules, deliveries: int) -> list[datetime]:
-    """The instants that divide the reporting period into ``deliveries`` equal parts."""
-    if deliveries < 1:
-        raise ValueError(f"there must be at least one delivery, not {deliveries}")
-    step = (rules.period_end - rules.period_start) / deliveries
-    return [rules.period_start + step * number for number in range(1, deliveries)]
+@dataclass(frozen=True)
+class Deliveries:
+    """Consecutive intervals of ``received_at``, divided at the ascending ``cuts``.
 
-
-def split_by_arrival(trips: DataFrame, cuts: list[datetime]) -> dict[str, DataFrame]:
-    """Divide trips at the given ``received_at`` instants; every row is in exactly one part.
-
-    The parts come in order of arrival, named by the interval that they cover. Rows without an
-    arrival time go with the last. Each part is a range filter that reaches the Parquet scan, so
-    files kept in order of arrival are read only by the part that they belong to.
+    The first and last are open-ended, and trips without an arrival time go with the last, so every
+    trip is in exactly one.
     """
-    received = F.col("received_at")
-    parts = {}
-    for start, end in pairwise([None, *sorted(set(cuts)), None]):
-        since = received >= wall_clock(start) if start else F.lit(True)
-        inside = since & (received < wall_clock(end)) if end else since | received.isNull()
-        name = "/".join(bound.isoformat() if bound else ".." for bound in (start, end))
-        parts[name] = trips.where(inside)
-    return parts
+
+    cuts: tuple[datetime, ...]
+
+    @classmethod
+    def evenly(cls, rules: TripRules, count: int) -> "Deliveries":
+        """Divide the reporting period into ``count`` equal parts."""
+        if count < 1:
+            raise ValueError(f"there must be at least one delivery, not {count}")
+        step = (rules.period_end - rules.period_start) / count
+        return cls(tuple(sorted({rules.period_start + step * n for n in range(1, count)})))
+
+    def names(self) -> list[str]:
+        """Each delivery's interval as text, in order of arrival."""
+        bounds = ["..", *(cut.isoformat() for cut in self.cuts), ".."]
+        return [f"{start}/{end}" for start, end in pairwise(bounds)]
+
+    def number(self) -> Column:
+        """The position in ``names`` of a trip's delivery."""
+        received = F.col("received_at")
+        earlier = (F.when(received < wall_clock(cut), n) for n, cut in enumerate(self.cuts))
+        return F.coalesce(*earlier, F.lit(len(self.cuts)))

@@ -48,9 +48,9 @@ class SchemaError(ValueError):
     """A table lacks a column that a job needs, or holds it in a type that can't be used."""
 
 
-def trip_schema(columns: Iterable[str]) -> str:
-    """The schema of the given trip columns, as DDL."""
-    return ", ".join(f"{name} {TRIP_TYPES[name]}" for name in columns)
+def ddl(types: Mapping[str, str]) -> str:
+    """Column names and types as a schema string."""
+    return ", ".join(f"{name} {kind}" for name, kind in types.items())
 
 
 def conform(

@@ -27,15 +27,19 @@ class InputFolder:
         self.spark = spark
         self.path = str(path).rstrip("/")
 
+    def table_path(self, name: str) -> str:
+        """Where the table of that name lies."""
+        return f"{self.path}/{name}.parquet"
+
     @cached_property
     def trips(self) -> DataFrame:
         """Trip records as the meters sent them."""
-        return read_trips(self.spark, f"{self.path}/trips.parquet")
+        return read_trips(self.spark, self.table_path("trips"))
 
     @cached_property
     def resent_trips(self) -> DataFrame:
         """A second, complete delivery of some pickup dates."""
-        return read_trips(self.spark, f"{self.path}/resent_trips.parquet")
+        return read_trips(self.spark, self.table_path("resent_trips"))
 
     @cached_property
     def text_time_trips(self) -> DataFrame:
@@ -63,5 +67,5 @@ class InputFolder:
         return self._table("zone_file_lines", schemas.FILE_LINE_TYPES)
 
     def _table(self, name: str, types: Mapping[str, str]) -> DataFrame:
-        path = f"{self.path}/{name}.parquet"
+        path = self.table_path(name)
         return schemas.conform(self.spark.read.parquet(path), types, path)

@@ -1,36 +1,64 @@
-"""Files that arrive over time, and running a stream until it has caught up with them."""
+"""Streams of Parquet files, and running a stream until it has caught up with them."""
+
+import logging
+import math
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from kerbside import filesystem
+from kerbside.sources import schemas
+from kerbside.workspace import new_folder
+
+log = logging.getLogger(__name__)
+
+# Bounds the work that a stop can cost. Further files wait for the next batch.
+MOST_FILES_PER_BATCH = 10_000
+
+REPLAY_BATCHES = 3
+_ROWS_WORTH_A_FILE = 25_000
+
 
+def inbox(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame:
+    """A stream of the files that arrive in a folder or its subfolders, with fixed columns.
 
-class Inbox:
-    """A folder in which Parquet files of a fixed schema arrive, loose or in subfolders."""
+    A file must appear all at once: write it elsewhere, or under a name starting with ``_``, first.
+    """
+    filesystem.make_folder(spark, path)
+    return _files(spark, path, schemas.ddl(types), MOST_FILES_PER_BATCH, recursiveFileLookup=True)
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str) -> None:
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.schema = schema
 
-    def stream(self, files_per_batch: int | None = None) -> DataFrame:
-        """The rows of all files that have arrived or will arrive, as a stream."""
-        filesystem.make_folder(self.spark, self.path)
-        reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", "true")
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return reader.parquet(self.path)
+@contextmanager
+def replay(
+    spark: SparkSession, path: str, types: Mapping[str, str], note_path: str
+) -> Iterator[DataFrame]:
+    """A stream of some columns of a stored table, in several batches, to be run inside the block.
 
-    def deliver(self, name: str, rows: DataFrame) -> None:
-        """Make ``rows`` arrive all at once, unless a delivery of that name has arrived before."""
-        destination = f"{self.path}/{name}"
-        if not filesystem.exists(self.spark, destination):
-            in_transit = f"{self.path}_in_transit/{name}"
-            rows.write.mode("overwrite").parquet(in_transit)
-            filesystem.make_folder(self.spark, self.path)
-            filesystem.move(self.spark, in_transit, destination)
+    The table's files are streamed where they lie. A batch is made of whole files, though, so a
+    table with too few is copied into smaller ones, which are removed once the block has succeeded.
+    ``note_path`` records which files were chosen, so that a stopped replay resumes with the same.
+    """
+    table = spark.read.parquet(path)
+    schemas.conform(table, types, path)
+    source, own_copy = filesystem.read_marker(spark, note_path), None
+    if source is None:
+        source = {"path": path, "files": len(table.inputFiles())}
+        if source["files"] < REPLAY_BATCHES:
+            own_copy = new_folder(spark, "replay")
+            source = {"path": own_copy, "files": _copy_in_parts(table.select(*types), own_copy)}
+        filesystem.write_json(spark, note_path, source)
+    elif source["path"] != path:
+        filesystem.make_folder(spark, source["path"])
+        log.info("resuming the replay of %s, which isn't needed after this run", source["path"])
+
+    files_per_batch = min(math.ceil(source["files"] / REPLAY_BATCHES), MOST_FILES_PER_BATCH)
+    stream = _files(spark, source["path"], table.schema, files_per_batch)
+    yield schemas.conform(stream.select(*types), types, path)
+    if own_copy:
+        filesystem.remove_own_folder(spark, own_copy)
 
 
 def catch_up(stream: DataStreamWriter) -> None:
@@ -40,3 +68,19 @@ def catch_up(stream: DataStreamWriter) -> None:
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def _files(
+    spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int, **options: bool
+) -> DataFrame:
+    reader = spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, **options)
+    return reader.parquet(path)
+
+
+def _copy_in_parts(table: DataFrame, path: str) -> int:
+    """Write enough files for every batch to have some, ideally one per core; return how many."""
+    spark, batch_rows = table.sparkSession, math.ceil(table.count() / REPLAY_BATCHES)
+    per_core = math.ceil(batch_rows / spark.sparkContext.defaultParallelism)
+    file_rows = min(max(per_core, _ROWS_WORTH_A_FILE), batch_rows)
+    table.write.option("maxRecordsPerFile", file_rows).parquet(path)
+    return len(spark.read.schema(table.schema).parquet(path).inputFiles())

@@ -36,9 +36,10 @@ def distinct_trips(cleaned: DataFrame, folder: str) -> LiveTable:
     """The first arrival of every trip, however much later its copies come.
 
     Each batch is compared with the earlier ones and stored in a partition of its own, so a
-    replayed batch just writes the same partition again.
+    replayed batch just writes the same partition again. The date is stored too, because Spark
+    can skip Parquet files by dates but not by wall-clock times.
     """
-    trips = cleaned.select(*CORE_COLUMNS)
+    trips = cleaned.select(*CORE_COLUMNS, tallies.key(cleaned, "pickup_date"))
     spark, path = trips.sparkSession, f"{folder}/table"
     filesystem.make_folder(spark, path)
 
@@ -58,7 +59,7 @@ def distinct_trips(cleaned: DataFrame, folder: str) -> LiveTable:
             batch.unpersist()
 
     stream = checkpointed(trips, folder).foreachBatch(on_batch)
-    return LiveTable(stream, lambda: stored().drop("batch"))
+    return LiveTable(stream, lambda: stored().select(*CORE_COLUMNS))
 
 
 def dropoff_stats(reportable: DataFrame, folder: str) -> LiveTable:
