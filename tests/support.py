@@ -1,13 +1,15 @@
 """Building small input tables and comparing results."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
 from kerbside.plans import sql
@@ -96,6 +98,37 @@ def write_inputs(folder: Path, **tables: Iterable) -> str:
     return str(folder)
 
 
+def data_files(folder: Path, suffix: str = "parquet") -> list[Path]:
+    """All data files below a folder, in hidden subfolders too."""
+    return sorted(path for path in folder.rglob(f"*.{suffix}") if path.is_file())
+
+
+def csv_lines(folder: Path) -> list[str]:
+    """The lines of a folder's CSV file, of which there must be exactly one."""
+    (file,) = data_files(folder, "csv")
+    return file.read_text(encoding="utf-8").splitlines()
+
+
+@contextmanager
+def stopped_at(owner: object, step: str, call: int = 1, after: bool = False) -> Iterator[None]:
+    """Stop the job in the block just before, or just ``after``, one call of one of its steps."""
+    original, calls = getattr(owner, step), []
+
+    def stopping(*arguments, **options):
+        calls.append(step)
+        is_due = len(calls) == call
+        if after or not is_due:
+            result = original(*arguments, **options)
+        if is_due:
+            raise InterruptedError("stopped by the test")
+        return result
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(owner, step, stopping)
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield
+
+
 def query(data_dir: str, statement: str) -> duckdb.DuckDBPyConnection:
     """Run a statement in DuckDB over the tables of an input folder."""
     connection = duckdb.connect()
