@@ -72,9 +72,10 @@ def _parameters(job: Callable[..., DataFrame]) -> list[inspect.Parameter]:
 
 
 def _add_option(command: argparse.ArgumentParser, name: str, kind: type, default: object) -> None:
-    flag, note = f"--{name.replace('_', '-')}", "default: %(default)s"
     if kind is bool:
-        command.add_argument(flag, action=argparse.BooleanOptionalAction, default=default, help=note)
+        reading = {"action": argparse.BooleanOptionalAction}
     else:
         kind = next(iter(get_args(kind)), kind)
-        command.add_argument(flag, type=_READERS.get(kind, kind), default=default, help=note)
+        reading = {"type": _READERS.get(kind, kind)}
+    flag = f"--{name.replace('_', '-')}"
+    command.add_argument(flag, default=default, help="default: %(default)s", **reading)

@@ -41,7 +41,8 @@ class JobConfig:
         if unknown:
             raise ValueError(f"unknown settings: {', '.join(unknown)}")
         rules = {key: read(settings[key]) for key, read in _RULE_READERS.items() if key in settings}
-        return cls(**{key: settings[key] for key in own & settings.keys()}, rules=TripRules(**rules))
+        given = {key: settings[key] for key in own & settings.keys()}
+        return cls(**given, rules=TripRules(**rules))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str | None = None) -> "JobConfig":

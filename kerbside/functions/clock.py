@@ -59,4 +59,7 @@ def days_spanned(first_day: Column | str, last_day: Column | str) -> Column:
 
 def minutes_between(start: Column, end: Column) -> Column:
     """Minutes from ``start`` to ``end``, unrounded; negative if ``end`` is the earlier."""
-    return (end - start).cast("decimal(19,6)").cast("double") / 60
+    # An interval casts to whole seconds, so it is stretched first. That overflows beyond 106 days,
+    # where fractions of a second no longer matter.
+    microseconds = F.try_multiply(end - start, F.lit(1_000_000)).cast("bigint")
+    return F.coalesce(microseconds / 60e6, (end - start).cast("bigint") / 60)

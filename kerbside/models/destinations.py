@@ -42,7 +42,9 @@ def likeliest_dropoffs(training: DataFrame, situations: DataFrame, top: int = 5)
         .withColumn("names", city_favourites.agg(F.collect_list("dropoff_zone")).scalar())
         .selectExpr("pickup_zone", "explode(names) AS dropoff_zone")
     )
-    by_zone = checkpoint(_smooth(training, offered_to_zones, city, ["pickup_zone"], ZONE_PRIOR_TRIPS))
+    by_zone = checkpoint(
+        _smooth(training, offered_to_zones, city, ["pickup_zone"], ZONE_PRIOR_TRIPS)
+    )
 
     is_top = F.col("rank") <= top
     offered_to_hours = asked.join(by_zone.where(is_top), "pickup_zone")
@@ -60,7 +62,7 @@ def likeliest_dropoffs(training: DataFrame, situations: DataFrame, top: int = 5)
 def _smooth(
     seen: DataFrame, offered: DataFrame, above: DataFrame, keys: Sequence[str], prior_trips: int
 ) -> DataFrame:
-    """Rank the destinations ``seen`` or ``offered`` per ``keys``, leaning on the level ``above``."""
+    """Rank destinations ``seen`` or ``offered`` per ``keys``, leaning on the level ``above``."""
     candidate = [*keys, "dropoff_zone"]
     shared = [*keys[:-1], "dropoff_zone"]
     counts = (

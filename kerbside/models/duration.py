@@ -42,10 +42,8 @@ class DurationModel:
         """Learn from cleaned trips that have ``actual_minutes``, in two scans."""
         trips = training.selectExpr("*", "ln(actual_minutes) AS y")
         curves = _fit_curves(trips)
-        ends = trips.select(
-            (F.col("y") - _on_curve(curves)).alias("residual"),
-            F.expr(f"stack(2, {PICKUP_CELL}, {DROPOFF_CELL}) AS cell"),
-        )
+        residuals = trips.withColumn("residual", F.col("y") - _on_curve(curves))
+        ends = residuals.selectExpr("residual", f"stack(2, {PICKUP_CELL}, {DROPOFF_CELL}) AS cell")
         # A trip has two ends, so each accounts for half of what the curve leaves unexplained.
         effect = F.expr(f"sum(residual) / (count(*) + {CELL_PRIOR_TRIPS}) / 2 AS effect")
         cell_effects = checkpoint(ends.groupBy("cell").agg(effect))

@@ -9,7 +9,6 @@ so a taxi is scored by how unlikely its number of them would be at the fleet's r
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.functions.clock import minutes_between
 from kerbside.operators import geocoding
 from kerbside.operators.joins import join_lookup
 from kerbside.operators.order_statistics import exact_quantiles, value_positions
@@ -26,8 +25,8 @@ SYMPTOMS = {
     ),
     "long_distances": "distance > distance_norm.upper_quartile",
     "wrong_clock": (
-        "minutes <= 0 OR duration NOT BETWEEN duration_norm.low AND duration_norm.high"
-        f" OR received_at - {PICKUP_TIME} NOT BETWEEN INTERVAL 0 DAYS AND INTERVAL 30 DAYS"
+        "seconds <= 0 OR duration NOT BETWEEN duration_norm.low AND duration_norm.high"
+        " OR days_to_arrive NOT BETWEEN 0 AND 30"
     ),
     "lost_position": "pickup_zone IS NULL OR dropoff_zone IS NULL",
 }
@@ -43,6 +42,8 @@ SUSPECT_SCORE = 5.0
 _STEPS_PER_LOG = 50
 _MARGIN = "greatest(3 * (upper_quartile - lower_quartile), 20)"
 
+_SECONDS_PER_DAY = 24 * 60 * 60
+
 
 def score_meters(trips: DataFrame, zone_cells: DataFrame) -> DataFrame:
     """Rank all taxis, the most suspicious first, and give each one's rate of every symptom.
@@ -86,14 +87,18 @@ def _measure(trips: DataFrame, zone_cells: DataFrame) -> DataFrame:
     def log_steps(column: str, steps: int = _STEPS_PER_LOG) -> str:
         return f"try_cast(rint(ln({column}) * {steps}) AS bigint)"
 
+    def seconds_until(time: str) -> Column:
+        return F.unix_timestamp(time) - F.unix_timestamp(PICKUP_TIME)
+
     zones = geocoding.zone_per_cell(zone_cells)
     return (
         geocoding.join_both_ends(trips.where("taxi_id IS NOT NULL"), zones, "left")
-        .withColumn("minutes", minutes_between(F.col(PICKUP_TIME), F.col(DROPOFF_TIME)))
+        .withColumn("seconds", seconds_until(DROPOFF_TIME))
+        .withColumn("days_to_arrive", seconds_until("received_at") / _SECONDS_PER_DAY)
         .selectExpr(
             "*",
             f"{log_steps('fare_amount')} AS fare",
-            f"{log_steps('minutes')} AS duration",
+            f"{log_steps('seconds')} AS duration",
             f"{log_steps('trip_distance')} AS distance",
             f"{log_steps('trip_distance', 10)} AS length_class",
             "CASE WHEN pickup_zone IS NOT NULL AND dropoff_zone IS NOT NULL"
@@ -110,7 +115,8 @@ def _with_norms(measured: DataFrame) -> DataFrame:
     norms = checkpoint(
         exact_quantiles(readings, ["measure", "peers"], "reading", quartiles)
         .where(f"group_size >= {MIN_PEERS}")
-        .selectExpr("*", f"lower_quartile - {_MARGIN} AS low", f"upper_quartile + {_MARGIN} AS high")
+        .withColumn("low", F.expr(f"lower_quartile - {_MARGIN}"))
+        .withColumn("high", F.expr(f"upper_quartile + {_MARGIN}"))
     )
     size = norms.count()
     for number, (name, peers) in enumerate(_PEERS.items()):

@@ -58,8 +58,9 @@ class CellGraph:
 
     def trip_ends(self) -> DataFrame:
         """The ``pickups`` and ``dropoffs`` of each ``node`` that has any."""
+        ends = "stack(2, source, trips, 0L, target, 0L, trips) AS (node, out, in)"
         return checkpoint(
-            self.legs.selectExpr("stack(2, source, trips, 0L, target, 0L, trips) AS (node, out, in)")
+            self.legs.selectExpr(ends)
             .groupBy("node")
             .agg(F.sum("out").alias("pickups"), F.sum("in").alias("dropoffs"))
         )
@@ -140,7 +141,8 @@ def distances_from_hub(graph: CellGraph) -> DataFrame:
     with _cached_by_target(moves.union(stays)) as edges:
         while not reached.where("improved").isEmpty():
             offers = _at_source(edges, reached, graph.size).where("improved OR source = target")
-            reached = checkpoint(offers.groupBy("target").agg(best, improved).toDF(*reached.columns))
+            relaxed = offers.groupBy("target").agg(best, improved)
+            reached = checkpoint(relaxed.toDF(*reached.columns))
 
     direct = _at_source(moves, hub, 1).selectExpr("target AS node", "length")
     return graph.named(graph.look_up(reached, direct, "node", "left"), cell="node").selectExpr(

@@ -1,11 +1,10 @@
 """The filters that decide which trips count. A null time or distance fails its test."""
 
-from datetime import timedelta
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.functions.clock import duration, minutes_between, parse_wall_clock, wall_clock
+from kerbside.functions.clock import minutes_between, parse_wall_clock, wall_clock
+from kerbside.functions.numbers import computed_once
 from kerbside.operators.joins import join_lookup
 from kerbside.rules import DEFAULT_RULES, TripRules
 from kerbside.sources.schemas import DROPOFF_TIME, PICKUP_TIME
@@ -77,12 +76,11 @@ def clean(trips: DataFrame, erased_taxis: DataFrame, rules: TripRules = DEFAULT_
 
 def with_duration(trips: DataFrame) -> DataFrame:
     """The trips of believable duration, with that duration as ``actual_minutes``."""
-    start, end = F.col(PICKUP_TIME), F.col(DROPOFF_TIME)
-    limits = (duration(timedelta(minutes=m)) for m in (SHORTEST_MINUTES, LONGEST_MINUTES))
-    believable = trips.where((end - start).between(*limits))
-    return believable.withColumn("actual_minutes", minutes_between(start, end))
+    minutes = minutes_between(F.col(PICKUP_TIME), F.col(DROPOFF_TIME))
+    timed = trips.withColumn("actual_minutes", computed_once(minutes))
+    return timed.where(F.col("actual_minutes").between(SHORTEST_MINUTES, LONGEST_MINUTES))
 
 
 def parse_pickup_times(trips: DataFrame) -> DataFrame:
     """Turn pickup times held as text into wall-clock times; unreadable ones become null."""
-    return trips.withColumn(PICKUP_TIME, parse_wall_clock(F.col(PICKUP_TIME)))
+    return trips.withColumn(PICKUP_TIME, computed_once(parse_wall_clock(F.col(PICKUP_TIME))))

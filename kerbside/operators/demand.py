@@ -8,7 +8,13 @@ from those.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbside.functions.clock import DAYS_PER_WEEK, days_spanned, hour_label, hour_start, iso_weekday
+from kerbside.functions.clock import (
+    DAYS_PER_WEEK,
+    days_spanned,
+    hour_label,
+    hour_start,
+    iso_weekday,
+)
 from kerbside.operators import tallies
 from kerbside.operators.insights import calendar_span
 from kerbside.workspace import checkpoint

@@ -156,9 +156,8 @@ def clipped_fares(
         bins = checkpoint(within.groupBy(state).agg(*moments).withColumns(narrowed))
         if bins.where("cheapest < low OR dearest > high").isEmpty():
             break
-    return bins.selectExpr(
-        "distance_bin AS trip_distance", "fares", "kept_fares", "mean AS average_total_fare", "rounds"
-    )
+    result = bins.select("distance_bin", "fares", "kept_fares", "mean", "rounds")
+    return result.toDF("trip_distance", "fares", "kept_fares", "average_total_fare", "rounds")
 
 
 def _binned_fares(cleaned: DataFrame, rules: TripRules) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.functions.clock import duration, minutes_between
+from kerbside.functions.numbers import computed_once
 from kerbside.operators import geocoding
 from kerbside.operators.joins import join_lookup
 from kerbside.sources.schemas import DROPOFF_CELL, DROPOFF_TIME, PICKUP_CELL, PICKUP_TIME
@@ -120,16 +121,16 @@ def empty_moves(
 ) -> DataFrame:
     """Moves from a dropoff zone to the same taxi's next pickup zone, with their mean idle time."""
     freed, hired = F.col(f"previous.{DROPOFF_TIME}"), F.col(PICKUP_TIME)
-    is_move = (hired - freed).between(duration(timedelta(0)), duration(longest_idle_time))
     # A move is a trip without passengers: it starts where the last fare ended.
     moves = (
         with_previous_trip(trips)
-        .where(is_move)
+        .withColumn("idle_minutes", computed_once(minutes_between(freed, hired)))
+        .where(F.col("idle_minutes").between(0, longest_idle_time / timedelta(minutes=1)))
         .select(
             PICKUP_TIME,
             F.col(f"previous.{DROPOFF_CELL}").alias(PICKUP_CELL),
             F.col(PICKUP_CELL).alias(DROPOFF_CELL),
-            minutes_between(freed, hired).alias("idle_minutes"),
+            "idle_minutes",
         )
     )
     return (

@@ -40,7 +40,7 @@ def borough_matrix(reportable: DataFrame) -> DataFrame:
             tallies.average_fare(reportable).alias("average_total_fare"),
         )
     )
-    boroughs = pairs.selectExpr("explode(array(pickup_borough, dropoff_borough)) AS name").distinct()
+    boroughs = pairs.selectExpr("stack(2, pickup_borough, dropoff_borough) AS name").distinct()
     matrix = boroughs.withColumn("names", boroughs.agg(F.collect_list("name")).scalar()).selectExpr(
         "name AS pickup_borough", "explode(names) AS dropoff_borough"
     )
@@ -57,9 +57,8 @@ def borough_matrix(reportable: DataFrame) -> DataFrame:
 
 def net_flow_by_hour(reportable: DataFrame) -> DataFrame:
     """Dropoffs minus pickups per zone and hour. Both ends are booked under the pickup hour."""
-    ends = reportable.select(
-        tallies.key(reportable, "pickup_hour"),
-        F.expr("stack(2, pickup_zone, true, dropoff_zone, false) AS (zone, is_pickup)"),
+    ends = reportable.withColumn("pickup_hour", tallies.key(reportable, "pickup_hour")).selectExpr(
+        "pickup_hour", "stack(2, pickup_zone, true, dropoff_zone, false) AS (zone, is_pickup)"
     )
     counts = ends.groupBy("zone", "pickup_hour").agg(
         F.expr("count_if(is_pickup) AS number_of_pickups"),

@@ -46,6 +46,19 @@ def zone_per_cell(zone_cells: DataFrame) -> DataFrame:
     return named.groupBy("cell").agg(F.min("zone").alias("zone"))
 
 
+def numbered_places(zone_cells: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The complete listings as ``cell`` and ``place``, and each place's ``zone`` and ``borough``.
+
+    A place's number is a 64-bit hash of its names. Should two ever clash, the second table fails
+    rather than let them be counted as one.
+    """
+    numbered = complete_listings(zone_cells).selectExpr("*", "xxhash64(zone, borough) AS place")
+    first, last = "min(struct(zone, borough))", "max(struct(zone, borough))"
+    checked = f"if({first} = {last}, {first}, raise_error('two places have the same hash'))"
+    names = numbered.groupBy("place").agg(F.expr(f"{checked} AS names"))
+    return numbered.select("cell", "place"), names.select("place", "names.*")
+
+
 def join_end(
     trips: DataFrame, by_cell: DataFrame, end: str, how: str, lookup_rows: int | None = None
 ) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from kerbside.functions.clock import days_spanned, hour_label
 from kerbside.operators import cleaning, geocoding, tallies
 from kerbside.rules import DEFAULT_RULES, TripRules
+from kerbside.sources.schemas import PICKUP_TIME
 from kerbside.workspace import checkpoint
 
 TOP_DROPOFFS = 5
@@ -75,10 +76,14 @@ def average_trips_per_hour(rows: DataFrame) -> DataFrame:
     The divisor is the whole calendar span, so a day without trips lowers the average.
     """
     day = tallies.key(rows, "pickup_date")
+    return _hourly_averages(rows, earliest=day, latest=day)
+
+
+def _hourly_averages(rows: DataFrame, earliest: Column | str, latest: Column | str) -> DataFrame:
     hours = tallies.group_by(rows, "pickup_hour").agg(
         tallies.trip_count(rows).alias("trips"),
-        F.min(day).alias("first_date"),
-        F.max(day).alias("last_date"),
+        F.to_date(F.min(earliest)).alias("first_date"),
+        F.to_date(F.max(latest)).alias("last_date"),
     )
     # At most 24 rows are left, so they travel along with the span instead of being joined to it.
     whole_day = hours.agg(
@@ -95,30 +100,12 @@ def all_reports(
 ) -> dict[int, DataFrame]:
     """All seven reports by number, from one scan of the trips.
 
-    The scan tallies the trips three ways at once: by distance bin, by pair of places and by clock
-    hour. That summary grows with the lookup and the calendar, not with the trips, and it is all
-    that is shuffled and kept for the reports.
+    The scan tallies the trips two ways at once: by distance bin and hour, and by pair of places.
+    That summary grows with the lookup, not with the trips, and it is all that is shuffled and kept
+    for the reports.
     """
-    # Report 1 precedes geocoding, so it counts only the first of the rows that a trip becomes.
-    per_cell = Window.partitionBy("cell").orderBy("zone", "borough")
-    numbered = geocoding.complete_listings(zone_cells).withColumn(
-        "listing", F.row_number().over(per_cell)
-    )
-    has_places = F.expr("pickup_listing IS NOT NULL AND dropoff_listing IS NOT NULL")
-    trips = geocoding.join_both_ends(cleaned, numbered, "left").select(
-        "*",
-        F.expr("greatest(pickup_listing, dropoff_listing, 1) = 1 AS is_first_row"),
-        (has_places & cleaning.is_within_cap(rules)).alias("is_reportable"),
-        *(tallies.key(cleaned, name) for name in ("distance_bin", "pickup_date", "pickup_hour")),
-    )
-    groupings = [
-        ["is_first_row", "distance_bin"],
-        ["is_reportable", *geocoding.PLACE_COLUMNS],
-        ["is_reportable", "pickup_date", "pickup_hour"],
-    ]
-    keys = dict.fromkeys(name for grouping in groupings for name in grouping)
-    summary = checkpoint(trips.groupingSets(groupings, *keys).agg(*tallies.measures(trips)))
-
+    summary = checkpoint(_two_way_tally(cleaned, zone_cells, rules))
+    by_hour = summary.where("is_reportable AND pickup_hour IS NOT NULL")
     by_places = summary.where("is_reportable AND pickup_zone IS NOT NULL")
     return {
         1: fare_by_distance_bin(summary.where("is_first_row")),
@@ -127,5 +114,34 @@ def all_reports(
         4: dropoff_stats_by(by_places, "zone"),
         5: dropoff_stats_by(by_places, "borough"),
         6: top_dropoffs(by_places),
-        7: average_trips_per_hour(summary.where("is_reportable AND pickup_hour IS NOT NULL")),
+        7: _hourly_averages(by_hour, "earliest", "latest"),
     }
+
+
+def _two_way_tally(cleaned: DataFrame, zone_cells: DataFrame, rules: TripRules) -> DataFrame:
+    # Grouping trips by two numbers is much faster than by four names, which are added afterwards.
+    numbered, names = geocoding.numbered_places(zone_cells)
+    # Report 1 precedes geocoding, so it counts only the first of the rows that a trip becomes.
+    listing = F.row_number().over(Window.partitionBy("cell").orderBy("place"))
+    has_places = F.expr("pickup_place IS NOT NULL AND dropoff_place IS NOT NULL")
+    trips = geocoding.join_both_ends(cleaned, numbered.withColumn("listing", listing), "left")
+    trips = trips.select(
+        "*",
+        F.expr("greatest(pickup_listing, dropoff_listing, 1) = 1 AS is_first_row"),
+        (has_places & cleaning.is_within_cap(rules)).alias("is_reportable"),
+        *(tallies.key(cleaned, name) for name in ("distance_bin", "pickup_hour")),
+    )
+    groupings = [
+        ["is_reportable", "is_first_row", "distance_bin", "pickup_hour"],
+        ["is_reportable", "pickup_place", "dropoff_place"],
+    ]
+    keys = dict.fromkeys(name for grouping in groupings for name in grouping)
+    summary = trips.groupingSets(groupings, *keys).agg(
+        *tallies.measures(cleaned),
+        F.expr(f"min({PICKUP_TIME}) AS earliest"),
+        F.expr(f"max({PICKUP_TIME}) AS latest"),
+    )
+    for end in geocoding.TRIP_ENDS:
+        at_end = names.toDF(*(f"{end}_{column}" for column in names.columns))
+        summary = summary.join(at_end, f"{end}_place", "left")
+    return summary

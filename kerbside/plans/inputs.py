@@ -14,13 +14,17 @@ class TripData(InputFolder):
         super().__init__(spark, path)
         self.rules = rules
 
+    def report_inputs(self) -> list[DataFrame]:
+        """The trips, the erasure list and the lookup."""
+        return self.tables("trips", "erased_taxis", "zone_cells")
+
     def retained(self) -> DataFrame:
         """All trips that may be kept at all, faulty ones included."""
-        return cleaning.drop_erased(self.trips, self.erased_taxis)
+        return cleaning.drop_erased(*self.tables("trips", "erased_taxis"))
 
     def cleaned(self) -> DataFrame:
         """The retained trips that are in the period and have a distance."""
-        return cleaning.clean(self.trips, self.erased_taxis, self.rules)
+        return cleaning.clean(*self.tables("trips", "erased_taxis"), self.rules)
 
     def capped(self) -> DataFrame:
         """The cleaned trips within the distance cap."""
@@ -28,4 +32,4 @@ class TripData(InputFolder):
 
     def reportable(self) -> DataFrame:
         """The capped trips with a zone and a borough at both ends."""
-        return geocoding.reportable_trips(self.trips, self.erased_taxis, self.zone_cells, self.rules)
+        return geocoding.reportable_trips(*self.report_inputs(), self.rules)

@@ -61,7 +61,7 @@ def load_batch(summary: SnapshotTable, name: str, reportable: DataFrame) -> bool
     loaded = summary.notes.get("loaded_batches", {})
     if name in loaded:
         if loaded[name] != size:
-            raise ValueError(f"batch {name} was loaded with {loaded[name]} trips and now has {size}")
+            raise ValueError(f"{name} was loaded with {loaded[name]} trips and now has {size}")
         return False
     merged = _per_day_and_zone(summary.with_rows(totals))
     summary.commit(merged, loaded_batches=loaded | {name: size})

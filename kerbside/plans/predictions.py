@@ -57,7 +57,8 @@ def dropoff_zone_prediction(
     spark: SparkSession, data_dir: str, rules: TripRules = DEFAULT_RULES
 ) -> DataFrame:
     """Name the five likeliest destinations for each pickup zone and hour of the last week."""
-    trips = TripData(spark, data_dir, rules).reportable().withColumn("held_out", _is_held_out(rules))
+    reportable = TripData(spark, data_dir, rules).reportable()
+    trips = reportable.withColumn("held_out", _is_held_out(rules))
     counts = checkpoint(
         tallies.count_by(trips, "held_out", "pickup_zone", "pickup_hour", "dropoff_zone")
     )

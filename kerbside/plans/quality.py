@@ -26,8 +26,7 @@ def cleaning_funnel(
     spark: SparkSession, data_dir: str, rules: TripRules = DEFAULT_RULES
 ) -> DataFrame:
     """Count the rows that survive each stage from raw trips to fully geocoded ones."""
-    data = TripData(spark, data_dir)
-    return trip_quality.cleaning_funnel(data.trips, data.erased_taxis, data.zone_cells, rules)
+    return trip_quality.cleaning_funnel(*TripData(spark, data_dir).report_inputs(), rules)
 
 
 def quarantine_rejected_trips(
@@ -37,15 +36,13 @@ def quarantine_rejected_trips(
     rules: TripRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Store the trips that the zone reports leave out, each with the reason, for repair."""
-    data = TripData(spark, data_dir)
-    rejected = trip_quality.rejected_trips(data.trips, data.erased_taxis, data.zone_cells, rules)
+    rejected = trip_quality.rejected_trips(*TripData(spark, data_dir).report_inputs(), rules)
     return files.publish_table(rejected, f"{output_folder(spark, output_dir)}/quarantine/trips")
 
 
 def zone_lookup_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the lookup's repeated and incomplete cells, with the trip ends that fall in them."""
-    data = TripData(spark, data_dir)
-    return lookup_quality.faulty_cells(data.zone_cells, data.trips)
+    return lookup_quality.faulty_cells(*TripData(spark, data_dir).tables("zone_cells", "trips"))
 
 
 def unmatched_cells(
@@ -58,14 +55,12 @@ def unmatched_cells(
 
 def resent_trips_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every row that a second delivery has more or less often than the first."""
-    data = TripData(spark, data_dir)
-    return comparison.resent_diff(data.trips, data.resent_trips)
+    return comparison.resent_diff(*TripData(spark, data_dir).tables("trips", "resent_trips"))
 
 
 def resent_days_equal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell which days of a second delivery differ from the first and need to be reprocessed."""
-    data = TripData(spark, data_dir)
-    return comparison.resent_days(data.trips, data.resent_trips)
+    return comparison.resent_days(*TripData(spark, data_dir).tables("trips", "resent_trips"))
 
 
 def arrival_delays_by_day(

@@ -1,7 +1,7 @@
 """The batch job that publishes all seven reports, and the checks on what it has published."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -75,17 +75,26 @@ def run(spark: SparkSession, config_path: str | None = None) -> DataFrame:
     run again. Returns the ``published_rows``.
     """
     config = JobConfig.load(spark, config_path)
+    publish_configured(spark, config)
+    return published_rows(spark, config.output_path)
+
+
+def publish_configured(
+    spark: SparkSession, config: JobConfig, numbers: Collection[int] = tuple(REPORT_FILES)
+) -> None:
+    """Read the input files of ``config`` and publish the reports of the given ``numbers``."""
     trips = read_trips(spark, config.trips_path)
     erased_taxis = csv_inputs.read_erasure_list(spark, config.erasure_list_path)
     zone_cells = csv_inputs.read_zone_cells(spark, config.zones_path, config.zones_csv_options)
-    cleaned = cleaning.clean(trips, erased_taxis, config.rules)
-    run_together(
-        spark,
-        lambda: publish(insights.all_reports(cleaned, zone_cells, config.rules), config.output_path),
-        lambda: report_repeated_cells(zone_cells, config.output_path),
-    )
-    log.info("published %d reports in %s", len(REPORT_FILES), config.output_path)
-    return published_rows(spark, config.output_path)
+
+    def publish_reports() -> None:
+        cleaned = cleaning.clean(trips, erased_taxis, config.rules)
+        reports = insights.all_reports(cleaned, zone_cells, config.rules)
+        publish({number: reports[number] for number in numbers}, config.output_path)
+
+    check_lookup = partial(report_repeated_cells, zone_cells, config.output_path)
+    run_together(spark, publish_reports, check_lookup)
+    log.info("published %d reports in %s", len(numbers), config.output_path)
 
 
 def publish(reports: Mapping[int, DataFrame], output_dir: str) -> None:

@@ -14,13 +14,15 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Lets a task hold a sketch for every zone or day, instead of sorting its trips beyond 128.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     # Recording the Python call site of every column expression costs milliseconds apiece.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def start_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Get or create a session. Master and resources are left to ``spark-submit`` or ``settings``."""
+    """Get or create a session. Master and resources come from ``spark-submit`` or ``settings``."""
     merged = {**SESSION_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName(app_name).config(map=merged).getOrCreate()
 

@@ -1,10 +1,11 @@
 """Parquet inputs."""
 
 from collections.abc import Mapping
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbside.session import run_together
 from kerbside.sources import schemas
 
 TRIP_FILE_PATTERN = "trips*.parquet"
@@ -31,6 +32,10 @@ class InputFolder:
         """Where the table of that name lies."""
         return f"{self.path}/{name}.parquet"
 
+    def tables(self, *names: str) -> list[DataFrame]:
+        """Several tables, opened side by side: each takes a small job to read its schema."""
+        return run_together(self.spark, *(partial(getattr, self, name) for name in names))
+
     @cached_property
     def trips(self) -> DataFrame:
         """Trip records as the meters sent them."""

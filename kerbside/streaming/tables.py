@@ -66,7 +66,8 @@ def dropoff_stats(reportable: DataFrame, folder: str) -> LiveTable:
     """Dropoffs, average fare and average distance per zone, stored with the sums behind them."""
 
     def merge(totals: DataFrame) -> DataFrame:
-        return totals.groupBy("zone").agg(*insights.dropoff_stats(totals), *tallies.measures(totals))
+        columns = [*insights.dropoff_stats(totals), *tallies.measures(totals)]
+        return totals.groupBy("zone").agg(*columns)
 
     return accumulated(
         reportable.selectExpr("dropoff_zone AS zone", "fare_amount", "trip_distance"),
@@ -144,7 +145,9 @@ def fares_with_erasure(trips: DataFrame, requests: DataFrame, folder: str) -> Li
 
     def merge(shares: DataFrame) -> DataFrame:
         is_erased = F.bool_or("is_request").over(Window.partitionBy("taxi_id"))
-        flagged = tallies.tally(shares, *keys).withColumn("is_erased", is_erased)
+        # A taxi has at most two rows per bin here, and one shuffle serves both steps.
+        merged = tallies.tally(shares.repartition("taxi_id"), *keys)
+        flagged = merged.withColumn("is_erased", is_erased)
         return flagged.where("is_request OR NOT is_erased").drop("is_erased")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:

@@ -50,7 +50,9 @@ def at(text: str) -> datetime:
     return datetime.fromisoformat(text)
 
 
-def trip(taxi=1, time="2015-01-20 12:00", miles=2.0, fare=10.0, start=1, end=2, minutes=10, **other):
+def trip(
+    taxi=1, time="2015-01-20 12:00", miles=2.0, fare=10.0, start=1, end=2, minutes=10, **other
+) -> dict:
     """A trip row. ``start`` and ``end`` are cell indexes or raw cell text."""
     pickup = at(time) if isinstance(time, str) else time
     dropoff = None if None in (pickup, minutes) else pickup + timedelta(minutes=minutes)

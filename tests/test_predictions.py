@@ -36,8 +36,8 @@ def test_every_timed_trip_of_the_last_week_gets_a_duration(spark, any_data):
 
 
 def test_durations_beat_a_straight_line(spark, sample_data):
-    training = np.array([row[2:] for row in select(sample_data, f"{TIMED_TRIPS} AND NOT {HELD_OUT}")])
-    line = np.polyfit(*training.T, deg=1)
+    training = select(sample_data, f"{TIMED_TRIPS} AND NOT {HELD_OUT}")
+    line = np.polyfit(*np.array([row[2:] for row in training]).T, deg=1)
     found = predictions.trip_duration_model(spark, sample_data).collect()
     miles, actual, predicted = np.array([row[2:] for row in found]).T
     assert np.abs(predicted - actual).mean() < np.abs(np.polyval(line, miles) - actual).mean()

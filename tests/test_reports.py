@@ -78,7 +78,8 @@ def test_tied_destinations_are_ranked_by_name_and_cut_at_five(spark, tmp_path):
 def test_hourly_averages_count_days_without_trips(spark, tmp_path):
     times = ["2015-01-20 23:59", "2015-01-21 07:00", "2015-01-21 07:59", "2015-01-24 00:00"]
     data = write_inputs(tmp_path, trips=[trip(time=time) for time in times])
-    assert_rows(reports.average_trips_per_hour(spark, data), [("00", 0.2), ("07", 0.4), ("23", 0.2)])
+    found = reports.average_trips_per_hour(spark, data)
+    assert_rows(found, [("00", 0.2), ("07", 0.4), ("23", 0.2)])
 
 
 def test_an_hour_that_the_session_time_zone_skips_is_reported_as_recorded(spark, tmp_path):

@@ -1,7 +1,5 @@
 """Reading trips, erasure lists and lookups. The malformed lines are made up for the tests."""
 
-from decimal import Decimal
-
 import pytest
 
 from kerbside.plans import preparation, quality
@@ -85,10 +83,11 @@ def test_profile_reads_exactly_the_matching_files(spark, tmp_path):
 
 
 def test_related_types_are_converted_and_all_other_faults_named(spark):
-    table = spark.createDataFrame([(1, Decimal("2.50"), "x")], "id int, fare decimal(5,2), t string")
+    table = spark.sql("SELECT 1 AS id, 2.50 AS fare, 'noon' AS t")
     converted = conform(table, {"id": "bigint", "fare": "double"}, "delivery")
     assert converted.dtypes == [("id", "bigint"), ("fare", "double"), ("t", "string")]
-    with pytest.raises(SchemaError, match="t is string, not timestamp_ntz; column miles is missing"):
+    faults = "column t is string, not timestamp_ntz; column miles is missing"
+    with pytest.raises(SchemaError, match=faults):
         conform(table, {"t": "timestamp_ntz", "miles": "double"}, "delivery")
 
 
