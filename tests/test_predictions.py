@@ -84,6 +84,13 @@ def test_forecast_beats_the_mean_of_each_zone_and_hour(spark, sample_data):
     assert error < baseline
 
 
+def test_forecast_does_not_expect_a_flood_of_copies_to_recur(spark, tmp_path):
+    steady = [trip(time=LAST_WEEK - timedelta(hours=ago)) for ago in range(1, 24 * 24 + 1)]
+    data = write_inputs(tmp_path, trips=steady * 2 + [trip(time="2015-01-20 09:30")] * 5000)
+    found = predictions.zone_demand_forecast(spark, data).collect()
+    assert [row.forecast_pickups for row in found] == [pytest.approx(2, abs=2)] * 168
+
+
 def test_forecast_ignores_the_week_that_it_forecasts(spark, odd_data, tmp_path):
     busier = with_last_week_changed(tmp_path, lambda row: [row] * 3)
     forecasts = [
