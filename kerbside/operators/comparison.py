@@ -4,12 +4,12 @@ Columns are matched by name, null equals null, and the number of copies of a row
 sides go through a single aggregation, so many copies of one row collapse before the shuffle.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.operators.joins import fits_broadcast, join_lookup
+from kerbside.operators import tallies
+from kerbside.operators.joins import fits_broadcast
 from kerbside.sources.schemas import PICKUP_TIME, SchemaError
-from kerbside.workspace import checkpoint
 
 
 def count_copies(
@@ -79,11 +79,11 @@ def resent_days(first: DataFrame, resent: DataFrame) -> DataFrame:
     )
 
 
-def _on_resent_dates(first: DataFrame, resent: DataFrame) -> tuple[DataFrame, DataFrame]:
-    resent = resent.where(f"{PICKUP_TIME} IS NOT NULL")
-    day = F.to_date(PICKUP_TIME).alias("resent_date")
-    dates = checkpoint(resent.select(day).distinct())
-    covered = join_lookup(
-        first.select("*", day), dates, "resent_date", "left_semi", lookup_rows=dates.count()
-    )
-    return covered.drop("resent_date"), resent
+def _on_resent_dates(first: DataFrame, resent: DataFrame) -> list[DataFrame]:
+    """Both deliveries on the resent dates. Of a table stored by date, only those are opened."""
+
+    def day_number(trips: DataFrame) -> Column:
+        return F.unix_date(tallies.key(trips, "pickup_date"))
+
+    days = [day for (day,) in resent.select(day_number(resent)).dropna().distinct().collect()]
+    return [side.where(day_number(side).isin(days)).drop("pickup_date") for side in (first, resent)]

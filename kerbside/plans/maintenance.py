@@ -40,7 +40,7 @@ def incremental_trip_load(
     trips = TripData(spark, data_dir, rules).reportable().withColumn("batch", deliveries.number())
     totals = checkpoint(_per_day_and_zone(trips, "batch"))
     for number, name in enumerate(deliveries.names()):
-        load_batch(summary, name, totals.where(F.col("batch") == number))
+        _load_totals(summary, name, totals.where(F.col("batch") == number).drop("batch"))
     return summary.read().selectExpr(
         "pickup_date",
         "pickup_zone AS zone",
@@ -56,7 +56,10 @@ def load_batch(summary: SnapshotTable, name: str, reportable: DataFrame) -> bool
     Its name and size are committed together with the totals. A batch that comes again with
     another size is refused, since skipping it would lose trips. Returns whether it was new.
     """
-    totals = checkpoint(_per_day_and_zone(reportable))
+    return _load_totals(summary, name, checkpoint(_per_day_and_zone(reportable)))
+
+
+def _load_totals(summary: SnapshotTable, name: str, totals: DataFrame) -> bool:
     size = totals.agg(F.zeroifnull(tallies.trip_count(totals))).first()[0]
     loaded = summary.notes.get("loaded_batches", {})
     if name in loaded:

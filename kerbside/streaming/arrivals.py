@@ -48,15 +48,20 @@ def replay(
         source = {"path": path, "files": len(table.inputFiles())}
         if source["files"] < REPLAY_BATCHES:
             own_copy = new_folder(spark, "replay")
-            source = {"path": own_copy, "files": _copy_in_parts(table.select(*types), own_copy)}
+            _copy_in_parts(table.select(*types), own_copy)
+            source = {"path": own_copy, "files": _count_files(spark, own_copy, table.schema)}
         filesystem.write_json(spark, note_path, source)
     elif source["path"] != path:
         filesystem.make_folder(spark, source["path"])
-        log.info("resuming the replay of %s, which isn't needed after this run", source["path"])
+        if not filesystem.exists(spark, f"{note_path}_FINISHED"):
+            if _count_files(spark, source["path"], table.schema) < source["files"]:
+                raise FileNotFoundError(f"a stopped replay has lost files in {source['path']}")
+            log.info("resuming the replay of %s, which isn't needed afterwards", source["path"])
 
     files_per_batch = min(math.ceil(source["files"] / REPLAY_BATCHES), MOST_FILES_PER_BATCH)
     stream = _files(spark, source["path"], table.schema, files_per_batch)
     yield schemas.conform(stream.select(*types), types, path)
+    filesystem.write_json(spark, f"{note_path}_FINISHED", True)
     if own_copy:
         filesystem.remove_own_folder(spark, own_copy)
 
@@ -74,13 +79,17 @@ def _files(
     spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int, **options: bool
 ) -> DataFrame:
     reader = spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, **options)
-    return reader.parquet(path)
+    # By default Spark ignores a file that is dated a week before the newest that it has read.
+    return reader.option("maxFileAge", "36500d").parquet(path)
 
 
-def _copy_in_parts(table: DataFrame, path: str) -> int:
-    """Write enough files for every batch to have some, ideally one per core; return how many."""
+def _copy_in_parts(table: DataFrame, path: str) -> None:
+    """Write enough files for every batch to have some, ideally one per core."""
     spark, batch_rows = table.sparkSession, math.ceil(table.count() / REPLAY_BATCHES)
     per_core = math.ceil(batch_rows / spark.sparkContext.defaultParallelism)
     file_rows = min(max(per_core, _ROWS_WORTH_A_FILE), batch_rows)
     table.write.option("maxRecordsPerFile", file_rows).parquet(path)
-    return len(spark.read.schema(table.schema).parquet(path).inputFiles())
+
+
+def _count_files(spark: SparkSession, path: str, schema: StructType) -> int:
+    return len(spark.read.schema(schema).parquet(path).inputFiles())

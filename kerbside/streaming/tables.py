@@ -133,7 +133,8 @@ def fares_with_erasure(trips: DataFrame, requests: DataFrame, folder: str) -> Li
     """The fare-by-distance report, while both trips and erasure requests arrive.
 
     A ledger beside the report holds each taxi's share of each distance bin. A request removes the
-    taxi's shares and stays in the ledger to block later ones, so no trip is ever read again.
+    taxi's shares and stays in the ledger to block later ones, so no trip is ever read again. The
+    ledger's previous version, which still has those shares, is overwritten by the next batch.
     """
     spark, report_path = trips.sparkSession, f"{folder}/table"
     keys = ("taxi_id", "is_request", "distance_bin")

@@ -2,6 +2,7 @@
 
 import pytest
 
+from kerbside.operators import insights
 from kerbside.plans import preparation, reports
 from kerbside.rules import TripRules
 from tests.support import assert_rows, at, cell, csv_lines, listing, trip, write_inputs
@@ -88,6 +89,14 @@ def test_an_hour_that_the_session_time_zone_skips_is_reported_as_recorded(spark,
     assert_rows(reports.average_trips_per_hour(spark, data, rules=march), [("02", 1.0)])
 
 
+def test_reports_take_plain_frames_with_text_times_and_whole_numbers(spark):
+    rows = [("Isle", 7, 2, "2015-01-20 7:05:31.0"), ("Isle", 8, 5, "2015-01-21 17:00:00.0")]
+    columns = ["dropoff_borough", "fare_amount", "trip_distance", "tpep_pickup_datetime"]
+    trips = spark.createDataFrame(rows, columns)
+    assert_rows(insights.dropoff_stats_by(trips, "borough"), [("Isle", 2, 7.5, 3.5)])
+    assert_rows(insights.average_trips_per_hour(trips), [("07", 0.5), ("17", 0.5)])
+
+
 def test_a_report_replaces_its_earlier_file_even_with_no_rows(spark, odd_data, no_data, tmp_path):
     for data in (odd_data, no_data):
         reports.pickups_by_borough(spark, data, str(tmp_path))

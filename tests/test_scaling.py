@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kerbside import workspace
-from kerbside.operators import cleaning, fleet, insights, joins
+from kerbside.operators import cleaning, comparison, fleet, insights, joins
 from kerbside.plans.catalog import all_jobs
 from kerbside.plans.inputs import TripData
 from kerbside.sinks.daily_table import DailyTripTable
@@ -34,7 +34,6 @@ def plan_of(capsys):
         "cleaning_funnel",
         "erasure_audit",
         "fare_outlier_trips",
-        "resent_days_equal",
         "cell_catchments",
         "shortest_distance_from_hub",
         "stream_geocoded_trips",
@@ -81,13 +80,15 @@ def test_a_report_filters_at_the_scan_and_shuffles_only_totals(spark, odd_data,
     assert "partial_count" in plan
 
 
-def test_days_outside_the_period_are_not_opened(spark, tmp_path):
+def test_days_that_are_not_needed_are_not_opened(spark, tmp_path):
     trips = [trip(), trip(time="2015-02-15 00:00"), trip(time="2015-02-16 08:00")]
     table = DailyTripTable(spark, str(tmp_path / "table"))
-    table.create(TripData(spark, write_inputs(tmp_path / "in", trips=trips)).trips)
+    data = TripData(spark, write_inputs(tmp_path / "in", trips=trips, resent_trips=trips[:1]))
+    table.create(data.trips)
     # Corrupted for the test, so that opening it would fail.
     data_files(tmp_path / "table/pickup_date=2015-02-16")[0].write_text("not Parquet")
     assert cleaning.keep_in_period(table.read()).count() == 2
+    assert comparison.resent_diff(table.read(), data.resent_trips).isEmpty()
 
 
 def test_a_cluster_must_name_its_shared_folder():

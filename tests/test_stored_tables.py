@@ -125,6 +125,14 @@ def test_a_load_refuses_batches_that_it_would_lose_or_count_twice(spark, tmp_pat
         maintenance.incremental_trip_load(spark, grown, output)
 
 
+def test_a_further_delivery_corrects_an_earlier_day_once(spark, tmp_path):
+    summary = SnapshotTable(spark, str(tmp_path / "summary"))
+    trips = TripData(spark, write_inputs(tmp_path, trips=[trip()])).reportable()
+    was_new = [maintenance.load_batch(summary, name, trips) for name in ("first", "late", "late")]
+    assert was_new == [True, True, False]
+    assert_rows(summary.read().select("pickup_date", "tallied_trips"), [(date(2015, 1, 20), 2)])
+
+
 def test_rerunning_one_week_replaces_only_its_folder(spark, tmp_path):
     sunday, monday = trip(time="2015-01-18 23:59:59"), trip(time="2015-01-19 00:00")
     output, weeks = str(tmp_path), tmp_path / "weekly_borough_reports"

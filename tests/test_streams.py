@@ -1,5 +1,6 @@
 """Live tables end up the same however their trips are cut, ordered, stopped and resumed."""
 
+import os
 import random
 from pathlib import Path
 
@@ -14,6 +15,7 @@ from tests.support import (
     assert_matches_sql,
     assert_rows,
     cell,
+    data_files,
     stopped_at,
     trip,
     write_inputs,
@@ -69,6 +71,25 @@ def test_a_stopped_replay_resumes(spark, odd_data, tmp_path, name):
     assert len(committed_batches(tmp_path)) == 3
 
 
+def test_a_stopped_replay_fails_if_its_files_have_expired(spark, odd_data, tmp_path):
+    shared = Path(shared_folder(spark))
+    earlier = set(shared.iterdir())
+    with stopped_at(SnapshotTable, "commit"):
+        streams.stream_dropoff_stats(spark, odd_data, str(tmp_path))
+    (copy,) = set(shared.iterdir()) - earlier
+    data_files(copy)[-1].unlink()
+    with pytest.raises(FileNotFoundError, match="has lost files"):
+        streams.stream_dropoff_stats(spark, odd_data, str(tmp_path))
+
+
+def test_a_file_counts_however_old_it_is_on_arrival(deliver, tmp_path):
+    deliver(streams.stream_dropoff_stats, trips=[trip()])
+    old_file = tmp_path / "inbox" / "trips" / "from the archive" / "old.parquet"
+    write_table(old_file, "trips", [trip()])
+    os.utime(old_file, (1e9, 1e9))
+    assert_rows(deliver(streams.stream_dropoff_stats), [("B", 2, 10.0, 2.0)])
+
+
 def test_a_finished_replay_leaves_no_copy_and_can_be_run_again(spark, odd_data, tmp_path):
     shared = Path(shared_folder(spark))
     earlier = set(shared.iterdir())
