@@ -14,11 +14,12 @@ _WRITE_OPTIONS = {
 }
 
 # Reads back exactly what was written: line breaks inside values, and "" as distinct from null.
+# An empty field is null anyway, so the text that stands for null only has to be one never used.
 VERBATIM_READ_OPTIONS = {
     "header": "true",
     "lineSep": "\n",
     "multiLine": "true",
-    "nullValue": "\uffff",
+    "nullValue": "\uffffnull\uffff",
 }
 
 

@@ -56,19 +56,23 @@ def data_lines(lines: DataFrame) -> DataFrame:
 
 def parse_erasure_lines(lines: DataFrame) -> DataFrame:
     """The data lines of erasure files, each with the ``taxi_id`` that it names, or null."""
-    # Surplus fields are left out first, since the parser fails on thousands of them.
-    fields = F.from_csv(F.substring_index("line", ",", 1), ERASURE_FIELDS, _ERASURE_OPTIONS)
-    parsed = data_lines(lines).select("*", F.inline(F.array(fields)))
+    parsed = _parse(lines, F.substring_index("line", ",", 1), ERASURE_FIELDS, _ERASURE_OPTIONS)
     return parsed.withColumn("taxi_id", _taxi_id(F.col("taxi_id")))
 
 
 def parse_zone_lines(lines: DataFrame) -> DataFrame:
     """The data lines of lookup files, each with its ``h3_index``, ``zone`` and ``borough``."""
-    fields = F.from_csv(F.regexp_extract("line", _ZONE_FIELDS_PATTERN, 0), ZONE_FIELDS)
-    # Unpacking with inline() parses a line once, however many later filters use its fields.
-    parsed = data_lines(lines).select("*", F.inline(F.array(fields)))
+    parsed = _parse(lines, F.regexp_extract("line", _ZONE_FIELDS_PATTERN, 0), ZONE_FIELDS, {})
     return parsed.withColumn("h3_index", parse_whole_number(F.col("h3_index")))
 
 
+def _parse(lines: DataFrame, wanted: Column, schema: str, options: Mapping[str, str]) -> DataFrame:
+    """Add the fields in the ``wanted`` part of each line: the parser fails on thousands of them."""
+    # The parser takes U+FFFF for a line end, and would pass off the rest as the following line.
+    text = F.regexp_replace(wanted, "[\ufffe\uffff]", "\N{REPLACEMENT CHARACTER}")
+    # Unpacking with inline() parses a line once, however many later filters use its fields.
+    return data_lines(lines).select("*", F.inline(F.array(F.from_csv(text, schema, options))))
+
+
 def _taxi_id(field: Column) -> Column:
     return parse_whole_number(F.regexp_replace(field, r'^"(.*)"\z', "$1"))

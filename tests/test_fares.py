@@ -45,6 +45,13 @@ def test_clipping_matches_a_plain_loop(spark, request, data):
     assert_rows(fares.clipped_fare_by_distance_bin(spark, data), expected)
 
 
+def test_clipping_leaves_a_bin_whole_if_its_spread_is_undefined(spark, tmp_path):
+    by_miles = {1.0: [math.nan, 5.0], 2.0: [math.inf, 5.0], 3.0: [8.0] * 30 + [900.0]}
+    trips = [trip(miles=miles, fare=fare) for miles in by_miles for fare in by_miles[miles]]
+    found = fares.clipped_fare_by_distance_bin(spark, write_inputs(tmp_path, trips=trips))
+    assert_rows(found, [(1, 2, 2, math.nan, 0), (2, 2, 2, math.inf, 0), (3, 31, 30, 8.0, 1)])
+
+
 def test_exact_quantiles_match_numpy(spark):
     chance = random.Random(2)
     groups = {

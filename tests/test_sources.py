@@ -29,6 +29,7 @@ ZONE_LINES = {
     "255,Quay,Isle": (255, "Quay", "Isle"),
     '"16","Mill, \\"Old\\"",North,surplus': (16, 'Mill, "Old"', "North"),
     "-1, Padded ,North ": (-1, " Padded ", "North "),
+    "7, ,North": (7, " ", "North"),
     "17,,North": (17, None, "North"),
     '17,"",North': (17, None, "North"),
     "18,Alone": (18, "Alone", None),
@@ -51,6 +52,12 @@ def test_raw_erasure_lines_are_read_like_files(spark, tmp_path):
     assert_rows(found, [("a.csv", taxi) for taxi in [*ERASURE_LINES.values(), 44]])
 
 
+def test_a_garbled_line_neither_erases_a_taxi_nor_spoils_the_next_line(spark, tmp_path):
+    lines = file_lines("a.csv", "id", "1\uffff2", "3", "\ufffe4\ufffe")
+    found = preparation.load_erasure_files(spark, write_inputs(tmp_path, erasure_file_lines=lines))
+    assert_rows(found.select("taxi_id"), [(None,), (3,), (None,)])
+
+
 def test_zone_files_are_read_by_position_and_untrimmed(spark, tmp_path):
     file = tmp_path / "zones.csv"
     file.write_text("\n".join(["borough,zone,h3_index", *ZONE_LINES]), encoding="utf-8")
