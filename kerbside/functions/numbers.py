@@ -1,6 +1,4 @@
-"""Binning, parsing and passing values."""
-
-from collections.abc import Iterable
+"""Binning and parsing numbers."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,16 +19,3 @@ def distance_bin(distance: Column) -> Column:
 def parse_whole_number(text: Column) -> Column:
     """An optional sign and digits as a ``bigint``. Spaces, decimals and overflow give null."""
     return F.when(text.rlike(r"^[+-]?[0-9]+\z"), text.try_cast("bigint"))
-
-
-def constants(values: Iterable[float]) -> Column:
-    """A literal array of finite doubles, such as the coefficients of a fitted model."""
-    return F.expr(f"array({', '.join(f'{float(value)!r}D' for value in values)})")
-
-
-def computed_once(value: Column) -> Column:
-    """A costly ``value`` for ``withColumn``, which later filters read instead of computing anew.
-
-    The optimizer copies a plain column's expression into every condition that uses it.
-    """
-    return F.explode_outer(F.array(value))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.functions.clock import DAYS_PER_WEEK, HOURS_PER_DAY, hour_start
-from kerbside.functions.numbers import constants
+from kerbside.functions.expressions import constants
 from kerbside.operators import demand, tallies
 from kerbside.workspace import checkpoint
 

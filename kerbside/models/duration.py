@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.clock import HOURS_PER_DAY
-from kerbside.functions.numbers import constants
+from kerbside.functions.expressions import constants
 from kerbside.operators.cleaning import LONGEST_MINUTES, SHORTEST_MINUTES
 from kerbside.operators.joins import join_lookup
 from kerbside.sources.schemas import DROPOFF_CELL, PICKUP_CELL, PICKUP_TIME

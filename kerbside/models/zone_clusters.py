@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.functions.numbers import constants
+from kerbside.functions.expressions import constants
 from kerbside.operators import demand, tallies
 from kerbside.workspace import checkpoint
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.clock import minutes_between, parse_wall_clock, wall_clock
-from kerbside.functions.numbers import computed_once
+from kerbside.functions.expressions import computed_once
 from kerbside.operators.joins import join_lookup
 from kerbside.rules import DEFAULT_RULES, TripRules
 from kerbside.sources.schemas import DROPOFF_TIME, PICKUP_TIME

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.functions.clock import duration, minutes_between
-from kerbside.functions.numbers import computed_once
+from kerbside.functions.expressions import computed_once
 from kerbside.operators import geocoding
 from kerbside.operators.joins import join_lookup
 from kerbside.sources.schemas import DROPOFF_CELL, DROPOFF_TIME, PICKUP_CELL, PICKUP_TIME

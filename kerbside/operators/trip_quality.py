@@ -5,13 +5,14 @@ from functools import reduce
 from itertools import accumulate
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kerbside.functions.cells import tidy_cell
 from kerbside.operators import cleaning, geocoding
 from kerbside.operators.lookup_quality import listing_counts
 from kerbside.rules import DEFAULT_RULES, TripRules
-from kerbside.sources.schemas import CORE_COLUMNS, PICKUP_TIME
+from kerbside.sources.schemas import CORE_COLUMNS, DROPOFF_CELL, PICKUP_CELL, PICKUP_TIME
 
 
 def profile_columns(table: DataFrame, columns: Sequence[str] = CORE_COLUMNS) -> DataFrame:
@@ -128,3 +129,39 @@ def rejected_trips(
         .select(*CORE_COLUMNS, F.coalesce(*failures).alias("reason"))
         .where("reason IS NOT NULL")
     )
+
+
+def corrected_pickups(capped: DataFrame, zone_cells: DataFrame) -> DataFrame:
+    """Per zone, the pickups as reported and as they would be with the repairable faults repaired.
+
+    Misspelt cells are tidied, a trip counts once however often it was sent, and a cell that is
+    listed more than once belongs to the first of its zones by name.
+    """
+    tidied = {name: tidy_cell(name) for name in (PICKUP_CELL, DROPOFF_CELL)}
+    is_spelt_right = reduce(and_, (F.col(name) == tidy for name, tidy in tidied.items()))
+    trips = (
+        capped.withColumns({"is_spelt_right": is_spelt_right, **tidied})
+        .groupBy(*CORE_COLUMNS)
+        .agg(F.expr("count_if(is_spelt_right) AS reported_copies"))
+    )
+    usable = listing_counts(zone_cells).where("complete_rows > 0")
+    per_cell = (
+        geocoding.join_end(trips, usable, "dropoff", "inner")
+        .groupBy(F.col(PICKUP_CELL).alias("cell"))
+        .agg(
+            F.expr("sum(reported_copies * dropoff_complete_rows) AS reported"),
+            F.expr("count(*) AS corrected"),
+        )
+    )
+    is_first = F.row_number().over(Window.partitionBy("cell").orderBy("zone")) == 1
+    listings = geocoding.complete_listings(zone_cells).withColumn("is_first", is_first)
+    return (
+        per_cell.join(listings, "cell")
+        .where("reported > 0 OR is_first")
+        .groupBy("zone")
+        .agg(
+            F.expr("sum(reported) AS reported_pickups"),
+            F.expr("sum(if(is_first, corrected, 0)) AS corrected_pickups"),
+        )
+        .selectExpr("*", "reported_pickups - corrected_pickups AS overcount")
+    )

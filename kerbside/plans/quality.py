@@ -53,6 +53,14 @@ def unmatched_cells(
     return lookup_quality.unmatched_cells(data.capped(), data.zone_cells)
 
 
+def corrected_pickups_by_zone(
+    spark: SparkSession, data_dir: str, rules: TripRules = DEFAULT_RULES
+) -> DataFrame:
+    """Show how far repeated records, repeated listings and misspelt cells put report 2 off."""
+    data = TripData(spark, data_dir, rules)
+    return trip_quality.corrected_pickups(data.capped(), data.zone_cells)
+
+
 def resent_trips_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every row that a second delivery has more or less often than the first."""
     return comparison.resent_diff(*TripData(spark, data_dir).tables("trips", "resent_trips"))
