@@ -55,12 +55,14 @@ def join_lookup(
 
     A lookup within the broadcast limit is broadcast and the facts don't move. A larger one is
     copied once per salt, and the facts of each key are spread over the salts by their
-    ``spread_by`` column. The salt is a hash, so a retried task sends its rows to the same place.
-    Adaptive execution splits any partition that is still too large.
+    ``spread_by`` column and, as exact copies differ in nothing else, by their partition. The salt
+    is a hash, so a retried task sends its rows to the same place. Adaptive execution splits any
+    partition that is still too large.
     """
     if fits_broadcast(lookup, lookup_rows):
         return facts.join(F.broadcast(lookup), key, how)
-    spread = facts.withColumn("salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
+    salt = F.pmod(F.hash(spread_by, F.spark_partition_id()), F.lit(SALTS))
     copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     # Spark's size estimate doesn't see the copies, so without the hint it might broadcast them.
-    return spread.join(copies.hint("merge"), [key, "salt"], how).drop("salt")
+    joined = facts.withColumn("salt", salt).join(copies.hint("merge"), [key, "salt"], how)
+    return joined.drop("salt")

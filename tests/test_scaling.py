@@ -53,12 +53,13 @@ def test_a_lookup_that_is_small_only_on_disk_is_not_broadcast(spark, tmp_path, c
     assert "Broadcast" not in plan_of(data.cleaned())
 
 
-def test_a_hot_key_is_spread_over_the_tasks_of_a_shuffled_join(spark, configure):
+@pytest.mark.parametrize("value, partitions", [("id", 1), ("0", 50)], ids=["different", "copies"])
+def test_a_shuffled_join_spreads_the_rows_of_a_hot_key(spark, configure, value, partitions):
     configure(joins.BROADCAST_LIMIT_SETTING, "0")
     configure("spark.sql.adaptive.enabled", "false")
     configure("spark.sql.shuffle.partitions", "16")
-    facts = spark.range(10_000).withColumn("key", F.lit(1).cast("bigint"))
-    joined = joins.join_lookup(facts, spark.range(5).toDF("key"), "key", spread_by="id")
+    facts = spark.range(0, 10_000, 1, partitions).selectExpr("1L AS key", f"{value} AS value")
+    joined = joins.join_lookup(facts, spark.range(5).toDF("key"), "key", spread_by="value")
     sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 10_000
     assert max(sizes) < 2_500
