@@ -19,6 +19,9 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(scratch / "shared"),
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         "spark.ui.showConsoleProgress": "false",
+        # Every job runs on several inputs; these let it be compiled just once.
+        "spark.sql.codegen.cache.maxEntries": "10000",
+        "spark.sql.artifact.isolation.enabled": "false",
         # Far from UTC and half an hour off, so that any use of the session's zone shows.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
