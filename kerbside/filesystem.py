@@ -17,6 +17,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """The names of the files and folders in a folder, hidden ones included."""
+    files, location = _locate(spark, path)
+    return [entry.getPath().getName() for entry in files.listStatus(location)]
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless it exists."""
     files, location = _locate(spark, path)

@@ -1,7 +1,9 @@
 """Finding the meters that misbehave more often than the fleet does.
 
-Normal behaviour is learned as quartiles, which the faults themselves can't shift: of fare and
-duration among trips of similar length, and of distance among trips between the same two zones.
+Normal behaviour is learned as quartiles, which the faults themselves can't shift: of distance
+among trips between the same two zones, of duration among trips of similar length, and of fare
+among trips of similar length and duration, since time spent in traffic is charged too.
+
 Every trip is then checked for the symptoms in ``SYMPTOMS``. Every meter shows some now and then,
 so a taxi is scored by how unlikely its number of them would be at the fleet's rate.
 """
@@ -32,7 +34,7 @@ SYMPTOMS = {
 }
 
 # Each measure, with the column that says which trips are comparable in it.
-_PEERS = {"fare": "length_class", "duration": "length_class", "distance": "zone_pair"}
+_PEERS = {"fare": "ride_class", "duration": "length_class", "distance": "zone_pair"}
 
 MIN_PEERS = 20
 SUSPECT_SCORE = 5.0
@@ -80,7 +82,7 @@ def score_meters(trips: DataFrame, zone_cells: DataFrame) -> DataFrame:
         "CASE WHEN anomaly_score > 0 THEN worst.symptom END AS main_symptom",
         "number_of_trips",
         *(f"try_divide({name}.hits, {name}.judged) AS {name}_rate" for name in SYMPTOMS),
-    )
+    ).orderBy("rank", "taxi_id")
 
 
 def _measure(trips: DataFrame, zone_cells: DataFrame) -> DataFrame:
@@ -101,6 +103,7 @@ def _measure(trips: DataFrame, zone_cells: DataFrame) -> DataFrame:
             f"{log_steps('seconds')} AS duration",
             f"{log_steps('trip_distance')} AS distance",
             f"{log_steps('trip_distance', 10)} AS length_class",
+            f"{log_steps('trip_distance', 10)} * 1000 + {log_steps('seconds', 10)} AS ride_class",
             "CASE WHEN pickup_zone IS NOT NULL AND dropoff_zone IS NOT NULL"
             " THEN xxhash64(pickup_zone, dropoff_zone) END AS zone_pair",
         )

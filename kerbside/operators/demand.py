@@ -44,9 +44,8 @@ def trips_per_date_hour(reportable: DataFrame) -> DataFrame:
 def outages(trips: DataFrame, quiet_share: float = 0.1, min_missing: int = 20) -> DataFrame:
     """Runs of hours that each have at most ``quiet_share`` of the median for that hour of day.
 
-    The first and last date of the span may be covered only in part, so hours before the first
-    trip and after the last don't count. Nor do runs that lack fewer than ``min_missing`` trips,
-    which chance alone explains.
+    The hours of the first and the last trip may be covered only in part, so only those between
+    them count. Runs that lack fewer than ``min_missing`` trips, which chance alone explains, don't.
     """
     hour = F.col("hour_of_day").cast("int")
     hours = checkpoint(
@@ -55,7 +54,7 @@ def outages(trips: DataFrame, quiet_share: float = 0.1, min_missing: int = 20) -
     busy = hours.where("number_of_trips > 0")
     first, last = (busy.agg(end("start")).scalar() for end in (F.min, F.max))
     quiet = (
-        hours.where(F.col("start").between(first, last))
+        hours.where((F.col("start") > first) & (F.col("start") < last))
         .withColumn("usual", F.median("number_of_trips").over(Window.partitionBy("hour_of_day")))
         .where(F.col("number_of_trips") <= F.col("usual") * quiet_share)
     )

@@ -1,5 +1,7 @@
 """Jobs that carry out the right to be forgotten: record requests, delete trips, amend reports."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from kerbside.sources import csv_inputs
 from kerbside.sources.schemas import FILE_LINE_TYPES
 from kerbside.workspace import checkpoint, output_folder
 
+log = logging.getLogger(__name__)
+
 
 def erasure_audit(
     spark: SparkSession, data_dir: str, rules: TripRules = DEFAULT_RULES
@@ -103,6 +107,8 @@ def purge(table: DailyTripTable, erased_taxis: DataFrame) -> DataFrame:
     )
     if affected := days_of(before.where("is_affected")):
         table.rewrite_days(affected, cleaning.drop_erased(table.read(affected), erased_taxis))
+    for folder in table.leftovers():
+        log.warning("%s is left from a stopped run and may hold erased trips; remove it", folder)
 
     after = (
         table.read()

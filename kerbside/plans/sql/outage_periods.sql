@@ -5,7 +5,8 @@ WITH counts AS (
 hours AS (
     SELECT start, coalesce(trips, 0) AS recorded,
            median(coalesce(trips, 0)) OVER (PARTITION BY hour(start)) AS usual
-    FROM (SELECT unnest(generate_series(min(start), max(start), INTERVAL 1 HOUR)) AS start FROM counts)
+    FROM (SELECT unnest(range(min(start) + INTERVAL 1 HOUR, max(start), INTERVAL 1 HOUR)) AS start
+          FROM counts)
     LEFT JOIN counts USING (start)
 ),
 quiet AS (

@@ -1,6 +1,5 @@
 """A stored trip table with one Parquet partition per pickup date."""
 
-import logging
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +9,6 @@ from pyspark.sql.types import StructType
 from kerbside import filesystem
 from kerbside.sources.schemas import PICKUP_TIME
 
-log = logging.getLogger(__name__)
-
 # A pickup date as text, or None for the trips without a pickup time.
 Day = str | None
 
@@ -85,7 +82,12 @@ class DailyTripTable:
         days = filesystem.read_marker(self.spark, self._pending_marker)
         if days:
             self._publish_staged(days)
-            log.warning("finished a stopped rewrite; %s is no longer needed", self._staging)
+
+    def leftovers(self) -> list[str]:
+        """Folders in which stopped writes have left trips. No reader sees them."""
+        names = filesystem.names_in(self.spark, self.path)
+        folders = [f"{self.path}/{name}" for name in names if name.startswith(".spark-staging")]
+        return [path for path in (*folders, self._staging) if filesystem.exists(self.spark, path)]
 
     def _publish_staged(self, days: Collection[Day]) -> None:
         staged = self._read(self._staging)

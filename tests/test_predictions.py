@@ -200,3 +200,15 @@ def test_exactly_the_meters_with_planted_faults_are_suspect(spark, tmp_path):
     data = write_inputs(tmp_path, trips=[ride(taxi) for taxi in range(100) for _ in range(60)])
     suspects = predictions.meter_anomaly_scores(spark, data).where("is_suspect")
     assert_rows(suspects.select("taxi_id", "main_symptom"), planted.items())
+
+
+def test_a_taxi_that_charges_the_tariff_in_slow_traffic_is_not_suspect(spark, tmp_path):
+    chance = random.Random(5)
+
+    def ride(taxi):
+        miles = chance.gauss(3, 0.2)
+        minutes = miles * chance.gauss(7 if taxi < 10 else 4, 0.8)
+        return trip(taxi, miles=miles, minutes=minutes, fare=3 + 2 * miles + 0.3 * minutes)
+
+    data = write_inputs(tmp_path, trips=[ride(taxi) for taxi in range(40) for _ in range(100)])
+    assert predictions.meter_anomaly_scores(spark, data).where("is_suspect").isEmpty()

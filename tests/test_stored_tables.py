@@ -23,6 +23,7 @@ from tests.support import (
     stopped_at,
     trip,
     write_inputs,
+    write_table,
 )
 
 
@@ -92,6 +93,15 @@ def test_a_stopped_purge_loses_no_other_row(spark, tmp_path, stop):
     assert taxis_in_files(tmp_path / "table") == {1, None}
 
 
+def test_purge_warns_of_trips_that_a_stopped_write_left_behind(spark, tmp_path, caplog):
+    data = write_inputs(tmp_path / "in", trips=[trip(1), trip(7)], erased_taxis=[7])
+    erasure.erasure_purge(spark, data, str(tmp_path))
+    assert "may hold erased trips" not in caplog.text
+    write_table(tmp_path / "trips_by_date/.spark-staging-1/part.parquet", "trips", [trip(7)])
+    erasure.erasure_purge(spark, data, str(tmp_path))
+    assert ".spark-staging-1 is left from a stopped run" in caplog.text
+
+
 def test_only_resent_days_are_rewritten(spark, tmp_path):
     first = [trip(time=f"2015-01-{day} 08:00") for day in (20, 21, 22)]
     resent = [trip(time="2015-01-21 09:00", fare=5.0), trip(7, time="2015-01-22 09:00")]
