@@ -1,7 +1,7 @@
 """Following each taxi through its trips.
 
 Every unconfigured meter sends the same id, so one "taxi" can hold a large share of all trips. The
-history of such an id is never ordered in one task: the work is done per slice of time, and only a
+history of such an id is never ordered in one task: the work is done slice by slice, and only a
 row or two per slice go into a window over the whole taxi.
 """
 
@@ -20,8 +20,10 @@ from kerbside.workspace import checkpoint
 LONGEST_BREAK = timedelta(hours=3)
 LONGEST_IDLE_TIME = timedelta(minutes=60)
 
-# An id with more trips than this is cut into slices of time that have about as many.
+# An id with more trips than this is cut into slices of about as many, or into larger ones where
+# that would make too many tasks.
 TRIPS_PER_SLICE = 250_000
+MOST_SLICES = 50_000
 
 _TRIP_ORDER = (PICKUP_TIME, DROPOFF_TIME, PICKUP_CELL, DROPOFF_CELL)
 _TRIP_IDENTITY = ("taxi_id", *_TRIP_ORDER)
@@ -72,19 +74,17 @@ def with_previous_trip(trips: DataFrame, trips_per_slice: int = TRIPS_PER_SLICE)
     """
     is_complete = " AND ".join(f"{name} IS NOT NULL" for name in _TRIP_IDENTITY)
     complete = trips.select(*_TRIP_IDENTITY).where(is_complete)
-    second, slices = F.unix_timestamp(PICKUP_TIME), F.count(PICKUP_TIME) / trips_per_slice
-    slice_seconds = F.ceil((F.max(second) - F.min(second) + 1) / slices)
-    busy = checkpoint(
-        trips.groupBy("taxi_id")
-        .agg(F.when(slices > 1, slice_seconds).alias("slice_seconds"))
-        .dropna()
-    )
-    busy_ids = busy.count()
+    sizes = trips.groupBy("taxi_id").count().dropna()
+    busy = checkpoint(sizes.where(F.col("count") > trips_per_slice))
+    busy_ids, busy_trips = busy.agg(F.count("*"), F.sum("count")).first()
     if not busy_ids:
         return _link_whole_histories(complete)
-    ordinary = join_lookup(complete, busy, "taxi_id", "left_anti", lookup_rows=busy_ids)
-    crowded = join_lookup(complete, busy, "taxi_id", lookup_rows=busy_ids)
-    return _link_whole_histories(ordinary).unionByName(_link_in_slices(crowded))
+    ordinary, crowded = (
+        join_lookup(complete, busy, "taxi_id", how, lookup_rows=busy_ids)
+        for how in ("left_anti", "left_semi")
+    )
+    slices = min(busy_trips // trips_per_slice + 1, MOST_SLICES)
+    return _link_whole_histories(ordinary).unionByName(_link_in_slices(crowded, slices))
 
 
 def _link_whole_histories(trips: DataFrame) -> DataFrame:
@@ -93,14 +93,17 @@ def _link_whole_histories(trips: DataFrame) -> DataFrame:
     return linked.where(F.col("previous") != F.struct(*_TRIP_ORDER))
 
 
-def _link_in_slices(trips: DataFrame) -> DataFrame:
-    # Copies are dropped ahead of the slicing, as any number of them may share one instant.
-    sliced = trips.distinct().select(*_TRIP_IDENTITY, _time_slice(F.col("slice_seconds")))
+def _link_in_slices(trips: DataFrame, slices: int) -> DataFrame:
+    # Ranges of distinct trips are of even size, even if a stuck clock gives them all one time.
+    ranges = trips.distinct().repartitionByRange(slices, *_TRIP_IDENTITY)
     in_slice = Window.partitionBy("taxi_id", "slice").orderBy(*_TRIP_ORDER)
-    linked = sliced.select(
-        *_TRIP_IDENTITY,
-        _trip_before("taxi_id", "slice").alias("previous"),
-        F.lead("slice").over(in_slice).isNull().alias("closes_slice"),
+    # The ranges are found by sampling, so the checkpoint makes both uses below see the same ones.
+    linked = checkpoint(
+        ranges.withColumn("slice", F.spark_partition_id()).select(
+            *_TRIP_IDENTITY,
+            _trip_before("taxi_id", "slice").alias("previous"),
+            F.lead("slice").over(in_slice).isNull().alias("closes_slice"),
+        )
     )
     # The trip that opens a slice follows the one that closed the taxi's slice before.
     across_slices = (
@@ -184,7 +187,7 @@ def _total_activity(rows: DataFrame, dates: Column) -> DataFrame:
     )
 
 
-def _time_slice(seconds: Column | int) -> Column:
+def _time_slice(seconds: int) -> Column:
     # Whole seconds are rounded towards 1970, so the second before it has to be told apart.
     is_before_1970 = F.expr(f"{PICKUP_TIME} < TIMESTAMP_NTZ '1970-01-01 00:00:00'")
     elapsed = F.unix_timestamp(PICKUP_TIME) - is_before_1970.cast("int")

@@ -37,9 +37,10 @@ def replay(
 ) -> Iterator[DataFrame]:
     """A stream of some columns of a stored table, in several batches, to be run inside the block.
 
-    The table's files are streamed where they lie. A batch is made of whole files, though, so a
-    table with too few is copied into smaller ones, which are removed once the block has succeeded.
-    ``note_path`` records which files were chosen, so that a stopped replay resumes with the same.
+    The table's files are streamed where they lie; between runs it may gain files, but none may be
+    rewritten. A batch is made of whole files, so a table with too few is instead copied, once, into
+    smaller ones, which are removed when the block has succeeded. ``note_path`` records which files
+    were chosen, so that a stopped replay resumes with the same.
     """
     table = spark.read.parquet(path)
     schemas.conform(table, types, path)

@@ -11,7 +11,7 @@ from kerbside.operators import cleaning, comparison, fleet, insights, joins
 from kerbside.plans.catalog import all_jobs
 from kerbside.plans.inputs import TripData
 from kerbside.sinks.daily_table import DailyTripTable
-from tests.support import assert_rows, data_files, trip, write_inputs
+from tests.support import assert_rows, cell, data_files, trip, write_inputs
 
 
 @pytest.fixture
@@ -72,6 +72,15 @@ def test_slicing_busy_ids_links_the_same_trips(spark, odd_data, trips_per_slice)
     assert_rows(fleet.with_previous_trip(trips, trips_per_slice), expected)
 
 
+def test_trips_with_a_stuck_clock_are_linked_across_slices(spark, tmp_path):
+    data = write_inputs(tmp_path, trips=[trip(start=n, end=n) for n in range(200)] * 2)
+    linked = fleet.with_previous_trip(TripData(spark, data).trips, trips_per_slice=50)
+    assert_rows(
+        linked.select("previous.dropoff_h3_index", "pickup_h3_index"),
+        [(cell(n), cell(n + 1)) for n in range(199)],
+    )
+
+
 def test_a_report_filters_at_the_scan_and_shuffles_only_totals(spark, odd_data, plan_of):
     plan = plan_of(insights.pickups_by(TripData(spark, odd_data).reportable(), "zone"))
     assert re.search(r"PushedFilters: .*LessThanOrEqual\(trip_distance,65.0\)", plan)
