@@ -17,6 +17,21 @@ from kerbside.session import start_session
 
 _READERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 
+_OPTION_HELP = {
+    "config_path": "JSON file that names the inputs, the output folder and the rules",
+    "output_dir": "folder to write to or resume in, instead of a new one in spark.checkpoint.dir",
+    "inbox": "folder whose subfolder trips receives new Parquet files",
+    "period_start": "earliest pickup time that counts",
+    "period_end": "latest pickup time that counts",
+    "max_distance": "longest believable trip, in miles",
+    "pattern": "glob pattern of the trip files in data_dir",
+    "week": "any date of the one week to publish again",
+    "batches": "number of batches to load the trips in",
+    "fraction": "chance of each trip to be drawn",
+    "seed": "number that decides which trips are drawn",
+    "republish": "publish the reports afresh before checking them",
+}
+
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser. A job's help is its docstring, and its options are its parameters."""
@@ -78,4 +93,5 @@ def _add_option(command: argparse.ArgumentParser, name: str, kind: type, default
         kind = next(iter(get_args(kind)), kind)
         reading = {"type": _READERS.get(kind, kind)}
     flag = f"--{name.replace('_', '-')}"
-    command.add_argument(flag, default=default, help="default: %(default)s", **reading)
+    note = _OPTION_HELP.get(name, "") + ("" if default is None else " (default: %(default)s)")
+    command.add_argument(flag, default=default, help=note, **reading)

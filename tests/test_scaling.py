@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kerbside import workspace
-from kerbside.operators import cleaning, comparison, fleet, insights, joins
+from kerbside.operators import cell_graph, cleaning, comparison, fleet, insights, joins
 from kerbside.plans.catalog import all_jobs
 from kerbside.plans.inputs import TripData
 from kerbside.sinks.daily_table import DailyTripTable
@@ -101,6 +101,23 @@ def test_days_that_are_not_needed_are_not_opened(spark, tmp_path):
     assert comparison.resent_diff(table.read(), data.resent_trips).isEmpty()
 
 
+def test_iterations_go_on_from_checkpoints_when_the_cache_is_lost(spark, tmp_path, monkeypatch):
+    trips = [trip(start=n, end=n + 1) for n in (1, 2, 3)]
+    data = TripData(spark, write_inputs(tmp_path, trips=trips))
+    graph = cell_graph.CellGraph.of(data.capped(), data.zone_cells)
+    # Corrupted for the test, so that going back to the trips would fail.
+    (tmp_path / "trips.parquet").write_text("not Parquet")
+
+    def checkpoint_and_lose_the_cache(rows):
+        kept = workspace.checkpoint(rows)
+        spark.catalog.clearCache()
+        return kept
+
+    monkeypatch.setattr(cell_graph, "checkpoint", checkpoint_and_lose_the_cache)
+    found = cell_graph.distances_from_hub(graph).select("cell", "shortest_distance")
+    assert_rows(found, [(cell(n + 1), 2.0 * n) for n in range(4)])
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
