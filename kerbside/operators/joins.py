@@ -1,6 +1,6 @@
 """Joining trips with lookups of unknown size, when one key may hold a large share of the trips."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -17,6 +17,11 @@ COMPRESSION_ALLOWANCE = 64
 _ENTRY_BYTES, _NUMBER_BYTES, _OTHER_VALUE_BYTES = 16, 8, 40
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that a broadcast table may take."""
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
 def estimated_bytes(table: DataFrame) -> int:
     """Spark's estimate of a table's size, taken from its files without running a job."""
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
@@ -29,7 +34,7 @@ def fits_broadcast(table: DataFrame, rows: float | None = None) -> bool:
     files settles the clear cases, and in those between, where compression could hide a large
     table, its rows are counted.
     """
-    limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    limit = broadcast_limit(table.sparkSession)
     if rows is None:
         stored = estimated_bytes(table)
         if stored > limit or stored * COMPRESSION_ALLOWANCE <= limit:

@@ -1,17 +1,17 @@
-"""Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
+"""Where jobs keep working files and, unless told otherwise, their output."""
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+WAREHOUSE_SETTING = "spark.sql.warehouse.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach and that outlives any of them.
+    """The folder for working files, which every executor can reach and which outlives them.
 
-    Only a session on a single machine may leave it unset; it then gets a temporary folder.
+    Only a session on a single machine may leave it unset; it then gets one in the warehouse.
     """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
@@ -19,23 +19,35 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="kerbside-")
+        folder = f"{_warehouse(spark)}/kerbside-checkpoints"
     if not in_use:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that no other run uses."""
+    """A path for working files that no other run uses."""
     return f"{shared_folder(spark)}/kerbside-{purpose}-{uuid.uuid4().hex}"
 
 
 def output_folder(spark: SparkSession, requested: str | None) -> str:
-    """Where a job writes: the requested folder, or else a new one in the shared folder."""
-    return requested.rstrip("/") if requested else new_folder(spark, "output")
+    """Where a job writes: the requested folder, or else a new one in the warehouse.
+
+    Output is kept apart from the working files, which may be left to expire.
+    """
+    if requested:
+        return requested.rstrip("/")
+    return f"{_warehouse(spark)}/kerbside-output-{uuid.uuid4().hex}"
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and keep them in the shared folder, cutting their lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def _warehouse(spark: SparkSession) -> str:
+    folder = spark.conf.get(WAREHOUSE_SETTING)
+    if folder.startswith("file:") and not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(f"name an output folder, or set {WAREHOUSE_SETTING} to a shared one")
+    return folder.rstrip("/")
