@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from kerbside.functions.clock import DAYS_PER_WEEK
 from kerbside.operators import tallies
 from kerbside.operators.insights import calendar_span
+from kerbside.session import set_unless_chosen
 from kerbside.sources.schemas import DROPOFF_CELL, PICKUP_CELL
 
 # HyperLogLog sizes as powers of two: standard errors of 0.8% (16 kB) and 0.4% (64 kB).
@@ -24,12 +25,17 @@ DISTANCE_QUANTILES = (0.5, 0.9, 0.99, 0.999, 0.9999)
 
 SKETCHES_PER_MERGE = 1000
 
+# A task that meets more zones or days than this sorts its trips. Spark's default is 128.
+SKETCHES_PER_TASK_SETTING = "spark.sql.objectHashAggregate.sortBased.fallbackThreshold"
+SKETCHES_PER_TASK = 1024
+
 # A frequent-items sketch that tracks n items miscounts by at most this many n-ths of all rows.
 _FREQUENT_ITEMS_ERROR = 3.5 * 0.75
 
 
 def taxis_per_zone(reportable: DataFrame) -> DataFrame:
     """Per pickup zone, the exact number of pickups and an estimate of the different taxis."""
+    set_unless_chosen(reportable.sparkSession, SKETCHES_PER_TASK_SETTING, SKETCHES_PER_TASK)
     return reportable.groupBy(F.col("pickup_zone").alias("zone")).agg(
         F.expr("count(*) AS number_of_pickups"),
         F.hll_sketch_estimate(F.hll_sketch_agg("taxi_id", ZONE_SKETCH_BITS)).alias("taxis"),
@@ -38,6 +44,7 @@ def taxis_per_zone(reportable: DataFrame) -> DataFrame:
 
 def daily_fleet_sketches(cleaned: DataFrame) -> DataFrame:
     """Per pickup date, the number of trips and a HyperLogLog sketch of the taxis that made them."""
+    set_unless_chosen(cleaned.sparkSession, SKETCHES_PER_TASK_SETTING, SKETCHES_PER_TASK)
     return tallies.group_by(cleaned, "pickup_date").agg(
         F.expr("count(*) AS trips"), F.hll_sketch_agg("taxi_id", DAY_SKETCH_BITS).alias("taxis")
     )

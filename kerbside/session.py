@@ -9,13 +9,13 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+MOST_ACTIONS_AT_ONCE = 16
+
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Lets a task hold a sketch for every zone or day, instead of sorting its trips beyond 128.
-    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     # Recording the Python call site of every column expression costs milliseconds apiece.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -27,12 +27,18 @@ def start_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
     return SparkSession.builder.appName(app_name).config(map=merged).getOrCreate()
 
 
+def set_unless_chosen(spark: SparkSession, setting: str, value: object) -> None:
+    """Give a SQL setting the value that an operator needs, unless the user has set it."""
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, str(value))
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Submit independent actions at once, so that small ones don't leave the cluster idle.
 
     The actions keep the caller's job group and tags. All of them finish before the first
     failure, if any, is raised.
     """
-    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
+    with ThreadPoolExecutor(max_workers=MOST_ACTIONS_AT_ONCE) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]
