@@ -67,7 +67,7 @@ class CellGraph:
 
     def look_up(self, rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
         """Join two tables that each have at most one row per node; ``key`` may be a hot node."""
-        return join_lookup(rows, table, key, how, spread_by="node", lookup_rows=self.size)
+        return join_lookup(rows, table, key, how, lookup_rows=self.size)
 
     def named(self, rows: DataFrame, **columns: str) -> DataFrame:
         """Add columns of cell text, each given as ``<new column>=<column of nodes>``."""
@@ -112,9 +112,7 @@ def _flow_weights(legs: DataFrame, nodes: DataFrame, size: int, damping: float)
     to_cells = along_legs.union(nodes.select(F.lit(_POOL), "node", F.lit(1.0)))
     # What reaches a dead end in this step is shared out in the next, so the pool collects it now.
     dead_ends = nodes.where("pickups = 0").selectExpr("node AS target")
-    stranded = join_lookup(
-        to_cells, dead_ends, "target", "left_semi", spread_by="source", lookup_rows=size
-    )
+    stranded = join_lookup(to_cells, dead_ends, "target", "left_semi", lookup_rows=size)
     to_pool = (
         stranded.select("source", (F.col("weight") * damping).alias("weight"))
         .union(nodes.select("node", F.lit(1 - damping)))
@@ -242,7 +240,7 @@ def spread_zones(hops: DataFrame, zone_cells: DataFrame) -> DataFrame:
 def _at_source(edges: DataFrame, nodes: DataFrame, size: int, how: str = "inner") -> DataFrame:
     """Give each edge the columns of its source's row in ``nodes``, which has at most ``size``."""
     sources = nodes.withColumnRenamed("node", "source")
-    return join_lookup(edges, sources, "source", how, spread_by="target", lookup_rows=size)
+    return join_lookup(edges, sources, "source", how, lookup_rows=size)
 
 
 @contextmanager

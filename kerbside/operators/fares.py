@@ -149,9 +149,7 @@ def clipped_fares(
         "high": F.least("high", F.nanvl(mean + reach, "high")),
     }
     for _ in range(1 + max_passes):
-        limited = join_lookup(
-            counts, bins, "distance_bin", spread_by="fare", lookup_rows=_most_bins(rules)
-        )
+        limited = join_lookup(counts, bins, "distance_bin", lookup_rows=_most_bins(rules))
         within = limited.where("fare >= low AND fare <= high OR isnan(fare)")
         bins = checkpoint(within.groupBy(state).agg(*moments).withColumns(narrowed))
         if bins.where("cheapest < low OR dearest > high").isEmpty():

@@ -130,7 +130,6 @@ def empty_moves(
         .withColumn("idle_minutes", computed_once(minutes_between(freed, hired)))
         .where(F.col("idle_minutes").between(0, longest_idle_time / timedelta(minutes=1)))
         .select(
-            PICKUP_TIME,
             F.col(f"previous.{DROPOFF_CELL}").alias(PICKUP_CELL),
             F.col(PICKUP_CELL).alias(DROPOFF_CELL),
             "idle_minutes",

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from kerbside.sources.schemas import PICKUP_TIME
-
 BROADCAST_LIMIT_SETTING = "spark.kerbside.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 128 * 1024 * 1024
-SALTS = 32
+
+# The commonest keys bypass a shuffled join, unless they have too few rows to hold up a task.
+MOST_HOT_KEYS = 200
+FEWEST_HOT_ROWS = 100
 
 # How much larger than its files a table may be in memory before its rows have to be counted.
 COMPRESSION_ALLOWANCE = 64
@@ -34,17 +35,21 @@ def fits_broadcast(table: DataFrame, rows: float | None = None) -> bool:
     files settles the clear cases, and in those between, where compression could hide a large
     table, its rows are counted.
     """
-    limit = broadcast_limit(table.sparkSession)
     if rows is None:
-        stored = estimated_bytes(table)
+        stored, limit = estimated_bytes(table), broadcast_limit(table.sparkSession)
         if stored > limit or stored * COMPRESSION_ALLOWANCE <= limit:
             return stored <= limit
         rows = table.count()
+    return rows <= broadcast_rows(table)
+
+
+def broadcast_rows(table: DataFrame) -> int:
+    """How many rows with the columns of ``table`` the broadcast limit allows."""
     widths = (
         _NUMBER_BYTES if isinstance(field.dataType, NumericType) else _OTHER_VALUE_BYTES
         for field in table.schema
     )
-    return rows * (_ENTRY_BYTES + sum(widths)) <= limit
+    return broadcast_limit(table.sparkSession) // (_ENTRY_BYTES + sum(widths))
 
 
 def join_lookup(
@@ -53,21 +58,43 @@ def join_lookup(
     key: str,
     how: str = "inner",
     *,
-    spread_by: str = PICKUP_TIME,
     lookup_rows: float | None = None,
 ) -> DataFrame:
     """An inner, left, left semi or left anti join that no hot key can pile into one task.
 
-    A lookup within the broadcast limit is broadcast and the facts don't move. A larger one is
-    copied once per salt, and the facts of each key are spread over the salts by their
-    ``spread_by`` column and, as exact copies differ in nothing else, by their partition. The salt
-    is a hash, so a retried task sends its rows to the same place. Adaptive execution splits any
-    partition that is still too large.
+    A lookup within the broadcast limit is broadcast and the facts don't move. With a larger one,
+    the facts that have a hot key or none still stay where they are, and meet the few rows of the
+    lookup that concern them. The others are shuffled against one copy of it, and adaptive
+    execution splits any partition that is still too large.
     """
     if fits_broadcast(lookup, lookup_rows):
         return facts.join(F.broadcast(lookup), key, how)
-    salt = F.pmod(F.hash(spread_by, F.spark_partition_id()), F.lit(SALTS))
-    copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    # Spark's size estimate doesn't see the copies, so without the hint it might broadcast them.
-    joined = facts.withColumn("salt", salt).join(copies.hint("merge"), [key, "salt"], how)
-    return joined.drop("salt")
+
+    is_filter = how in ("left_semi", "left_anti")
+    if is_filter:
+        lookup = lookup.select(key).distinct()
+    hot_keys = _hot_keys(facts, key)
+    listed = dict(lookup.where(F.col(key).isin(hot_keys)).groupBy(key).count().collect())
+    # A key that is common in the lookup too would make the broadcast below unbounded.
+    hot_keys = [hot for hot in hot_keys if listed.get(hot, 0) <= FEWEST_HOT_ROWS]
+    is_hot = F.col(key).isin(hot_keys)
+
+    staying = facts.where(is_hot | F.col(key).isNull())
+    if is_filter:
+        is_listed = F.col(key).isin(list(listed)).eqNullSafe(True)
+        staying = staying.where(is_listed if how == "left_semi" else ~is_listed)
+        # Only a join whose sides both come straight from a shuffle can be split adaptively.
+        lookup = lookup.hint("rebalance")
+    else:
+        staying = staying.join(F.broadcast(lookup.where(is_hot)), key, how)
+    moving = facts.where(F.col(key).isNotNull() & ~is_hot)
+    return moving.join(lookup.hint("merge"), key, how).unionByName(staying)
+
+
+def _hot_keys(facts: DataFrame, key: str) -> list:
+    """The commonest keys, from a sketch of bounded size. A stream can't be looked at in advance."""
+    if facts.isStreaming:
+        return []
+    sketch = F.call_function("approx_top_k", key, F.lit(MOST_HOT_KEYS), F.lit(5 * MOST_HOT_KEYS))
+    (commonest,) = facts.where(F.col(key).isNotNull()).agg(sketch).first()
+    return [item for item, rows in commonest if rows >= FEWEST_HOT_ROWS]

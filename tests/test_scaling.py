@@ -7,11 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from kerbside import workspace
-from kerbside.operators import cell_graph, cleaning, comparison, fleet, insights, joins
+from kerbside.operators import cell_graph, cleaning, comparison, fleet, insights, joins, sketches
 from kerbside.plans.catalog import all_jobs
 from kerbside.plans.inputs import TripData
 from kerbside.sinks.daily_table import DailyTripTable
-from tests.support import assert_rows, cell, data_files, trip, write_inputs
+from tests.support import assert_rows, cell, data_files, trip, write_inputs, write_table
 
 
 @pytest.fixture
@@ -54,15 +54,54 @@ def test_a_lookup_that_is_small_only_on_disk_is_not_broadcast(spark, tmp_path, c
 
 
 @pytest.mark.parametrize("value, partitions", [("id", 1), ("0", 50)], ids=["different", "copies"])
-def test_a_shuffled_join_spreads_the_rows_of_a_hot_key(spark, configure, value, partitions):
+def test_a_shuffled_join_never_gathers_the_rows_of_a_hot_key(spark, configure, value, partitions):
     configure(joins.BROADCAST_LIMIT_SETTING, "0")
     configure("spark.sql.adaptive.enabled", "false")
     configure("spark.sql.shuffle.partitions", "16")
     facts = spark.range(0, 10_000, 1, partitions).selectExpr("1L AS key", f"{value} AS value")
-    joined = joins.join_lookup(facts, spark.range(5).toDF("key"), "key", spread_by="value")
+    joined = joins.join_lookup(facts, spark.range(5).toDF("key"), "key")
     sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
-    assert sum(sizes) == 10_000
-    assert max(sizes) < 2_500
+    assert sizes == [10_000 // partitions] * partitions
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_shuffled_join_equals_a_plain_one_on_hot_null_and_repeated_keys(spark, configure, how):
+    keys = [1] * 300 + [2] * 300 + [3] * 200 + [None] * 200 + list(range(4, 40))
+    facts = spark.createDataFrame(list(enumerate(keys)), "row long, key long")
+    listed = [1, 1, None, 5, 5, 6, 99] + [3] * (joins.FEWEST_HOT_ROWS + 1)
+    lookup = spark.createDataFrame(list(enumerate(listed)), "listing long, key long")
+    expected = facts.join(lookup, "key", how)
+    configure(joins.BROADCAST_LIMIT_SETTING, "0")
+    found = joins.join_lookup(facts, lookup, "key", how)
+    assert found.columns == expected.columns
+    assert_rows(found, expected.collect())
+
+
+def test_a_long_erasure_list_is_joined_once_and_after_all_filters(
+    spark, tmp_path, configure, plan_of
+):
+    folder = write_inputs(tmp_path, erased_taxis=[7, 7, None])
+    for file in range(4):
+        taxis = [99999, None] * 100 + list(range(10))
+        write_table(tmp_path / f"trips_{file}.parquet", "trips", map(trip, taxis))
+    configure(joins.BROADCAST_LIMIT_SETTING, "0")
+    configure("spark.sql.adaptive.enabled", "false")
+    capped = TripData(spark, folder).capped()
+
+    plan = plan_of(capped)
+    trip_scans = re.findall(r"PushedFilters: .*trip_distance.*", plan)
+    assert trip_scans and all("LessThanOrEqual(trip_distance,65.0)" in scan for scan in trip_scans)
+    assert "Generate" not in plan
+    tasks = capped.withColumn("task", F.spark_partition_id()).groupBy("taxi_id", "task").count()
+    assert tasks.agg(F.sum("count")).first()[0] == 4 * 209
+    assert tasks.agg(F.max("count")).first()[0] < 400
+
+
+def test_taxis_per_zone_get_room_for_all_sketches_in_any_session(spark, odd_data):
+    plain = spark.newSession()
+    plain.conf.unset(sketches.SKETCHES_PER_TASK_SETTING)
+    all_jobs()["approx_taxis_per_zone"](plain, odd_data)
+    assert int(plain.conf.get(sketches.SKETCHES_PER_TASK_SETTING)) >= 1000
 
 
 @pytest.mark.parametrize("trips_per_slice", [1, 20, 100])
@@ -122,3 +161,9 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_default_output_lies_outside_the_folder_that_may_expire(spark):
+    output = workspace.output_folder(spark, None)
+    assert output.startswith(spark.conf.get(workspace.WAREHOUSE_SETTING))
+    assert workspace.shared_folder(spark) not in output
