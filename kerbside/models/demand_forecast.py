@@ -2,15 +2,14 @@
 
 A forecast is the product of three parts: the zone's pickups on an ordinary day, the share of them
 that falls in the hour, and a citywide factor for that hour on that weekday. Quiet zones borrow
-their hourly shares from the city. Days of outage don't count as ordinary, and neither does an hour
-in which a stuck meter floods a zone with copies of one trip.
+their hourly shares from the city. Days of outage don't count as ordinary.
 """
 
 from dataclasses import dataclass
 from datetime import date
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.clock import DAYS_PER_WEEK, HOURS_PER_DAY, hour_start
@@ -24,10 +23,6 @@ RHYTHM_PRIOR_PICKUPS = 50
 # A day with less than this share of the median day's trips is taken for an outage.
 OUTAGE_SHARE = 0.25
 
-# A zone's busiest hour is believed up to this multiple of its second busiest, plus the allowance.
-FLOOD_FACTOR = 3
-FLOOD_ALLOWANCE = 10
-
 
 @dataclass(frozen=True)
 class CityPattern:
@@ -63,7 +58,7 @@ def forecast(reportable: DataFrame, first_day: date, days: int = DAYS_PER_WEEK)
     Gives one row per hour and zone with earlier trips, with the pickups that did occur, if any.
     """
     hourly = checkpoint(tallies.count_by(reportable, "pickup_zone", "pickup_date", "pickup_hour"))
-    history = _damp_floods(hourly.where(F.col("pickup_date") < F.lit(first_day)))
+    history = hourly.where(F.col("pickup_date") < F.lit(first_day))
     city = CityPattern.fit(history)
 
     day, hour, pickups = F.col("pickup_date"), F.col("pickup_hour"), F.col("pickups")
@@ -85,13 +80,6 @@ def forecast(reportable: DataFrame, first_day: date, days: int = DAYS_PER_WEEK)
     )
 
 
-def _damp_floods(hourly: DataFrame) -> DataFrame:
-    busiest_first = Window.partitionBy("pickup_zone").orderBy(F.desc("trips"))
-    all_hours = busiest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    runner_up = F.zeroifnull(F.nth_value("trips", 2).over(all_hours))
-    return hourly.withColumn("trips", F.least("trips", runner_up * FLOOD_FACTOR + FLOOD_ALLOWANCE))
-
-
 def _weekday_factors(counts: np.ndarray, weekdays: np.ndarray) -> np.ndarray:
     """By weekday and hour, the ratio to the same hour of an average day.
 

@@ -1,8 +1,10 @@
 """Finding the meters that misbehave more often than the fleet does.
 
 Normal behaviour is learned as quartiles, which the faults themselves can't shift: of distance
-among trips between the same two zones, of duration among trips of similar length, and of fare
-among trips of similar length and duration, since time spent in traffic is charged too.
+among trips between the same two zones, of time per mile among trips of similar length, and of fare
+per mile among trips of similar length and duration, since time spent in traffic is charged too.
+Where such peers are few, or come from few taxis, their norm is drawn towards that of a wider group
+and at last of the whole fleet, so that unusual trips are judged as well.
 
 Every trip is then checked for the symptoms in ``SYMPTOMS``. Every meter shows some now and then,
 so a taxi is scored by how unlikely its number of them would be at the fleet's rate.
@@ -27,22 +29,33 @@ SYMPTOMS = {
     ),
     "long_distances": "distance > distance_norm.upper_quartile",
     "wrong_clock": (
-        "seconds <= 0 OR duration NOT BETWEEN duration_norm.low AND duration_norm.high"
+        "seconds <= 0 OR pace NOT BETWEEN pace_norm.low AND pace_norm.high"
         " OR days_to_arrive NOT BETWEEN 0 AND 30"
     ),
     "lost_position": "pickup_zone IS NULL OR dropoff_zone IS NULL",
 }
 
-# Each measure, with the column that says which trips are comparable in it.
-_PEERS = {"fare": "ride_class", "duration": "length_class", "distance": "zone_pair"}
+# Each measure with the columns that say which trips are comparable in it, from wide to narrow.
+_PEER_GROUPS = (
+    ("fare", "fleet"),
+    ("fare", "length_class"),
+    ("fare", "ride_class"),
+    ("pace", "fleet"),
+    ("pace", "length_class"),
+    ("distance", "fleet"),
+    ("distance", "zone_pair"),
+)
+
+# A group's own norm counts in full from this many trips and taxis on, and in proportion below.
+TRUSTED_TRIPS = 20
+TRUSTED_TAXIS = 5
 
-MIN_PEERS = 20
 SUSPECT_SCORE = 5.0
 
 # Measures are logarithms in steps of 2%. A value is wild if it lies beyond the quartiles by three
 # times their spread, and by at least 20 steps, a factor of 1.5.
 _STEPS_PER_LOG = 50
-_MARGIN = "greatest(3 * (upper_quartile - lower_quartile), 20)"
+_WILD_SPREADS, _WILD_STEPS = 3, 20
 
 _SECONDS_PER_DAY = 24 * 60 * 60
 
@@ -71,9 +84,7 @@ def score_meters(trips: DataFrame, zone_cells: DataFrame) -> DataFrame:
             "value AS anomaly_score", "group_size - below - copies + 1 AS rank"
         )
     )
-    ranked = join_lookup(
-        scored, ranks, "anomaly_score", spread_by="taxi_id", lookup_rows=ranks.count()
-    )
+    ranked = join_lookup(scored, ranks, "anomaly_score", lookup_rows=ranks.count())
     return ranked.selectExpr(
         "taxi_id",
         "rank",
@@ -99,8 +110,9 @@ def _measure(trips: DataFrame, zone_cells: DataFrame) -> DataFrame:
         .withColumn("days_to_arrive", seconds_until("received_at") / _SECONDS_PER_DAY)
         .selectExpr(
             "*",
-            f"{log_steps('fare_amount')} AS fare",
-            f"{log_steps('seconds')} AS duration",
+            "0L AS fleet",
+            f"{log_steps('try_divide(fare_amount, trip_distance)')} AS fare",
+            f"{log_steps('try_divide(seconds, trip_distance)')} AS pace",
             f"{log_steps('trip_distance')} AS distance",
             f"{log_steps('trip_distance', 10)} AS length_class",
             f"{log_steps('trip_distance', 10)} * 1000 + {log_steps('seconds', 10)} AS ride_class",
@@ -111,25 +123,54 @@ def _measure(trips: DataFrame, zone_cells: DataFrame) -> DataFrame:
 
 
 def _with_norms(measured: DataFrame) -> DataFrame:
-    """Add a ``<measure>_norm`` for each measure, all learned in one scan."""
-    rows = ", ".join(f"{i}, {peers}, {name}" for i, (name, peers) in enumerate(_PEERS.items()))
-    readings = measured.selectExpr(f"stack({len(_PEERS)}, {rows}) AS (measure, peers, reading)")
-    quartiles = {"lower_quartile": 0.25, "upper_quartile": 0.75}
-    norms = checkpoint(
-        exact_quantiles(readings, ["measure", "peers"], "reading", quartiles)
-        .where(f"group_size >= {MIN_PEERS}")
-        .withColumn("low", F.expr(f"lower_quartile - {_MARGIN}"))
-        .withColumn("high", F.expr(f"upper_quartile + {_MARGIN}"))
-    )
+    """Add a ``<measure>_norm`` for each measure, blended from its peer groups."""
+    norms = checkpoint(_learn_norms(measured))
     size = norms.count()
-    for number, (name, peers) in enumerate(_PEERS.items()):
-        norm = norms.where(f"measure = {number}").selectExpr(
-            f"peers AS {peers}", f"struct(low, upper_quartile, high) AS {name}_norm"
+    for number, (name, peers) in enumerate(_PEER_GROUPS):
+        own = norms.where(f"peer_group = {number}").selectExpr(
+            f"peers AS {peers}", "struct(lower, upper, trust) AS own"
         )
-        measured = join_lookup(measured, norm, peers, "left", lookup_rows=size)
+        wider = f"{name}_norm" if f"{name}_norm" in measured.columns else "own"
+        measured = join_lookup(measured, own, peers, "left", lookup_rows=size)
+        measured = measured.withColumn(f"{name}_norm", _blend(F.col(wider))).drop("own")
     return measured
 
 
+def _learn_norms(measured: DataFrame) -> DataFrame:
+    """The quartiles of all peer groups, and how far each group is trusted."""
+    rows = ", ".join(f"{i}, {peers}, {name}" for i, (name, peers) in enumerate(_PEER_GROUPS))
+    readings = measured.selectExpr(
+        "taxi_id", f"stack({len(_PEER_GROUPS)}, {rows}) AS (peer_group, peers, reading)"
+    ).dropna()
+    keys = ["peer_group", "peers"]
+    quartiles = exact_quantiles(readings, keys, "reading", {"lower": 0.25, "upper": 0.75})
+    taxis = readings.groupBy(keys).agg(F.approx_count_distinct("taxi_id", 0.15).alias("taxis"))
+    trust = F.least(
+        F.col("group_size") / TRUSTED_TRIPS, (F.col("taxis") - 1) / (TRUSTED_TAXIS - 1), F.lit(1.0)
+    )
+    return quartiles.join(taxis, keys).withColumn("trust", trust)
+
+
+def _blend(wider: Column) -> Column:
+    """A wider norm, moved towards the group's ``own`` quartiles as far as they are trusted.
+
+    A value is high only above both upper quartiles, as a wider norm is too coarse to show it alone.
+    """
+    own = F.col("own")
+    lower, upper = (
+        wider[end] + F.zeroifnull(own["trust"] * (own[end] - wider[end]))
+        for end in ("lower", "upper")
+    )
+    margin = F.greatest(_WILD_SPREADS * (upper - lower), F.lit(_WILD_STEPS))
+    return F.struct(
+        lower.alias("lower"),
+        upper.alias("upper"),
+        (lower - margin).alias("low"),
+        (upper + margin).alias("high"),
+        F.greatest(upper, own["upper"]).alias("upper_quartile"),
+    )
+
+
 def _count_symptoms(trips: DataFrame) -> DataFrame:
     flags = trips.selectExpr("taxi_id", *(f"{test} AS {name}" for name, test in SYMPTOMS.items()))
     return flags.groupBy("taxi_id").agg(

@@ -84,11 +84,11 @@ def test_forecast_beats_the_mean_of_each_zone_and_hour(spark, sample_data):
     assert error < baseline
 
 
-def test_forecast_does_not_expect_a_flood_of_copies_to_recur(spark, tmp_path):
-    steady = [trip(time=LAST_WEEK - timedelta(hours=ago)) for ago in range(1, 24 * 24 + 1)]
-    data = write_inputs(tmp_path, trips=steady * 2 + [trip(time="2015-01-20 09:30")] * 5000)
+def test_forecast_learns_from_every_trip_of_a_rush(spark, tmp_path):
+    steady = [trip(time=LAST_WEEK - timedelta(hours=ago)) for ago in range(1, 21 * 24 + 1)]
+    data = write_inputs(tmp_path, trips=steady + [trip(time="2015-01-20 09:30")] * 210)
     found = predictions.zone_demand_forecast(spark, data).collect()
-    assert [row.forecast_pickups for row in found] == [pytest.approx(2, abs=2)] * 168
+    assert sum(row.forecast_pickups for row in found) == pytest.approx((21 * 24 + 210) / 3)
 
 
 def test_forecast_ignores_the_week_that_it_forecasts(spark, odd_data, tmp_path):
@@ -212,3 +212,18 @@ def test_a_taxi_that_charges_the_tariff_in_slow_traffic_is_not_suspect(spark, tm
 
     data = write_inputs(tmp_path, trips=[ride(taxi) for taxi in range(40) for _ in range(100)])
     assert predictions.meter_anomaly_scores(spark, data).where("is_suspect").isEmpty()
+
+
+@pytest.mark.parametrize("spread", [0, 40], ids=["one long route", "many long routes"])
+def test_a_taxi_that_overcharges_only_on_rare_trips_ranks_first(spark, tmp_path, spread):
+    chance = random.Random(7)
+
+    def ride(taxi, miles, markup=1, end=2):
+        fare = miles * chance.gauss(3, 0.1) * markup
+        return trip(taxi, miles=miles, minutes=miles * chance.gauss(4, 0.3), fare=fare, end=end)
+
+    honest = [ride(taxi, chance.gauss(3, 0.2)) for taxi in range(1, 50) for _ in range(60)]
+    inflated = [ride(0, 20 + spread * chance.random(), markup=100, end=4) for _ in range(60)]
+    data = write_inputs(tmp_path, trips=honest + inflated)
+    (suspect,) = predictions.meter_anomaly_scores(spark, data).where("is_suspect").collect()
+    assert (suspect.taxi_id, suspect.rank, suspect.wild_fares_rate) == (0, 1, 1.0)
