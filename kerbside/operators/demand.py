@@ -5,18 +5,24 @@ without trips count in full. Each function scans the trips once, into counts, an
 from those.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerbside.functions.clock import (
     DAYS_PER_WEEK,
     days_spanned,
+    duration,
     hour_label,
     hour_start,
     iso_weekday,
+    minutes_between,
+    wall_clock,
 )
 from kerbside.operators import tallies
 from kerbside.operators.insights import calendar_span
+from kerbside.rules import DEFAULT_RULES, TripRules
 from kerbside.workspace import checkpoint
 
 
@@ -41,37 +47,64 @@ def trips_per_date_hour(reportable: DataFrame) -> DataFrame:
     )
 
 
-def outages(trips: DataFrame, quiet_share: float = 0.1, min_missing: int = 20) -> DataFrame:
-    """Runs of hours that each have at most ``quiet_share`` of the median for that hour of day.
+def period_hours(spark: SparkSession, rules: TripRules) -> DataFrame:
+    """Each clock hour of the period: its ``hour_start``, and the share of it ``covered``."""
+    first = wall_clock(rules.period_start.replace(minute=0, second=0, microsecond=0))
+    count = (rules.period_end - rules.period_start) // timedelta(hours=1) + 2
+    start = first + F.make_dt_interval(hours=F.col("id").cast("int"))
+    since = F.greatest(start, wall_clock(rules.period_start))
+    until = F.least(start + duration(timedelta(hours=1)), wall_clock(rules.period_end))
+    return (
+        spark.range(count, numPartitions=1)
+        .select(start.alias("hour_start"), (minutes_between(since, until) / 60).alias("covered"))
+        .where("covered > 0")
+    )
+
 
-    The hours of the first and the last trip may be covered only in part, so only those between
-    them count. Runs that lack fewer than ``min_missing`` trips, which chance alone explains, don't.
+def outages(
+    trips: DataFrame, rules: TripRules = DEFAULT_RULES, quiet_share: float = 0.1
+) -> DataFrame:
+    """Runs of the period's hours that each have at most ``quiet_share`` of their usual trips.
+
+    Usual is the median for that hour of day over the days on which recording worked, which are
+    those with more than ``quiet_share`` of the average day's trips. Every run that lacks any trips
+    is listed. It is ``beyond_chance`` if trips that come at random would leave so deep a gap in
+    fewer than one such period in a hundred.
     """
-    hour = F.col("hour_of_day").cast("int")
+    counts = tallies.count_by(trips, "pickup_date", "pickup_hour").select(
+        hour_start(F.col("pickup_date"), F.col("pickup_hour")).alias("hour_start"), "trips"
+    )
     hours = checkpoint(
-        trips_per_date_hour(trips).withColumn("start", hour_start(F.col("pickup_date"), hour))
+        period_hours(trips.sparkSession, rules)
+        .join(counts, "hour_start", "left")
+        .fillna(0, ["trips"])
+        .withColumn("day_trips", F.sum("trips").over(Window.partitionBy(F.to_date("hour_start"))))
     )
-    busy = hours.where("number_of_trips > 0")
-    first, last = (busy.agg(end("start")).scalar() for end in (F.min, F.max))
-    quiet = (
-        hours.where((F.col("start") > first) & (F.col("start") < last))
-        .withColumn("usual", F.median("number_of_trips").over(Window.partitionBy("hour_of_day")))
-        .where(F.col("number_of_trips") <= F.col("usual") * quiet_share)
+    hour_count, average_day = hours.agg(F.count("*"), F.zeroifnull(F.avg("day_trips"))).first()
+    when_working = F.when(F.col("day_trips") > quiet_share * average_day, F.expr("trips / covered"))
+    usual = F.median(when_working).over(Window.partitionBy(F.hour("hour_start")))
+    # Chernoff's bound on the chance of so few trips, as a logarithm.
+    log_chance = F.expr(
+        "recorded_trips - usual_trips"
+        " + recorded_trips * coalesce(ln(try_divide(usual_trips, recorded_trips)), 0)"
     )
     return (
-        quiet.groupBy(F.session_window("start", "1 hour").alias("run"))
+        hours.withColumn("usual", F.zeroifnull(usual) * F.col("covered"))
+        .where(F.col("trips") <= F.col("usual") * quiet_share)
+        .groupBy(F.session_window("hour_start", "1 hour").alias("run"))
         .agg(
             F.expr("count(*) AS hours"),
-            F.expr("sum(number_of_trips) AS recorded_trips"),
+            F.expr("sum(trips) AS recorded_trips"),
             F.expr("sum(usual) AS usual_trips"),
         )
-        .where(F.expr("usual_trips - recorded_trips") >= min_missing)
-        .selectExpr(
-            "run.start AS outage_start",
-            "run.end AS outage_end",
+        .where("usual_trips > 0")
+        .select(
+            F.col("run.start").alias("outage_start"),
+            F.col("run.end").alias("outage_end"),
             "hours",
             "recorded_trips",
             "usual_trips",
+            (F.exp(log_chance) * hour_count < 0.01).alias("beyond_chance"),
         )
     )
 

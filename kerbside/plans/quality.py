@@ -82,7 +82,7 @@ def outage_periods(
     spark: SparkSession, data_dir: str, rules: TripRules = DEFAULT_RULES
 ) -> DataFrame:
     """Find the stretches of hours in which far fewer trips were recorded than usual."""
-    return demand.outages(TripData(spark, data_dir, rules).cleaned())
+    return demand.outages(TripData(spark, data_dir, rules).cleaned(), rules)
 
 
 def overlapping_trips_by_taxi(

@@ -2,6 +2,9 @@
 
 from datetime import timedelta
 
+import pytest
+
+from kerbside import TripRules
 from kerbside.plans import quality
 from tests.support import assert_rows, at, cell, listing, trip, write_inputs
 
@@ -10,7 +13,26 @@ def test_an_outage_is_found_across_midnight_and_the_end_of_the_period_is_none(sp
     start, end = at("2015-02-11 22:00"), at("2015-02-12 03:00")
     times = (at("2015-02-10") + timedelta(minutes=2 * n) for n in range(6 * 24 * 30))
     data = write_inputs(tmp_path, trips=[trip(time=t) for t in times if not start <= t < end])
-    assert_rows(quality.outage_periods(spark, data), [(start, end, 5, 0, 150.0)])
+    found = quality.outage_periods(spark, data, TripRules(period_start=at("2015-02-09 23:59:59")))
+    assert_rows(found.where("beyond_chance"), [(start, end, 5, 0, 150.0, True)])
+
+
+@pytest.mark.parametrize(
+    "start, end, hours, beyond_chance",
+    [
+        ("2015-01-15", "2015-01-17", 48, True),
+        ("2015-02-12", "2015-02-15", 72, True),
+        ("2015-01-20", "2015-02-07", 18 * 24, True),
+        ("2015-01-20 03:00", "2015-01-20 04:00", 1, False),
+    ],
+    ids=["at the start", "at the end", "most of the period", "a lull"],
+)
+def test_every_gap_is_reported(spark, tmp_path, start, end, hours, beyond_chance):
+    start, end = at(start), at(end)
+    times = (at("2015-01-15") + timedelta(minutes=20 * n) for n in range(31 * 24 * 3))
+    data = write_inputs(tmp_path, trips=[trip(time=t) for t in times if not start <= t < end])
+    found = quality.outage_periods(spark, data)
+    assert_rows(found, [(start, end, hours, 0, 3.0 * hours, beyond_chance)])
 
 
 def test_corrections_undo_copies_double_listings_and_misspellings(spark, tmp_path):
