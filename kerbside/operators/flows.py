@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbside.functions.clock import hour_label
-from kerbside.operators import cleaning, insights, tallies
+from kerbside.functions.clock import hour_label, minutes_between
+from kerbside.functions.expressions import computed_once
+from kerbside.operators import insights, tallies
 from kerbside.operators.order_statistics import exact_quantiles
+from kerbside.sources.schemas import DROPOFF_TIME, PICKUP_TIME
 from kerbside.workspace import checkpoint
 
 
@@ -74,15 +76,9 @@ def net_flow_by_hour(reportable: DataFrame) -> DataFrame:
 
 
 def travel_times(reportable: DataFrame) -> DataFrame:
-    """Per pair of zones, the median and 90th percentile of believable durations.
-
-    Durations are taken in started minutes, which leaves at most 180 values per pair to shuffle.
-    """
+    """Per pair of zones, the median and 90th percentile of all durations above zero."""
+    minutes = computed_once(minutes_between(F.col(PICKUP_TIME), F.col(DROPOFF_TIME)))
+    timed = reportable.withColumn("minutes", minutes).where("minutes > 0")
     quantiles = {"median_minutes": 0.5, "slow_minutes": 0.9}
-    by_pair = exact_quantiles(
-        cleaning.with_duration(reportable),
-        ["pickup_zone", "dropoff_zone"],
-        F.ceil("actual_minutes"),
-        quantiles,
-    )
+    by_pair = exact_quantiles(timed, ["pickup_zone", "dropoff_zone"], "minutes", quantiles)
     return by_pair.withColumnRenamed("group_size", "number_of_trips")
