@@ -23,6 +23,10 @@ ZONE_FIELDS = "h3_index string, zone string, borough string"
 # Unicode noncharacter its quote leaves the real quotes in the field, to be checked strictly.
 _ERASURE_OPTIONS = {"quote": "\ufffe"}
 
+# The parser takes U+FFFF for a line end, and U+FFFE serves as a quote above. Both pass through it
+# in disguise, behind a third noncharacter.
+_ESCAPES = {"\ufdd0": "\ufdd0a", "\ufffe": "\ufdd0b", "\uffff": "\ufdd0c"}
+
 # The three fields of a zone line, each with an optional quoted part that may hold commas.
 _ZONE_FIELDS_PATTERN = r'(?s)^(?:(?:"(?:[^"\\]++|\\.)*+")?[^,]*+,?){3}'
 
@@ -68,10 +72,18 @@ def parse_zone_lines(lines: DataFrame) -> DataFrame:
 
 def _parse(lines: DataFrame, wanted: Column, schema: str, options: Mapping[str, str]) -> DataFrame:
     """Add the fields in the ``wanted`` part of each line: the parser fails on thousands of them."""
-    # The parser takes U+FFFF for a line end, and would pass off the rest as the following line.
-    text = F.regexp_replace(wanted, "[\ufffe\uffff]", "\N{REPLACEMENT CHARACTER}")
+    for character, escaped in _ESCAPES.items():
+        wanted = F.replace(wanted, F.lit(character), F.lit(escaped))
     # Unpacking with inline() parses a line once, however many later filters use its fields.
-    return data_lines(lines).select("*", F.inline(F.array(F.from_csv(text, schema, options))))
+    parsed = data_lines(lines).select("*", F.inline(F.array(F.from_csv(wanted, schema, options))))
+    fields = parsed.columns[len(lines.columns) :]
+    return parsed.withColumns({name: _unescaped(F.col(name)) for name in fields})
+
+
+def _unescaped(field: Column) -> Column:
+    for character, escaped in reversed(_ESCAPES.items()):
+        field = F.replace(field, F.lit(escaped), F.lit(character))
+    return field
 
 
 def _taxi_id(field: Column) -> Column:

@@ -29,8 +29,9 @@ TRIP_TYPES = {
 
 # What the reports need of a trip. Records that agree in all of these are the same trip.
 CORE_COLUMNS = ("taxi_id", PICKUP_TIME, "trip_distance", "fare_amount", PICKUP_CELL, DROPOFF_CELL)
+CORE_TYPES = {name: TRIP_TYPES[name] for name in CORE_COLUMNS}
 
-TEXT_TIME_TRIP_TYPES = {name: TRIP_TYPES[name] for name in CORE_COLUMNS} | {PICKUP_TIME: "string"}
+TEXT_TIME_TRIP_TYPES = CORE_TYPES | {PICKUP_TIME: "string"}
 ERASURE_TYPES = {"taxi_id": "bigint"}
 ZONE_CELL_TYPES = {"h3_index": "bigint", "zone": "string", "borough": "string"}
 FILE_LINE_TYPES = {"file_name": "string", "line_no": "bigint", "line": "string"}

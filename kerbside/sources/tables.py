@@ -7,21 +7,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.session import run_together
 from kerbside.sources import schemas
+from kerbside.sources.parquet import read_checked
 
 TRIP_FILE_PATTERN = "trips*.parquet"
 
 
-def read_trips(spark: SparkSession, pattern: str) -> DataFrame:
-    """Read the trip files at a path or glob pattern, failing if a core column is unusable."""
-    trips = spark.read.parquet(pattern)
-    return schemas.conform(trips, schemas.TRIP_TYPES, pattern, required=schemas.CORE_COLUMNS)
+def read_trips(spark: SparkSession, *patterns: str) -> DataFrame:
+    """Read the trip files at paths or glob patterns, failing if any lacks a usable core column."""
+    trips = read_checked(spark, patterns, schemas.CORE_TYPES)
+    return schemas.conform(trips, schemas.TRIP_TYPES, patterns[0], required=schemas.CORE_COLUMNS)
 
 
 class InputFolder:
     """A folder with one ``<table>.parquet`` file or directory per input table.
 
-    A table is opened, and its schema checked, when it is first asked for, so a job needs only
-    the tables that it uses.
+    The trips are all of ``trips*.parquet``. A table is opened, and its schema checked, when it is
+    first asked for, so a job needs only the tables that it uses.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -29,8 +30,8 @@ class InputFolder:
         self.path = str(path).rstrip("/")
 
     def table_path(self, name: str) -> str:
-        """Where the table of that name lies."""
-        return f"{self.path}/{name}.parquet"
+        """The path or glob pattern of the table of that name."""
+        return f"{self.path}/" + (TRIP_FILE_PATTERN if name == "trips" else f"{name}.parquet")
 
     def tables(self, *names: str) -> list[DataFrame]:
         """Several tables, opened side by side: each takes a small job to read its schema."""
@@ -73,4 +74,4 @@ class InputFolder:
 
     def _table(self, name: str, types: Mapping[str, str]) -> DataFrame:
         path = self.table_path(name)
-        return schemas.conform(self.spark.read.parquet(path), types, path)
+        return schemas.conform(read_checked(self.spark, [path], types), types, path)

@@ -1,11 +1,13 @@
 """Reading trips, erasure lists and lookups. The malformed lines are made up for the tests."""
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from kerbside.plans import preparation, quality
+from kerbside.plans import preparation, quality, report_job, reports
 from kerbside.sinks import files
 from kerbside.sources import csv_inputs
-from kerbside.sources.schemas import PICKUP_TIME, SchemaError, conform
+from kerbside.sources.schemas import CORE_COLUMNS, PICKUP_CELL, PICKUP_TIME, SchemaError, conform
 from tests.support import assert_rows, at, file_lines, trip, write_inputs, write_table
 
 ERASURE_LINES = {
@@ -89,6 +91,54 @@ def test_profile_reads_exactly_the_matching_files(spark, tmp_path):
     assert_rows(found, [("taxi_id", 4, 2, 2)])
 
 
+def delivery_with_a_faulty_file(folder, position, column, values=None) -> str:
+    """Three trip files, in one of which a column is missing or holds the given ``values``."""
+    data = write_inputs(folder, erased_taxis=[7])
+    for number, name in enumerate(["trips", "trips_1", "trips_2 [new]"]):
+        file = folder / f"{name}.parquet"
+        write_table(file, "trips", [trip(7)])
+        if number == position:
+            table = pq.read_table(file).drop_columns(column)
+            pq.write_table(table.append_column(column, pa.array(values)) if values else table, file)
+    return data
+
+
+@pytest.mark.parametrize("position", [0, 1, 2], ids=["first", "middle", "last"])
+@pytest.mark.parametrize("values", [None, ["7"]], ids=["missing", "mistyped"])
+def test_a_fault_in_any_one_file_stops_the_jobs(spark, tmp_path, position, values):
+    data = delivery_with_a_faulty_file(tmp_path / "in", position, "taxi_id", values)
+    with pytest.raises(SchemaError, match="taxi_id"):
+        quality.profile_trip_files(spark, data)
+    with pytest.raises(SchemaError, match="taxi_id"):
+        report_job.trip_insights_job(spark, data, str(tmp_path / "out"))
+    assert not (tmp_path / "out").exists()
+
+
+@pytest.mark.parametrize(
+    "column, values",
+    [*((name, None) for name in CORE_COLUMNS), (PICKUP_TIME, ["noon"]), (PICKUP_CELL, [5])],
+)
+def test_the_faulty_file_and_column_are_named(spark, tmp_path, column, values):
+    data = delivery_with_a_faulty_file(tmp_path, 1, column, values)
+    with pytest.raises(SchemaError, match=f"trips_1.parquet.*{column}"):
+        quality.profile_trip_files(spark, data)
+
+
+def test_all_jobs_read_the_same_trip_files_even_those_without_any_id(spark, tmp_path):
+    data = write_inputs(tmp_path, trips=[trip(-(2**31))])
+    write_table(tmp_path / "trips_late.parquet", "trips", [trip(None), trip(None)])
+    assert_rows(reports.pickups_by_zone(spark, data), [("A", 3)])
+    totals = report_job.reconcile_report_totals(spark, data).drop("report").distinct()
+    assert_rows(totals, [(3, 3, True)])
+
+
+def test_zone_names_keep_unicode_noncharacters(spark, tmp_path):
+    name = "a\uffffb\ufffec\ufdd0b"
+    lines = file_lines("z.csv", "header", f"1,{name},North", "2,Next,North")
+    found = preparation.load_zone_files(spark, write_inputs(tmp_path, zone_file_lines=lines))
+    assert_rows(found.select("zone"), [(name,), ("Next",)])
+
+
 def test_related_types_are_converted_and_all_other_faults_named(spark):
     table = spark.sql("SELECT 1 AS id, 2.50 AS fare, 'noon' AS t")
     converted = conform(table, {"id": "bigint", "fare": "double"}, "delivery")
