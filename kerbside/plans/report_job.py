@@ -1,13 +1,15 @@
 """The batch job that publishes all seven reports, and the checks on what it has published."""
 
 import logging
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbside import filesystem
 from kerbside.config import JobConfig
 from kerbside.functions.clock import days_spanned
 from kerbside.operators import cleaning, geocoding, insights, lookup_quality
@@ -190,8 +192,12 @@ def reconcile(
     )
 
 
-def configure_from_tables(data: TripData, output_dir: str) -> str:
-    """Export an input folder's erasure list and lookup as CSV; return a configuration for them."""
+@contextmanager
+def configured_from_tables(data: TripData, output_dir: str) -> Iterator[str]:
+    """The path of a configuration for an input folder, with its list and lookup exported as CSV.
+
+    The exports last only as long as the block, so that no copy of the erasure list stays behind.
+    """
     folder = new_folder(data.spark, "job-inputs")
     config = JobConfig(
         trips_path=f"{data.path}/{TRIP_FILE_PATTERN}",
@@ -201,13 +207,16 @@ def configure_from_tables(data: TripData, output_dir: str) -> str:
         output_path=output_dir,
         rules=data.rules,
     )
-    run_together(
-        data.spark,
+    exports = (
         lambda: files.write_csv(data.erased_taxis.select(*ERASURE_TYPES), config.erasure_list_path),
         lambda: files.write_csv(data.zone_cells.select(*ZONE_CELL_TYPES), config.zones_path),
     )
-    config.save(data.spark, f"{folder}/config.json")
-    return f"{folder}/config.json"
+    try:
+        run_together(data.spark, *exports)
+        config.save(data.spark, f"{folder}/config.json")
+        yield f"{folder}/config.json"
+    finally:
+        filesystem.remove_own_folder(data.spark, folder)
 
 
 def trip_insights_job(
@@ -218,7 +227,8 @@ def trip_insights_job(
 ) -> DataFrame:
     """Publish all seven reports from a folder of input tables and return their rows."""
     data = TripData(spark, data_dir, rules)
-    return run(spark, configure_from_tables(data, output_folder(spark, output_dir)))
+    with configured_from_tables(data, output_folder(spark, output_dir)) as config_path:
+        return run(spark, config_path)
 
 
 def reconcile_report_totals(

@@ -10,6 +10,7 @@ from kerbside.config import JobConfig
 from kerbside.plans import report_job
 from kerbside.plans.catalog import all_jobs
 from kerbside.sources.schemas import SchemaError
+from kerbside.workspace import shared_folder
 from tests.support import (
     assert_rows,
     cell,
@@ -87,6 +88,13 @@ def test_job_fails_before_publishing_if_a_column_is_missing(spark, config_path,
     assert not (tmp_path / "out").exists()
 
 
+def test_job_leaves_no_copy_of_the_erasure_list(spark, odd_data, tmp_path):
+    report_job.trip_insights_job(spark, odd_data, str(tmp_path))
+    with stopped_at(report_job.ReportFile, "write"):
+        report_job.trip_insights_job(spark, odd_data, str(tmp_path))
+    assert not list(Path(shared_folder(spark)).glob("*/erased_taxis"))
+
+
 def test_reconciling_exposes_reports_that_have_gone_stale(spark, tmp_path):
     output = str(tmp_path / "out")
     report_job.trip_insights_job(spark, write_inputs(tmp_path / "old", trips=[trip()]), output)
