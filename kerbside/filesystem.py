@@ -17,10 +17,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
-def names_in(spark: SparkSession, path: str) -> list[str]:
-    """The names of the files and folders in a folder, hidden ones included."""
-    files, location = _locate(spark, path)
-    return [entry.getPath().getName() for entry in files.listStatus(location)]
+def files_below(spark: SparkSession, pattern: str) -> list[str]:
+    """The data files at any depth, also in hidden subfolders, of the folders that match a glob."""
+    files, location = _locate(spark, pattern)
+    found = []
+    for folder in files.globStatus(location) or ():
+        if folder.isDirectory():
+            entries = files.listFiles(folder.getPath(), True)
+            while entries.hasNext():
+                found.append(entries.next().getPath().toString())
+    return [file for file in found if not file.rpartition("/")[2].startswith((".", "_"))]
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

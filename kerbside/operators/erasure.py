@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.operators import cleaning
+from kerbside.operators import cleaning, insights, tallies
 from kerbside.operators.joins import join_lookup
 from kerbside.rules import DEFAULT_RULES, TripRules
 from kerbside.sources.schemas import PICKUP_TIME
@@ -54,19 +54,12 @@ def listed_taxis(entries: DataFrame) -> DataFrame:
     )
 
 
-def dropoff_stats_without(reportable: DataFrame, withdrawn_taxis: DataFrame) -> DataFrame:
-    """Dropoff statistics per zone without some taxis, and how many dropoffs that removes.
+def dropoff_stats_without_erased(totals: DataFrame) -> DataFrame:
+    """From a tally by ``dropoff_zone`` and ``is_erased``: what is removed, and what remains.
 
-    The remaining trips are summed afresh: subtracting from published sums would leave traces of
-    the withdrawn fares in their last digits.
+    The remaining trips have sums of their own: subtracting from published sums would leave traces
+    of the withdrawn fares in their last digits.
     """
-    return (
-        cleaning.flag_erased(reportable, withdrawn_taxis)
-        .groupBy(F.col("dropoff_zone").alias("zone"))
-        .agg(
-            F.expr("count_if(is_erased) AS removed_dropoffs"),
-            F.expr("count_if(NOT is_erased) AS number_of_dropoffs"),
-            F.expr("avg(fare_amount) FILTER (WHERE NOT is_erased) AS average_total_fare"),
-            F.expr("avg(trip_distance) FILTER (WHERE NOT is_erased) AS average_trip_distance"),
-        )
-    )
+    removed = tallies.count_by(totals.where("is_erased"), "dropoff_zone")
+    remaining = insights.dropoff_stats_by(totals.where("NOT is_erased"), "zone")
+    return removed.toDF("zone", "removed_dropoffs").join(remaining, "zone", "full")

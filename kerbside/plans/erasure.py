@@ -1,21 +1,22 @@
 """Jobs that carry out the right to be forgotten: record requests, delete trips, amend reports."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.operators import cleaning, erasure, insights
+from kerbside.operators import cleaning, erasure, insights, tallies
 from kerbside.plans.inputs import TripData
 from kerbside.rules import DEFAULT_RULES, TripRules
 from kerbside.session import run_together
 from kerbside.sinks.daily_table import DailyTripTable, days_of
 from kerbside.sinks.snapshots import SnapshotTable
 from kerbside.sources import csv_inputs
-from kerbside.sources.schemas import FILE_LINE_TYPES
+from kerbside.sources.parquet import literal_path
+from kerbside.sources.schemas import ERASURE_TYPES, FILE_LINE_TYPES, ddl
 from kerbside.workspace import checkpoint, output_folder
 
-log = logging.getLogger(__name__)
+
+class IncompleteErasure(RuntimeError):
+    """Trips of erased taxis may still be on disk, in files that aren't the job's to remove."""
 
 
 def erasure_audit(
@@ -74,15 +75,13 @@ def erasure_report_refresh(
     requests = csv_inputs.parse_erasure_lines(data.erasure_file_lines)
     report = SnapshotTable(spark, f"{output_dir}/dropoff_stats")
     erasure_list = SnapshotTable(spark, f"{output_dir}/erasure_list")
-
-    def publish_once() -> None:
-        if not report.exists():
-            stats = insights.dropoff_stats_by(trips, "zone")
-            report.commit(stats.selectExpr("zone", "0L AS removed_dropoffs", *stats.columns[1:]))
-
-    standing = data.erased_taxis
-    run_together(spark, publish_once, lambda: record_requests(erasure_list, standing, requests))
-    remaining = erasure.dropoff_stats_without(trips, erasure_list.read())
+    record_requests(erasure_list, data.erased_taxis, requests)
+    flagged = cleaning.flag_erased(trips, erasure_list.read())
+    totals = checkpoint(tallies.tally(flagged, "dropoff_zone", "is_erased"))
+    if not report.exists():
+        stats = insights.dropoff_stats_by(totals, "zone")
+        report.commit(stats.selectExpr("zone", "0L AS removed_dropoffs", *stats.columns[1:]))
+    remaining = erasure.dropoff_stats_without_erased(totals)
     amended = report.read().select("zone").join(remaining, "zone", "left")
     report.commit(amended.fillna(0, ["removed_dropoffs", "number_of_dropoffs"]))
     return report.read()
@@ -98,6 +97,7 @@ def purge(table: DailyTripTable, erased_taxis: DataFrame) -> DataFrame:
     """Rewrite the days of ``table`` on which erased taxis drove, without them.
 
     Returns each day's rows before and after, the latter counted in the table as it now is.
+    Fails if other, stopped writes have left files in the table that may hold erased trips.
     """
     table.recover()
     before = checkpoint(
@@ -107,8 +107,7 @@ def purge(table: DailyTripTable, erased_taxis: DataFrame) -> DataFrame:
     )
     if affected := days_of(before.where("is_affected")):
         table.rewrite_days(affected, cleaning.drop_erased(table.read(affected), erased_taxis))
-    for folder in table.leftovers():
-        log.warning("%s is left from a stopped run and may hold erased trips; remove it", folder)
+    _refuse_erased_leftovers(table, erased_taxis)
 
     after = (
         table.read()
@@ -122,3 +121,15 @@ def purge(table: DailyTripTable, erased_taxis: DataFrame) -> DataFrame:
         "coalesce(trips, 0) AS rows_after",
         "coalesce(taxis, 0) AS taxis_after",
     )
+
+
+def _refuse_erased_leftovers(table: DailyTripTable, erased_taxis: DataFrame) -> None:
+    """A file that was cut off can't be read, and so can't be shown to be harmless."""
+    if leftovers := table.leftovers():
+        reader = table.spark.read.schema(ddl(ERASURE_TYPES)).option("ignoreCorruptFiles", True)
+        taxis = reader.parquet(*map(literal_path, leftovers)).select("*", "_metadata.file_path")
+        by_file = cleaning.flag_erased(taxis, erased_taxis).groupBy("file_path")
+        harmless = by_file.agg(F.bool_or("is_erased").alias("is_affected")).where("NOT is_affected")
+        if harmless.count() < len(leftovers):
+            folders = sorted({file.rpartition("/")[0] for file in leftovers})
+            raise IncompleteErasure(f"remove what stopped writes left in {', '.join(folders)}")

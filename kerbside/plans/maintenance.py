@@ -15,7 +15,7 @@ from kerbside.sinks import files
 from kerbside.sinks.daily_table import DailyTripTable, days_of
 from kerbside.sinks.snapshots import SnapshotTable
 from kerbside.sources import csv_inputs
-from kerbside.sources.deliveries import Deliveries
+from kerbside.sources.deliveries import DeliveryLog, even_cuts
 from kerbside.sources.schemas import FILE_LINE_TYPES, PICKUP_TIME
 from kerbside.workspace import checkpoint, output_folder
 
@@ -29,18 +29,29 @@ def incremental_trip_load(
 ) -> DataFrame:
     """Merge trips into a stored summary per date and zone, in the batches in which they arrived.
 
-    Late trips correct the day on which they were driven. Batches that the summary already holds
-    are skipped, so a stopped load is resumed by running it again on the same input. The trips are
-    scanned once for all batches. ``load_batch`` adds deliveries that come after the stored ones.
+    A run reads only the trip files that are new since the last one, and their late trips correct
+    the days on which they were driven. Batches that the summary already holds are skipped, so a
+    stopped load is resumed by running it again. If loaded files were changed or removed, the
+    summary is built anew, so it always equals one load of the whole table.
     """
-    summary = SnapshotTable(spark, f"{output_folder(spark, output_dir)}/daily_zone_summary")
-    deliveries = Deliveries.evenly(rules, batches)
-    if not summary.notes.get("loaded_batches", {}).keys() <= set(deliveries.names()):
-        raise ValueError(f"{summary.path} was loaded in other batches, which these would overlap")
-    trips = TripData(spark, data_dir, rules).reportable().withColumn("batch", deliveries.number())
-    totals = checkpoint(_per_day_and_zone(trips, "batch"))
-    for number, name in enumerate(deliveries.names()):
-        _load_totals(summary, name, totals.where(F.col("batch") == number).drop("batch"))
+    data, output_dir = TripData(spark, data_dir, rules), output_folder(spark, output_dir)
+    summary = SnapshotTable(spark, f"{output_dir}/daily_zone_summary")
+    delivered = DeliveryLog(spark, f"{output_dir}/delivered_files")
+    delivered.take_in(data.table_path("trips"), even_cuts(rules, batches))
+
+    due = {name for delivery in delivered.deliveries() for name in delivery.batch_names()}
+    if not _loaded_batches(summary).keys() <= due:
+        summary.commit(summary.read().limit(0))
+    for delivery in delivered.deliveries():
+        if missing := set(delivery.batch_names()) - _loaded_batches(summary).keys():
+            lookups = data.tables("erased_taxis", "zone_cells")
+            trips = geocoding.reportable_trips(delivered.trips(delivery), *lookups, rules)
+            # Spark can't skip Parquet data by arrival times, so one scan serves all batches.
+            numbered = trips.withColumn("batch", delivery.batch())
+            totals = checkpoint(_per_day_and_zone(numbered, "batch"))
+            for number, name in enumerate(delivery.batch_names()):
+                if name in missing:
+                    load_batch(summary, name, totals.where(F.col("batch") == number))
     return summary.read().selectExpr(
         "pickup_date",
         "pickup_zone AS zone",
@@ -51,17 +62,14 @@ def incremental_trip_load(
 
 
 def load_batch(summary: SnapshotTable, name: str, reportable: DataFrame) -> bool:
-    """Add a batch of geocoded trips to the daily summary, unless one of that name is in it.
+    """Add geocoded trips, or a tally of them, to the daily summary, unless it has that batch.
 
     Its name and size are committed together with the totals. A batch that comes again with
     another size is refused, since skipping it would lose trips. Returns whether it was new.
     """
-    return _load_totals(summary, name, checkpoint(_per_day_and_zone(reportable)))
-
-
-def _load_totals(summary: SnapshotTable, name: str, totals: DataFrame) -> bool:
+    totals = checkpoint(_per_day_and_zone(reportable))
     size = totals.agg(F.zeroifnull(tallies.trip_count(totals))).first()[0]
-    loaded = summary.notes.get("loaded_batches", {})
+    loaded = _loaded_batches(summary)
     if name in loaded:
         if loaded[name] != size:
             raise ValueError(f"{name} was loaded with {loaded[name]} trips and now has {size}")
@@ -71,6 +79,10 @@ def _load_totals(summary: SnapshotTable, name: str, totals: DataFrame) -> bool:
     return True
 
 
+def _loaded_batches(summary: SnapshotTable) -> dict[str, int]:
+    return summary.notes.get("loaded_batches", {})
+
+
 def _per_day_and_zone(rows: DataFrame, *further_keys: str) -> DataFrame:
     return tallies.group_by(rows, "pickup_date", "pickup_zone", *further_keys).agg(
         *tallies.measures(rows), F.expr("max(received_at) AS received_at")

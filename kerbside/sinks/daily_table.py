@@ -1,12 +1,14 @@
 """A stored trip table with one Parquet partition per pickup date."""
 
 from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kerbside import filesystem
+from kerbside.session import run_together
 from kerbside.sources.schemas import PICKUP_TIME
 
 # A pickup date as text, or None for the trips without a pickup time.
@@ -61,18 +63,19 @@ class DailyTripTable:
         self.recover()
         dated = _dated(trips).select(*self._schema().fieldNames())
         _write_by_day(dated, self.path, "dynamic")
-        self._write_empty_days(set(days) - days_of(dated))
+        # A dynamic overwrite touches only the partitions for which it has rows.
+        self._overwrite_days(set(days) - days_of(dated), dated.limit(0))
 
     def rewrite_days(self, days: Collection[Day], trips: DataFrame) -> None:
         """Like ``replace_days``, for ``trips`` that are read from this very table.
 
-        Spark swaps partitions one by one, and a stop in between would lose rows that exist
+        Days are overwritten one by one, and a stop in between would lose rows that exist
         nowhere else. So the new content is staged and noted first, which lets ``recover``
         finish the swap. Call ``recover`` before reading the trips to be rewritten.
         """
         if filesystem.read_marker(self.spark, self._pending_marker):
             raise RuntimeError(f"an earlier rewrite of {self.path} has to be recovered first")
-        _dated(trips).write.mode("overwrite").parquet(self._staging)
+        _write_by_day(_dated(trips), self._staging, "static", regroup=False)
         filesystem.write_json(self.spark, self._pending_marker, list(days))
         self._publish_staged(days)
         filesystem.remove_own_folder(self.spark, self._staging)
@@ -84,23 +87,23 @@ class DailyTripTable:
             self._publish_staged(days)
 
     def leftovers(self) -> list[str]:
-        """Folders in which stopped writes have left trips. No reader sees them."""
-        names = filesystem.names_in(self.spark, self.path)
-        folders = [f"{self.path}/{name}" for name in names if name.startswith(".spark-staging")]
-        return [path for path in (*folders, self._staging) if filesystem.exists(self.spark, path)]
+        """The files that stopped writes have left in hidden folders. No reader sees them."""
+        patterns = (f"{self.path}/[._]*", f"{self.path}/pickup_date=*/[._]*")
+        return [file for each in patterns for file in filesystem.files_below(self.spark, each)]
 
     def _publish_staged(self, days: Collection[Day]) -> None:
-        staged = self._read(self._staging)
-        _write_by_day(staged, self.path, "dynamic", regroup=False)
-        self._write_empty_days(set(days) - days_of(staged))
+        self._overwrite_days(days, self._read(self._staging))
         filesystem.write_json(self.spark, self._pending_marker, [])
 
-    def _write_empty_days(self, days: Collection[Day]) -> None:
-        # A dynamic overwrite touches only the partitions for which it has rows.
-        for day in days:
-            nothing = self.read().drop("pickup_date").limit(0)
+    def _overwrite_days(self, days: Collection[Day], trips: DataFrame) -> None:
+        """Replace each day's folder whole, with anything that a stopped write has left in it."""
+
+        def overwrite(day: Day) -> None:
+            that_day = trips.where(F.col("pickup_date").cast("string").eqNullSafe(day))
             folder = f"{self.path}/pickup_date={day or _NULL_PARTITION}"
-            nothing.write.mode("overwrite").parquet(folder)
+            that_day.drop("pickup_date").write.mode("overwrite").parquet(folder)
+
+        run_together(self.spark, *(partial(overwrite, day) for day in days))
 
     def _schema(self) -> StructType:
         stored = filesystem.read_marker(self.spark, self._schema_marker)

@@ -1,41 +1,90 @@
-"""Assigning stored trips to the deliveries in which they arrived."""
+"""Keeping track of which trip files have been delivered, and when their trips arrived."""
 
+import logging
 from dataclasses import dataclass
 from datetime import datetime
 from itertools import pairwise
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.functions.clock import wall_clock
 from kerbside.rules import TripRules
+from kerbside.sinks.snapshots import SnapshotTable
+from kerbside.sources.parquet import list_files, literal_path
+from kerbside.sources.tables import read_trips
+
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
-class Deliveries:
-    """Consecutive intervals of ``received_at``, divided at the ascending ``cuts``.
+class Delivery:
+    """The files that were new at one time, cut into batches at ascending times of arrival.
 
-    The first and last are open-ended, and trips without an arrival time go with the last, so every
-    trip is in exactly one.
+    The first and last batch are open-ended, and trips without ``received_at`` go with the last, so
+    every trip is in exactly one.
     """
 
+    number: int
     cuts: tuple[datetime, ...]
 
-    @classmethod
-    def evenly(cls, rules: TripRules, count: int) -> "Deliveries":
-        """Divide the reporting period into ``count`` equal parts."""
-        if count < 1:
-            raise ValueError(f"there must be at least one delivery, not {count}")
-        step = (rules.period_end - rules.period_start) / count
-        return cls(tuple(sorted({rules.period_start + step * n for n in range(1, count)})))
-
-    def names(self) -> list[str]:
-        """Each delivery's interval as text, in order of arrival."""
+    def batch_names(self) -> list[str]:
+        """The delivery's number with each batch's interval, in order of arrival."""
         bounds = ["..", *(cut.isoformat() for cut in self.cuts), ".."]
-        return [f"{start}/{end}" for start, end in pairwise(bounds)]
+        return [f"{self.number}: {start}/{end}" for start, end in pairwise(bounds)]
 
-    def number(self) -> Column:
-        """The position in ``names`` of a trip's delivery."""
+    def batch(self) -> Column:
+        """The position in ``batch_names`` of a trip's batch."""
         received = F.col("received_at")
         earlier = (F.when(received < wall_clock(cut), n) for n, cut in enumerate(self.cuts))
         return F.coalesce(*earlier, F.lit(len(self.cuts)))
+
+
+class DeliveryLog:
+    """A stored list of a trip table's files, each with the delivery that it was first seen in."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._files = SnapshotTable(spark, path)
+
+    def deliveries(self) -> list[Delivery]:
+        """The deliveries that together make up the table, oldest first."""
+        return [
+            Delivery(number, tuple(map(datetime.fromisoformat, cuts)))
+            for number, cuts in self._files.notes.get("deliveries", [])
+        ]
+
+    def take_in(self, pattern: str, cuts: tuple[datetime, ...]) -> None:
+        """Record the matching files that are new, if there are any, as the next delivery.
+
+        If a recorded file has changed or gone, the table has been rewritten. Then all its files
+        make the next delivery, which takes the place of the earlier ones.
+        """
+        present = list_files(self._files.spark, pattern)
+        noted = self._files.notes.get("deliveries", [])
+        number = noted[-1][0] + 1 if noted else 0
+        files = present.withColumn("delivery", F.lit(number))
+        if noted:
+            known = self._files.read()
+            if known.join(present, present.columns, "left_anti").isEmpty():
+                new = files.join(known, present.columns, "left_anti")
+                if new.isEmpty():
+                    return
+                files = known.unionByName(new)
+            else:
+                log.warning("files of %s were changed or removed, so all count as new", pattern)
+                noted = []
+        delivery = [number, [cut.isoformat() for cut in cuts]]
+        self._files.commit(files, deliveries=[*noted, delivery])
+
+    def trips(self, delivery: Delivery) -> DataFrame:
+        """The trips in the files of one delivery. No other file is opened."""
+        files = self._files.read().where(F.col("delivery") == delivery.number).select("path")
+        return read_trips(self._files.spark, *(literal_path(path) for (path,) in files.collect()))
+
+
+def even_cuts(rules: TripRules, batches: int) -> tuple[datetime, ...]:
+    """The times that divide the reporting period into equal parts."""
+    if batches < 1:
+        raise ValueError(f"there must be at least one batch, not {batches}")
+    step = (rules.period_end - rules.period_start) / batches
+    return tuple(sorted({rules.period_start + step * n for n in range(1, batches)}))

@@ -1,20 +1,24 @@
 """Jobs that update stored tables: what they leave on disk, and what a stop or a rerun does."""
 
+import os
 from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from kerbside import filesystem
 from kerbside.plans import erasure, maintenance, sql
 from kerbside.plans.catalog import all_jobs
 from kerbside.plans.inputs import TripData
 from kerbside.sinks.daily_table import DailyTripTable
+from kerbside.sinks.layered import FOLD_AT_LAYERS, LayeredTable
 from kerbside.sinks.snapshots import SnapshotTable
 from tests.small_city import ERASED_IDS
 from tests.support import (
     assert_matches_sql,
     assert_rows,
+    at,
     cell_number,
     csv_lines,
     data_files,
@@ -93,13 +97,35 @@ def test_a_stopped_purge_loses_no_other_row(spark, tmp_path, stop):
     assert taxis_in_files(tmp_path / "table") == {1, None}
 
 
-def test_purge_warns_of_trips_that_a_stopped_write_left_behind(spark, tmp_path, caplog):
+@pytest.mark.parametrize("hidden", [".spark-staging-1", "pickup_date=2015-01-20/_temporary/0"])
+def test_purge_fails_while_a_stopped_write_may_have_left_erased_trips(spark, tmp_path, hidden):
     data = write_inputs(tmp_path / "in", trips=[trip(1), trip(7)], erased_taxis=[7])
     erasure.erasure_purge(spark, data, str(tmp_path))
-    assert "may hold erased trips" not in caplog.text
-    write_table(tmp_path / "trips_by_date/.spark-staging-1/part.parquet", "trips", [trip(7)])
+    debris = tmp_path / "trips_by_date" / hidden / "part.parquet"
+
+    write_table(debris, "trips", [trip(1)])
     erasure.erasure_purge(spark, data, str(tmp_path))
-    assert ".spark-staging-1 is left from a stopped run" in caplog.text
+    write_table(debris, "trips", [trip(1), trip(7)])
+    with pytest.raises(erasure.IncompleteErasure, match=hidden):
+        erasure.erasure_purge(spark, data, str(tmp_path))
+    # Made up for the test: a file that was cut off before its footer.
+    debris.write_bytes(debris.read_bytes()[:-100])
+    with pytest.raises(erasure.IncompleteErasure, match=hidden):
+        erasure.erasure_purge(spark, data, str(tmp_path))
+
+
+def test_a_rerun_of_a_killed_purge_replaces_its_debris(spark, tmp_path):
+    data = write_inputs(tmp_path / "in", trips=[trip(1), trip(7)], erased_taxis=[7])
+    with stopped_at(DailyTripTable, "_overwrite_days"):
+        erasure.erasure_purge(spark, data, str(tmp_path / "out"))
+    # Made up for the test: what killed tasks leave behind.
+    for folder in ("pickup_date=2015-01-20", "_staging/trips"):
+        debris = tmp_path / "out/trips_by_date" / folder / "_temporary/0/part.parquet"
+        write_table(debris, "trips", [trip(1)])
+
+    later = write_inputs(tmp_path / "later", erased_taxis=[7, 1])
+    erasure.erasure_purge(spark, later, str(tmp_path / "out"))
+    assert taxis_in_files(tmp_path / "out") == set()
 
 
 def test_only_resent_days_are_rewritten(spark, tmp_path):
@@ -125,14 +151,64 @@ def test_a_stopped_load_resumes_with_the_missing_batches(spark, odd_data, tmp_pa
     assert_matches_sql(resumed, odd_data, sql.statement("incremental_trip_load"))
 
 
-def test_a_load_refuses_batches_that_it_would_lose_or_count_twice(spark, tmp_path):
-    data, output = write_inputs(tmp_path / "1", trips=[trip()]), str(tmp_path / "out")
+def test_a_stopped_load_resumes_in_the_batches_that_it_began(spark, odd_data, tmp_path):
+    with stopped_at(maintenance, "load_batch", call=2):
+        maintenance.incremental_trip_load(spark, odd_data, str(tmp_path), batches=3)
+    resumed = maintenance.incremental_trip_load(spark, odd_data, str(tmp_path), batches=2)
+    assert_matches_sql(resumed, odd_data, sql.statement("incremental_trip_load"))
+
+
+def test_a_late_trip_corrects_its_day_and_loaded_files_are_not_read_again(spark, tmp_path):
+    data, output = write_inputs(tmp_path, trips=[trip()]), str(tmp_path / "out")
     maintenance.incremental_trip_load(spark, data, output)
-    with pytest.raises(ValueError, match="would overlap"):
-        maintenance.incremental_trip_load(spark, data, output, batches=2)
-    grown = write_inputs(tmp_path / "2", trips=[trip(), trip(2)])
+    # Corrupted for the test, with its size and date kept, so that opening it would fail.
+    loaded = tmp_path / "trips.parquet"
+    before = loaded.stat()
+    loaded.write_bytes(bytes(before.st_size))
+    os.utime(loaded, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+    late = trip(fare=20.0, received_at=at("2015-03-01"))
+    write_table(tmp_path / "trips_late.parquet", "trips", [late, trip(fare=None, received_at=None)])
+    for _ in range(2):
+        found = maintenance.incremental_trip_load(spark, data, output)
+        assert_rows(found, [(date(2015, 1, 20), "A", 3, 15.0, at("2015-03-01"))])
+
+
+def test_a_rewritten_table_is_loaded_anew(spark, tmp_path):
+    for fares in [10.0], [10.0, 30.0], [50.0, 30.0]:
+        data = write_inputs(tmp_path / "in", trips=[trip(fare=fare) for fare in fares])
+        found = maintenance.incremental_trip_load(spark, data, str(tmp_path / "out"))
+        expected = [(len(fares), sum(fares) / len(fares))]
+        assert_rows(found.select("number_of_pickups", "average_total_fare"), expected)
+
+
+def test_a_batch_that_comes_again_with_other_trips_is_refused(spark, tmp_path):
+    summary = SnapshotTable(spark, str(tmp_path / "summary"))
+    trips = TripData(spark, write_inputs(tmp_path, trips=[trip()])).reportable()
+    maintenance.load_batch(summary, "first", trips)
     with pytest.raises(ValueError, match="loaded with 1 trips and now has 2"):
-        maintenance.incremental_trip_load(spark, grown, output)
+        maintenance.load_batch(summary, "first", trips.union(trips))
+
+
+def test_layers_are_folded_without_touching_a_much_larger_one(spark, tmp_path):
+    def merge(rows):
+        return rows.groupBy("id").agg(F.sum("n").alias("n"))
+
+    def ones(count):
+        return spark.range(count, numPartitions=1).selectExpr("id", "1L AS n")
+
+    def table():
+        return LayeredTable(spark, str(tmp_path), ones(0).schema, merge, "id")
+
+    table().add(ones(1000))
+    large = data_files(tmp_path)
+    with stopped_at(filesystem, "write_json"):
+        table().add(ones(5))
+    for _ in range(FOLD_AT_LAYERS + 1):
+        table().add(ones(1))
+    assert len(table().layers().inputFiles()) == len(large) + 2
+    assert all(file.exists() for file in large)
+    assert_rows(table().read(), [(0, FOLD_AT_LAYERS + 2), *((n, 1) for n in range(1, 1000))])
 
 
 def test_a_further_delivery_corrects_an_earlier_day_once(spark, tmp_path):
