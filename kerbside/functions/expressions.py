@@ -11,6 +11,12 @@ def constants(values: Iterable[float]) -> Column:
     return F.expr(f"array({', '.join(f'{float(value)!r}D' for value in values)})")
 
 
+def is_among(column: str, numbers: Iterable[int]) -> Column:
+    """Like ``isin`` for whole numbers, without a call into the JVM for each of them."""
+    listed = ", ".join(f"{number:d}" for number in numbers)
+    return F.expr(f"{column} IN ({listed})") if listed else F.lit(False)
+
+
 def computed_once(value: Column) -> Column:
     """A costly ``value`` for ``withColumn``, which later filters read instead of computing anew.
 

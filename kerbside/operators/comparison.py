@@ -4,11 +4,15 @@ Columns are matched by name, null equals null, and the number of copies of a row
 sides go through a single aggregation, so many copies of one row collapse before the shuffle.
 """
 
+from collections.abc import Mapping
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbside.functions.expressions import is_among
 from kerbside.operators import tallies
-from kerbside.operators.joins import fits_broadcast
+from kerbside.operators.joins import broadcast_rows
 from kerbside.sources.schemas import PICKUP_TIME, SchemaError
 
 
@@ -41,20 +45,20 @@ def tables_equal(left: DataFrame, right: DataFrame) -> bool:
     return set(left.columns) == set(right.columns) and table_diff(left, right).isEmpty()
 
 
-def unseen_trips(batch: DataFrame, earlier: DataFrame) -> DataFrame:
+def unseen_trips(batch: DataFrame, earlier: DataFrame, sizes: Mapping[int, int]) -> DataFrame:
     """The distinct rows of ``batch`` that are not among the ``earlier`` trips.
 
-    Both have a ``pickup_date``, never null. The earlier trips may far outnumber the batch, so they
-    are narrowed down before anything is shuffled: to the batch's range of dates, for which the scan
-    skips older files, and for a batch small enough to broadcast, to the very times that it has.
+    Both number their pickup hours as ``hour_no``, and ``sizes`` counts the batch's rows by it. The
+    earlier trips may far outnumber the batch, so they are narrowed down before anything is
+    shuffled: to the batch's hours, and to the very times in as many of those as a broadcast allows.
+    The hours with the fewest rows go first, so a late trip never brings a whole hour with it.
     """
-    size, first, last = batch.selectExpr("count(*)", "min(pickup_date)", "max(pickup_date)").first()
-    if not size:
-        return batch
-    rivals = earlier.where(F.col("pickup_date").between(first, last))
-    times = batch.select(PICKUP_TIME)
-    if fits_broadcast(times, size):
-        rivals = rivals.join(F.broadcast(times), PICKUP_TIME, "left_semi")
+    hours, most_rows = sorted(sizes, key=sizes.get), broadcast_rows(batch.select(PICKUP_TIME))
+    sparse = sum(rows <= most_rows for rows in accumulate(map(sizes.get, hours)))
+    is_sparse, is_busy = (is_among("hour_no", some) for some in (hours[:sparse], hours[sparse:]))
+    times = F.broadcast(batch.where(is_sparse).select(PICKUP_TIME))
+    rivals = earlier.where(is_sparse).join(times, PICKUP_TIME, "left_semi")
+    rivals = rivals.unionByName(earlier.where(is_busy))
     copies = count_copies(rivals, batch, sides=("earlier", "batch"))
     return copies.where("earlier_copies = 0").select(batch.columns)
 

@@ -2,7 +2,8 @@
 
 Given an ``inbox``, a job processes the Parquet files that have arrived in ``<inbox>/trips`` since
 its last run with the same ``output_dir``, and stops; it is meant to be run on a schedule. Without
-one, it streams the files of the stored trip table, which builds a live table up from history.
+one, it streams the files of the stored trip table, which builds a live table up from history, and
+a later run takes in the files that the table has gained.
 """
 
 from collections.abc import Mapping, Sequence
@@ -15,7 +16,7 @@ from kerbside.operators import cleaning
 from kerbside.plans.inputs import TripData
 from kerbside.rules import DEFAULT_RULES, TripRules
 from kerbside.sources.schemas import CORE_COLUMNS, ERASURE_TYPES, TRIP_TYPES
-from kerbside.streaming import arrivals, tables
+from kerbside.streaming import arrivals, erasure, tables
 from kerbside.streaming.live_table import LiveTable
 from kerbside.workspace import output_folder
 
@@ -156,4 +157,4 @@ def stream_erasure_requests(
     data = ArrivingTrips(stored, "fares_with_erasure", output_dir, inbox)
     candidates = data.retained() if inbox else data.trips
     trips = cleaning.keep_with_distance(cleaning.keep_in_period(candidates, rules))
-    return data.update(tables.fares_with_erasure(trips, data.requests, data.folder))
+    return data.update(erasure.fares_with_erasure(trips, data.requests, data.folder))

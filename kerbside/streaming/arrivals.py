@@ -6,11 +6,13 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from kerbside import filesystem
 from kerbside.sources import schemas
+from kerbside.sources.parquet import file_count, read_checked
 from kerbside.workspace import new_folder
 
 log = logging.getLogger(__name__)
@@ -20,6 +22,7 @@ MOST_FILES_PER_BATCH = 10_000
 
 REPLAY_BATCHES = 3
 _ROWS_WORTH_A_FILE = 25_000
+_FILE = "_metadata.file_path"
 
 
 def inbox(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame:
@@ -28,7 +31,7 @@ def inbox(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame
     A file must appear all at once: write it elsewhere, or under a name starting with ``_``, first.
     """
     filesystem.make_folder(spark, path)
-    return _files(spark, path, schemas.ddl(types), MOST_FILES_PER_BATCH, recursiveFileLookup=True)
+    return _files(spark, path, schemas.ddl(types), MOST_FILES_PER_BATCH)
 
 
 @contextmanager
@@ -37,34 +40,37 @@ def replay(
 ) -> Iterator[DataFrame]:
     """A stream of some columns of a stored table, in several batches, to be run inside the block.
 
-    The table's files are streamed where they lie; between runs it may gain files, but none may be
-    rewritten. A batch is made of whole files, so a table with too few is instead copied, once, into
-    smaller ones, which are removed when the block has succeeded. ``note_path`` records which files
-    were chosen, so that a stopped replay resumes with the same.
+    The table's files are streamed where they lie. Between runs it may gain files, which the next
+    run takes in, but none may be rewritten. A batch is made of whole files, so the first run cuts
+    one file into parts that stand in for it, and even a table of one file comes in several batches.
+    The parts are removed when the block has succeeded. ``note_path`` records which file they are.
     """
-    table = spark.read.parquet(path)
-    schemas.conform(table, types, path)
-    source, own_copy = filesystem.read_marker(spark, note_path), None
-    if source is None:
-        source = {"path": path, "files": len(table.inputFiles())}
-        if source["files"] < REPLAY_BATCHES:
-            own_copy = new_folder(spark, "replay")
-            _copy_in_parts(table.select(*types), own_copy)
-            source = {"path": own_copy, "files": _count_files(spark, own_copy, table.schema)}
-        filesystem.write_json(spark, note_path, source)
-    elif source["path"] != path:
-        filesystem.make_folder(spark, source["path"])
+    stored = read_checked(spark, [path], types)
+    schema, own_parts = stored.select(*types).schema, None
+    note = filesystem.read_marker(spark, note_path)
+    if note is None:
+        own_parts = new_folder(spark, "replay")
+        cut = [file for (file,) in stored.select(_FILE).take(1)]
+        _copy_in_parts(stored.where(F.col(_FILE).isin(cut)).select(*types), own_parts)
+        count = _count_files(spark, own_parts, schema)
+        note = {"path": path, "cut": cut, "parts": own_parts, "part_count": count}
+        filesystem.write_json(spark, note_path, note)
+    elif note["path"] != path:
+        raise ValueError(f"this table is kept from {note['path']}, not from {path}")
+    else:
+        filesystem.make_folder(spark, note["parts"])
         if not filesystem.exists(spark, f"{note_path}_FINISHED"):
-            if _count_files(spark, source["path"], table.schema) < source["files"]:
-                raise FileNotFoundError(f"a stopped replay has lost files in {source['path']}")
-            log.info("resuming the replay of %s, which isn't needed afterwards", source["path"])
-
-    files_per_batch = min(math.ceil(source["files"] / REPLAY_BATCHES), MOST_FILES_PER_BATCH)
-    stream = _files(spark, source["path"], table.schema, files_per_batch)
-    yield schemas.conform(stream.select(*types), types, path)
+            if _count_files(spark, note["parts"], schema) < note["part_count"]:
+                raise FileNotFoundError(f"a stopped replay has lost files in {note['parts']}")
+            log.info("resuming a replay with %s, which isn't needed afterwards", note["parts"])
+
+    per_batch = min(math.ceil(file_count(stored) / REPLAY_BATCHES), MOST_FILES_PER_BATCH)
+    in_place = _files(spark, path, schema, per_batch).where(~F.col(_FILE).isin(note["cut"]))
+    parts = _files(spark, note["parts"], schema, math.ceil(note["part_count"] / REPLAY_BATCHES))
+    yield schemas.conform(in_place.select(*types).union(parts), types, path)
     filesystem.write_json(spark, f"{note_path}_FINISHED", True)
-    if own_copy:
-        filesystem.remove_own_folder(spark, own_copy)
+    if own_parts:
+        filesystem.remove_own_folder(spark, own_parts)
 
 
 def catch_up(stream: DataStreamWriter) -> None:
@@ -76,10 +82,9 @@ def catch_up(stream: DataStreamWriter) -> None:
         query.stop()
 
 
-def _files(
-    spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int, **options: bool
-) -> DataFrame:
-    reader = spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, **options)
+def _files(spark: SparkSession, path: str, schema: StructType | str, per_batch: int) -> DataFrame:
+    reader = spark.readStream.schema(schema)
+    reader = reader.options(maxFilesPerTrigger=per_batch, recursiveFileLookup=True)
     # By default Spark ignores a file that is dated a week before the newest that it has read.
     return reader.option("maxFileAge", "36500d").parquet(path)
 
@@ -93,4 +98,4 @@ def _copy_in_parts(table: DataFrame, path: str) -> None:
 
 
 def _count_files(spark: SparkSession, path: str, schema: StructType) -> int:
-    return len(spark.read.schema(schema).parquet(path).inputFiles())
+    return file_count(spark.read.schema(schema).parquet(path))

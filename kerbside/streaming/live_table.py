@@ -1,11 +1,13 @@
 """A stream together with the table that it maintains, exactly once across restarts."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from kerbside.sinks.layered import LayeredTable
 from kerbside.sinks.snapshots import SnapshotTable
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -38,7 +40,7 @@ def appended(rows: DataFrame, folder: str) -> LiveTable:
 def accumulated(
     rows: DataFrame, folder: str, total: Transform, merge: Transform, view: Transform
 ) -> LiveTable:
-    """Keep running totals of a stream in a stored table.
+    """Keep running totals of a stream in a stored table that has few keys, such as the zones.
 
     ``total`` reduces a batch to one row per key. ``merge`` is given those rows together with the
     stored ones and reduces them to one row per key again. ``view`` picks what readers see.
@@ -55,22 +57,51 @@ def accumulated(
     return LiveTable(checkpointed(rows, folder).foreachBatch(on_batch), read)
 
 
+def layered(
+    rows: DataFrame, folder: str, total: Transform, merge: Transform, view: Transform
+) -> LiveTable:
+    """Like ``accumulated``, for ever more keys: a batch stores only the keys that it changes."""
+    schema = total(no_rows(rows)).schema
+
+    def table() -> LayeredTable:
+        return LayeredTable(rows.sparkSession, f"{folder}/table", schema, merge, schema.names[0])
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        stored = table()
+        if is_due(stored, batch_id):
+            with cached(total(batch)) as totals:
+                stored.add(totals, batch_id=batch_id)
+
+    stream = checkpointed(rows, folder).foreachBatch(on_batch)
+    return LiveTable(stream, lambda: view(table().read()))
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """``rows``, computed once for all their uses in the block."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def no_rows(stream: DataFrame) -> DataFrame:
     """An empty batch of a stream, which gives a table its columns before anything has arrived."""
     return stream.sparkSession.createDataFrame([], stream.schema)
 
 
 def merge_once(table: SnapshotTable, totals: DataFrame, batch_id: int, merge: Transform) -> None:
-    """Merge a batch's totals into ``table``, unless a run that was stopped has done so already.
+    """Merge a batch's totals into ``table``, unless a run that was stopped has done so already."""
+    if is_due(table, batch_id):
+        table.commit(merge(table.with_rows(totals)), batch_id=batch_id)
 
-    The batch id is committed together with the rows, so a replayed batch is recognised.
-    """
+
+def is_due(table: SnapshotTable | LayeredTable, batch_id: int) -> bool:
+    """Whether ``table`` lacks this batch. Its id is committed together with the rows."""
     last_merged = table.notes.get("batch_id", -1)
-    if batch_id == last_merged:
-        return
-    if batch_id != last_merged + 1:
+    if batch_id not in (last_merged, last_merged + 1):
         raise RuntimeError(
             f"{table.path} ends with batch {last_merged}, but the stream is at batch {batch_id}:"
             " the table and the checkpoint don't belong together"
         )
-    table.commit(merge(table.with_rows(totals)), batch_id=batch_id)
+    return batch_id > last_merged

@@ -6,22 +6,21 @@ and the folder for the table and its checkpoint.
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside import filesystem
-from kerbside.functions.clock import duration, hour_start
+from kerbside.functions.clock import HOURS_PER_DAY, duration, hour_start
 from kerbside.operators import comparison, fleet, insights, tallies
 from kerbside.operators.geocoding import GEOCODED_COLUMNS
-from kerbside.sinks.snapshots import SnapshotTable
 from kerbside.sources.schemas import CORE_COLUMNS, DROPOFF_CELL, PICKUP_TIME
 from kerbside.streaming.live_table import (
     LiveTable,
     accumulated,
     appended,
+    cached,
     checkpointed,
-    merge_once,
-    no_rows,
+    layered,
 )
 
 LATE_AFTER = timedelta(hours=3)
@@ -35,31 +34,38 @@ def geocoded_trips(reportable: DataFrame, folder: str) -> LiveTable:
 def distinct_trips(cleaned: DataFrame, folder: str) -> LiveTable:
     """The first arrival of every trip, however much later its copies come.
 
-    Each batch is compared with the earlier ones and stored in a partition of its own, so a
-    replayed batch just writes the same partition again. The date is stored too, because Spark
-    can skip Parquet files by dates but not by wall-clock times.
+    The table has a folder per pickup date, and a batch opens only those of its own dates. In each,
+    it writes a partition of its own, so a replayed batch just writes the same partitions again.
+    The hour is stored too, because Spark can skip Parquet data by numbers but not by such times.
     """
-    trips = cleaned.select(*CORE_COLUMNS, tallies.key(cleaned, "pickup_date"))
+    day = tallies.key(cleaned, "pickup_date")
+    hour_no = F.unix_date(F.to_date(PICKUP_TIME)) * HOURS_PER_DAY + F.hour(PICKUP_TIME)
+    trips = cleaned.select(*CORE_COLUMNS, hour_no.alias("hour_no"), day)
     spark, path = trips.sparkSession, f"{folder}/table"
     filesystem.make_folder(spark, path)
 
-    def stored() -> DataFrame:
-        return spark.read.schema(f"{trips.schema.toDDL()}, batch bigint").parquet(path)
+    def stored(*folders: str) -> DataFrame:
+        reader = spark.read.schema(f"{trips.schema.toDDL()}, batch bigint")
+        return reader.option("basePath", path).parquet(*folders)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            if batch_id == 0:
-                first_arrivals = batch.distinct()
-            else:
-                earlier = stored().where(F.col("batch") < batch_id).drop("batch")
-                first_arrivals = comparison.unseen_trips(batch, earlier)
-            first_arrivals.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
-        finally:
-            batch.unpersist()
+        with cached(batch):
+            hours = batch.groupBy("pickup_date", "hour_no").count().collect()
+            days = {f"{path}/pickup_date={day}" for day, _, _ in hours}
+            earlier = stored(*(day for day in days if filesystem.exists(spark, day)))
+            earlier = earlier.where(F.col("batch") < batch_id).drop("batch")
+            sizes = {hour: size for _, hour, size in hours}
+            (
+                comparison.unseen_trips(batch, earlier, sizes)
+                .hint("rebalance", "pickup_date")
+                .withColumn("batch", F.lit(batch_id))
+                .sortWithinPartitions("pickup_date", "batch", "hour_no")
+                .write.option("partitionOverwriteMode", "dynamic")
+                .parquet(path, mode="overwrite", partitionBy=["pickup_date", "batch"])
+            )
 
     stream = checkpointed(trips, folder).foreachBatch(on_batch)
-    return LiveTable(stream, lambda: stored().select(*CORE_COLUMNS))
+    return LiveTable(stream, lambda: stored(path).select(*CORE_COLUMNS))
 
 
 def dropoff_stats(reportable: DataFrame, folder: str) -> LiveTable:
@@ -89,7 +95,7 @@ def hourly_pickups(
     def total(batch: DataFrame) -> DataFrame:
         return batch.groupBy(keys).agg(F.count("*"), F.count_if(is_late)).toDF(*keys, *counts)
 
-    return accumulated(
+    return layered(
         reportable.select("pickup_zone", hour, "received_at").toDF(*keys, "received_at"),
         folder,
         total=total,
@@ -120,45 +126,10 @@ def top_dropoffs(reportable: DataFrame, folder: str, top: int = insights.TOP_DRO
 
 def taxi_activity(capped: DataFrame, folder: str) -> LiveTable:
     """Each taxi's running totals and where its latest trip ended."""
-    return accumulated(
+    return layered(
         capped.select("taxi_id", PICKUP_TIME, DROPOFF_CELL),
         folder,
         total=fleet.activity,
         merge=fleet.merge_activity,
         view=lambda taxis: taxis.drop("active_dates"),
     )
-
-
-def fares_with_erasure(trips: DataFrame, requests: DataFrame, folder: str) -> LiveTable:
-    """The fare-by-distance report, while both trips and erasure requests arrive.
-
-    A ledger beside the report holds each taxi's share of each distance bin. A request removes the
-    taxi's shares and stays in the ledger to block later ones, so no trip is ever read again. The
-    ledger's previous version, which still has those shares, is overwritten by the next batch.
-    """
-    spark, report_path = trips.sparkSession, f"{folder}/table"
-    keys = ("taxi_id", "is_request", "distance_bin")
-    events = trips.selectExpr("taxi_id", "trip_distance", "fare_amount", "false AS is_request")
-    events = events.unionByName(
-        requests.where("taxi_id IS NOT NULL").selectExpr("taxi_id", "true AS is_request"),
-        allowMissingColumns=True,
-    )
-
-    def merge(shares: DataFrame) -> DataFrame:
-        is_erased = F.bool_or("is_request").over(Window.partitionBy("taxi_id"))
-        # A taxi has at most two rows per bin here, and one shuffle serves both steps.
-        merged = tallies.tally(shares.repartition("taxi_id"), *keys)
-        flagged = merged.withColumn("is_erased", is_erased)
-        return flagged.where("is_request OR NOT is_erased").drop("is_erased")
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        ledger = SnapshotTable(spark, f"{folder}/ledger")
-        merge_once(ledger, tallies.tally(batch, *keys), batch_id, merge)
-        report = insights.fare_by_distance_bin(ledger.read().where("NOT is_request"))
-        SnapshotTable(spark, report_path).commit(report)
-
-    def read() -> DataFrame:
-        report = SnapshotTable(spark, report_path)
-        return report.read() if report.exists() else insights.fare_by_distance_bin(no_rows(trips))
-
-    return LiveTable(checkpointed(events, folder).foreachBatch(on_batch), read)

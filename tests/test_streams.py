@@ -4,10 +4,12 @@ import os
 import random
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from kerbside.plans import sql, streams
 from kerbside.plans.catalog import all_jobs
+from kerbside.sinks.layered import LayeredTable
 from kerbside.sinks.snapshots import SnapshotTable
 from kerbside.workspace import shared_folder
 from tests import small_city
@@ -29,6 +31,10 @@ def committed_batches(output) -> list:
     return sorted(output.glob("live/*/checkpoint/commits/[0-9]*"))
 
 
+def rows_in(files) -> list[dict]:
+    return [row for file in files for row in pq.ParquetFile(file).read().to_pylist()]
+
+
 @pytest.fixture
 def deliver(spark, tmp_path):
     """A function that puts rows into an inbox and runs a job on it, as a schedule would."""
@@ -117,6 +123,62 @@ def test_a_table_of_many_files_is_streamed_where_it_lies(spark, tmp_path):
     assert_rows(trips_and_days(), [(7, 7)])
 
 
+@pytest.mark.parametrize("files", [1, 2, 3])
+@pytest.mark.parametrize("name", STREAM_JOBS)
+def test_a_file_that_a_table_gains_between_runs_counts_once(spark, tmp_path, name, files):
+    def two_trips(number):
+        return [trip(taxi, f"2015-01-2{number} 08:00", fare=10.0 + number) for taxi in (1, 2)]
+
+    data = write_inputs(tmp_path / "in put", trips=two_trips(0) * 2)
+    for number in range(1, files + 1):
+        if number == files:
+            all_jobs()[name](spark, data, str(tmp_path))
+            assert len(committed_batches(tmp_path)) > 1
+        write_table(tmp_path / f"in put/trips_{number}.parquet", "trips", two_trips(number))
+
+    everything = [row for number in [0, *range(files + 1)] for row in two_trips(number)]
+    whole = write_inputs(tmp_path / "whole", trips=everything)
+    assert_matches_sql(all_jobs()[name](spark, data, str(tmp_path)), whole, sql.statement(name))
+
+
+@pytest.mark.parametrize(
+    "name, state",
+    [("stream_taxi_activity", "table"), ("stream_erasure_requests", "ledger")],
+)
+def test_one_trip_rewrites_no_other_taxi(deliver, tmp_path, name, state):
+    deliver(all_jobs()[name], trips=[trip(taxi) for taxi in range(1000)])
+    (folder,) = tmp_path.glob(f"live/*/{state}")
+    before = set(data_files(folder))
+    found = deliver(all_jobs()[name], trips=[trip(5)])
+    assert [row["taxi_id"] for row in rows_in(set(data_files(folder)) ^ before)] == [5]
+    assert sum(row.number_of_trips for row in found.collect()) == 1001
+
+
+def test_a_batch_opens_only_the_dates_of_its_own_trips(deliver, tmp_path):
+    first, between, last = (trip(time=f"2015-01-{day} 08:00") for day in (20, 21, 22))
+    deliver(streams.stream_distinct_trips, trips=[first, between, last])
+    (file,) = data_files(tmp_path / "live/distinct_trips/table/pickup_date=2015-01-21")
+    content = file.read_bytes()
+    # Corrupted for the test, so that opening it would fail.
+    file.write_bytes(bytes(len(content)))
+    found = deliver(streams.stream_distinct_trips, trips=[first, last, last | {"taxi_id": 2}])
+    file.write_bytes(content)
+    assert found.count() == 4
+
+
+@pytest.mark.parametrize("is_stopped", [False, True], ids=["at once", "after a stop"])
+def test_a_request_leaves_no_fare_of_its_taxi_in_any_file(deliver, tmp_path, is_stopped):
+    job = streams.stream_erasure_requests
+    for fare in (4.0, 6.0):
+        deliver(job, trips=[trip(taxi, fare=fare * taxi) for taxi in (1, 2)])
+    if is_stopped:
+        with stopped_at(LayeredTable, "blank_folded", call=2):
+            deliver(job, erased_taxis=[1])
+    assert_rows(deliver(job) if is_stopped else deliver(job, erased_taxis=[1]), [(2, 10.0, 2)])
+    stored = rows_in(data_files(tmp_path / "live"))
+    assert [row["fare_sum"] for row in stored if row.get("taxi_id") == 1] == [None]
+
+
 def test_a_request_withdraws_earlier_trips_and_blocks_later_ones(deliver):
     job = streams.stream_erasure_requests
     counted = deliver(job, trips=[trip(1, fare=4.0), trip(None, fare=8.0), trip(1, miles=9.0)])
