@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import fields
 from datetime import date, datetime
 from typing import get_args
@@ -19,25 +19,34 @@ _READERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 _OPTION_HELP = {
     "config_path": "JSON file that names the inputs, the output folder and the rules",
-    "output_dir": "folder to write to or resume in, instead of a new one in spark.checkpoint.dir",
+    "output_dir": "folder to write to or resume in, instead of a new one in the warehouse",
     "inbox": "folder whose subfolder trips receives new Parquet files",
     "period_start": "earliest pickup time that counts",
     "period_end": "latest pickup time that counts",
     "max_distance": "longest believable trip, in miles",
     "pattern": "glob pattern of the trip files in data_dir",
     "week": "any date of the one week to publish again",
-    "batches": "number of batches to load the trips in",
+    "batches": "number of batches to load new trip files in",
     "fraction": "chance of each trip to be drawn",
     "seed": "number that decides which trips are drawn",
+    "min_taxis": "fewest different taxis that a released group stands for",
     "republish": "publish the reports afresh before checking them",
 }
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """The parser. A job's help is its docstring, and its options are its parameters."""
-    parser = argparse.ArgumentParser(prog="kerbside", description="Taxi trip analytics on Spark.")
+    """The parser for the trip jobs."""
+    jobs = {"reports": report_job.run, **all_jobs()}
+    return parser_for(jobs, "kerbside", "Taxi trip analytics on Spark.")
+
+
+def parser_for(
+    jobs: Mapping[str, Callable[..., DataFrame]], program: str, summary: str
+) -> argparse.ArgumentParser:
+    """A subcommand per job. A job's help is its docstring, and its options are its parameters."""
+    parser = argparse.ArgumentParser(prog=program, description=summary)
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in {"reports": report_job.run, **all_jobs()}.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(
             name, help=description.splitlines()[0].replace("%", "%%"), description=description
@@ -73,9 +82,11 @@ def run(spark: SparkSession, options: argparse.Namespace) -> None:
         result.show(truncate=40)
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None
+) -> None:
     """Parse the command line and run the job in a session of its own."""
-    options = build_parser().parse_args(arguments)
+    options = (parser or build_parser()).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("kerbside").setLevel(logging.INFO)
     with start_session(f"kerbside {options.job.__name__}") as spark:

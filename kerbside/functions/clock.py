@@ -57,9 +57,11 @@ def days_spanned(first_day: Column | str, last_day: Column | str) -> Column:
     return F.datediff(last_day, first_day) + 1
 
 
+def microseconds_between(start: Column, end: Column) -> Column:
+    """Microseconds from ``start`` to ``end``; negative if ``end`` is the earlier."""
+    return F.call_function("div", end - start, duration(timedelta(microseconds=1)))
+
+
 def minutes_between(start: Column, end: Column) -> Column:
-    """Minutes from ``start`` to ``end``, unrounded; negative if ``end`` is the earlier."""
-    # An interval casts to whole seconds, so it is stretched first. That overflows beyond 106 days,
-    # where fractions of a second no longer matter.
-    microseconds = F.try_multiply(end - start, F.lit(1_000_000)).cast("bigint")
-    return F.coalesce(microseconds / 60e6, (end - start).cast("bigint") / 60)
+    """Minutes from ``start`` to ``end``, unrounded."""
+    return microseconds_between(start, end) / 60e6

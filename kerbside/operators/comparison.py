@@ -4,7 +4,7 @@ Columns are matched by name, null equals null, and the number of copies of a row
 sides go through a single aggregation, so many copies of one row collapse before the shuffle.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
@@ -83,11 +83,38 @@ def resent_days(first: DataFrame, resent: DataFrame) -> DataFrame:
     )
 
 
+def with_resent_days(first: DataFrame, resent: DataFrame) -> DataFrame:
+    """A first delivery with a second in its place on the dates that the second covers.
+
+    Resent trips without a pickup time belong to no date and are left out.
+    """
+    is_replaced = _day_number(first).isin(_dates_of(resent)).eqNullSafe(True)
+    return first.where(~is_replaced).unionByName(resent.where(F.col(PICKUP_TIME).isNotNull()))
+
+
+def before_and_after(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Two editions of a keyed table side by side, with a ``status``: removed, added or both."""
+    values = [name for name in before.columns if name not in keys]
+    old, new = (
+        edition.select(F.struct(*keys).alias("key"), F.struct(*values).alias(side))
+        for side, edition in {"before": before, "after": after}.items()
+    )
+    return old.join(new, "key", "full").selectExpr(
+        "key.*",
+        "if(after IS NULL, 'removed', if(before IS NULL, 'added', 'both')) AS status",
+        *(f"{side}.{name} AS {name}_{side}" for name in values for side in ("before", "after")),
+    )
+
+
 def _on_resent_dates(first: DataFrame, resent: DataFrame) -> list[DataFrame]:
     """Both deliveries on the resent dates. Of a table stored by date, only those are opened."""
+    days = _dates_of(resent)
+    return [one.where(_day_number(one).isin(days)).drop("pickup_date") for one in (first, resent)]
+
+
+def _dates_of(trips: DataFrame) -> list[int]:
+    return [day for (day,) in trips.select(_day_number(trips)).dropna().distinct().collect()]
 
-    def day_number(trips: DataFrame) -> Column:
-        return F.unix_date(tallies.key(trips, "pickup_date"))
 
-    days = [day for (day,) in resent.select(day_number(resent)).dropna().distinct().collect()]
-    return [side.where(day_number(side).isin(days)).drop("pickup_date") for side in (first, resent)]
+def _day_number(trips: DataFrame) -> Column:
+    return F.unix_date(tallies.key(trips, "pickup_date"))

@@ -1,10 +1,12 @@
 """What the jobs return, stated plainly in DuckDB's SQL under the default rules.
 
 ``<job>.sql`` states the result of the job of that name over views named like the input tables,
-and may use the common table expressions in ``_shared.sql``. The statements make no attempt to
-scale and share no logic with the jobs. The tests compare the two.
+and may use the common table expressions in ``_shared.sql``, and another job's statement as
+``${job}``. The statements make no attempt to scale and share no logic with the jobs. The tests
+compare the two.
 """
 
+import re
 from importlib.resources import files
 
 # Streams whose final table is that of a batch job.
@@ -23,7 +25,8 @@ def with_shared_tables(body: str) -> str:
 
 def statement(job: str) -> str:
     """The complete statement for one job."""
-    return with_shared_tables(_read(SAME_RESULT_AS.get(job, job)))
+    body = _read(SAME_RESULT_AS.get(job, job))
+    return with_shared_tables(re.sub(r"\$\{(\w+)\}", lambda other: statement(other[1]), body))
 
 
 def statements() -> dict[str, str]:

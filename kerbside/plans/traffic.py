@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbside.operators import demand, fleet, flows, insights
+from kerbside.operators import demand, fleet, flows, insights, occupancy
 from kerbside.plans.inputs import TripData
 from kerbside.rules import DEFAULT_RULES, TripRules
 
@@ -81,3 +81,10 @@ def zone_pair_travel_times(
 ) -> DataFrame:
     """How long the ride between two zones usually takes, and how long on a bad day."""
     return flows.travel_times(TripData(spark, data_dir, rules).reportable())
+
+
+def fleet_occupancy(
+    spark: SparkSession, data_dir: str, rules: TripRules = DEFAULT_RULES
+) -> DataFrame:
+    """For each borough and hour, the most trips under way at once and their time on the road."""
+    return occupancy.hourly_occupancy(TripData(spark, data_dir, rules).reportable(), rules)

@@ -184,3 +184,23 @@ def test_travel_times_are_neither_rounded_nor_capped(spark, tmp_path):
         traffic.zone_pair_travel_times(spark, write_inputs(tmp_path, trips=trips)),
         [("A", "B", 2, 2.1, 2.1), ("A", "C", 3, 190.0, 198.0)],
     )
+
+
+def test_a_trip_is_under_way_from_its_pickup_until_just_before_its_dropoff(spark, tmp_path):
+    trips = [trip(time="2015-01-20 11:30", minutes=90)] * 2 + [trip(time="2015-01-20 13:00")]
+    trips += [trip(time=at("2015-01-20 13:10") - INSTANT, minutes=0)]
+    trips += [trip(time="2015-01-20 13:10", minutes=20), trip(time="2015-02-14 21:45", minutes=1e6)]
+    trips += [trip(time="2015-02-15 00:00", start=3)]
+    found = traffic.fleet_occupancy(spark, write_inputs(tmp_path, trips=trips))
+    assert_rows(found.groupBy("borough").count(), [("Centre", 744), ("North", 744)])
+    assert_rows(
+        found.where("peak_trips != 0 OR occupied_hours != 0").drop("borough"),
+        [
+            (at("2015-01-20 11:00"), 2, 1.0),
+            (at("2015-01-20 12:00"), 2, 2.0),
+            (at("2015-01-20 13:00"), 1, 0.5),
+            (at("2015-02-14 21:00"), 1, 0.25),
+            (at("2015-02-14 22:00"), 1, 1.0),
+            (at("2015-02-14 23:00"), 1, 1.0),
+        ],
+    )
