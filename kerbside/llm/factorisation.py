@@ -1,12 +1,14 @@
 """A second-order factorisation machine (Rendle, 2010) over sparse feature vectors."""
 
 from collections.abc import Sequence
-from math import ceil, exp, log
+from math import exp, log
 
 import numpy as np
 
-_EPOCHS, _LEAST_UPDATES = 3, 4000
-_LEARNING_RATE, _LINEAR_DECAY, _FACTOR_DECAY, _INITIAL_SPREAD = 0.05, 1e-3, 2e-2, 0.01
+from kerbside.llm.sampling import epochs_for
+
+_LEARNING_RATE, _DAMPING, _INITIAL_SPREAD = 0.1, 0.1, 0.01
+_LINEAR_DECAY, _FACTOR_DECAY = 1e-3, 2e-2
 
 
 class FactorisationMachine:
@@ -45,8 +47,8 @@ class FactorisationMachine:
         self.bias = log((sum(labels) + 1) / (len(labels) - sum(labels) + 1))
 
         decay = np.array([_LINEAR_DECAY] + [_FACTOR_DECAY] * rank, np.float32)
-        squares, bias_squares = np.ones_like(self.table), 1.0
-        for _ in range(max(_EPOCHS, ceil(_LEAST_UPDATES / len(examples)))):
+        squares, bias_squares = np.full_like(self.table, _DAMPING), _DAMPING
+        for _ in range(epochs_for(len(examples))):
             for number in random.permutation(len(examples)):
                 indexes, values = examples[number]
                 error = self.chance(indexes, values) - labels[number]
@@ -54,7 +56,7 @@ class FactorisationMachine:
                 terms = rows * values[:, None]
                 slopes = terms.sum(axis=0) - terms
                 slopes[:, 0] = 1
-                gradient = error * values[:, None] * slopes + decay * rows
+                gradient = (error * slopes + decay * terms) * values[:, None]
                 squares[indexes] = grown = squares.take(indexes, 0) + gradient * gradient
                 self.table[indexes] = rows - _LEARNING_RATE * gradient / np.sqrt(grown)
                 bias_squares += error * error

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from kerbside.llm.frames import flat_map, per_row, text_of
 from kerbside.llm.hashing import sorted_set
-from kerbside.llm.sampling import sample_per_label
+from kerbside.llm.sampling import epochs_for, sample_per_label
 
 UNDETERMINED = "und"
 
@@ -29,7 +29,7 @@ FEATURE_BITS = 17
 _EXCERPT_CHARACTERS = (15, 30, 60, 200)
 _NGRAM_FACTOR = np.uint32(0x9E3779B1)
 _EXHAUSTIVE_UP_TO = 6
-_EPOCHS, _LEAST_UPDATES, _LEARNING_RATE = 3, 4000, 2.0
+_LEARNING_RATE = 2.0
 
 
 @dataclass(frozen=True)
@@ -104,7 +104,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def keep_languages(
     docs: DataFrame, model: LanguageModel, languages: list[str] | None = None
 ) -> DataFrame:
-    """The rows, with all columns, that are clearly in one of ``languages`` (default: any learned)."""
+    """The rows, with all columns, that are clearly in one of ``languages``, by default any."""
     wanted = model.languages if languages is None else languages
     judged = docs.select(F.struct("*").alias("row"), model.identify().alias("found"))
     is_wanted = F.col("found.lang_pred").isin(wanted) & ~F.col("found.ambiguous")
@@ -161,7 +161,7 @@ def _fit(languages: list[str], classes: np.ndarray, examples: list[np.ndarray])
     weights = np.zeros((1 << FEATURE_BITS, code.shape[1]), np.float32)
     hits = np.ones_like(code)
     random = np.random.default_rng(0)
-    epochs = max(_EPOCHS, ceil(_LEAST_UPDATES / max(len(examples), 1)))
+    epochs = epochs_for(len(examples))
     for epoch in range(epochs):
         rate = _LEARNING_RATE * (1 - epoch / epochs)
         for index in random.permutation(len(examples)):

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from kerbside.llm.factorisation import FactorisationMachine
 from kerbside.llm.frames import flat_map, per_row, text_of
-from kerbside.llm.hashing import hash_words, starts_run
+from kerbside.llm.hashing import hash_words, sorted_set, starts_run
 from kerbside.llm.sampling import sample_per_label
 
 TRAINING_DOCUMENTS = 10_000
@@ -48,12 +48,13 @@ class QualityModel:
     def vector(self, words: np.ndarray, statistics: np.ndarray, tags: np.ndarray) -> tuple:
         """Feature indexes and values. The words together have unit length."""
         indexes = np.concatenate([words, tags, HASHED_FEATURES + np.arange(len(statistics))])
-        scaled = ((statistics - self.centre) / self.spread).clip(-_MOST_DEVIATIONS, _MOST_DEVIATIONS)
+        deviations = (statistics - self.centre) / self.spread
+        scaled = deviations.clip(-_MOST_DEVIATIONS, _MOST_DEVIATIONS)
         values = [np.full(len(words), max(len(words), 1) ** -0.5), np.ones(len(tags)), scaled]
         return indexes.astype(np.int32), np.concatenate(values, dtype=np.float32)
 
     def score(self, text: str | Column = "text") -> Column:
-        """The chance, from 0 to 1, that a row's quality is 1. A null text scores as an empty one."""
+        """The chance that a row's quality is 1. A null text scores as an empty one."""
 
         def score_quality(text: str, metadata: list) -> float:
             return self.machine.chance(*self.vector(*describe(text, metadata)))
@@ -135,7 +136,7 @@ def describe(text: str, metadata: Sequence[str | None]) -> tuple[np.ndarray, ...
 
 
 def _slots(hashes: np.ndarray) -> np.ndarray:
-    return (hashes % HASHED_FEATURES).astype(np.int32)
+    return sorted_set((hashes % HASHED_FEATURES).astype(np.int32))
 
 
 def _values_of(metadata: Sequence[str]) -> Column:

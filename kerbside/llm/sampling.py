@@ -27,3 +27,8 @@ def sample_per_label(rows: DataFrame, most: int) -> DataFrame:
     drawn = rows.where(draw < limit).dropDuplicates(["label", "doc_id"])
     place = F.row_number().over(Window.partitionBy("label").orderBy(draw))
     return drawn.withColumn("place", place).where(F.col("place") <= most).drop("place")
+
+
+def epochs_for(examples: int) -> int:
+    """How often to pass over a sample: a small one needs more passes to be learned."""
+    return min(max(8000 // max(examples, 1), 3), 30)
