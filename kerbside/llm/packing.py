@@ -1,8 +1,8 @@
 """Vector bin packing of training examples into sequences.
 
 A sequence is limited at once in tokens, in segments and in loss-bearing tokens. The dot-product
-heuristic (Panigrahy et al., "Heuristics for Vector Bin Packing", 2011) fills one sequence at a time,
-always with the example whose demands point most in the direction of the room that is left.
+heuristic (Panigrahy et al., "Heuristics for Vector Bin Packing", 2011) fills one sequence at a
+time, always with the example whose demands point most in the direction of the room that is left.
 
 Examples are dealt by hash into pools of bounded size, which are packed independently. Only their
 sizes are shuffled, never their ids, and the result doesn't depend on the input's partitions.
@@ -147,18 +147,31 @@ def pack_conversations(
     return pack_examples(pieces, limits)
 
 
-def dot_product_packing(demands: np.ndarray, capacity: Sequence[int]) -> Iterator[list[int]]:
+def dot_product_packing(demands: np.ndarray, capacity: Sequence[int]) -> list[list[int]]:
     """The row numbers of ``demands`` in each bin. Rows beyond the capacity are in none.
 
-    Each dimension is scaled by its capacity and weighted by its share of the total demand, so that
-    the scarcest resource decides. Of items with the same demands, the first goes first.
+    The plain dot product takes large items first, which is best while one limit binds. Where
+    several do, it leaves too many small items for the end. So if it wastes room, the product is
+    also tried with most of the items' magnitude divided out, and the better packing is kept.
     """
     capacity = np.array(capacity)
+    plain = list(_fill_bins(demands, capacity, flattening=0.0))
+    if len(plain) <= ceil(1.01 * (demands.sum(axis=0) / capacity).max()):
+        return plain
+    return min(plain, list(_fill_bins(demands, capacity, flattening=0.9)), key=len)
+
+
+def _fill_bins(demands: np.ndarray, capacity: np.ndarray, flattening: float) -> Iterator[list]:
+    """Dimensions are scaled by capacity and weighted by total demand, so the scarcest decides.
+
+    Of items with the same demands, the first goes first.
+    """
     shapes, shape_of = np.unique(demands, axis=0, return_inverse=True)
     waiting: list[list[int]] = [[] for _ in shapes]
     for item, shape in reversed(list(enumerate(shape_of.ravel().tolist()))):
         waiting[shape].append(item)
     weighted = shapes * (demands.sum(axis=0) / capacity) / capacity**2
+    weighted /= (weighted * shapes).sum(axis=1, keepdims=True) ** (flattening / 2)
     by_dimension = np.ascontiguousarray(shapes.T)
 
     is_waiting = (shapes <= capacity).all(axis=1)
