@@ -39,8 +39,8 @@ def near_duplicate_groups(
 
     ``component_id`` is the smallest id reachable over links between near copies, and that document
     is the one kept. A text that is null or has no word is linked with nothing. So is a row without
-    an id, which is kept and has no component. Rows that share an id are one document with the
-    links of all its texts. ``block_documents`` sizes the work of a task and changes no result.
+    an id, which is kept and has no component. Other rows that share an id are one document with
+    the links of all its texts. ``block_documents`` sizes the work of a task and changes no result.
     """
     docs = texts(docs)
     sketches = checkpoint(_sketches(docs, rule))
@@ -62,17 +62,17 @@ def near_duplicate_groups(
 def drop_near_duplicates(docs: DataFrame, rule: NearCopyRule = NearCopyRule()) -> DataFrame:
     """The rows of ``docs``, with all columns, of which one stays for each group.
 
-    Of several rows with the id that is kept, one stays. Rows without an id all stay.
+    Rows that repeat a kept id and its text stay once. Rows without an id all stay.
     """
     groups = near_duplicate_groups(docs, rule).where("doc_id IS NOT NULL")
-    fates = groups.groupBy("doc_id").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("n"))
+    fates = groups.groupBy("doc_id").agg(F.every("kept").alias("kept"), F.count("*").alias("n"))
     touched = checkpoint(fates.where("NOT kept OR n > 1").drop("n"))
     untouched = docs.join(broadcast_if_small(touched), "doc_id", "left_anti")
     repeated = touched.where("kept")
     if repeated.isEmpty():
         return untouched.select(docs["*"])
-    once = docs.join(broadcast_if_small(repeated), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return untouched.select(docs["*"]).unionByName(once)
+    copies = docs.join(broadcast_if_small(repeated), "doc_id", "left_semi")
+    return untouched.select(docs["*"]).unionByName(copies.dropDuplicates(["doc_id", "text"]))
 
 
 def _sketches(docs: DataFrame, rule: NearCopyRule) -> DataFrame:
