@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from kerbside.llm import (
     contamination,
+    fingerprints,
     languages,
     licences,
     near_duplicates,
@@ -21,6 +22,7 @@ from kerbside.workspace import output_folder
 
 CLOSE_COPIES = NearCopyRule(shingle_words=3, percent=85)
 MIN_QUALITY_SCORE = 0.3
+INSTRUCTION_LIMITS = packing.SequenceLimits(tokens=4096, segments=16, loss_tokens=3072)
 URL_RULES = (
     UrlRule(BLOCK, "net"),
     UrlRule(ALLOW, "example.net", "/en/"),
@@ -61,6 +63,11 @@ def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeats.remove_repeats(docs).withColumn("removed_chars", removed_chars)
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A fingerprint of each document that doesn't depend on the order of its paragraphs."""
+    return fingerprints.fingerprint_documents(read_table(spark, data_dir, "documents"))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of each document, by a model that hasn't seen the third that is held out."""
     docs, held_out = read_table(spark, data_dir, "documents"), _fold(3) == 1
@@ -108,5 +115,31 @@ def packed_sequences(
     return packing.pack_documents(docs, Vocabulary.load(tokenizer_path))
 
 
+def packed_conversations(
+    spark: SparkSession, data_dir: str, tokenizer_path: str | None = None
+) -> DataFrame:
+    """The place of every conversation in sequences that each bear about the same loss."""
+    turns = read_table(spark, data_dir, "conversations")
+    return packing.pack_conversations(turns, Vocabulary.load(tokenizer_path), INSTRUCTION_LIMITS)
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        document_licences,
+        benchmark_contamination,
+        close_copy_groups,
+        texts_without_repeats,
+        document_fingerprints,
+        document_languages,
+        page_verdicts,
+        document_quality,
+        token_matrices,
+        packed_sequences,
+        packed_conversations,
+    )
+}
+
+
 def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds

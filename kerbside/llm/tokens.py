@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 # How byte-level BPE tokenizers cut a text before merging.
-BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # The bytes that a byte-level vocabulary writes as themselves; the others follow from U+0100 on.
 _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -100,5 +100,5 @@ def _byte_level_merger(definition: dict) -> tiktoken.Encoding | None:
         return None
     ranks = {token.translate(to_byte).encode("latin-1"): ids[token] for token in singles + merged}
     return tiktoken.Encoding(
-        "byte_level", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={}
+        "byte_level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
     )
