@@ -109,9 +109,22 @@ def broadcast_if_small(stored: DataFrame, row_bytes: Column | int = 16) -> DataF
 
     A larger table is marked for a sort-merge join, in which adaptive execution splits hot keys.
     """
+    return stored.hint("broadcast" if _is_small(stored, row_bytes) else "merge")
+
+
+def fetch(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Join documents with a checkpointed table that concerns some of them, by ``doc_id``.
+
+    While its ids alone are few enough to broadcast, the other documents aren't even shuffled.
+    """
+    if _is_small(wanted, 8):
+        docs = docs.join(F.broadcast(wanted.select("doc_id")), "doc_id", "left_semi")
+    return docs.join(wanted.hint("merge"), "doc_id")
+
+
+def _is_small(stored: DataFrame, row_bytes: Column | int) -> bool:
     (size,) = stored.agg(F.sum(F.lit(row_bytes))).first()
-    is_small = (size or 0) * _BROADCAST_OVERHEAD <= broadcast_limit(stored.sparkSession)
-    return stored.hint("broadcast" if is_small else "merge")
+    return (size or 0) * _BROADCAST_OVERHEAD <= broadcast_limit(stored.sparkSession)
 
 
 def _rows(columns: Sequence[pa.Array]) -> Iterator[tuple]:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from kerbside.llm.frames import broadcast_if_small, flat_map, per_row, text_of, texts
+from kerbside.llm.frames import fetch, flat_map, per_row, text_of, texts
 from kerbside.llm.hashing import LONGEST_NGRAM, hash_ngrams, hash_words, starts_run
 from kerbside.workspace import checkpoint
 
@@ -154,10 +154,9 @@ def remove_repeats(
         return own.without(cuts) if cuts else (None, [])
 
     repeats = checkpoint(_with_evidence(texts(docs), _later_runs(texts(docs), rule), rule))
-    repeats = broadcast_if_small(repeats, F.size("repeats") * (96 + 8 * rule.margin))
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.struct("*").alias("row"))
     cutter = per_row(cut, f"text string, removed {_REMOVED}")
-    done = rows.join(repeats, "doc_id", "left").select(
+    done = rows.join(repeats.hint("merge"), "doc_id", "left").select(
         "row", cutter("doc_id", text_of("row.text"), "repeats").alias("cut")
     )
     row = F.col("row").withField("text", F.coalesce("cut.text", "row.text"))
@@ -218,9 +217,8 @@ def _with_evidence(docs: DataFrame, runs: DataFrame, rule: RepeatRule) -> DataFr
             yield source_id, since, until, *source.evidence(since, until)
 
     asked = runs.groupBy("source_id").agg(F.collect_set(F.array("since", "until")).alias("ranges"))
-    asked = broadcast_if_small(checkpoint(asked), 48 * F.size("ranges"))
     evidence = flat_map(
-        docs.withColumnRenamed("doc_id", "source_id").join(asked, "source_id"),
+        fetch(docs, checkpoint(asked.withColumnRenamed("source_id", "doc_id"))),
         testify,
         "source_id long, since long, until long, proof binary, before binary, after binary",
     )
