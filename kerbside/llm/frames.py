@@ -11,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from kerbside.operators.joins import broadcast_limit
+from kerbside.session import set_unless_chosen
 
 ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 ARROW_BATCH_BYTES = 4 * 1024 * 1024
@@ -133,6 +134,5 @@ def _rows(columns: Sequence[pa.Array]) -> Iterator[tuple]:
 
 
 def _bound_arrow_batches(spark: SparkSession) -> None:
-    """Spark's default batch suits short rows. A size that the user has chosen is left alone."""
-    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
-        spark.conf.set(ARROW_BATCH_SETTING, str(ARROW_BATCH_BYTES))
+    """Spark's default batch suits short rows, and would let long texts fill a worker's memory."""
+    set_unless_chosen(spark, ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)

@@ -18,7 +18,7 @@ from itertools import chain
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest, xxh3_128_digest
+from xxhash import xxh3_128_digest
 
 from kerbside.llm.frames import fetch, flat_map, per_row, text_of, texts
 from kerbside.llm.hashing import LONGEST_NGRAM, hash_ngrams, hash_words, starts_run
@@ -72,9 +72,7 @@ class UnitText:
         """The digests, firsts and ends of all units, ordered by digest and then by position."""
         is_long = np.diff(self.line_bounds) >= self.rule.min_line_words
         firsts, ends = self.line_bounds[:-1][is_long], self.line_bounds[1:][is_long]
-        digests = np.fromiter(
-            (xxh3_64_intdigest(self.words[first:end]) for first, end in zip(firsts, ends)), np.uint64
-        )
+        digests = hash_words(self.words[first:end] for first, end in zip(firsts, ends))
         if self.rule.passage_words and len(self.words) >= self.rule.passage_words:
             spans = hash_ngrams(self.words, self.rule.span_words)
             chosen = _window_minima(spans, self.rule.margin + 1)
@@ -84,6 +82,21 @@ class UnitText:
         order = np.argsort(digests, kind="stable")
         return digests[order].view(np.int64), firsts[order], ends[order]
 
+    def inner_repeats(self) -> Iterator[tuple[int, int]]:
+        """The ranges that occur earlier in this very text."""
+        digests, firsts, ends = self.units()
+        is_first = starts_run(digests)
+        origins = firsts[is_first][np.cumsum(is_first) - 1]
+        runs: list[list[int]] = []
+        for first, end, origin in sorted(np.stack([firsts, ends, origins], 1)[~is_first].tolist()):
+            if runs and first <= runs[-1][1] and self._recurs(runs[-1][1], end, runs[-1][2]):
+                runs[-1][1] = max(runs[-1][1], end)
+            else:
+                runs.append([first, end, first - origin])
+        for first, end, lag in runs:
+            if confirmed := self.confirm(first, end, self.evidence(first - lag, end - lag)):
+                yield confirmed
+
     def evidence(self, first: int, end: int) -> tuple[bytes, bytes, bytes]:
         """A wide digest of a range, and short hashes of the words leading away on either side."""
         before = self.words[max(first - self.rule.margin, 0) : first][::-1]
@@ -105,13 +118,13 @@ class UnitText:
     def without(self, cuts: list[tuple]) -> tuple[str, list[tuple]]:
         """The text without the ``(first, end, source)`` ranges, and the character ranges removed.
 
-        Ranges that touch become one, with the source of the first. Each takes with it the white
+        Ranges that touch become one, with the earliest source. Each takes with it the white
         space of the side that has fewer line breaks, so that lines aren't run together.
         """
         merged: list[list] = []
         for first, end, source in sorted(cuts):
             if merged and first <= merged[-1][1]:
-                merged[-1][1] = max(merged[-1][1], end)
+                merged[-1][1:] = max(merged[-1][1], end), min({merged[-1][2], source})
             else:
                 merged.append([first, end, source])
 
@@ -131,6 +144,9 @@ class UnitText:
         edges = [0, *(edge for cut in removed for edge in cut[:2]), len(text)]
         return "".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])), removed
 
+    def _recurs(self, first: int, end: int, lag: int) -> bool:
+        return self.words[first:end].tobytes() == self.words[first - lag : end - lag].tobytes()
+
 
 def remove_repeats(
     docs: DataFrame, rule: RepeatRule = RepeatRule(), record_as: str | None = "removed"
@@ -145,9 +161,7 @@ def remove_repeats(
 
     def cut(doc_id: int | None, text: str, repeats: list[dict] | None) -> tuple:
         own = UnitText(text, rule)
-        digests, firsts, ends = own.units()
-        again = ~starts_run(digests)
-        cuts = [(*unit, doc_id) for unit in zip(firsts[again].tolist(), ends[again].tolist())]
+        cuts = [(first, end, doc_id) for first, end in own.inner_repeats()]
         for first, end, source_id, *kept in (repeat.values() for repeat in repeats or ()):
             if confirmed := own.confirm(first, end, kept):
                 cuts.append((*confirmed, source_id))
