@@ -160,6 +160,8 @@ def remove_repeats(
     """
 
     def cut(doc_id: int | None, text: str, repeats: list[dict] | None) -> tuple:
+        if not text:
+            return None, []
         own = UnitText(text, rule)
         cuts = [(first, end, doc_id) for first, end in own.inner_repeats()]
         for first, end, source_id, *kept in (repeat.values() for repeat in repeats or ()):
@@ -167,11 +169,12 @@ def remove_repeats(
                 cuts.append((*confirmed, source_id))
         return own.without(cuts) if cuts else (None, [])
 
-    repeats = checkpoint(_with_evidence(texts(docs), _later_runs(texts(docs), rule), rule))
+    repeats = checkpoint(_repeats_by_document(texts(docs).where("doc_id IS NOT NULL"), rule))
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.struct("*").alias("row"))
     cutter = per_row(cut, f"text string, removed {_REMOVED}")
+    text_to_cut = text_of(F.expr("if(repeats IS NOT NULL OR doc_id IS NULL, row.text, NULL)"))
     done = rows.join(repeats.hint("merge"), "doc_id", "left").select(
-        "row", cutter("doc_id", text_of("row.text"), "repeats").alias("cut")
+        "row", cutter("doc_id", text_to_cut, "repeats").alias("cut")
     )
     row = F.col("row").withField("text", F.coalesce("cut.text", "row.text"))
     if record_as:
@@ -179,16 +182,26 @@ def remove_repeats(
     return done.select(row.alias("row")).select("row.*")
 
 
-def _later_runs(docs: DataFrame, rule: RepeatRule) -> DataFrame:
-    """Runs of adjoining units that one earlier document has too, ``shift`` words further on."""
+def _repeats_by_document(docs: DataFrame, rule: RepeatRule) -> DataFrame:
+    """The documents that have anything to cut, each with its ``repeats`` of earlier documents."""
 
     def first_units(doc_id: int, text: str) -> Iterator[tuple]:
         digests, firsts, ends = UnitText(text, rule).units()
         is_first = starts_run(digests)
-        yield doc_id, digests[is_first], (firsts << 32 | ends)[is_first]
+        yield doc_id, digests[is_first], (firsts << 32 | ends)[is_first], not is_first.all()
 
-    schema = "doc_id long, digest array<long>, place array<long>"
-    units = checkpoint(flat_map(docs.where("doc_id IS NOT NULL"), first_units, schema))
+    schema = "doc_id long, digest array<long>, place array<long>, repeats_itself boolean"
+    units = checkpoint(flat_map(docs, first_units, schema))
+    return (
+        _with_evidence(docs, _later_runs(units), rule)
+        .unionByName(units.where("repeats_itself").select("doc_id"), allowMissingColumns=True)
+        .groupBy("doc_id")
+        .agg(F.collect_list("repeat").alias("repeats"))
+    )
+
+
+def _later_runs(units: DataFrame) -> DataFrame:
+    """Runs of adjoining units, each with the range at which one earlier document has it too."""
     units = units.selectExpr("doc_id", "inline(arrays_zip(digest, place))")
     earliest = units.groupBy("digest").agg(
         F.min("doc_id").alias("source_id"),
@@ -223,7 +236,7 @@ def _later_runs(docs: DataFrame, rule: RepeatRule) -> DataFrame:
 
 
 def _with_evidence(docs: DataFrame, runs: DataFrame, rule: RepeatRule) -> DataFrame:
-    """The runs of each document, with the evidence of their kept copies."""
+    """Each run as a ``repeat`` of its document, with the evidence of its kept copy."""
 
     def testify(source_id: int, text: str, ranges: list[list[int]]) -> Iterator[tuple]:
         source = UnitText(text, rule)
@@ -237,11 +250,8 @@ def _with_evidence(docs: DataFrame, runs: DataFrame, rule: RepeatRule) -> DataFr
         "source_id long, since long, until long, proof binary, before binary, after binary",
     )
     repeat = F.struct("first", "end", "source_id", "proof", "before", "after")
-    return (
-        runs.join(checkpoint(evidence.distinct()), ["source_id", "since", "until"])
-        .groupBy("doc_id")
-        .agg(F.collect_list(repeat).alias("repeats"))
-    )
+    proven = runs.join(checkpoint(evidence.distinct()), ["source_id", "since", "until"])
+    return proven.select("doc_id", repeat.alias("repeat"))
 
 
 def _window_minima(values: np.ndarray, width: int) -> np.ndarray:
