@@ -5,9 +5,9 @@ They read only the columns that they name, so other columns can't clash with the
 applies each operator to a folder of input tables.
 """
 
-import sys
-
 from pyspark import cloudpickle
 
+import kerbside
+
 # Tasks carry the code that they run, so the package needn't be installed on the executors.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(kerbside)
