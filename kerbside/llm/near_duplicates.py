@@ -4,11 +4,12 @@
    Documents with equal shingle sets go on as one.
 2. Each retained value has an inverted list. Near copies share many values, so it is enough for a
    document to enter the shortest of its lists: common phrases bring no documents together.
-3. In a long list, the documents that are near copies of its most typical member are linked to
-   that one and not compared with each other, so a huge group of close copies costs linear work.
-4. The rest of a list is cut into blocks, and a task sees one tile of two blocks at a time. It
+3. A group of copies fills many lists with nearly the same members. Such lists are pooled.
+4. In a large pool, the near copies of its most typical member are linked to that one and not
+   compared with each other, so a huge group of close copies costs linear work.
+5. The rest of a pool is cut into blocks, and a task sees one tile of two blocks at a time. It
    estimates similarities from union sketches, and passes on the documents that may have a link.
-5. Their full sets are compared exactly. A tile emits a spanning forest of its links, never the
+6. Their full sets are compared exactly. A tile emits a spanning forest of its links, never the
    pairs, and the connected components of all these are the groups.
 
 No list is capped or sampled.
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from kerbside.llm.components import connected_components
-from kerbside.llm.frames import broadcast_if_small, flat_map, map_groups, texts
+from kerbside.llm.frames import broadcast_if_small, fetch, flat_map, map_groups, texts
 from kerbside.llm.shingles import NearCopyRule, intersection_sizes, spanning_links
 from kerbside.workspace import checkpoint
 
@@ -86,13 +87,11 @@ def _sketches(docs: DataFrame, rule: NearCopyRule) -> DataFrame:
 def _links(docs: DataFrame, originals: DataFrame, rule: NearCopyRule, block: int) -> DataFrame:
     """Confirmed links that connect whatever all links between near copies would connect."""
     entrants = checkpoint(_choose_lists(originals, rule))
-    sets = checkpoint(_full_sets(docs, entrants, rule))
-    postings = entrants.select("*", F.posexplode("lists").alias("position", "value")).drop("lists")
-    lists = broadcast_if_small(checkpoint(_distinct_lists(postings)), 32)
-    members = postings.drop("typicality", "position").join(lists, "value")
+    sets = checkpoint(_full_sets(fetch(docs, entrants.select("doc_id")).distinct(), rule))
+    members = checkpoint(_pool_lists(entrants))
 
-    in_long_lists = members.where(F.col("list_weight") > block)
-    settled = checkpoint(_near_their_pivot(in_long_lists, sets, rule))
+    crowded = members.where(F.col("list_weight") > block)
+    settled = checkpoint(_near_their_pivot(crowded, sets, rule))
     marks = broadcast_if_small(settled.withColumn("is_settled", F.lit(True)), 32)
     members = members.join(marks, ["doc_id", "pivot"], "left").fillna({"is_settled": False})
 
@@ -101,7 +100,7 @@ def _links(docs: DataFrame, originals: DataFrame, rule: NearCopyRule, block: int
 
 
 def _choose_lists(originals: DataFrame, rule: NearCopyRule) -> DataFrame:
-    """The documents that can have a near copy, each with the lists it enters, shortest first.
+    """The documents that can have a near copy, each with the lists that it enters.
 
     Two sketches with ``needed`` common values still share one when each leaves out its
     ``needed - 1`` commonest values. A value that no other sketch retains is of no use.
@@ -125,36 +124,37 @@ def _choose_lists(originals: DataFrame, rule: NearCopyRule) -> DataFrame:
     )
 
 
-def _full_sets(docs: DataFrame, entrants: DataFrame, rule: NearCopyRule) -> DataFrame:
-    """Shingle the entrants once more, which is cheaper than storing the sets of all documents."""
+def _full_sets(docs: DataFrame, rule: NearCopyRule) -> DataFrame:
+    """Shingling the entrants once more is cheaper than storing the sets of all documents."""
 
-    def shingle(doc_id: int, text: str, lists: list[int]) -> Iterator[tuple]:
+    def shingle(doc_id: int, text: str) -> Iterator[tuple]:
         shingles = rule.shingles(text)
         if len(shingles):
-            arrays = np.array(lists, np.int64), shingles[: rule.sketch_size], shingles
-            yield doc_id, *(values.tobytes() for values in arrays)
+            yield doc_id, shingles[: rule.sketch_size].tobytes(), shingles.tobytes()
 
-    wanted = broadcast_if_small(entrants.select("doc_id", "lists"), 32 + 8 * F.size("lists"))
-    found = docs.join(wanted, "doc_id").distinct()
-    return flat_map(found, shingle, "doc_id long, lists binary, sketch binary, shingles binary")
+    return flat_map(docs, shingle, "doc_id long, sketch binary, shingles binary")
 
 
-def _distinct_lists(postings: DataFrame) -> DataFrame:
-    """The lists of two or more entrants. Of lists with the same members, only the first counts."""
+def _pool_lists(entrants: DataFrame) -> DataFrame:
+    """Each entrant with the pools that it is in, their ``pivot`` and its heaviest list there.
+
+    Lists are pooled if they agree in their most typical member and in the one with the smallest
+    hash, which they do about as often as they overlap. Pooling only ever adds comparisons.
+    """
+    postings = entrants.withColumn("value", F.explode("lists")).drop("lists")
     lists = postings.groupBy("value").agg(
         F.count("*").alias("size"),
-        F.bit_xor(F.xxhash64("doc_id")).alias("membership"),
         F.sum("weight").alias("list_weight"),
-        F.max(F.struct("typicality", "doc_id", "position")).alias("typical"),
+        F.max(F.struct("typicality", "doc_id"))["doc_id"].alias("pivot"),
+        F.min(F.xxhash64("doc_id")).alias("least_hash"),
+    )
+    lists = lists.where("size > 1").select(
+        "value", "list_weight", "pivot", F.xxhash64("pivot", "least_hash").alias("pool")
     )
     return (
-        lists.where("size > 1")
-        .groupBy("membership", "size", F.col("typical.doc_id").alias("pivot"))
-        .agg(
-            F.min_by("value", "typical.position").alias("value"),
-            F.max("list_weight").alias("list_weight"),
-        )
-        .select("value", "pivot", "list_weight")
+        postings.join(checkpoint(lists), "value")
+        .groupBy("pool", "pivot", "doc_id", "weight")
+        .agg(F.max("list_weight").alias("list_weight"))
     )
 
 
@@ -175,59 +175,42 @@ def _near_their_pivot(members: DataFrame, sets: DataFrame, rule: NearCopyRule) -
 
 
 def _tiles(members: DataFrame, sets: DataFrame, block_documents: int) -> DataFrame:
-    """Each block of each list, once for every tile that it is part of.
+    """Each block of each pool, once for every tile that it is part of.
 
     Blocks of unsettled members come first and meet all blocks. Those of settled members meet only
-    the first kind, so a list whose members are all settled has no tile.
+    the first kind, so a pool whose members are all settled has no tile.
     """
 
     def blocks_of(condition: str):
         return F.ceil(F.sum(F.expr(f"if({condition}, weight, 0)")) / block_documents).cast("int")
 
-    shapes = members.groupBy("value").agg(
+    shapes = members.groupBy("pool").agg(
         blocks_of("NOT is_settled").alias("open"), blocks_of("is_settled").alias("closed")
     )
     shapes = broadcast_if_small(checkpoint(shapes.where("open > 0")), 24)
     block = "if(is_settled, open + pmod(xxhash64(doc_id), closed), pmod(xxhash64(doc_id), open))"
     blocks = (
-        members.join(shapes, "value")
+        members.join(shapes, "pool")
         .join(sets.drop("shingles"), "doc_id")
-        .groupBy("value", "open", "closed", F.expr(block).cast("int").alias("block"))
-        .agg(F.collect_list(F.struct("doc_id", "lists", "sketch")).alias("members"))
+        .groupBy("pool", "open", "closed", F.expr(block).cast("int").alias("block"))
+        .agg(F.collect_list(F.struct("doc_id", "sketch")).alias("members"))
     )
     partners = F.expr("sequence(0, if(block < open, open + closed, open) - 1)")
     return blocks.withColumn("partner", F.explode(partners)).selectExpr(
-        "array(value, least(block, partner), greatest(block, partner)) AS tile", "members"
+        "array(pool, least(block, partner), greatest(block, partner)) AS tile", "members"
     )
 
 
 def _estimate(tiles: DataFrame, rule: NearCopyRule) -> DataFrame:
-    """For each tile, the documents whose union sketch with another allows a link.
-
-    A pair is considered only in the first list that both have entered.
-    """
-
-    def estimate(tile: list[int], blocks: Iterator[tuple]) -> Iterator[tuple]:
-        blocks = [members for (members,) in blocks]
-        members = [member for block in blocks for member in block]
-        entered = [_values(member["lists"]) for member in members]
-        earlier = [lists[: np.argmax(lists == tile[0])] for lists in entered]
-        is_due = intersection_sizes(earlier) == 0
-        np.fill_diagonal(is_due, False)
-        if len(blocks) == 2:
-            in_first = np.arange(len(members)) < len(blocks[0])
-            is_due &= in_first[:, None] != in_first
-
-        sketches = [_values(member["sketch"]) for member in members]
-        passed = set()
-        for one in range(len(members)):
-            for other in [] if one in passed else np.flatnonzero(is_due[one]).tolist():
-                if rule.may_link(sketches[one], sketches[other]):
-                    passed |= {one, other}
-                    break
-                is_due[other, one] = False
-        if passed:
-            yield (sorted({members[index]["doc_id"] for index in passed}),)
+    """For each tile, the documents whose union sketch with another allows a link."""
+
+    def estimate(_: list[int], blocks: Iterator[tuple]) -> Iterator[tuple]:
+        members = [(side, *one.values()) for side, (block,) in enumerate(blocks) for one in block]
+        sides, ids, sketches = zip(*members)
+        # Pairs within a block belong to the tile that has this block alone.
+        is_due = np.not_equal.outer(sides, sides) if any(sides) else ~np.eye(len(ids), dtype=bool)
+        if passed := rule.promising([_values(sketch) for sketch in sketches], is_due):
+            yield (sorted({ids[index] for index in passed}),)
 
     return map_groups(tiles, estimate, "candidates array<long>").distinct()
 

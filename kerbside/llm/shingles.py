@@ -67,6 +67,19 @@ class NearCopyRule:
             return self.links(agreement, len(merged))
         return agreement >= self.least_agreement
 
+    def promising(self, sketches: Sequence[np.ndarray], is_due: np.ndarray) -> set[int]:
+        """The indexes of the sketches that ``may_link`` with any that they are due to meet."""
+        sizes = np.array([len(sketch) for sketch in sketches])
+        needed = np.minimum(self.percent * sizes // 100, self.least_agreement)
+        overlaps = is_due & (intersection_sizes(sketches) >= np.maximum.outer(needed, needed))
+        passed: set[int] = set()
+        for one in np.flatnonzero(overlaps.any(axis=1)).tolist():
+            for other in [] if one in passed else np.flatnonzero(overlaps[one]).tolist():
+                if self.may_link(sketches[one], sketches[other]):
+                    passed |= {one, other}
+                    break
+        return passed
+
 
 def intersection_sizes(sets: Sequence[np.ndarray]) -> np.ndarray:
     """The number of values that each two sets share, as a matrix whose diagonal means nothing."""
