@@ -10,13 +10,14 @@ import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 from math import ceil, log2
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.llm.frames import flat_map, per_row, text_of
-from kerbside.llm.hashing import sorted_set
+from kerbside.llm.hashing import starts_run
 from kerbside.llm.sampling import epochs_for, sample_per_label
 
 UNDETERMINED = "und"
@@ -32,6 +33,16 @@ _EXHAUSTIVE_UP_TO = 6
 _LEARNING_RATE = 2.0
 
 
+class Features(NamedTuple):
+    """Hashed n-grams and the square roots of their shares of a text.
+
+    The root lets the language of most of a text decide, but not one word that is repeated forever.
+    """
+
+    ngrams: np.ndarray
+    values: np.ndarray
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """Codewords of +1 and -1 and the reliability of their bits, by language; weights by n-gram."""
@@ -59,7 +70,7 @@ class LanguageModel:
 
         def identify_language(text: str) -> tuple:
             features = ngram_features(text, letters)
-            if not len(features) or not self.languages:
+            if not len(features.ngrams) or not self.languages:
                 return UNDETERMINED, 0.0, None, True
             chances = self.decode(_margins(self.weights, features))
             best, *others = np.argsort(-chances, kind="stable").tolist()
@@ -86,14 +97,17 @@ def train_language_model(
         starts = [random.integers(max(len(text) - n, 0) + 1) for n in _EXCERPT_CHARACTERS]
         excerpts = [text[start : start + n] for start, n in zip(starts, _EXCERPT_CHARACTERS)]
         for part in text, *excerpts:
-            if len(features := ngram_features(part, letters)):
-                yield language, features.tobytes()
+            ngrams, values = ngram_features(part, letters)
+            if len(ngrams):
+                yield language, ngrams.tobytes(), values.tobytes()
 
     labelled = docs.select("doc_id", F.col("lang").cast("string").alias("label"), text_of())
     sample = sample_per_label(labelled, documents_per_language)
-    rows = sorted(flat_map(sample, examples, "language string, features binary").collect())
+    schema = "language string, ngrams binary, values binary"
+    rows = sorted(flat_map(sample, examples, schema).collect())
     languages, classes = np.unique([row.language for row in rows], return_inverse=True)
-    return _fit(languages.tolist(), classes, [np.frombuffer(r.features, np.uint32) for r in rows])
+    features = [Features(*map(np.frombuffer, row[1:], (np.uint32, np.float32))) for row in rows]
+    return _fit(languages.tolist(), classes, features)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -131,27 +145,29 @@ def letter_table() -> np.ndarray:
     return np.char.isalpha(np.arange(sys.maxunicode + 1, dtype="<u4").view("<U1"))
 
 
-def ngram_features(text: str, letters: np.ndarray) -> np.ndarray:
-    """The distinct hashed n-grams of a text's lower-case letters; all else is one space."""
+def ngram_features(text: str, letters: np.ndarray) -> Features:
+    """The n-grams of a text's lower-case letters; all else is one space."""
     codes = np.frombuffer(f" {text.lower()} ".encode("utf-32-le"), "<u4")
     is_letter = letters.take(codes)
     if not is_letter.any():
-        return np.empty(0, np.uint32)
+        return Features(np.empty(0, np.uint32), np.empty(0, np.float32))
     is_kept = is_letter | np.concatenate([[True], is_letter[:-1]])
     codes = np.where(is_letter, codes, np.uint32(ord(" ")))[is_kept]
     hashes = [codes * _NGRAM_FACTOR]
     for length in range(2, max(NGRAM_LENGTHS) + 1):
         hashes.append((hashes[-1][:-1] + codes[length - 1 :]) * _NGRAM_FACTOR)
     wanted = np.concatenate([hashes[length - 1] for length in NGRAM_LENGTHS])
-    return sorted_set(wanted >> np.uint32(32 - FEATURE_BITS))
+    ordered = np.sort(wanted >> np.uint32(32 - FEATURE_BITS))
+    firsts = np.flatnonzero(starts_run(ordered))
+    shares = np.diff(firsts, append=len(ordered)) / len(ordered)
+    return Features(ordered[firsts], np.sqrt(shares, dtype=np.float32))
 
 
-def _margins(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
-    """The margin of every bit for a feature vector of unit length."""
-    return np.full(len(features), len(features) ** -0.5, np.float32) @ weights.take(features, 0)
+def _margins(weights: np.ndarray, features: Features) -> np.ndarray:
+    return features.values @ weights.take(features.ngrams, 0)
 
 
-def _fit(languages: list[str], classes: np.ndarray, examples: list[np.ndarray]) -> LanguageModel:
+def _fit(languages: list[str], classes: np.ndarray, examples: list[Features]) -> LanguageModel:
     """Stochastic gradient descent on all bits at once.
 
     In the first epoch each example is predicted before it is learned from, and the hits of those
@@ -170,5 +186,6 @@ def _fit(languages: list[str], classes: np.ndarray, examples: list[np.ndarray])
             if epoch == 0:
                 hits[classes[index]] += agreement > 0
             error = np.exp(-np.logaddexp(0, agreement))
-            weights[features] += (rate * len(features) ** -0.5 * bits * error).astype(np.float32)
+            step = (rate * bits * error).astype(np.float32)
+            weights[features.ngrams] += np.outer(features.values, step)
     return LanguageModel(languages, code, hits / hits.sum(axis=1, keepdims=True), weights)
