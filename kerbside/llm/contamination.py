@@ -53,16 +53,16 @@ class LeakRule:
 
     An alignment gains 2 for a matching word and loses 1 for a changed, added or dropped one. It
     must reach ``min_similarity`` of what an exact copy of the item would, or of ``excerpt_words``
-    words of a longer item, and at least what ``min_match_words`` matching words do. A shorter item
-    must match whole. One of fewer than ``min_item_words`` words can't be told from chance, and is
-    never reported.
+    words of a longer item, so that by default 13 words in a row always do. It must also reach what
+    ``min_match_words`` matching words do, and a shorter item must match whole. One of fewer than
+    ``min_item_words`` words can't be told from chance, and is never reported.
     """
 
     seed_words: int = 3
     longest_seed: int = 5
     seed_bits: float = 24.0
     min_similarity: float = 0.4
-    excerpt_words: int = 64
+    excerpt_words: int = 32
     min_match_words: int = 8
     min_item_words: int = 5
 
