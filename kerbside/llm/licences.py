@@ -1,6 +1,6 @@
 """Finding licence texts and notices by the Dice coefficient of word bigrams.
 
-The whole text, each paragraph and each line are compared with the templates. Sets of sizes a and b
+A whole text and each paragraph, line and sentence are compared with templates. Sets of sizes a, b
 can only reach a coefficient t if a / b lies between t / (2 - t) and its inverse, so each template
 is listed under the sizes that it admits, and an equi-join on size finds the candidates. Only
 built-in functions are used, and no text is shuffled.
@@ -19,7 +19,7 @@ MIN_DICE = 0.8
 # From a copyright sign or word with a year to the end of that sentence or line.
 _COPYRIGHT_STATEMENT = r"(?:copyright|©)[ ©]{0,3}(?:\(c\) )?\d{4}[^.\n]{0,100}"
 _NOT_A_WORD = r"[^\p{L}\p{N}]+"
-_BLANK_LINE = r"\n[ \t\r#*/;-]*\n"
+_PARAGRAPH_END, _LINE_END, _SENTENCE_END = r"\n[ \t\r#*/;-]*\n", r"\n", r"[.!?] |\n"
 
 
 def scan_licences(
@@ -78,8 +78,8 @@ def _normalised(rows: DataFrame) -> DataFrame:
 
 
 def _passages(docs: DataFrame) -> DataFrame:
-    parts = F.concat(F.array("text"), F.split("text", _BLANK_LINE), F.split("text", "\n"))
-    passage = F.explode_outer(F.array_distinct(parts))
+    parts = (F.split("text", end) for end in (_PARAGRAPH_END, _LINE_END, _SENTENCE_END))
+    passage = F.explode_outer(F.array_distinct(F.concat(F.array("text"), *parts)))
     return _normalised(docs).select("doc_id", passage.alias("passage"))
 
 
