@@ -1,6 +1,7 @@
 """Where jobs keep working files and, unless told otherwise, their output."""
 
 import uuid
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,7 +20,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        folder = f"{_warehouse(spark)}/kerbside-checkpoints"
+        folder = f"{spark.conf.get(WAREHOUSE_SETTING)}/kerbside-checkpoints"
     if not in_use:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -37,7 +38,10 @@ def output_folder(spark: SparkSession, requested: str | None) -> str:
     """
     if requested:
         return requested.rstrip("/")
-    return f"{_warehouse(spark)}/kerbside-output-{uuid.uuid4().hex}"
+    warehouse = spark.conf.get(WAREHOUSE_SETTING).rstrip("/")
+    if _is_mounted(warehouse) and not _is_mounted(shared_folder(spark)):
+        raise RuntimeError(f"name an output folder, or set {WAREHOUSE_SETTING} to a shared one")
+    return f"{warehouse}/kerbside-output-{uuid.uuid4().hex}"
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -46,8 +50,6 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def _warehouse(spark: SparkSession) -> str:
-    folder = spark.conf.get(WAREHOUSE_SETTING)
-    if folder.startswith("file:") and not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError(f"name an output folder, or set {WAREHOUSE_SETTING} to a shared one")
-    return folder.rstrip("/")
+def _is_mounted(path: str) -> bool:
+    """Whether a path is on the machine's own file system, rather than in a remote store."""
+    return urlsplit(path).scheme in ("", "file")
