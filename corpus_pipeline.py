@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from kerbside.llm import contamination, languages, near_duplicates, packing, repeats
 from kerbside.llm.jobs import read_table
 from kerbside.llm.tokens import Vocabulary
-from kerbside.workspace import output_folder
+from kerbside.workspace import new_folder
 
 
 def keep_clear_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,10 +55,11 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to ``documents``, and return what the last one made.
 
-    Each result is stored as Parquet in a folder named after its stage, and read from there by the
-    next, so a lost executor costs at most part of one stage.
+    Each result is stored as Parquet in a new folder named after its stage, below ``output_dir`` or
+    else in the cluster's shared folder. The next stage reads it from there, so a lost executor
+    costs at most part of one stage.
     """
-    folder = output_folder(spark, output_dir)
+    folder = output_dir or new_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
