@@ -5,8 +5,9 @@
 2. Each retained value has an inverted list. Near copies share many values, so it is enough for a
    document to enter the shortest of its lists: common phrases bring no documents together.
 3. A group of copies fills many lists with nearly the same members. Such lists are pooled.
-4. In a large pool, the near copies of its most typical member are linked to that one and not
-   compared with each other, so a huge group of close copies costs linear work.
+4. A crowded pool is thinned out in linear work. The near copies of its most typical member, the
+   pivot, are linked to that one and needn't meet each other. Members with so many shingles of their
+   own that none can be their near copy, as pages of one template have, needn't meet anybody.
 5. The rest of a pool is cut into blocks, and a task sees one tile of two blocks at a time. It
    estimates similarities from union sketches, and passes on the documents that may have a link.
 6. Their full sets are compared exactly. A tile emits a spanning forest of its links, never the
@@ -88,15 +89,15 @@ def _links(docs: DataFrame, originals: DataFrame, rule: NearCopyRule, block: int
     """Confirmed links that connect whatever all links between near copies would connect."""
     entrants = checkpoint(_choose_lists(originals, rule))
     sets = checkpoint(_full_sets(fetch(docs, entrants.select("doc_id")).distinct(), rule))
-    members = checkpoint(_pool_lists(entrants))
+    members = checkpoint(_pool_lists(entrants, block))
 
-    crowded = members.where(F.col("list_weight") > block)
-    settled = checkpoint(_near_their_pivot(crowded, sets, rule))
-    marks = broadcast_if_small(settled.withColumn("is_settled", F.lit(True)), 32)
-    members = members.join(marks, ["doc_id", "pivot"], "left").fillna({"is_settled": False})
+    standings = checkpoint(_standings(members.where("is_crowded"), sets, rule))
+    members = members.join(standings, ["doc_id", "pivot"], "left").fillna(False)
+    members = members.where("NOT (is_crowded AND is_alone)")
 
-    tiles = _tiles(members, sets, block)
-    return settled.union(_verify(_estimate(tiles, rule), sets, rule))
+    candidates = _estimate(_tiles(members, sets, block), rule)
+    to_pivots = standings.where("is_settled").select("doc_id", "pivot")
+    return to_pivots.union(_verify(candidates, sets, rule))
 
 
 def _choose_lists(originals: DataFrame, rule: NearCopyRule) -> DataFrame:
@@ -135,8 +136,8 @@ def _full_sets(docs: DataFrame, rule: NearCopyRule) -> DataFrame:
     return flat_map(docs, shingle, "doc_id long, sketch binary, shingles binary")
 
 
-def _pool_lists(entrants: DataFrame) -> DataFrame:
-    """Each entrant with the pools that it is in, their ``pivot`` and its heaviest list there.
+def _pool_lists(entrants: DataFrame, block_documents: int) -> DataFrame:
+    """Each entrant with every ``pool`` that it is in, its ``pivot``, and whether it is crowded.
 
     Lists are pooled if they agree in their most typical member and in the one with the smallest
     hash, which they do about as often as they overlap. Pooling only ever adds comparisons.
@@ -144,34 +145,56 @@ def _pool_lists(entrants: DataFrame) -> DataFrame:
     postings = entrants.withColumn("value", F.explode("lists")).drop("lists")
     lists = postings.groupBy("value").agg(
         F.count("*").alias("size"),
-        F.sum("weight").alias("list_weight"),
+        (F.sum("weight") > block_documents).alias("is_crowded"),
         F.max(F.struct("typicality", "doc_id"))["doc_id"].alias("pivot"),
         F.min(F.xxhash64("doc_id")).alias("least_hash"),
     )
-    lists = lists.where("size > 1").select(
-        "value", "list_weight", "pivot", F.xxhash64("pivot", "least_hash").alias("pool")
-    )
-    return (
-        postings.join(checkpoint(lists), "value")
-        .groupBy("pool", "pivot", "doc_id", "weight")
-        .agg(F.max("list_weight").alias("list_weight"))
-    )
+    pool = F.xxhash64("is_crowded", "pivot", "least_hash").alias("pool")
+    lists = checkpoint(lists.where("size > 1").select("value", "is_crowded", "pivot", pool))
+    return postings.join(lists, "value").drop("value", "typicality").distinct()
 
 
-def _near_their_pivot(members: DataFrame, sets: DataFrame, rule: NearCopyRule) -> DataFrame:
-    def confirm(doc_id: int, pivot: int, own: bytes, pivots: bytes) -> Iterator[tuple]:
+def _standings(members: DataFrame, sets: DataFrame, rule: NearCopyRule) -> DataFrame:
+    """Whether each member ``is_settled`` by a link to its pivot, or ``is_alone`` among the others.
+
+    At best it shares all but its unique shingles with a partner, which has no further ones unless
+    even the smallest member has more.
+    """
+
+    def compare(doc_id: int, pivot: int, own: bytes, pivots: bytes) -> Iterator[tuple]:
         one, other = _values(own), _values(pivots)
-        if rule.links(len(np.intersect1d(one, other, assume_unique=True)), len(one) + len(other)):
-            yield doc_id, pivot
-
-    pairs = (
-        members.select("doc_id", "pivot")
-        .distinct()
-        .join(sets.select("doc_id", "shingles"), "doc_id")
-        .join(sets.selectExpr("doc_id AS pivot", "shingles AS pivot_shingles"), "pivot")
-        .select("doc_id", "pivot", "shingles", "pivot_shingles")
+        extra = np.setdiff1d(one, other, assume_unique=True)
+        is_linked = rule.links(len(one) - len(extra), len(one) + len(other))
+        yield doc_id, pivot, len(one), is_linked, extra
+
+    crowd = fetch(sets, members.select("doc_id", "pivot").distinct())
+    pivots = fetch(sets, members.selectExpr("pivot AS doc_id").distinct())
+    pivots = pivots.selectExpr("doc_id AS pivot", "shingles AS pivot_shingles")
+    pairs = crowd.join(pivots, "pivot").select("doc_id", "pivot", "shingles", "pivot_shingles")
+    schema = "doc_id long, pivot long, size long, is_linked boolean, extra array<long>"
+    compared = checkpoint(flat_map(pairs, compare, schema))
+    unique = (
+        compared.select("doc_id", "pivot", F.explode("extra").alias("shingle"))
+        .groupBy("pivot", "shingle")
+        .agg(F.count("*").alias("holders"), F.min("doc_id").alias("doc_id"))
+        .where("holders = 1")
+    )
+    smallest = checkpoint(compared.groupBy("pivot").agg(F.min("size").alias("smallest")))
+    standings = (
+        compared.drop("extra")
+        .unionByName(unique.drop("shingle"), allowMissingColumns=True)
+        .groupBy("doc_id", "pivot")
+        .agg(
+            F.bool_or("is_linked").alias("is_settled"),
+            F.count("size").alias("texts"),
+            F.max("size").alias("size"),
+            (F.max("size") - F.count("holders")).alias("shared"),
+        )
+        .join(smallest, "pivot")
     )
-    return flat_map(pairs, confirm, "doc_id long, pivot long")
+    may_link = rule.links(F.col("shared"), F.col("size") + F.greatest("smallest", "shared"))
+    is_alone = ~may_link & (F.col("texts") == 1)
+    return standings.select("doc_id", "pivot", "is_settled", is_alone.alias("is_alone"))
 
 
 def _tiles(members: DataFrame, sets: DataFrame, block_documents: int) -> DataFrame:
