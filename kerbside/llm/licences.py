@@ -1,9 +1,10 @@
 """Finding licence texts and notices by the Dice coefficient of word bigrams.
 
-A whole text and each paragraph, line and sentence are compared with templates. Sets of sizes a, b
-can only reach a coefficient t if a / b lies between t / (2 - t) and its inverse, so each template
-is listed under the sizes that it admits, and an equi-join on size finds the candidates. Only
-built-in functions are used, and no text is shuffled.
+A whole text and each of its paragraphs, lines and sentences are compared with templates. Sets of
+sizes a and b can only reach a coefficient t if a / b lies between t / (2 - t) and its inverse, so
+each template is listed under the sizes that it admits, and an equi-join on size finds candidates.
+The same bound says how many of a template's bigrams a match may lack, which spares most texts from
+being cut up at all. Only built-in functions are used, and no text is shuffled.
 """
 
 from collections.abc import Sequence
@@ -39,13 +40,17 @@ def scan_licences(
         F.explode(F.lit([list(pair) for pair in templates]).cast("array<array<string>>"))
     )
     known = _normalised(known.selectExpr("col[0] AS licence", "col[1] AS text"))
-    known = _with_bigrams(known.withColumnRenamed("text", "passage"))
-    by_size = known.select("licence", F.col("bigrams").alias("template"), _sizes_near(min_dice))
+    known = _with_bigrams(_with_words(known))
+    sizes = F.explode(F.sequence(*_size_bounds(min_dice)))
+    by_size = known.select("licence", F.col("bigrams").alias("template"), sizes.alias("size"))
     by_size = broadcast_if_small(by_size, 64 + 8 * F.size("template"))
 
+    telling = _telling_bigrams(known, min_dice)
+    has_telling = F.exists(_bigram_places(), lambda place: _bigram(place).isin(telling))
+    suspects = _with_words(_normalised(texts(docs))).where(has_telling)
     common = F.size(F.array_intersect("bigrams", "template"))
     matches = (
-        _with_bigrams(_passages(texts(docs)))
+        _with_bigrams(_with_words(_passages(suspects)))
         .withColumn("size", F.size("bigrams"))
         .join(by_size, "size")
         .withColumn("dice", 2 * common / (F.col("size") + F.size("template")))
@@ -80,22 +85,44 @@ def _normalised(rows: DataFrame) -> DataFrame:
 def _passages(docs: DataFrame) -> DataFrame:
     parts = (F.split("text", end) for end in (_PARAGRAPH_END, _LINE_END, _SENTENCE_END))
     passage = F.explode_outer(F.array_distinct(F.concat(F.array("text"), *parts)))
-    return _normalised(docs).select("doc_id", passage.alias("passage"))
+    return docs.select("doc_id", passage.alias("text"))
 
 
-def _with_bigrams(passages: DataFrame) -> DataFrame:
-    """Replace ``passage`` by the set of its hashed ``bigrams``, for passages that have any."""
-    words = F.array_remove(F.split("passage", _NOT_A_WORD), "")
-    worded = _once(passages, "words", words).where("size(words) > 1")
-    pairs = F.expr("transform(sequence(1, size(words) - 1), i -> xxhash64(words[i - 1], words[i]))")
-    return _once(worded, "bigrams", F.array_distinct(pairs)).drop("passage", "words")
+def _with_words(rows: DataFrame) -> DataFrame:
+    """The rows whose text has a bigram, with its ``words``."""
+    words = F.array_remove(F.split("text", _NOT_A_WORD), "")
+    return _once(rows, "words", words).where("size(words) > 1")
 
 
-def _sizes_near(min_dice: float) -> Column:
-    """Every size of a bigram set that can reach ``min_dice`` with the set in ``bigrams``."""
+def _with_bigrams(rows: DataFrame) -> DataFrame:
+    return _once(rows, "bigrams", F.array_distinct(F.transform(_bigram_places(), _bigram)))
+
+
+def _bigram_places() -> Column:
+    return F.expr("sequence(1, size(words) - 1)")
+
+
+def _bigram(place: Column) -> Column:
+    return F.xxhash64(F.get("words", place - 1), F.get("words", place))
+
+
+def _size_bounds(min_dice: float) -> tuple[Column, Column]:
+    """The smallest and largest size of a set that can reach ``min_dice`` with ``bigrams``."""
     ratio, size = min_dice / (2 - min_dice), F.size("bigrams")
-    smallest, largest = F.ceil(size * ratio - 1e-9), F.floor(size / ratio + 1e-9)
-    return F.explode(F.sequence(smallest.cast("int"), largest.cast("int"))).alias("size")
+    return F.ceil(size * ratio - 1e-9).cast("int"), F.floor(size / ratio + 1e-9).cast("int")
+
+
+def _telling_bigrams(templates: DataFrame, min_dice: float) -> list[int]:
+    """Of each template, one bigram more than a match may lack. The longest are the rarest."""
+
+    def by_length(place: Column) -> Column:
+        length = F.length(F.array_join(F.slice("words", place, 2), ""))
+        return F.struct(length, _bigram(place).alias("bigram"))
+
+    longest_first = F.sort_array(F.array_distinct(F.transform(_bigram_places(), by_length)), False)
+    may_lack = F.size("bigrams") - _size_bounds(min_dice)[0]
+    chosen = templates.select(F.explode(F.slice(longest_first["bigram"], 1, may_lack + 1)))
+    return sorted({bigram for (bigram,) in chosen.collect()})
 
 
 def _once(rows: DataFrame, name: str, value: Column) -> DataFrame:
