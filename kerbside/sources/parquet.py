@@ -11,7 +11,7 @@ from operator import or_
 from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,6 +31,26 @@ def read_checked(spark: SparkSession, paths: Sequence[str], types: Mapping[str,
     return table
 
 
+def marking_absence(schema: T.StructType) -> T.StructType:
+    """A schema that has the reader fill the columns that a file lacks with unlikely values."""
+    return T.StructType(
+        [
+            T.StructField(field.name, field.dataType, metadata={"EXISTS_DEFAULT": _mark(field)})
+            for field in schema
+        ]
+    )
+
+
+def refuse_marked(rows: DataFrame) -> DataFrame:
+    """Rows read with ``marking_absence`` that fail their query where a column was absent.
+
+    This suits a stream, whose files can't be checked in advance.
+    """
+    absent = F.coalesce(*(F.when(_is_marked(field), field.name) for field in rows.schema))
+    message = F.format_string("%s: column %s is missing", "_metadata.file_path", absent)
+    return rows.where(F.assert_true(absent.isNull(), message).isNull())
+
+
 def file_count(table: DataFrame) -> int:
     """The number of files that a table is read from."""
     return len(table._jdf.inputFiles())
@@ -48,22 +68,17 @@ def literal_path(path: str) -> str:
 
 
 def _files_that_may_lack(spark: SparkSession, paths: Sequence[str], schema: T.StructType) -> list:
-    """Search all files for unlikely values, which the reader is told to fill absent columns with.
+    """Search all files for the marks of absent columns.
 
     A sound file is ruled out by the statistics in its footer. Spark makes no use of those for
     times, so they are searched apart and are the only column that is actually read.
     """
-    fillers = {field.name: _unlikely_value(field.dataType) for field in schema}
-    fields = [
-        T.StructField(field.name, field.dataType, metadata={"EXISTS_DEFAULT": fillers[field.name]})
-        for field in schema
-    ]
-    filled = spark.read.schema(T.StructType(fields)).parquet(*paths)
+    filled = spark.read.schema(marking_absence(schema)).parquet(*paths)
 
     def search(among_times: bool) -> DataFrame:
-        names = [f.name for f in fields if isinstance(f.dataType, _TIMES) == among_times]
-        tests = (F.col(name) == F.expr(fillers[name]) for name in names)
-        return filled.where(reduce(or_, tests, F.lit(False))).select("_metadata.file_path")
+        fields = (field for field in schema if isinstance(field.dataType, _TIMES) == among_times)
+        is_marked = reduce(or_, map(_is_marked, fields), F.lit(False))
+        return filled.where(is_marked).select("_metadata.file_path")
 
     try:
         return [unquote(file) for (file,) in search(False).union(search(True)).distinct().collect()]
@@ -73,12 +88,17 @@ def _files_that_may_lack(spark: SparkSession, paths: Sequence[str], schema: T.St
         raise
 
 
-def _unlikely_value(kind: T.DataType) -> str:
+def _is_marked(field: T.StructField) -> Column:
+    return F.col(field.name) == F.expr(_mark(field))
+
+
+def _mark(field: T.StructField) -> str:
+    kind = field.dataType
     if isinstance(kind, T.StringType):
         return "'\U0010ffff'"
     if isinstance(kind, T.DecimalType):
         return f"CAST('-{'9' * kind.precision}E-{kind.scale}' AS {kind.simpleString()})"
     if isinstance(kind, _TIMES):
         return f"CAST('9999-01-01' AS {kind.simpleString()})"
-    lowest = {T.ByteType(): -(2**7), T.ShortType(): -(2**15)}.get(kind, -(2**31))
-    return f"CAST({lowest} AS {kind.simpleString()})"
+    bits = {T.ByteType(): 7, T.ShortType(): 15, T.IntegerType(): 31}.get(kind, 63)
+    return f"CAST({17 - 2**bits} AS {kind.simpleString()})"

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from kerbside import filesystem
 from kerbside.sources import schemas
-from kerbside.sources.parquet import file_count, read_checked
+from kerbside.sources.parquet import file_count, marking_absence, read_checked, refuse_marked
 from kerbside.workspace import new_folder
 
 log = logging.getLogger(__name__)
@@ -29,9 +29,11 @@ def inbox(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame
     """A stream of the files that arrive in a folder or its subfolders, with fixed columns.
 
     A file must appear all at once: write it elsewhere, or under a name starting with ``_``, first.
+    One that lacks a column stops the stream until it is mended.
     """
     filesystem.make_folder(spark, path)
-    return _files(spark, path, schemas.ddl(types), MOST_FILES_PER_BATCH)
+    schema = marking_absence(StructType.fromDDL(schemas.ddl(types)))
+    return refuse_marked(_files(spark, path, schema, MOST_FILES_PER_BATCH))
 
 
 @contextmanager
@@ -82,7 +84,7 @@ def catch_up(stream: DataStreamWriter) -> None:
         query.stop()
 
 
-def _files(spark: SparkSession, path: str, schema: StructType | str, per_batch: int) -> DataFrame:
+def _files(spark: SparkSession, path: str, schema: StructType, per_batch: int) -> DataFrame:
     reader = spark.readStream.schema(schema)
     reader = reader.options(maxFilesPerTrigger=per_batch, recursiveFileLookup=True)
     # By default Spark ignores a file that is dated a week before the newest that it has read.

@@ -125,7 +125,7 @@ def test_the_faulty_file_and_column_are_named(spark, tmp_path, column, values):
 
 
 def test_all_jobs_read_the_same_trip_files_even_those_without_any_id(spark, tmp_path):
-    data = write_inputs(tmp_path, trips=[trip(-(2**31))])
+    data = write_inputs(tmp_path, trips=[trip(17 - 2**63)])
     write_table(tmp_path / "trips_late.parquet", "trips", [trip(None), trip(None)])
     assert_rows(reports.pickups_by_zone(spark, data), [("A", 3)])
     totals = report_job.reconcile_report_totals(spark, data).drop("report").distinct()

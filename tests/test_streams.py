@@ -96,6 +96,16 @@ def test_a_file_counts_however_old_it_is_on_arrival(deliver, tmp_path):
     assert_rows(deliver(streams.stream_dropoff_stats), [("B", 2, 10.0, 2.0)])
 
 
+def test_an_arriving_file_without_taxi_ids_stops_the_stream_until_it_is_mended(deliver, tmp_path):
+    file = tmp_path / "inbox" / "trips" / "faulty.parquet"
+    write_table(file, "trips", [trip()])
+    pq.write_table(pq.read_table(file).drop_columns("taxi_id"), file)
+    with pytest.raises(Exception, match="faulty.parquet: column taxi_id is missing"):
+        deliver(streams.stream_dropoff_stats)
+    write_table(file, "trips", [trip()])
+    assert_rows(deliver(streams.stream_dropoff_stats), [("B", 1, 10.0, 2.0)])
+
+
 def test_a_finished_replay_leaves_no_copy_and_can_be_run_again(spark, odd_data, tmp_path):
     shared = Path(shared_folder(spark))
     earlier = set(shared.iterdir())
