@@ -52,6 +52,10 @@ TRUSTED_TAXIS = 5
 
 SUSPECT_SCORE = 5.0
 
+# Honest meters differ a little, if only in how they round. This correlation between the trips of
+# one taxi keeps a huge number of them from making such a difference suspect.
+_SAME_METER_CORRELATION = 0.002
+
 # Measures are logarithms in steps of 2%. A value is wild if it lies beyond the quartiles by three
 # times their spread, and by at least 20 steps, a factor of 1.5.
 _STEPS_PER_LOG = 50
@@ -65,7 +69,7 @@ def score_meters(trips: DataFrame, zone_cells: DataFrame) -> DataFrame:
 
     ``trips`` should be uncleaned, since cleaning removes the evidence. ``anomaly_score`` is that
     of the ``main_symptom`` and reads like a number of standard deviations; chance alone takes
-    about two taxis in a million beyond ``SUSPECT_SCORE``. Equal scores share a rank.
+    at most two taxis in a million beyond ``SUSPECT_SCORE``. Equal scores share a rank.
     """
     taxis = checkpoint(_count_symptoms(_with_norms(_measure(trips, zone_cells))))
     fleet = taxis.selectExpr(
@@ -125,13 +129,13 @@ def _measure(trips: DataFrame, zone_cells: DataFrame) -> DataFrame:
 def _with_norms(measured: DataFrame) -> DataFrame:
     """Add a ``<measure>_norm`` for each measure, blended from its peer groups."""
     norms = checkpoint(_learn_norms(measured))
-    size = norms.count()
+    sizes = dict(norms.groupBy("peer_group").count().collect())
     for number, (name, peers) in enumerate(_PEER_GROUPS):
         own = norms.where(f"peer_group = {number}").selectExpr(
             f"peers AS {peers}", "struct(lower, upper, trust) AS own"
         )
         wider = f"{name}_norm" if f"{name}_norm" in measured.columns else "own"
-        measured = join_lookup(measured, own, peers, "left", lookup_rows=size)
+        measured = join_lookup(measured, own, peers, "left", lookup_rows=sizes.get(number, 0))
         measured = measured.withColumn(f"{name}_norm", _blend(F.col(wider))).drop("own")
     return measured
 
@@ -192,4 +196,5 @@ def _surprise(symptom: str, fleet_rate: float | None) -> Column:
         return f"coalesce({observed} * ln(try_divide({observed}, {judged} * {share})), 0)"
 
     deviance = f"2 * ({term(hits, rate)} + {term(f'({judged} - {hits})', f'(1 - {rate})')})"
-    return F.expr(f"if({hits} > {judged} * {rate}, sqrt(greatest({deviance}, 0)), 0D)")
+    scaled = f"{deviance} / (1 + {judged} * {_SAME_METER_CORRELATION})"
+    return F.expr(f"if({hits} > {judged} * {rate}, sqrt(greatest({scaled}, 0)), 0D)")

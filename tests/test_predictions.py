@@ -227,3 +227,13 @@ def test_a_taxi_that_overcharges_only_on_rare_trips_ranks_first(spark, tmp_path,
     data = write_inputs(tmp_path, trips=honest + inflated)
     (suspect,) = predictions.meter_anomaly_scores(spark, data).where("is_suspect").collect()
     assert (suspect.taxi_id, suspect.rank, suspect.wild_fares_rate) == (0, 1, 1.0)
+
+
+def test_a_slight_difference_is_not_suspect_however_many_trips_show_it(spark, tmp_path):
+    def rides(taxi, count, lost_in_50):
+        return [trip(taxi, end="0" if n % 50 < lost_in_50 else 2) for n in range(count)]
+
+    fleet = [ride for taxi in range(1, 201) for ride in rides(taxi, 150, 5)]
+    data = write_inputs(tmp_path, trips=fleet + rides(0, 30_000, 6))
+    first = predictions.meter_anomaly_scores(spark, data).first()
+    assert (first.taxi_id, first.is_suspect) == (0, False)
