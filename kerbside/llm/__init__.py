@@ -1,8 +1,8 @@
 """Preparing text corpora for language-model training.
 
-Operators take DataFrames of documents, with a ``doc_id`` and a ``text``, and return DataFrames.
-They read only the columns that they name, so other columns can't clash with theirs. ``jobs``
-applies each operator to a folder of input tables.
+Operators take DataFrames of documents, with an integer ``doc_id`` and a ``text``, and return
+DataFrames. They read only the columns that they name, so other columns can't clash with theirs.
+``jobs`` applies each operator to a folder of input tables.
 """
 
 from pyspark import cloudpickle

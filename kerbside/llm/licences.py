@@ -2,7 +2,7 @@
 
 A whole text and each of its paragraphs, lines and sentences are compared with templates. Sets of
 sizes a and b can only reach a coefficient t if a / b lies between t / (2 - t) and its inverse, so
-each template is listed under the sizes that it admits, and an equi-join on size finds candidates.
+each template is listed under the few size classes that it admits, and a join finds the candidates.
 The same bound says how many of a template's bigrams a match may lack, which spares most texts from
 being cut up at all. Only built-in functions are used, and no text is shuffled.
 """
@@ -22,6 +22,8 @@ _COPYRIGHT_STATEMENT = r"(?:copyright|©)[ ©]{0,3}(?:\(c\) )?\d{4}[^.\n]{0,100}
 _NOT_A_WORD = r"[^\p{L}\p{N}]+"
 _PARAGRAPH_END, _LINE_END, _SENTENCE_END = r"\n[ \t\r#*/;-]*\n", r"\n", r"[.!?] |\n"
 
+_PLACES, _BIGRAM = "sequence(1, size(words) - 1)", "xxhash64(words[place - 1], words[place])"
+
 
 def scan_licences(
     docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, min_dice: float = MIN_DICE
@@ -41,18 +43,26 @@ def scan_licences(
     )
     known = _normalised(known.selectExpr("col[0] AS licence", "col[1] AS text"))
     known = _with_bigrams(_with_words(known))
-    sizes = F.explode(F.sequence(*_size_bounds(min_dice)))
-    by_size = known.select("licence", F.col("bigrams").alias("template"), sizes.alias("size"))
+    smallest, largest = _size_bounds(min_dice)
+    by_size = known.select(
+        "licence",
+        F.col("bigrams").alias("template"),
+        smallest.alias("smallest"),
+        largest.alias("largest"),
+        F.explode(F.sequence(_size_class(smallest), _size_class(largest))).alias("size_class"),
+    )
     by_size = broadcast_if_small(by_size, 64 + 8 * F.size("template"))
 
-    telling = _telling_bigrams(known, min_dice)
-    has_telling = F.exists(_bigram_places(), lambda place: _bigram(place).isin(telling))
-    suspects = _with_words(_normalised(texts(docs))).where(has_telling)
+    telling = ", ".join(f"{bigram}L" for bigram in _telling_bigrams(known, min_dice)) or "NULL"
+    suspects = _with_words(_normalised(texts(docs)))
+    suspects = suspects.where(f"exists({_PLACES}, place -> {_BIGRAM} IN ({telling}))")
     common = F.size(F.array_intersect("bigrams", "template"))
     matches = (
         _with_bigrams(_with_words(_passages(suspects)))
         .withColumn("size", F.size("bigrams"))
-        .join(by_size, "size")
+        .withColumn("size_class", _size_class(F.col("size")))
+        .join(by_size, "size_class")
+        .where("size BETWEEN smallest AND largest")
         .withColumn("dice", 2 * common / (F.col("size") + F.size("template")))
         .where(F.col("dice") >= min_dice)
     )
@@ -95,15 +105,12 @@ def _with_words(rows: DataFrame) -> DataFrame:
 
 
 def _with_bigrams(rows: DataFrame) -> DataFrame:
-    return _once(rows, "bigrams", F.array_distinct(F.transform(_bigram_places(), _bigram)))
-
+    bigrams = F.expr(f"array_distinct(transform({_PLACES}, place -> {_BIGRAM}))")
+    return _once(rows, "bigrams", bigrams)
 
-def _bigram_places() -> Column:
-    return F.expr("sequence(1, size(words) - 1)")
 
-
-def _bigram(place: Column) -> Column:
-    return F.xxhash64(F.get("words", place - 1), F.get("words", place))
+def _size_class(size: Column) -> Column:
+    return F.floor(4 * F.log2(size))
 
 
 def _size_bounds(min_dice: float) -> tuple[Column, Column]:
@@ -114,12 +121,9 @@ def _size_bounds(min_dice: float) -> tuple[Column, Column]:
 
 def _telling_bigrams(templates: DataFrame, min_dice: float) -> list[int]:
     """Of each template, one bigram more than a match may lack. The longest are the rarest."""
-
-    def by_length(place: Column) -> Column:
-        length = F.length(F.array_join(F.slice("words", place, 2), ""))
-        return F.struct(length, _bigram(place).alias("bigram"))
-
-    longest_first = F.sort_array(F.array_distinct(F.transform(_bigram_places(), by_length)), False)
+    by_length = f"struct(length(words[place - 1] || words[place]), {_BIGRAM} AS bigram)"
+    bigrams = F.expr(f"array_distinct(transform({_PLACES}, place -> {by_length}))")
+    longest_first = F.sort_array(bigrams, asc=False)
     may_lack = F.size("bigrams") - _size_bounds(min_dice)[0]
     chosen = templates.select(F.explode(F.slice(longest_first["bigram"], 1, may_lack + 1)))
     return sorted({bigram for (bigram,) in chosen.collect()})

@@ -124,15 +124,17 @@ class UnitText:
         merged: list[list] = []
         for first, end, source in sorted(cuts):
             if merged and first <= merged[-1][1]:
-                merged[-1][1:] = max(merged[-1][1], end), min({merged[-1][2], source})
+                merged[-1][1] = max(merged[-1][1], end)
+                merged[-1][2].add(source)
             else:
-                merged.append([first, end, source])
+                merged.append([first, end, {source}])
 
         text, count = self.text, len(self.words)
         spans = chain.from_iterable(word.span() for word in _WORD.finditer(text))
         gaps = np.fromiter(chain([0], spans, [len(text)]), np.int64).reshape(-1, 2)
         removed = []
-        for first, end, source in merged:
+        for first, end, sources in merged:
+            source = min(sources)
             (lead, start), (stop, trail) = gaps[first].tolist(), gaps[end].tolist()
             keeps_trail = text.count("\n", stop, trail) > text.count("\n", lead, start)
             if first == 0:

@@ -51,6 +51,13 @@ def test_notices_are_found_on_any_line_and_talk_of_licences_is_not(spark):
     assert_rows(found, enumerate([["MIT"], both, ["Apache-2.0"], ["Apache-2.0"], []]))
 
 
+def test_templates_may_be_very_long_or_absent(spark):
+    terms = words(20_000, "terms")
+    docs = documents(spark, [" ".join(edited(terms, 500, "amended"))])
+    assert scan_licences(docs, [("Long", " ".join(terms))]).first().licence == "Long"
+    assert scan_licences(docs, []).first().licence is None
+
+
 def test_a_tie_goes_to_the_first_name_also_without_an_id(spark):
     found = scan_licences(table(spark, [(None, "a b c")]), [("Z", "a b c"), ("Y", "A, b, c.")])
     assert_rows(found, [(None, "Y", 1.0, ["Y"])])
