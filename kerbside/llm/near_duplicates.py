@@ -169,7 +169,8 @@ def _standings(members: DataFrame, sets: DataFrame, rule: NearCopyRule) -> DataF
 
     crowd = fetch(sets, members.select("doc_id", "pivot").distinct())
     pivots = fetch(sets, members.selectExpr("pivot AS doc_id").distinct())
-    pivots = pivots.selectExpr("doc_id AS pivot", "shingles AS pivot_shingles")
+    pivots = checkpoint(pivots.selectExpr("doc_id AS pivot", "shingles AS pivot_shingles"))
+    pivots = broadcast_if_small(pivots, F.length("pivot_shingles"))
     pairs = crowd.join(pivots, "pivot").select("doc_id", "pivot", "shingles", "pivot_shingles")
     schema = "doc_id long, pivot long, size long, is_linked boolean, extra array<long>"
     compared = checkpoint(flat_map(pairs, compare, schema))
