@@ -29,6 +29,8 @@ _OPTION_HELP = {
     "batches": "number of batches to load new trip files in",
     "fraction": "chance of each trip to be drawn",
     "seed": "number that decides which trips are drawn",
+    "buckets": "parts of a new ledger; an erasure request rewrites one of them",
+    "quiet_share": "share of its usual trips up to which an hour counts as out",
     "min_taxis": "fewest different taxis that a released group stands for",
     "republish": "publish the reports afresh before checking them",
 }

@@ -25,6 +25,8 @@ from kerbside.operators.insights import calendar_span
 from kerbside.rules import DEFAULT_RULES, TripRules
 from kerbside.workspace import checkpoint
 
+QUIET_SHARE = 0.1
+
 
 def span_dates(rows: DataFrame) -> Column:
     """A scalar subquery: the array of all dates in the calendar span of ``rows``."""
@@ -62,7 +64,7 @@ def period_hours(spark: SparkSession, rules: TripRules) -> DataFrame:
 
 
 def outages(
-    trips: DataFrame, rules: TripRules = DEFAULT_RULES, quiet_share: float = 0.1
+    trips: DataFrame, rules: TripRules = DEFAULT_RULES, quiet_share: float = QUIET_SHARE
 ) -> DataFrame:
     """Runs of the period's hours that each have at most ``quiet_share`` of their usual trips.
 

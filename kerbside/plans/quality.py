@@ -79,10 +79,13 @@ def arrival_delays_by_day(
 
 
 def outage_periods(
-    spark: SparkSession, data_dir: str, rules: TripRules = DEFAULT_RULES
+    spark: SparkSession,
+    data_dir: str,
+    rules: TripRules = DEFAULT_RULES,
+    quiet_share: float = demand.QUIET_SHARE,
 ) -> DataFrame:
     """Find the stretches of hours in which far fewer trips were recorded than usual."""
-    return demand.outages(TripData(spark, data_dir, rules).cleaned(), rules)
+    return demand.outages(TripData(spark, data_dir, rules).cleaned(), rules, quiet_share)
 
 
 def overlapping_trips_by_taxi(

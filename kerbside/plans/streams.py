@@ -146,6 +146,7 @@ def stream_erasure_requests(
     output_dir: str | None = None,
     rules: TripRules = DEFAULT_RULES,
     inbox: str | None = None,
+    buckets: int = erasure.LEDGER_BUCKETS,
 ) -> DataFrame:
     """Update the fare-by-distance report as trips arrive and as taxis ask to be forgotten.
 
@@ -157,4 +158,4 @@ def stream_erasure_requests(
     data = ArrivingTrips(stored, "fares_with_erasure", output_dir, inbox)
     candidates = data.retained() if inbox else data.trips
     trips = cleaning.keep_with_distance(cleaning.keep_in_period(candidates, rules))
-    return data.update(erasure.fares_with_erasure(trips, data.requests, data.folder))
+    return data.update(erasure.fares_with_erasure(trips, data.requests, data.folder, buckets))
