@@ -52,14 +52,15 @@ def replay(
     note = filesystem.read_marker(spark, note_path)
     if note is None:
         own_parts = new_folder(spark, "replay")
-        cut = [file for (file,) in stored.select(_FILE).take(1)]
-        _copy_in_parts(stored.where(F.col(_FILE).isin(cut)).select(*types), own_parts)
+        cut = dict(_versions(stored).take(1))
+        _copy_in_parts(stored.where(F.col(_FILE).isin(*cut)).select(*types), own_parts)
         count = _count_files(spark, own_parts, schema)
         note = {"path": path, "cut": cut, "parts": own_parts, "part_count": count}
         filesystem.write_json(spark, note_path, note)
-    elif note["path"] != path:
-        raise ValueError(f"this table is kept from {note['path']}, not from {path}")
     else:
+        now = _versions(stored.where(F.col(_FILE).isin(*note["cut"]))).take(1)
+        if note["path"] != path or not dict(now).items() <= note["cut"].items():
+            raise ValueError(f"{note['path']} was moved or rewritten since it was first streamed")
         filesystem.make_folder(spark, note["parts"])
         if not filesystem.exists(spark, f"{note_path}_FINISHED"):
             if _count_files(spark, note["parts"], schema) < note["part_count"]:
@@ -67,7 +68,7 @@ def replay(
             log.info("resuming a replay with %s, which isn't needed afterwards", note["parts"])
 
     per_batch = min(math.ceil(file_count(stored) / REPLAY_BATCHES), MOST_FILES_PER_BATCH)
-    in_place = _files(spark, path, schema, per_batch).where(~F.col(_FILE).isin(note["cut"]))
+    in_place = _files(spark, path, schema, per_batch).where(~F.col(_FILE).isin(*note["cut"]))
     parts = _files(spark, note["parts"], schema, math.ceil(note["part_count"] / REPLAY_BATCHES))
     yield schemas.conform(in_place.select(*types).union(parts), types, path)
     filesystem.write_json(spark, f"{note_path}_FINISHED", True)
@@ -91,6 +92,11 @@ def _files(spark: SparkSession, path: str, schema: StructType, per_batch: int) -
     return reader.option("maxFileAge", "36500d").parquet(path)
 
 
+def _versions(table: DataFrame) -> DataFrame:
+    """For each row, its file and when that was written."""
+    return table.select(_FILE, F.unix_micros("_metadata.file_modification_time"))
+
+
 def _copy_in_parts(table: DataFrame, path: str) -> None:
     """Write enough files for every batch to have some, ideally one per core."""
     spark, batch_rows = table.sparkSession, math.ceil(table.count() / REPLAY_BATCHES)

@@ -115,6 +115,14 @@ def test_a_finished_replay_leaves_no_copy_and_can_be_run_again(spark, odd_data,
     assert_matches_sql(again, odd_data, sql.statement("stream_top_dropoffs"))
 
 
+def test_a_replay_refuses_a_table_whose_only_file_was_rewritten(spark, tmp_path):
+    data = write_inputs(tmp_path / "in", trips=[trip()])
+    streams.stream_dropoff_stats(spark, data, str(tmp_path))
+    write_inputs(tmp_path / "in", trips=[trip(), trip(2)])
+    with pytest.raises(ValueError, match="moved or rewritten"):
+        streams.stream_dropoff_stats(spark, data, str(tmp_path))
+
+
 def test_a_table_of_many_files_is_streamed_where_it_lies(spark, tmp_path):
     def store(day):
         file = tmp_path / f"trips.parquet/pickup_date=2015-01-{day}/0.parquet"
