@@ -48,8 +48,8 @@ def pack_examples(
 
     Examples have a ``length`` and a number of ``loss_tokens``, where null counts as 0. Their other
     columns pass through, but for any named like the two new ones. Offsets have no gaps. Repeated
-    rows are each placed. An example that alone exceeds a limit fits nowhere and gets nulls; cut
-    such examples first, as ``pack_documents`` and ``pack_conversations`` do.
+    rows are each placed, but share a pool, so give examples an id. One that alone exceeds a limit
+    gets nulls; cut such examples first, as ``pack_documents`` and ``pack_conversations`` do.
     """
     examples = checkpoint(examples.drop("sequence_id", "offset"))
     pools = max(ceil(examples.count() / pool_examples), 1)
