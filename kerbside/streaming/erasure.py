@@ -8,14 +8,19 @@ The report stores the totals of each bucket. Those of a rewritten bucket are sum
 subtracting would leave traces of the withdrawn fares in their last digits.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kerbside import filesystem
 from kerbside.operators import cleaning, insights, tallies
 from kerbside.sinks.layered import LayeredTable
 from kerbside.sinks.snapshots import SnapshotTable
 from kerbside.streaming.live_table import LiveTable, cached, checkpointed, is_due, no_rows
 
+log = logging.getLogger(__name__)
+
 LEDGER_BUCKETS = 16
 
 _SHARE_KEYS = ("taxi_id", "is_request", "distance_bin")
@@ -55,6 +60,8 @@ def _apply(shares: DataFrame, batch_id: int, ledger: LayeredTable, report: Snaps
     earlier_requests = ledger.layers(touched.keys() - set(rewritten)).where("is_request")
     added = cleaning.drop_erased(shares.where(~is_rewritten), earlier_requests)
 
+    for file in filesystem.files_below(ledger.spark, f"{ledger.path}/[._]*"):
+        log.warning("%s is left from a killed run and may hold erased fares; remove it", file)
     ledger.blank_folded()
     if is_due(ledger, batch_id):
         ledger.add(added.unionByName(shares.where(is_rewritten)), rewritten, batch_id=batch_id)

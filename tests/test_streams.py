@@ -197,6 +197,14 @@ def test_a_request_leaves_no_fare_of_its_taxi_in_any_file(deliver, tmp_path, is_
     assert [row["fare_sum"] for row in stored if row.get("taxi_id") == 1] == [None]
 
 
+def test_debris_of_a_killed_write_to_the_ledger_is_named_and_not_counted(deliver, tmp_path, caplog):
+    # Made up for the test: what a killed process leaves behind.
+    debris = tmp_path / "live/fares_with_erasure/ledger/.spark-staging-1/part.parquet"
+    write_table(debris, "trips", [trip(1)])
+    assert_rows(deliver(streams.stream_erasure_requests, trips=[trip(2)]), [(2, 10.0, 1)])
+    assert ".spark-staging-1/part.parquet is left from a killed run" in caplog.text
+
+
 def test_a_request_withdraws_earlier_trips_and_blocks_later_ones(deliver):
     job = streams.stream_erasure_requests
     counted = deliver(job, trips=[trip(1, fare=4.0), trip(None, fare=8.0), trip(1, miles=9.0)])
