@@ -4,138 +4,28 @@ Word counts over the whole corpus say which n-grams of an item are too rare to o
 These seeds join training passages to items, and Smith-Waterman alignment scores each such passage.
 Rarity is judged from single words, so an item doesn't become common by having been copied often.
 
-The seeds are broadcast, a bounded block of items at a time, and the corpus is never shuffled.
+A benchmark whose measured size allows it is broadcast, and the corpus is never shuffled. A larger
+one stays on the executors, and meets the corpus in a shuffled join on the seeds.
 """
 
-import re
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import reduce
-from itertools import islice
 from math import ceil
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.llm.alignment import MATCH, align
-from kerbside.llm.frames import (
-    broadcast_if_small,
-    flat_map,
-    in_chunks,
-    map_partitions,
-    text_of,
-    texts,
-)
-from kerbside.llm.hashing import hash_ngrams, hash_words
+from kerbside.llm.bloom import BloomFilter
+from kerbside.llm.frames import broadcast_if_small, flat_map, map_partitions, text_of, texts
+from kerbside.llm.hashing import sorted_set
+from kerbside.llm.seeds import LeakRule, SeedIndex, words_of
 from kerbside.workspace import checkpoint
 
 BLOCK_CHARACTERS = 32_000_000
 
-# Kana and Han characters are written without spaces, so each counts as a word.
-_UNSPACED = r"\u3040-\u30ff\u3400-\u9fff"
-_WORD = re.compile(rf"[^\W{_UNSPACED}]+|[{_UNSPACED}]")
-_UNSPACED_WORD = re.compile(f"[{_UNSPACED}]")
-_OTHER_BREAK = re.compile(rf"[^\x00-\x7f\w{_UNSPACED}]")
-_ASCII_BREAKS_TO_SPACES = re.sub(rb"[^\w\x80-\xff]", b" ", bytes(range(256)))
-
 _COUNT_BUCKETS = 1 << 14
-_SIEVE_SIZE = 1 << 24
 _MATCHES = "array<struct<item_id: long, start: long, end: long, score: long, similarity: double>>"
-
-
-@dataclass(frozen=True)
-class LeakRule:
-    """When a passage is a copy of a test item. Case and punctuation are ignored.
-
-    A seed starts at every word of an item. It has ``seed_words`` words, and more, up to
-    ``longest_seed``, while their joint surprisal is below ``seed_bits``.
-
-    An alignment gains 2 for a matching word and loses 1 for a changed, added or dropped one. It
-    must reach ``min_similarity`` of what an exact copy of the item would, or of ``excerpt_words``
-    words of a longer item, so that by default 13 words in a row always do. It must also reach what
-    ``min_match_words`` matching words do, and a shorter item must match whole. One of fewer than
-    ``min_item_words`` words can't be told from chance, and is never reported.
-    """
-
-    seed_words: int = 3
-    longest_seed: int = 5
-    seed_bits: float = 24.0
-    min_similarity: float = 0.4
-    excerpt_words: int = 32
-    min_match_words: int = 8
-    min_item_words: int = 5
-
-    def least_score(self, item_words: int) -> int:
-        """The alignment score from which a passage is a copy of an item of that length."""
-        share = self.min_similarity * min(item_words, self.excerpt_words)
-        return ceil(MATCH * max(share, min(item_words, self.min_match_words)))
-
-
-class SeedIndex:
-    """A block of test items, with their seeds sorted by the hash of the leading n-gram."""
-
-    def __init__(self, items: list[tuple], word_bits: np.ndarray, rule: LeakRule) -> None:
-        self.rule = rule
-        hashed = [(item_id, _words(text)) for item_id, text in items]
-        shortest = max(rule.min_item_words, rule.seed_words)
-        self.items = [item for item in hashed if len(item[1]) >= shortest]
-        keys, seeds = [np.empty(0, np.uint64)], [np.empty((0, 3), np.int32)]
-        for number, (_, words) in enumerate(self.items):
-            keys.append(hash_ngrams(words, rule.seed_words))
-            first = np.arange(len(keys[-1]))
-            bits = np.concatenate([[0], np.cumsum(word_bits[words % _COUNT_BUCKETS])])
-            length = np.searchsorted(bits, bits[first] + rule.seed_bits) - first
-            length = np.clip(length, rule.seed_words, rule.longest_seed)
-            seeds.append(np.stack([np.full_like(first, number), first, length], 1, dtype=np.int32))
-        order = np.argsort(np.concatenate(keys))
-        self.keys, self.seeds = np.concatenate(keys)[order], np.concatenate(seeds)[order]
-        self.sieve = np.zeros(min(_SIEVE_SIZE, 256 << len(order).bit_length()), bool)
-        self.sieve[self.keys & (len(self.sieve) - 1)] = True
-
-    def matches(self, text: str) -> list[tuple]:
-        """The copies of this block's items in a text."""
-        words = _words(text)
-        found = []
-        for number, start, stop in self._seeded_passages(words):
-            item_id, item = self.items[number]
-            least = self.rule.least_score(len(item))
-            passage = words[start:stop]
-            present = set(passage.tolist())
-            if MATCH * sum(word in present for word in item.tolist()) >= least:
-                score, first, end = align(item, passage)
-                if score >= least:
-                    found.append((item_id, start + first, start + end, score, len(item)))
-        if not found:
-            return []
-        needed = islice(_WORD.finditer(_lower(text)), max(match[2] for match in found))
-        spans = np.fromiter((word.span() for word in needed), np.dtype((np.int64, 2)))
-        return [
-            (item_id, int(spans[first, 0]), int(spans[end - 1, 1]), score, score / (MATCH * length))
-            for item_id, first, end, score, length in found
-        ]
-
-    def _seeded_passages(self, words: np.ndarray) -> list[list[int]]:
-        """Item numbers with the word ranges in which seeds place them; overlaps are merged."""
-        keys = hash_ngrams(words, self.rule.seed_words)
-        places = np.flatnonzero(self.sieve[keys & (len(self.sieve) - 1)])
-        lows, highs = (np.searchsorted(self.keys, keys[places], side) for side in ("left", "right"))
-        origins = set()
-        for place, low, high in np.stack([places, lows, highs], 1)[lows < highs].tolist():
-            for number, first, length in self.seeds[low:high].tolist():
-                seed = self.items[number][1][first : first + length]
-                if seed.tobytes() == words[place : place + len(seed)].tobytes():
-                    origins.add((number, place - first))
-
-        passages: list[list[int]] = []
-        for number, origin in sorted(origins):
-            length = len(self.items[number][1])
-            start, stop = max(origin - length // 2, 0), origin + length + length // 2
-            if passages and passages[-1][0] == number and start <= passages[-1][2]:
-                passages[-1][2] = stop
-            else:
-                passages.append([number, start, stop])
-        return passages
+_FOUND = f"key long, doc_id long, matches {_MATCHES}"
 
 
 def find_contamination(
@@ -150,7 +40,8 @@ def find_contamination(
     ``end`` of the copy in code points, its alignment ``score``, and that as a share of an exact
     copy's, of which ``similarity`` is the highest. Of equally good alignments in one passage the
     first counts. On either side, null and empty texts match nothing, repeated rows count once and
-    ids may be null. ``block_characters`` bounds each broadcast and changes no result.
+    ids may be null. ``block_characters`` is how much of the benchmark may be broadcast or held by
+    a task, and changes no result.
     """
     return (
         _matches(docs, benchmark, rule, block_characters)
@@ -181,7 +72,7 @@ def word_surprisal(docs: DataFrame) -> np.ndarray:
     def count_words(rows: Iterator[tuple]) -> Iterator[tuple]:
         counts = np.zeros(_COUNT_BUCKETS, np.int64)
         for (text,) in rows:
-            np.add.at(counts, (_words(text) % _COUNT_BUCKETS).view(np.int64), 1)
+            np.add.at(counts, (words_of(text) % _COUNT_BUCKETS).view(np.int64), 1)
         yield (counts,)
 
     partial = map_partitions(texts(docs).select("text"), count_words, "counts array<long>")
@@ -193,35 +84,62 @@ def word_surprisal(docs: DataFrame) -> np.ndarray:
 
 
 def _matches(docs: DataFrame, benchmark: DataFrame, rule: LeakRule, block_size: int) -> DataFrame:
-    """Each row's matches among each block of items."""
+    """Each row with its matches, which may be spread over several copies of it."""
     word_bits = word_surprisal(docs)
     keyed = texts(docs).select(_key(), "*")
     items = benchmark.select(F.col("item_id").cast("long"), text_of().alias("text"))
-    blocks = in_chunks(items.toLocalIterator(True), block_size, lambda item: len(item.text) + 1)
-    found = [_look_up(keyed, SeedIndex(block, word_bits, rule)) for block in blocks]
-    return reduce(DataFrame.union, found or [_look_up(keyed, SeedIndex([], word_bits, rule))])
+    items = checkpoint(items.where("text != ''").distinct())
+    (characters,) = items.agg(F.zeroifnull(F.sum(F.length("text")))).first()
+    if characters > block_size:
+        return _join_on_seeds(keyed, items, word_bits, rule, ceil(characters / block_size))
+    return _look_up(keyed, SeedIndex(items.collect(), word_bits, rule))
 
 
 def _look_up(keyed: DataFrame, index: SeedIndex) -> DataFrame:
     def seed_and_align(key: int, doc_id: int | None, text: str) -> Iterator[tuple]:
         yield key, doc_id, index.matches(text)
 
-    return flat_map(keyed, seed_and_align, f"key long, doc_id long, matches {_MATCHES}")
+    return flat_map(keyed, seed_and_align, _FOUND)
 
 
-def _key() -> Column:
-    """What tells documents apart even where their ids don't."""
-    return F.xxhash64(F.col("doc_id").cast("long"), text_of()).alias("key")
+def _join_on_seeds(
+    keyed: DataFrame, items: DataFrame, word_bits: np.ndarray, rule: LeakRule, blocks: int
+) -> DataFrame:
+    """Bring each text the items with which it shares a seed, at most a block of them at a time.
 
+    Only n-grams that pass a Bloom filter of the seeds are shuffled. All joins are sort-merge joins,
+    in which adaptive execution splits a seed or an item that very many texts hold.
+    """
 
-def _lower(text: str) -> str:
-    """Lower case with every character in its place; only the dotted capital I would grow."""
-    return text.replace("İ", "i").lower()
+    def item_seeds(item: int, text: str) -> Iterator[tuple]:
+        yield item, sorted_set(rule.seeds(words_of(text), word_bits).view(np.int64))
+
+    def likely_seeds(key: int, text: str) -> Iterator[tuple]:
+        ngrams = rule.ngrams(words_of(text)).view(np.int64)
+        yield key, sorted_set(ngrams[known.may_hold(ngrams)])
+
+    def align_items(key: int, doc_id: int | None, text: str, met: list | None) -> Iterator[tuple]:
+        listed = [tuple(item.values()) for item in met or ()]
+        yield key, doc_id, SeedIndex(listed, word_bits, rule).matches(text) if listed else []
+
+    items = items.withColumn("item", F.xxhash64("item_id", "text"))
+    seeds = flat_map(items.select("item", "text"), item_seeds, "item long, seed array<long>")
+    seeds = checkpoint(seeds).withColumn("seed", F.explode("seed"))
+    known = BloomFilter.of(seeds.select("seed"))
+    candidates = (
+        flat_map(keyed.select("key", "text"), likely_seeds, "key long, seed array<long>")
+        .withColumn("seed", F.explode("seed"))
+        .join(seeds.hint("merge"), "seed")
+        .select("key", "item")
+        .distinct()
+        .join(items.hint("merge"), "item")
+        .groupBy("key", F.pmod("item", F.lit(blocks)))
+        .agg(F.collect_list(F.struct("item_id", "text")).alias("met"))
+        .select("key", "met")
+    )
+    return flat_map(keyed.join(candidates.hint("merge"), "key", "left"), align_items, _FOUND)
 
 
-def _words(text: str) -> np.ndarray:
-    """The hashes of the matches of ``_WORD``, found twice as fast by splitting bytes."""
-    lower = _lower(text)
-    if not lower.isascii():
-        lower = _UNSPACED_WORD.sub(r" \g<0> ", _OTHER_BREAK.sub(" ", lower))
-    return hash_words(lower.encode().translate(_ASCII_BREAKS_TO_SPACES).split())
+def _key() -> Column:
+    """What tells documents apart even where their ids don't."""
+    return F.xxhash64(F.col("doc_id").cast("long"), text_of()).alias("key")

@@ -26,6 +26,15 @@ def hash_ngrams(words: np.ndarray, n: int) -> np.ndarray:
     return (sums ^ (sums >> np.uint64(32))) * _GOLDEN_RATIO
 
 
+def hash_ngrams_up_to(words: np.ndarray, longest: int) -> np.ndarray:
+    """A row of rolling hashes for each length from 1 to ``longest``, filled up with zeros."""
+    table = np.zeros((longest, len(words)), np.uint64)
+    table[0] = words
+    for added in range(1, longest):
+        table[added, :-added] = table[added - 1, :-added] * _GOLDEN_RATIO + words[added:]
+    return table
+
+
 def sorted_set(values: np.ndarray) -> np.ndarray:
     """The distinct values in ascending order."""
     values = np.sort(values)

@@ -5,8 +5,20 @@ import random
 import numpy as np
 
 from kerbside.llm.alignment import GAP, MATCH, MISMATCH, align
-from kerbside.llm.contamination import LeakRule, drop_contaminated, find_contamination
-from tests.llm.corpus import LONG_TEXT, ODD_ROWS, by_id, documents, edited, prose, table, words
+from kerbside.llm.bloom import BloomFilter
+from kerbside.llm.contamination import drop_contaminated, find_contamination
+from kerbside.llm.seeds import LeakRule
+from tests.llm.corpus import (
+    LONG_TEXT,
+    ODD_ROWS,
+    by_id,
+    documents,
+    edited,
+    plan_of,
+    prose,
+    table,
+    words,
+)
 from tests.support import assert_rows
 
 
@@ -78,6 +90,32 @@ def test_an_excerpt_of_a_long_item_and_an_unspaced_item_are_found(spark):
     assert drop_contaminated(docs, items(spark, [" ".join(long), unspaced])).isEmpty()
 
 
+def test_a_large_benchmark_is_joined_once_however_many_blocks_it_has(spark):
+    benchmark = [f"which of the following is {prose(25, ('item', n))}" for n in range(60)]
+    texts = [f"{prose(30, n)} {benchmark[n % 3 * n % 60]}" for n in range(90)] + ["clean text"]
+    docs, listed = documents(spark, texts), items(spark, benchmark)
+    joined = find_contamination(docs, listed, block_characters=400)
+    plan = plan_of(joined)
+    assert plan.count("MapInArrow") == 2 and "Broadcast" not in plan
+    assert_rows(joined, find_contamination(docs, listed).collect())
+    assert joined.where("contaminated").count() == 90
+
+
+def test_a_bloom_filter_holds_all_its_values_even_when_it_is_too_small(spark):
+    held, others = np.random.default_rng(2).integers(-(2**63), 2**63, (2, 5000))
+    values = table(spark, zip(held.tolist()), "value long")
+    roomy, full = BloomFilter.of(values), BloomFilter.of(values, most_words=64)
+    assert roomy.may_hold(held).all() and roomy.may_hold(others).mean() < 0.01
+    assert full.may_hold(held).all() and len(full.words) == 64
+    assert not BloomFilter.of(values.limit(0)).may_hold(held).any()
+
+
+def test_an_item_that_repeats_one_phrase_is_found_in_a_text_that_repeats_it_more(spark):
+    docs = documents(spark, [f"{prose(9, 1)} {'row your boat ' * 5000}"])
+    (match,) = find_contamination(docs, items(spark, ["row your boat " * 100])).first().matches
+    assert (match.start, match.end, match.similarity) == (63, 63 + 1399, 1.0)
+
+
 def test_odd_rows_and_odd_items(spark, odd_docs, no_docs):
     leaked = [(1, LONG_TEXT[-139:]), (1, LONG_TEXT[-139:]), (None, prose(60, "nameless"))]
     benchmark = table(spark, [*leaked, (2, None), (3, ""), (4, "42")], "item_id long, text string")
@@ -85,9 +123,10 @@ def test_odd_rows_and_odd_items(spark, odd_docs, no_docs):
         (doc_id, [1] if doc_id == 4 else [None] if text == leaked[2][1] else [])
         for doc_id, text in set(ODD_ROWS)
     ]
-    found = find_contamination(odd_docs, benchmark)
-    assert_rows(found.select("doc_id", "matches.item_id"), expected)
+    for block_characters in (10**6, 100):
+        found = find_contamination(odd_docs, benchmark, block_characters=block_characters)
+        assert_rows(found.select("doc_id", "matches.item_id"), expected)
+        assert find_contamination(no_docs, benchmark, block_characters=block_characters).isEmpty()
     clean = odd_docs.where("doc_id != 4 OR text IS NULL").collect()
     assert_rows(drop_contaminated(odd_docs, benchmark), clean)
     assert_rows(drop_contaminated(odd_docs, benchmark.limit(0)), odd_docs.collect())
-    assert find_contamination(no_docs, benchmark).isEmpty()
