@@ -123,7 +123,7 @@ _NAMES = {
     },
 }
 
-# The granting paragraph of a text is a template of its own, which finds it in a longer document.
+# The granting paragraph of a text is a template of its own, since it is often quoted alone.
 TEMPLATES = (
     *FULL_TEXTS.items(),
     *((licence, text.split("\n\n")[0]) for licence, text in FULL_TEXTS.items() if "\n\n" in text),

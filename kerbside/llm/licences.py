@@ -1,10 +1,13 @@
 """Finding licence texts and notices by the Dice coefficient of word bigrams.
 
-A whole text and each of its paragraphs, lines and sentences are compared with templates. Sets of
-sizes a and b can only reach a coefficient t if a / b lies between t / (2 - t) and its inverse, so
-each template is listed under the few size classes that it admits, and a join finds the candidates.
-The same bound says how many of a template's bigrams a match may lack, which spares most texts from
-being cut up at all. Only built-in functions are used, and no text is shuffled.
+A whole text and each of its paragraphs, lines and sentences are compared with templates. So is each
+long stretch in which the templates' bigrams lie close together, which finds a licence however it
+was wrapped and whatever surrounds it.
+
+Sets of sizes a and b can only reach a coefficient t if a / b lies between t / (2 - t) and its
+inverse, so each template is listed under the few size classes that it admits, and a join finds the
+candidates. The same bound says how many of a template's bigrams a match may lack, which spares most
+texts from being cut up at all. Only built-in functions are used, and no text is shuffled.
 """
 
 from collections.abc import Sequence
@@ -17,6 +20,10 @@ from kerbside.llm.licence_templates import TEMPLATES
 
 MIN_DICE = 0.8
 
+# A stretch ends where no template bigram follows within so many words. Shorter ones are ignored,
+# so that the wording of a one-line notice doesn't count in the middle of another sentence.
+STRETCH_GAP_WORDS, MIN_STRETCH_WORDS = 12, 20
+
 # From a copyright sign or word with a year to the end of that sentence or line.
 _COPYRIGHT_STATEMENT = r"(?:copyright|©)[ ©]{0,3}(?:\(c\) )?\d{4}[^.\n]{0,100}"
 _NOT_A_WORD = r"[^\p{L}\p{N}]+"
@@ -53,9 +60,10 @@ def scan_licences(
     )
     by_size = broadcast_if_small(by_size, 64 + 8 * F.size("template"))
 
-    telling = ", ".join(f"{bigram}L" for bigram in _telling_bigrams(known, min_dice)) or "NULL"
-    suspects = _with_words(_normalised(texts(docs)))
-    suspects = suspects.where(f"exists({_PLACES}, place -> {_BIGRAM} IN ({telling}))")
+    is_telling = _is_among(_telling_bigrams(known, min_dice))
+    is_known = _is_among(known.select(F.explode("bigrams")))
+    suspects = _with_words(_normalised(texts(docs))).where(f"exists({_PLACES}, {is_telling})")
+    suspects = _once(suspects, "marks", F.expr(f"filter({_PLACES}, {is_known})"))
     common = F.size(F.array_intersect("bigrams", "template"))
     matches = (
         _with_bigrams(_with_words(_passages(suspects)))
@@ -94,10 +102,27 @@ def _normalised(rows: DataFrame) -> DataFrame:
 
 def _passages(docs: DataFrame) -> DataFrame:
     parts = (F.split("text", end) for end in (_PARAGRAPH_END, _LINE_END, _SENTENCE_END))
-    passage = F.explode_outer(F.array_distinct(F.concat(F.array("text"), *parts)))
+    passage = F.explode_outer(F.array_distinct(F.concat(F.array("text"), *parts, _stretches())))
     return docs.select("doc_id", passage.alias("text"))
 
 
+def _stretches() -> Column:
+    """The long runs of ``words`` without a wide gap between the bigrams at ``marks``."""
+    firsts, lasts = (
+        f"filter(marks, (mark, n) -> nvl(abs(get(marks, {to}) - mark) > {STRETCH_GAP_WORDS}, true))"
+        for to in ("n - 1", "n + 1")
+    )
+    runs = F.expr(f"zip_with({firsts}, {lasts}, (a, z) -> slice(words, a, z - a + 2))")
+    long_runs = F.filter(runs, lambda run: F.size(run) >= MIN_STRETCH_WORDS)
+    return F.transform(long_runs, lambda run: F.array_join(run, " "))
+
+
+def _is_among(template_bigrams: DataFrame) -> str:
+    """A SQL function that tells whether the bigram at a place is one of these."""
+    listed = ", ".join(f"{bigram}L" for (bigram,) in sorted(set(template_bigrams.collect())))
+    return f"place -> {_BIGRAM} IN ({listed or 'NULL'})"
+
+
 def _with_words(rows: DataFrame) -> DataFrame:
     """The rows whose text has a bigram, with its ``words``."""
     words = F.array_remove(F.split("text", _NOT_A_WORD), "")
@@ -119,14 +144,13 @@ def _size_bounds(min_dice: float) -> tuple[Column, Column]:
     return F.ceil(size * ratio - 1e-9).cast("int"), F.floor(size / ratio + 1e-9).cast("int")
 
 
-def _telling_bigrams(templates: DataFrame, min_dice: float) -> list[int]:
+def _telling_bigrams(templates: DataFrame, min_dice: float) -> DataFrame:
     """Of each template, one bigram more than a match may lack. The longest are the rarest."""
     by_length = f"struct(length(words[place - 1] || words[place]), {_BIGRAM} AS bigram)"
-    bigrams = F.expr(f"array_distinct(transform({_PLACES}, place -> {by_length}))")
-    longest_first = F.sort_array(bigrams, asc=False)
+    bigrams = F.sort_array(F.expr(f"transform({_PLACES}, place -> {by_length})"), asc=False)
+    longest_first = F.array_distinct(bigrams["bigram"])
     may_lack = F.size("bigrams") - _size_bounds(min_dice)[0]
-    chosen = templates.select(F.explode(F.slice(longest_first["bigram"], 1, may_lack + 1)))
-    return sorted({bigram for (bigram,) in chosen.collect()})
+    return templates.select(F.explode(F.slice(longest_first, 1, may_lack + 1)))
 
 
 def _once(rows: DataFrame, name: str, value: Column) -> DataFrame:

@@ -6,22 +6,34 @@ from itertools import pairwise
 import pytest
 
 from kerbside.llm.licence_templates import FULL_TEXTS
-from kerbside.llm.licences import scan_licences
+from kerbside.llm.licences import MIN_STRETCH_WORDS, STRETCH_GAP_WORDS, scan_licences
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, edited, plan_of, prose, table, words
 from tests.support import assert_rows
 
 
+def stretches(text: list[str], known: set) -> list[list[str]]:
+    runs = []
+    for place, bigram in enumerate(pairwise(text)):
+        if bigram in known:
+            if not runs or place - runs[-1][-1] > STRETCH_GAP_WORDS:
+                runs.append([])
+            runs[-1].append(place)
+    found = (text[run[0] : run[-1] + 2] for run in runs)
+    return [stretch for stretch in found if len(stretch) >= MIN_STRETCH_WORDS]
+
+
 @pytest.mark.parametrize("min_dice", [0.5, 0.8])
 def test_size_bounds_lose_no_match(spark, min_dice):
     chance = random.Random(1)
     templates = {f"L{size:03}": words(size, "template") for size in (3, 7, 10, 16, 40, 100)}
     texts = [edited(words(chance.randint(2, 160), "template"), n % 3, n) for n in range(300)]
+    known = {bigram for template in templates.values() for bigram in pairwise(template)}
 
     def best(text):
-        own, scores = set(pairwise(text)), {}
+        passages, scores = [set(pairwise(part)) for part in (text, *stretches(text, known))], {}
         for name, template in templates.items():
             other = set(pairwise(template))
-            scores[name] = 2 * len(own & other) / (len(own) + len(other))
+            scores[name] = max(2 * len(own & other) / (len(own) + len(other)) for own in passages)
         name = max(scores, key=scores.get)
         return (name, scores[name]) if scores[name] >= min_dice else (None, None)
 
@@ -38,6 +50,16 @@ def test_every_full_text_is_recognised_inside_a_comment(spark):
     assert_rows(found, [(n, name, 1.0) for n, name in enumerate(FULL_TEXTS)])
 
 
+def test_every_full_text_is_found_amid_other_text_in_any_layout(spark):
+    cases = [
+        (name, prose(300, 1) + text.replace("\n", line_end) + prose(300, 2))
+        for line_end in (" ", "\n// ", "\n\n")
+        for name, text in FULL_TEXTS.items()
+    ]
+    found = scan_licences(documents(spark, [text for _, text in cases]))
+    assert_rows(found, [(n, name, 1.0, [name]) for n, (name, _) in enumerate(cases)])
+
+
 def test_notices_are_found_on_any_line_and_talk_of_licences_is_not(spark):
     texts = [
         f"{LONG_TEXT}\nRELEASED under the MIT licence!",
@@ -45,10 +67,11 @@ def test_notices_are_found_on_any_line_and_talk_of_licences_is_not(spark):
         f"{prose(500, 2)}\n\n{FULL_TEXTS['Apache-2.0']}\n\n{prose(500, 3)}",
         f"{prose(80, 4)}. Licensed under the Apache License, Version 2.0. {prose(80, 5)}",
         "She lost her driving license under the bridge near MIT.",
+        "Nobody knows why that old tool was never released under the MIT License by its makers",
     ]
     found = scan_licences(documents(spark, texts)).select("doc_id", "licences")
     both = ["CC-BY-NC-4.0", "LicenseRef-All-Rights-Reserved"]
-    assert_rows(found, enumerate([["MIT"], both, ["Apache-2.0"], ["Apache-2.0"], []]))
+    assert_rows(found, enumerate([["MIT"], both, ["Apache-2.0"], ["Apache-2.0"], [], []]))
 
 
 def test_templates_may_be_very_long_or_absent(spark):
