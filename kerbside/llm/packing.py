@@ -5,7 +5,8 @@ heuristic (Panigrahy et al., "Heuristics for Vector Bin Packing", 2011) fills on
 time, always with the example whose demands point most in the direction of the room that is left.
 
 Examples are dealt by hash into pools of bounded size, which are packed independently. Only their
-sizes are shuffled, never their ids, and the result doesn't depend on the input's partitions.
+sizes are shuffled, never their ids. The result doesn't depend on the input's partitions, unless an
+example has so many identical copies that they must be dealt by their position instead.
 """
 
 import zlib
@@ -17,12 +18,21 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbside.llm.frames import in_chunks, map_groups, map_partitions, text_of, texts
+from kerbside.llm.frames import (
+    broadcast_if_small,
+    in_chunks,
+    map_groups,
+    map_partitions,
+    text_of,
+    texts,
+)
 from kerbside.llm.tokens import Vocabulary
 from kerbside.workspace import checkpoint
 
 POOL_EXAMPLES = 4096
 
+# Identical examples are spread over the pools if they would take more than this share of one.
+_MOST_SHARE_OF_COPIES = 1 / 8
 _TURNS_PER_STRETCH = 4096
 
 
@@ -48,11 +58,10 @@ def pack_examples(
 
     Examples have a ``length`` and a number of ``loss_tokens``, where null counts as 0. Their other
     columns pass through, but for any named like the two new ones. Offsets have no gaps. Repeated
-    rows are each placed, but share a pool, so give examples an id. One that alone exceeds a limit
-    gets nulls; cut such examples first, as ``pack_documents`` and ``pack_conversations`` do.
+    rows are each placed. One that alone exceeds a limit gets nulls; cut such examples first, as
+    ``pack_documents`` and ``pack_conversations`` do.
     """
-    examples = checkpoint(examples.drop("sequence_id", "offset"))
-    pools = max(ceil(examples.count() / pool_examples), 1)
+    examples = examples.drop("sequence_id", "offset")
 
     def pack_pool(pool: int, rows: Iterator[tuple]) -> Iterator[tuple]:
         sequence_id = pool << 32
@@ -67,12 +76,8 @@ def pack_examples(
                     offset += length
                 sequence_id += 1
 
-    content = F.to_json(F.struct("*"))
-    dealt = examples.select(
-        F.pmod(F.xxhash64(content), F.lit(pools)).alias("pool"),
-        *(F.greatest(F.col(name).cast("long"), F.lit(0)) for name in ("length", "loss_tokens")),
-        F.struct("*").alias("example"),
-    )
+    sizes = (f"greatest(bigint(example.{name}), 0) AS {name}" for name in ("length", "loss_tokens"))
+    dealt = _deal_into_pools(examples, pool_examples).selectExpr("pool", *sizes, "example")
     schema = f"example struct<{examples.schema.toDDL()}>, sequence_id long, offset long"
     placed = map_groups(dealt, pack_pool, schema, order=[F.to_json("example")])
     return placed.select("example.*", "sequence_id", "offset")
@@ -161,6 +166,20 @@ def dot_product_packing(demands: np.ndarray, capacity: Sequence[int]) -> list[li
     return min(plain, list(_fill_bins(demands, capacity, flattening=0.9)), key=len)
 
 
+def _deal_into_pools(examples: DataFrame, pool_examples: int) -> DataFrame:
+    """Each row as an ``example`` with its ``pool``. Positions are stored, so retries deal alike."""
+    rows = examples.select(F.struct("*").alias("example"))
+    content, position = F.xxhash64(F.to_json("example")), F.monotonically_increasing_id()
+    rows = checkpoint(rows.withColumns({"content": content, "position": position}))
+    pools = max(ceil(rows.count() / pool_examples), 1)
+    most_copies = max(_MOST_SHARE_OF_COPIES * pool_examples, 1)
+    common = checkpoint(rows.groupBy("content").count().where(F.col("count") > most_copies))
+    draw = F.expr("nvl2(count, xxhash64(position), content)")
+    return rows.join(broadcast_if_small(common), "content", "left").select(
+        F.pmod(draw, F.lit(pools)).alias("pool"), "example"
+    )
+
+
 def _fill_bins(demands: np.ndarray, capacity: np.ndarray, flattening: float) -> Iterator[list]:
     """Dimensions are scaled by capacity and weighted by total demand, so the scarcest decides.
 

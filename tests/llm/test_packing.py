@@ -2,7 +2,7 @@
 
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 
@@ -56,6 +56,14 @@ def test_the_layout_does_not_depend_on_partitions(spark):
     assert_rows(pack_examples(examples.repartition(7), pool_examples=100), expected)
 
 
+def test_identical_examples_do_not_gather_in_one_pool(spark):
+    rows = [(None, 300, 100)] * 2000 + [(n, 1 + n % 120, 0) for n in range(2000)]
+    placed = pack_examples(table(spark, rows, EXAMPLES), pool_examples=200).collect()
+    assert_rows([row[:3] for row in placed], rows)
+    assert max(Counter(row.sequence_id >> 32 for row in placed).values()) < 300
+    assert checked_sequences(placed, SequenceLimits()) < 1.1 * sum(row[1] for row in rows) / 1024
+
+
 def test_null_repeated_and_oversized_examples(spark):
     rows = [(1, 600, None), (1, 600, None), (None, None, None), (2, 1025, 0), (3, 9, 2000)]
     examples = with_clashing_columns(table(spark, rows, "name long, n long, loss_tokens long"))
