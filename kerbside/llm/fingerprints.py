@@ -2,7 +2,8 @@
 
 Every paragraph is hashed to a wide vector, and a document's fingerprint is the sum of these, lane
 by lane, modulo 2^32. The order of paragraphs doesn't matter and their multiplicity does. A stored
-fingerprint can be updated from the paragraphs inserted or deleted, without the rest of the text.
+fingerprint can be updated from the paragraphs inserted or deleted, without the rest of the text,
+and those of documents add up to that of their source or of the whole corpus.
 
 A paragraph's lanes are small numbers around zero. That makes the sum a random projection of the
 paragraph counts, so two fingerprints also tell how many paragraphs their texts share. Chance
@@ -10,6 +11,7 @@ collisions are out of the question, but the hash isn't meant to withstand a forg
 """
 
 import re
+from collections.abc import Sequence
 from hashlib import shake_128
 
 import numpy as np
@@ -30,6 +32,41 @@ def fingerprint_documents(docs: DataFrame, paragraph_end: str = PARAGRAPH_END) -
     return docs.select("doc_id", fingerprint("text", paragraph_end).alias("fingerprint"))
 
 
+def sum_fingerprints(
+    rows: DataFrame, keys: Sequence[str] = (), copies: Column | int = 1
+) -> DataFrame:
+    """For each value of ``keys``, null included, the sum of the rows' ``fingerprint``.
+
+    Two versions of a corpus have equal sums if they hold the same paragraphs, however these are
+    divided into documents. Each row counts ``copies`` times, and a null in either counts for
+    nothing. Lanes are summed where the rows lie, so a group may be of any size.
+    """
+    signed = "lane -> shiftright(shiftleft(bigint(conv(lane, 16, 10)), 32), 32)"
+    terms = rows.select(
+        F.struct(*keys).alias("keys"),
+        F.expr(f"transform(regexp_extract_all(fingerprint, '.{{8}}', 0), {signed}) AS lanes"),
+        F.lit(copies).cast("long").alias("copies"),
+    )
+    sums = ", ".join(f"sum(lanes[{lane}] * copies)" for lane in range(LANES))
+    digits = "total -> format_string('%08x', nvl(total, 0) & 4294967295)"
+    groups = terms.groupBy(*(F.col("keys")[key].alias(key) for key in keys))
+    return groups.agg(F.expr(f"array_join(transform(array({sums}), {digits}), '') AS fingerprint"))
+
+
+def apply_changes(
+    stored: DataFrame, changes: DataFrame, paragraph_end: str = PARAGRAPH_END
+) -> DataFrame:
+    """Each ``doc_id`` with its ``fingerprint`` after a log of changes, taken in any order.
+
+    A change has a ``doc_id``, a ``text`` and the number of ``copies`` of its paragraphs that were
+    inserted, or if negative deleted. A document that isn't stored starts empty. On both sides,
+    repeated rows each count, and rows without an id are one document.
+    """
+    hashed = changes.select("doc_id", fingerprint("text", paragraph_end), "copies")
+    terms = stored.selectExpr("doc_id", "fingerprint", "1L AS copies").union(hashed)
+    return sum_fingerprints(terms, ["doc_id"], F.col("copies"))
+
+
 def fingerprint(text: str | Column, paragraph_end: str = PARAGRAPH_END) -> Column:
     """A text's fingerprint, as 8 hex digits per lane.
 
