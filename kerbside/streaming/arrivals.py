@@ -11,8 +11,15 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from kerbside import filesystem
+from kerbside.sinks.snapshots import SnapshotTable
 from kerbside.sources import schemas
-from kerbside.sources.parquet import file_count, marking_absence, read_checked, refuse_marked
+from kerbside.sources.parquet import (
+    file_count,
+    list_files,
+    marking_absence,
+    read_checked,
+    refuse_marked,
+)
 from kerbside.workspace import new_folder
 
 log = logging.getLogger(__name__)
@@ -43,24 +50,32 @@ def replay(
     """A stream of some columns of a stored table, in several batches, to be run inside the block.
 
     The table's files are streamed where they lie. Between runs it may gain files, which the next
-    run takes in, but none may be rewritten. A batch is made of whole files, so the first run cuts
-    one file into parts that stand in for it, and even a table of one file comes in several batches.
-    The parts are removed when the block has succeeded. ``note_path`` records which file they are.
+    run takes in. If one was rewritten or removed the run fails, since its rows can't be taken back
+    and may be in a new file too.
+
+    A batch is made of whole files, so the first run cuts one file into parts that stand in for it,
+    and even a table of one file comes in several batches. The parts are removed when the block has
+    succeeded. ``note_path`` records which file they are.
     """
     stored = read_checked(spark, [path], types)
     schema, own_parts = stored.select(*types).schema, None
     note = filesystem.read_marker(spark, note_path)
+    if note and note["path"] != path:
+        raise ValueError(f"{note['path']} was moved or rewritten since it was first streamed")
+    seen, present = SnapshotTable(spark, f"{note_path}_FILES"), list_files(spark, path)
+    if note and seen.exists():
+        if lost := seen.read().join(present, present.columns, "left_anti").first():
+            raise ValueError(f"{lost.path} was moved or rewritten since it was first streamed")
+    seen.commit(present)
+
     if note is None:
         own_parts = new_folder(spark, "replay")
-        cut = dict(_versions(stored).take(1))
+        cut = [file for (file,) in stored.select(_FILE).take(1)]
         _copy_in_parts(stored.where(F.col(_FILE).isin(*cut)).select(*types), own_parts)
         count = _count_files(spark, own_parts, schema)
         note = {"path": path, "cut": cut, "parts": own_parts, "part_count": count}
         filesystem.write_json(spark, note_path, note)
     else:
-        now = _versions(stored.where(F.col(_FILE).isin(*note["cut"]))).take(1)
-        if note["path"] != path or not dict(now).items() <= note["cut"].items():
-            raise ValueError(f"{note['path']} was moved or rewritten since it was first streamed")
         filesystem.make_folder(spark, note["parts"])
         if not filesystem.exists(spark, f"{note_path}_FINISHED"):
             if _count_files(spark, note["parts"], schema) < note["part_count"]:
@@ -92,11 +107,6 @@ def _files(spark: SparkSession, path: str, schema: StructType, per_batch: int) -
     return reader.option("maxFileAge", "36500d").parquet(path)
 
 
-def _versions(table: DataFrame) -> DataFrame:
-    """For each row, its file and when that was written."""
-    return table.select(_FILE, F.unix_micros("_metadata.file_modification_time"))
-
-
 def _copy_in_parts(table: DataFrame, path: str) -> None:
     """Write enough files for every batch to have some, ideally one per core."""
     spark, batch_rows = table.sparkSession, math.ceil(table.count() / REPLAY_BATCHES)

@@ -60,8 +60,6 @@ def _apply(shares: DataFrame, batch_id: int, ledger: LayeredTable, report: Snaps
     earlier_requests = ledger.layers(touched.keys() - set(rewritten)).where("is_request")
     added = cleaning.drop_erased(shares.where(~is_rewritten), earlier_requests)
 
-    for file in filesystem.files_below(ledger.spark, f"{ledger.path}/[._]*"):
-        log.warning("%s is left from a killed run and may hold erased fares; remove it", file)
     ledger.blank_folded()
     if is_due(ledger, batch_id):
         ledger.add(added.unionByName(shares.where(is_rewritten)), rewritten, batch_id=batch_id)
@@ -72,6 +70,16 @@ def _apply(shares: DataFrame, batch_id: int, ledger: LayeredTable, report: Snaps
             stored = report.read().selectExpr("trip_distance AS distance_bin", "inline(by_bucket)")
             totals = totals.unionByName(stored.where(~F.col("bucket").isin(rewritten)))
         report.commit(_report(tallies.tally(totals, "distance_bin", "bucket")), batch_id=batch_id)
+    _report_leftovers(ledger, has_requests=bool(rewritten))
+
+
+def _report_leftovers(ledger: LayeredTable, has_requests: bool) -> None:
+    """A request isn't done while a killed run's files remain, so its batch fails until they go."""
+    for file in filesystem.files_below(ledger.spark, f"{ledger.path}/[._]*"):
+        message = f"{file} is left from a killed run and may hold erased fares; remove it"
+        if has_requests:
+            raise RuntimeError(message)
+        log.warning(message)
 
 
 def _merge_shares(shares: DataFrame) -> DataFrame:

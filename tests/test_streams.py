@@ -68,9 +68,12 @@ def test_a_table_has_its_columns_before_anything_has_arrived(deliver, no_data, n
     assert_matches_sql(deliver(all_jobs()[name]), no_data, sql.statement(name))
 
 
-@pytest.mark.parametrize("name", ["stream_dropoff_stats", "stream_erasure_requests"])
-def test_a_stopped_replay_resumes(spark, odd_data, tmp_path, name):
-    with stopped_at(SnapshotTable, "commit", call=2):
+@pytest.mark.parametrize(
+    "name, inputs", [("stream_dropoff_stats", 1), ("stream_erasure_requests", 2)]
+)
+def test_a_stopped_replay_resumes(spark, odd_data, tmp_path, name, inputs):
+    # Each input's list of files is committed first, so this stops the second batch.
+    with stopped_at(SnapshotTable, "commit", call=inputs + 2):
         all_jobs()[name](spark, odd_data, str(tmp_path))
     resumed = all_jobs()[name](spark, odd_data, str(tmp_path))
     assert_matches_sql(resumed, odd_data, sql.statement(name))
@@ -80,7 +83,7 @@ def test_a_stopped_replay_resumes(spark, odd_data, tmp_path, name):
 def test_a_stopped_replay_fails_if_its_files_have_expired(spark, odd_data, tmp_path):
     shared = Path(shared_folder(spark))
     earlier = set(shared.iterdir())
-    with stopped_at(SnapshotTable, "commit"):
+    with stopped_at(SnapshotTable, "commit", call=2):
         streams.stream_dropoff_stats(spark, odd_data, str(tmp_path))
     (copy,) = set(shared.iterdir()) - earlier
     data_files(copy)[-1].unlink()
@@ -123,6 +126,17 @@ def test_a_replay_refuses_a_table_whose_only_file_was_rewritten(spark, tmp_path)
         streams.stream_dropoff_stats(spark, data, str(tmp_path))
 
 
+@pytest.mark.parametrize("new_name", ["trips_1", "trips_2"], ids=["in place", "under a new name"])
+def test_a_replay_refuses_a_table_in_which_a_later_file_was_rewritten(spark, tmp_path, new_name):
+    data, later = write_inputs(tmp_path / "in", trips=[trip()]), tmp_path / "in/trips_1.parquet"
+    streams.stream_dropoff_stats(spark, data, str(tmp_path))
+    write_table(later, "trips", [trip(2)])
+    streams.stream_dropoff_stats(spark, data, str(tmp_path))
+    write_table(later.rename(later.with_stem(new_name)), "trips", [trip(2), trip(3)])
+    with pytest.raises(ValueError, match="trips_1.parquet was moved or rewritten"):
+        streams.stream_dropoff_stats(spark, data, str(tmp_path))
+
+
 def test_a_table_of_many_files_is_streamed_where_it_lies(spark, tmp_path):
     def store(day):
         file = tmp_path / f"trips.parquet/pickup_date=2015-01-{day}/0.parquet"
@@ -205,6 +219,17 @@ def test_debris_of_a_killed_write_to_the_ledger_is_named_and_not_counted(deliver
     assert ".spark-staging-1/part.parquet is left from a killed run" in caplog.text
 
 
+def test_a_request_fails_until_the_debris_of_a_killed_write_is_gone(deliver, tmp_path):
+    job = streams.stream_erasure_requests
+    # Made up for the test: what a killed process leaves behind.
+    debris = tmp_path / "live/fares_with_erasure/ledger/.spark-staging-1/part.parquet"
+    write_table(debris, "trips", [trip(1)])
+    with pytest.raises(Exception, match="part.parquet is left from a killed run"):
+        deliver(job, trips=[trip(1), trip(2)], erased_taxis=[1])
+    debris.unlink()
+    assert_rows(deliver(job), [(2, 10.0, 1)])
+
+
 def test_a_request_withdraws_earlier_trips_and_blocks_later_ones(deliver):
     job = streams.stream_erasure_requests
     counted = deliver(job, trips=[trip(1, fare=4.0), trip(None, fare=8.0), trip(1, miles=9.0)])
