@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from kerbside import cli
 from kerbside.llm import jobs, sql
-from kerbside.llm.contamination import SeedIndex
+from kerbside.llm.bloom import BloomFilter
 from kerbside.llm.languages import LanguageModel
 from kerbside.llm.quality import QualityModel
 from kerbside.llm.repeats import UnitText
+from kerbside.llm.seeds import SeedIndex
 from tests.llm.corpus import ODD_ROWS, by_id, table, with_clashing_columns
 from tests.llm.test_languages import speak
 from tests.support import assert_rows
@@ -115,6 +116,6 @@ def test_every_job_runs_from_the_command_line(spark, sample_data, tokenizer_dir,
 
 
 def test_what_tasks_carry_loads_where_the_package_is_absent():
-    carried = [LanguageModel, QualityModel, SeedIndex, UnitText, jobs.CLOSE_COPIES]
+    carried = [BloomFilter, LanguageModel, QualityModel, SeedIndex, UnitText, jobs.CLOSE_COPIES]
     worker = "import pickle, sys; sys.modules['kerbside'] = None; pickle.load(sys.stdin.buffer)"
     subprocess.run([sys.executable, "-c", worker], input=cloudpickle.dumps(carried), check=True)
