@@ -26,7 +26,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut long lines and passages that occurred earlier, and drop documents left without text."""
+    """Cut lines and passages that occurred earlier, and drop documents left without text."""
     cut = repeats.remove_repeats(docs, record_as=None).where(F.col("text") != "")
     if "n_chars" not in cut.columns:
         return cut

@@ -3,17 +3,17 @@
 Each text is cut into normalised units, whose digests are grouped over the whole corpus. The
 occurrence that ranks first, by document id and then by position, is kept and the others are cut.
 
-Units are lines or paragraphs. A copied passage often starts in the middle of one, so runs of words
-chosen by their content alone (winnowing) are units too, and every long passage contains one.
-Each cut is then compared with the kept copy, which rules out digest collisions and moves its ends
-to the exact words at which the two texts part.
+Units are lines or paragraphs, however short. A copied passage often starts in the middle of one, so
+runs of words chosen by their content alone (winnowing) are units too, and every long passage
+contains one. Each cut is then compared with the kept copy, which rules out digest collisions and
+moves its ends to the exact words at which the two texts part.
 """
 
 import re
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, groupby, pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
@@ -28,15 +28,16 @@ LINES = r"\n"
 PARAGRAPHS = r"\n\s*\n"
 
 _WORD = re.compile(r"\S+")
-_REMOVED = "array<struct<start: long, end: long, source_id: long>>"
+_REMOVED = "array<struct<start: long, end: long, source_id: long, kind: string>>"
+_LINE, _PASSAGE = "line", "passage"
 
 
 @dataclass(frozen=True)
 class RepeatRule:
     """What counts as a repeat. Case, Unicode composition and white space are ignored.
 
-    ``separator`` is a pattern of white space that ends a line or paragraph. Those with fewer than
-    ``min_line_words`` words may recur, as headings and notices do; 1 removes those too.
+    ``separator`` is a pattern of white space that ends a line or paragraph. Every later copy of one
+    is cut. To let short ones such as headings recur, raise ``min_line_words``.
 
     No passage of ``passage_words`` words survives twice, wherever it starts; ``None`` leaves it at
     whole lines. Passages are found by runs of ``span_words`` words, so a repeat of a length in
@@ -44,7 +45,7 @@ class RepeatRule:
     """
 
     separator: str = LINES
-    min_line_words: int = 20
+    min_line_words: int = 1
     passage_words: int | None = 50
     span_words: int = 32
 
@@ -82,8 +83,8 @@ class UnitText:
         order = np.argsort(digests, kind="stable")
         return digests[order].view(np.int64), firsts[order], ends[order]
 
-    def inner_repeats(self) -> Iterator[tuple[int, int]]:
-        """The ranges that occur earlier in this very text."""
+    def inner_repeats(self) -> Iterator[tuple[int, int, str]]:
+        """The ranges that occur earlier in this very text, each with its kind."""
         digests, firsts, ends = self.units()
         is_first = starts_run(digests)
         origins = firsts[is_first][np.cumsum(is_first) - 1]
@@ -104,48 +105,60 @@ class UnitText:
         sides = (side.astype(np.uint32).tobytes() for side in (before, after))
         return xxh3_128_digest(self.words[first:end]), *sides
 
-    def confirm(self, first: int, end: int, kept: tuple) -> tuple[int, int] | None:
-        """The range to cut, given the evidence of the kept copy, or ``None`` if it differs."""
+    def confirm(self, first: int, end: int, kept: tuple) -> tuple[int, int, str] | None:
+        """The range to cut and its kind, given the kept copy's evidence; ``None`` if it differs."""
         proof, before, after = self.evidence(first, end)
         if proof != kept[0]:
             return None
         wide_first, wide_end = first - _agreeing(before, kept[1]), end + _agreeing(after, kept[2])
-        is_passage = wide_end - wide_first >= (self.rule.passage_words or 0)
-        if not is_passage and first in self.line_bounds and end in self.line_bounds:
-            return first, end
-        return wide_first, wide_end
+        is_lines = self._is_line_bound(first) and self._is_line_bound(end)
+        least = self.rule.passage_words if is_lines else self.rule.span_words
+        if self.rule.passage_words and wide_end - wide_first >= least:
+            return wide_first, wide_end, _PASSAGE
+        # Words that are a line in one row may be just part of a line in another row of that id.
+        return (first, end, _LINE) if is_lines else None
 
     def without(self, cuts: list[tuple]) -> tuple[str, list[tuple]]:
-        """The text without the ``(first, end, source)`` ranges, and the character ranges removed.
+        """The text without the ``(first, end, kind, source)`` ranges, and the characters removed.
 
-        Ranges that touch become one, with the earliest source. Each takes with it the white
-        space of the side that has fewer line breaks, so that lines aren't run together.
+        Passages that touch become one, with the earliest source. Lines are listed apart from them,
+        each with its own source, as far as they lie outside every passage.
         """
-        merged: list[list] = []
-        for first, end, source in sorted(cuts):
-            if merged and first <= merged[-1][1]:
-                merged[-1][1] = max(merged[-1][1], end)
-                merged[-1][2].add(source)
-            else:
-                merged.append([first, end, {source}])
-
-        text, count = self.text, len(self.words)
+        lines, passages = ([cut for cut in cuts if cut[2] == kind] for kind in (_LINE, _PASSAGE))
+        numbers: dict[tuple | None, int] = {None: 0}
+        owners = np.zeros(len(self.words), np.int64)
+        for first, end, kind, source in [*sorted(lines, reverse=True), *_merged(passages)]:
+            owners[first:end] = numbers.setdefault((source, kind), len(numbers))
+        bounds = np.flatnonzero(np.diff(owners, prepend=0, append=0)).tolist()
+
+        text, labels = self.text, list(numbers)
         spans = chain.from_iterable(word.span() for word in _WORD.finditer(text))
         gaps = np.fromiter(chain([0], spans, [len(text)]), np.int64).reshape(-1, 2)
         removed = []
-        for first, end, sources in merged:
-            source = min(sources)
-            (lead, start), (stop, trail) = gaps[first].tolist(), gaps[end].tolist()
-            keeps_trail = text.count("\n", stop, trail) > text.count("\n", lead, start)
-            if first == 0:
-                removed.append((lead, trail, source))
-            elif end == count or keeps_trail:
-                removed.append((lead, stop, source))
-            else:
-                removed.append((start, trail, source))
+        for is_cut, parts in groupby(pairwise(bounds), lambda part: owners[part[0]] > 0):
+            if is_cut:
+                firsts, ends = map(list, zip(*parts))
+                start, stop = self._extent(gaps, firsts[0], ends[-1])
+                extents = pairwise([start, *gaps[firsts[1:], 1].tolist(), stop])
+                removed += [(*extent, *labels[n]) for extent, n in zip(extents, owners[firsts])]
         edges = [0, *(edge for cut in removed for edge in cut[:2]), len(text)]
         return "".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])), removed
 
+    def _extent(self, gaps: np.ndarray, first: int, end: int) -> tuple[int, int]:
+        """The characters that go with a range of words, given the ``gaps`` between all words.
+
+        It takes with it the white space of the side that has fewer line breaks, so that lines
+        aren't run together.
+        """
+        (lead, start), (stop, trail) = gaps[first].tolist(), gaps[end].tolist()
+        if first == 0:
+            return lead, trail
+        keeps_trail = self.text.count("\n", stop, trail) > self.text.count("\n", lead, start)
+        return (lead, stop) if end == len(self.words) or keeps_trail else (start, trail)
+
+    def _is_line_bound(self, word: int) -> bool:
+        return self.line_bounds[self.line_bounds.searchsorted(word, "right") - 1] == word
+
     def _recurs(self, first: int, end: int, lag: int) -> bool:
         return self.words[first:end].tobytes() == self.words[first - lag : end - lag].tobytes()
 
@@ -156,16 +169,17 @@ def remove_repeats(
     """Every row of ``docs``, with all columns, and its ``text`` freed of repeats.
 
     The column ``record_as``, which replaces any of that name, lists what was cut: ``start`` and
-    ``end`` in code points of the original text, and the ``source_id`` of the document that had it
-    first. A null text stays null. Rows without an id lose only repeats within themselves, and
-    rows that share an id aren't held against each other.
+    ``end`` in code points of the original text, the ``source_id`` of the document that had it
+    first, and the ``kind``: "passage", or "line" for whole lines outside any repeated passage.
+    A null text stays null. Rows without an id lose only repeats within themselves, and rows that
+    share an id aren't held against each other.
     """
 
     def cut(doc_id: int | None, text: str, repeats: list[dict] | None) -> tuple:
         if not text:
             return None, []
         own = UnitText(text, rule)
-        cuts = [(first, end, doc_id) for first, end in own.inner_repeats()]
+        cuts = [(*repeat, doc_id) for repeat in own.inner_repeats()]
         for first, end, source_id, *kept in (repeat.values() for repeat in repeats or ()):
             if confirmed := own.confirm(first, end, kept):
                 cuts.append((*confirmed, source_id))
@@ -256,6 +270,18 @@ def _with_evidence(docs: DataFrame, runs: DataFrame, rule: RepeatRule) -> DataFr
     return proven.select("doc_id", repeat.alias("repeat"))
 
 
+def _merged(cuts: list[tuple]) -> list[tuple]:
+    """Cuts of one kind, with those that touch joined under their earliest source."""
+    merged: list[list] = []
+    for first, end, kind, source in sorted(cuts):
+        if merged and first <= merged[-1][1]:
+            merged[-1][1] = max(merged[-1][1], end)
+            merged[-1][3].add(source)
+        else:
+            merged.append([first, end, kind, {source}])
+    return [(first, end, kind, min(sources)) for first, end, kind, sources in merged]
+
+
 def _window_minima(values: np.ndarray, width: int) -> np.ndarray:
     """The positions of the values that are smallest in some window of that width."""
     smallest = _slide(values, width, np.minimum)

@@ -27,7 +27,8 @@ def test_line_removal_equals_a_plain_pass_over_all_lines(spark):
 def test_lines_are_compared_normalised_and_cut_at_their_original_offsets(spark):
     later = "\U0001f695 own\n  CAFE\u0301   Straße \nend"
     found = remove_repeats(table(spark, [(7, later), (3, "Café STRASSE")]), EVERY_LINE)
-    assert_rows(found, [(3, "Café STRASSE", []), (7, "\U0001f695 own\n  end", [(8, 24, 3)])])
+    cuts = [(8, 24, 3, "line")]
+    assert_rows(found, [(3, "Café STRASSE", []), (7, "\U0001f695 own\n  end", cuts)])
 
 
 def test_paragraphs_match_however_they_are_wrapped(spark):
@@ -36,11 +37,36 @@ def test_paragraphs_match_however_they_are_wrapped(spark):
     assert by_id(remove_repeats(docs, rule))[1].text == "x y\n\nc d"
 
 
-def test_short_lines_and_phrases_may_recur_by_default(spark):
+def test_phrases_may_recur_but_short_lines_only_on_request(spark):
     short, long, phrase = prose(19, "short"), prose(20, "long"), prose(31, "phrase")
     texts = [f"{short}\nown{n} {phrase} {prose(30, n)}\n{long}\nThe end{n}" for n in range(2)]
-    found = by_id(remove_repeats(documents(spark, texts)))
+    found = by_id(remove_repeats(documents(spark, texts), RepeatRule(min_line_words=20)))
     assert [found[0].text, found[1].text] == [texts[0], texts[1].replace(f"{long}\n", "")]
+    found = by_id(remove_repeats(documents(spark, texts)))
+    assert [found[0].text, found[1].text] == [texts[0], f"own1 {phrase} {prose(30, 1)}\nThe end1"]
+
+
+def test_later_copies_of_a_line_go_however_short_or_rare_it_is(spark):
+    footer, lines = prose(9, "footer"), [prose(size, size) for size in range(1, 20)]
+    first = "\n".join([*lines, footer])
+    later = [f"{line}\nown{n}\n{footer}\nown{n}" for n, line in enumerate(lines)]
+    found = remove_repeats(documents(spark, [first, *later]), record_as=None)
+    assert_rows(found, enumerate([first, *(f"own{n}" for n in range(19))]))
+
+
+def test_lines_are_recorded_apart_from_passages_and_do_not_change_their_source(spark):
+    passage = f"{prose(40, 1)}\nmenu\n{prose(40, 2)}"
+    texts = ["menu\nback to top", passage, f"own\n{passage}\nback to top\nend"]
+    found = by_id(remove_repeats(documents(spark, texts)))[2]
+    cuts = [(texts[2][start:end], source, kind) for start, end, source, kind in found.removed]
+    assert cuts == [(f"{passage}\n", 1, "passage"), ("back to top\n", 0, "line")]
+    assert found.text == "own\nend"
+
+
+def test_a_short_line_is_not_cut_out_of_a_longer_one_under_the_same_id(spark):
+    docs = table(spark, [(1, "home"), (2, "home\nown"), (2, "home at last")])
+    found = remove_repeats(docs, record_as=None)
+    assert_rows(found, [(1, "home"), (2, "own"), (2, "home at last")])
 
 
 @pytest.mark.parametrize("broadcast_limit", [10**8, 0])
@@ -75,7 +101,7 @@ def test_no_long_passage_survives_twice_and_no_word_is_lost(spark):
     assert len(windows) == len(set(windows))
     assert set().union(*left) == set().union(*quoted)
     for doc_id, row in found.items():
-        gone = {place for start, end, _ in row.removed for place in range(start, end)}
+        gone = {place for cut in row.removed for place in range(cut.start, cut.end)}
         assert row.text == "".join(c for place, c in enumerate(texts[doc_id]) if place not in gone)
 
 
