@@ -2,7 +2,8 @@
 
 A whole text and each of its paragraphs, lines and sentences are compared with templates. So is each
 long stretch in which the templates' bigrams lie close together, which finds a licence however it
-was wrapped and whatever surrounds it.
+was wrapped and whatever surrounds it. One stray bigram would spoil a stretch as short as a notice,
+so all shorter runs of words are tried, and of those that overlap the best one counts.
 
 Sets of sizes a and b can only reach a coefficient t if a / b lies between t / (2 - t) and its
 inverse, so each template is listed under the few size classes that it admits, and a join finds the
@@ -12,7 +13,7 @@ texts from being cut up at all. Only built-in functions are used, and no text is
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.llm.frames import broadcast_if_small, texts
@@ -20,14 +21,15 @@ from kerbside.llm.licence_templates import TEMPLATES
 
 MIN_DICE = 0.8
 
-# A stretch ends where no template bigram follows within so many words. Shorter ones are ignored,
-# so that the wording of a one-line notice doesn't count in the middle of another sentence.
+# A stretch ends where no template bigram follows within so many words. Below the least length of
+# a stretch, every run of words is tried instead, down to each template's own size bound.
 STRETCH_GAP_WORDS, MIN_STRETCH_WORDS = 12, 20
 
 # From a copyright sign or word with a year to the end of that sentence or line.
 _COPYRIGHT_STATEMENT = r"(?:copyright|©)[ ©]{0,3}(?:\(c\) )?\d{4}[^.\n]{0,100}"
 _NOT_A_WORD = r"[^\p{L}\p{N}]+"
 _PARAGRAPH_END, _LINE_END, _SENTENCE_END = r"\n[ \t\r#*/;-]*\n", r"\n", r"[.!?] |\n"
+_WORD, _CLAUSE_END = r"[\p{L}\p{N}]+", r"\n|\S\s|\s\S"
 
 _PLACES, _BIGRAM = "sequence(1, size(words) - 1)", "xxhash64(words[place - 1], words[place])"
 
@@ -35,13 +37,17 @@ _PLACES, _BIGRAM = "sequence(1, size(words) - 1)", "xxhash64(words[place - 1], w
 def scan_licences(
     docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, min_dice: float = MIN_DICE
 ) -> DataFrame:
-    """One row per row of ``docs``: ``doc_id``, ``licence``, ``dice`` and ``licences``.
+    """One row per row of ``docs``: ``doc_id``, ``licence``, ``dice``, ``licences``, ``inline``.
 
     ``templates`` are pairs of a licence name and a text. A passage belongs to the template that it
     is most like, if the coefficient reaches ``min_dice``. ``licences`` names all that a document
     has; ``licence`` and ``dice`` are those of its best passage, or null. Ties go to the name that
     sorts first. Null, empty and one-word texts have no licence. Rows that share an id, or have
     none, are judged together.
+
+    ``inline`` names the licences whose notice was found only as part of a longer sentence, which
+    may be mere talk of them. Such a notice counts for the other columns too if it ends its clause,
+    as in "This project is licensed under the MIT License.", but ranks after all that stand alone.
     """
     if not 0 < min_dice <= 1:
         raise ValueError("min_dice must be above 0 and at most 1")
@@ -62,8 +68,10 @@ def scan_licences(
 
     is_telling = _is_among(_telling_bigrams(known, min_dice))
     is_known = _is_among(known.select(F.explode("bigrams")))
+    is_brief = _is_among(known.where(smallest < MIN_STRETCH_WORDS - 1).select(F.explode("bigrams")))
     suspects = _with_words(_normalised(texts(docs))).where(f"exists({_PLACES}, {is_telling})")
     suspects = _once(suspects, "marks", F.expr(f"filter({_PLACES}, {is_known})"))
+    suspects = _once(suspects, "brief_marks", F.expr(f"filter(marks, {is_brief})"))
     common = F.size(F.array_intersect("bigrams", "template"))
     matches = (
         _with_bigrams(_with_words(_passages(suspects)))
@@ -75,10 +83,14 @@ def scan_licences(
         .where(F.col("dice") >= min_dice)
     )
     found = (
-        matches.groupBy("doc_id", F.xxhash64("bigrams"))
-        .agg(F.min(F.struct((-F.col("dice")).alias("rank"), "licence")).alias("match"))
+        _best_matches(matches)
         .groupBy(F.col("doc_id").alias("found_in"))
-        .agg(F.min("match").alias("best"), F.collect_set("match.licence").alias("licences"))
+        .agg(
+            F.expr("min(struct(is_inline, rank, licence)) FILTER (WHERE ends_clause) AS best"),
+            F.expr("collect_set(licence) FILTER (WHERE ends_clause) AS licences"),
+            F.expr("collect_set(licence) FILTER (WHERE is_inline) AS inline"),
+            F.expr("collect_set(licence) FILTER (WHERE NOT is_inline) AS alone"),
+        )
     )
     return (
         docs.select("doc_id")
@@ -88,10 +100,33 @@ def scan_licences(
             "best.licence AS licence",
             "-best.rank AS dice",
             "coalesce(sort_array(licences), array()) AS licences",
+            "coalesce(sort_array(array_except(inline, alone)), array()) AS inline",
         )
     )
 
 
+def _best_matches(matches: DataFrame) -> DataFrame:
+    """The best template of each passage. A short run also yields to a better, overlapping one."""
+    ranked = matches.selectExpr(
+        "doc_id",
+        "coalesce(run.scope, xxhash64(bigrams)) AS scope",
+        "coalesce(run.first, 0) AS first",
+        "coalesce(run.last, 0) AS last",
+        "coalesce(run.is_inline, false) AS is_inline",
+        "coalesce(run.ends_clause, true) AS ends_clause",
+        "-dice AS rank",
+        "licence",
+    ).distinct()
+    near = Window.partitionBy("doc_id", "scope").orderBy("first")
+    near = near.rangeBetween(-MIN_STRETCH_WORDS, MIN_STRETCH_WORDS)
+    wins = "rival.first <= last AND first <= rival.last AND rival.match < match"
+    return (
+        ranked.withColumn("match", F.struct("rank", "licence"))
+        .withColumn("rivals", F.collect_list(F.struct("first", "last", "match")).over(near))
+        .where(f"NOT exists(rivals, rival -> {wins})")
+    )
+
+
 def _normalised(rows: DataFrame) -> DataFrame:
     """Lower case, one spelling of "license", and no copyright statements, which always differ."""
     rows = _once(rows, "text", F.replace(F.lower("text"), F.lit("licence"), F.lit("license")))
@@ -102,8 +137,39 @@ def _normalised(rows: DataFrame) -> DataFrame:
 
 def _passages(docs: DataFrame) -> DataFrame:
     parts = (F.split("text", end) for end in (_PARAGRAPH_END, _LINE_END, _SENTENCE_END))
-    passage = F.explode_outer(F.array_distinct(F.concat(F.array("text"), *parts, _stretches())))
-    return docs.select("doc_id", passage.alias("text"))
+    wholes = F.transform(
+        F.array_distinct(F.concat(F.array("text"), *parts, _stretches())),
+        lambda text: F.struct(text.alias("text"), F.lit(None).alias("run")),
+    )
+    docs = _once(docs, "gaps", F.split(F.concat(F.lit("\n"), "text", F.lit("\n")), _WORD))
+    docs = _once(docs, "scope", F.xxhash64("text"))
+    return docs.select("doc_id", F.inline_outer(F.concat(wholes, _short_runs())))
+
+
+def _short_runs() -> Column:
+    """Each run of ``words``, shorter than a stretch, whose outer bigrams are at ``brief_marks``.
+
+    Words are counted from 1, and ``gaps[n]`` is what follows the n-th.
+    """
+    marks, gaps, longest = F.col("brief_marks"), F.col("gaps"), MIN_STRETCH_WORDS - 1
+
+    def passage(first: Column, last: Column) -> Column:
+        stands_alone = gaps[first - 1].rlike(_SENTENCE_END) & gaps[last].rlike(_SENTENCE_END)
+        run = F.struct(
+            "scope",
+            first.alias("first"),
+            last.alias("last"),
+            (~stands_alone).alias("is_inline"),
+            gaps[last].rlike(_CLAUSE_END).alias("ends_clause"),
+        )
+        text = F.array_join(F.slice("words", first, last - first + 1), " ")
+        return F.struct(text.alias("text"), run.alias("run"))
+
+    def starting_at(first: Column, index: Column) -> Column:
+        reached = F.filter(F.slice(marks, index + 1, longest), lambda z: z + 1 - first < longest)
+        return F.transform(reached, lambda mark: passage(first, mark + 1))
+
+    return F.flatten(F.transform(marks, starting_at))
 
 
 def _stretches() -> Column:

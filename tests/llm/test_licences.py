@@ -22,6 +22,22 @@ def stretches(text: list[str], known: set) -> list[list[str]]:
     return [stretch for stretch in found if len(stretch) >= MIN_STRETCH_WORDS]
 
 
+def notices(text: list[str], templates: dict, min_dice: float) -> list[tuple]:
+    """The ``(-dice, name, first, end)`` of short runs that no overlapping one beats."""
+    known, found = {name: set(pairwise(template)) for name, template in templates.items()}, []
+    for first in range(len(text)):
+        for end in range(first + 2, min(first + MIN_STRETCH_WORDS, len(text) + 1)):
+            own = set(pairwise(text[first:end]))
+            for name, other in known.items():
+                if (dice := 2 * len(own & other) / (len(own) + len(other))) >= min_dice:
+                    found.append((-dice, name, first, end))
+    return [
+        (*match, first, end)
+        for *match, first, end in found
+        if not any(rival < match and a < end and first < z for *rival, a, z in found)
+    ]
+
+
 @pytest.mark.parametrize("min_dice", [0.5, 0.8])
 def test_size_bounds_lose_no_match(spark, min_dice):
     chance = random.Random(1)
@@ -35,11 +51,15 @@ def test_size_bounds_lose_no_match(spark, min_dice):
             other = set(pairwise(template))
             scores[name] = max(2 * len(own & other) / (len(own) + len(other)) for own in passages)
         name = max(scores, key=scores.get)
-        return (name, scores[name]) if scores[name] >= min_dice else (None, None)
+        if scores[name] >= min_dice:
+            return name, scores[name]
+        closing = sorted(run for run in notices(text, templates, min_dice) if run[3] == len(text))
+        return (closing[0][1], -closing[0][0]) if closing else (None, None)
 
     listed = [(name, " ".join(template)) for name, template in templates.items()]
     found = scan_licences(documents(spark, map(" ".join, texts)), listed, min_dice)
-    assert_rows(found.drop("licences"), [(n, *best(text)) for n, text in enumerate(texts)])
+    expected = [(n, *best(text)) for n, text in enumerate(texts)]
+    assert_rows(found.drop("licences", "inline"), expected)
 
 
 def test_every_full_text_is_recognised_inside_a_comment(spark):
@@ -57,7 +77,7 @@ def test_every_full_text_is_found_amid_other_text_in_any_layout(spark):
         for name, text in FULL_TEXTS.items()
     ]
     found = scan_licences(documents(spark, [text for _, text in cases]))
-    assert_rows(found, [(n, name, 1.0, [name]) for n, (name, _) in enumerate(cases)])
+    assert_rows(found, [(n, name, 1.0, [name], []) for n, (name, _) in enumerate(cases)])
 
 
 def test_notices_are_found_on_any_line_and_talk_of_licences_is_not(spark):
@@ -74,6 +94,24 @@ def test_notices_are_found_on_any_line_and_talk_of_licences_is_not(spark):
     assert_rows(found, enumerate([["MIT"], both, ["Apache-2.0"], ["Apache-2.0"], [], []]))
 
 
+def test_notices_are_found_when_wrapped_and_marked_when_inside_a_sentence(spark):
+    texts = [
+        "This project is licensed under the MIT License.",
+        "The source code of the tool is released under the ISC License - see the file for details",
+        f"{prose(40, 1)}. Released under the\nMIT License. {prose(40, 2)}",
+        f"{prose(40, 3)} this work is licensed under CC BY-NC 4.0, {prose(40, 4)}",
+        "Nobody knows why that old tool was never released under the MIT License by its makers",
+    ]
+    expected = [
+        (0, "MIT", 1.0, ["MIT"], ["MIT"]),
+        (1, "ISC", 1.0, ["ISC"], ["ISC"]),
+        (2, "MIT", 1.0, ["MIT"], []),
+        (3, "CC-BY-NC-4.0", 1.0, ["CC-BY-NC-4.0"], ["CC-BY-NC-4.0"]),
+        (4, None, None, [], ["MIT"]),
+    ]
+    assert_rows(scan_licences(documents(spark, texts)), expected)
+
+
 def test_templates_may_be_very_long_or_absent(spark):
     terms = words(20_000, "terms")
     docs = documents(spark, [" ".join(edited(terms, 500, "amended"))])
@@ -83,11 +121,11 @@ def test_templates_may_be_very_long_or_absent(spark):
 
 def test_a_tie_goes_to_the_first_name_also_without_an_id(spark):
     found = scan_licences(table(spark, [(None, "a b c")]), [("Z", "a b c"), ("Y", "A, b, c.")])
-    assert_rows(found, [(None, "Y", 1.0, ["Y"])])
+    assert_rows(found, [(None, "Y", 1.0, ["Y"], [])])
 
 
 def test_odd_rows_have_no_licence_and_no_python_runs(odd_docs, no_docs):
     found = scan_licences(odd_docs)
-    assert_rows(found, [(doc_id, None, None, []) for doc_id, _ in ODD_ROWS])
+    assert_rows(found, [(doc_id, None, None, [], []) for doc_id, _ in ODD_ROWS])
     assert not any(name in plan_of(found) for name in ("Python", "Arrow", "NestedLoop"))
     assert scan_licences(no_docs).isEmpty()
