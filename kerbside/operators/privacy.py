anonymous_flow_release: decide both zone levels in one shuffle

Symptom: The release shuffled about seven times its input: 566 MB written and 572 MB read for 0.08 GB of trips.
Evidence: Every level, the withheld count and the write joined the hourly groups to the safe keys anew, so that table was shuffled again and again; the plans held 36 exchanges and 11 sort-merge joins.
Fix: Shuffle the groups once by route and date and decide the hour and date levels there with windows; only the leftovers go on to the boroughs. A busy route is first spread over the tasks and reduced to its totals and a few taxi ids.
Effect: at 1 GB of input CPU 950 -> 509 s, shuffle 3.65 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 511 -> 315 MB; at 6 GB of input CPU 2927 -> 1485 s, shuffle 15.87 -> 5.65 GB, spill 0.00 -> 0.00 GB, read 3.36 -> 3.36 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 723 -> 478 MB; with hot keys, at 1 GB of input CPU 925 -> 474 s, shuffle 3.36 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 511 -> 277 MB.

@@ -1,65 +1,105 @@
 """Trip flows in as much detail as can be published without singling out a taxi."""
 
-from functools import reduce
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.functions.clock import hour_start
 from kerbside.operators import tallies
-from kerbside.operators.geocoding import PLACE_COLUMNS
 from kerbside.workspace import checkpoint
 
 MIN_TAXIS = 5
 
-# What each level groups by, from the finest to the coarsest.
-LEVELS = (
-    ["pickup_zone", "dropoff_zone", "pickup_date", "pickup_hour"],
-    ["pickup_zone", "dropoff_zone", "pickup_date"],
-    ["pickup_borough", "dropoff_borough", "pickup_date"],
-)
+# Each extends the one before, so rows that are sorted by it are sorted by that one too.
+_ROUTE_DATE = ["pickup_zone", "dropoff_zone", "pickup_date"]
+_ROUTE_HOUR = [*_ROUTE_DATE, "pickup_hour"]
+_FINEST_KEYS = [*_ROUTE_HOUR, "pickup_borough", "dropoff_borough"]
+
+_FLOW_KEYS = ["level", "pickup_place", "dropoff_place", "period_start"]
 
 
 def anonymous_flows(reportable: DataFrame, min_taxis: int = MIN_TAXIS) -> tuple[DataFrame, int]:
     """The groups that may be released, and the number of trips that are withheld.
 
-    Each level groups the trips that the finer ones have left, and releases the groups with at
+    Level 1 goes by both zones and the hour, 2 by both zones and the date, 3 by both boroughs and
+    the date. Each groups the trips that the finer ones have left, and releases the groups with at
     least ``min_taxis`` different taxi ids. Trips without an id count, but not as a taxi.
     """
-    remaining, releases = _finest_groups(reportable, min_taxis), []
-    for level, keys in enumerate(LEVELS, start=1):
-        taxis = remaining.select(*keys, F.explode("witnesses")).distinct().groupBy(keys).count()
-        safe = checkpoint(taxis.where(F.col("count") >= min_taxis))
-        groups = tallies.tally(remaining.join(safe, keys, "left_semi"), *keys)
-        hour = F.col("pickup_hour") if "pickup_hour" in keys else F.lit(0)
-        releases.append(
-            groups.select(
-                F.lit(level).alias("level"),
-                F.col(keys[0]).alias("pickup_place"),
-                F.col(keys[1]).alias("dropoff_place"),
-                hour_start(F.col("pickup_date"), hour).alias("period_start"),
-                F.expr("tallied_trips AS number_of_trips"),
-                F.expr("try_divide(fare_sum, tallied_fares) AS average_total_fare"),
-            )
+    flows = checkpoint(_flows_by_route(_finest_groups(reportable, min_taxis), min_taxis))
+    by_zones = flows.where("level < 3").select(
+        *_FLOW_KEYS,
+        F.expr("tallied_trips AS number_of_trips"),
+        F.expr("try_divide(fare_sum, tallied_fares) AS average_total_fare"),
+    )
+    remaining = flows.where("level = 3")
+    by_boroughs = checkpoint(
+        remaining.groupBy(_FLOW_KEYS).agg(
+            tallies.trip_count(remaining).alias("number_of_trips"),
+            tallies.average_fare(remaining).alias("average_total_fare"),
+            _are_enough(F.count_distinct("witness"), min_taxis).alias("is_safe"),
         )
-        remaining = remaining.join(safe, keys, "left_anti")
-    (withheld,) = remaining.agg(F.zeroifnull(tallies.trip_count(remaining))).first()
-    return reduce(DataFrame.union, releases), withheld
+    )
+    (withheld,) = by_boroughs.where("NOT is_safe").agg(F.sum("number_of_trips")).first()
+    return by_zones.union(by_boroughs.where("is_safe").drop("is_safe")), withheld or 0
 
 
 def _finest_groups(reportable: DataFrame, min_taxis: int) -> DataFrame:
-    """A tally by both places and hour, with up to ``min_taxis`` of its taxis as ``witnesses``.
+    """A tally by both places and hour, with a row for each of up to ``min_taxis`` of its taxis.
+
+    A row names its taxi as ``witness``, and the first holds the totals. Groups together have enough
+    taxis exactly if their witnesses do, so the trips are needed only once. Each partition of them
+    is tallied apart, so no task gathers all taxis of a busy route. A group that lacks a place or
+    time has no witness.
+    """
+    keys = {name: tallies.key(reportable, name) for name in _FINEST_KEYS}
+    by_taxi = Window.partitionBy(*keys, "part").orderBy(F.asc_nulls_last("taxi_id"))
+    whole_group = by_taxi.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # A group's parts go to the tasks in turn. Hashed, several large ones would meet in one task.
+    tasks = int(reportable.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    trips = (
+        reportable.withColumns(keys)
+        .withColumn("part", F.pmod(F.hash(*keys) % tasks + F.spark_partition_id(), tasks))
+        .repartitionById(tasks, "part")
+        .withColumn("row_no", F.row_number().over(by_taxi))
+    )
+    is_complete = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in keys))
+    is_new_taxi = F.col("row_no") == F.rank().over(by_taxi)
+    is_witness = is_complete & is_new_taxi & (F.dense_rank().over(by_taxi) <= min_taxis)
+    totals = (
+        F.when(F.col("row_no") == 1, F.expr(total).over(whole_group)).alias(name)
+        for name, total in tallies.MEASURES.items()
+    )
+    groups = trips.select(*keys, F.when(is_witness, F.col("taxi_id")).alias("witness"), *totals)
+    return groups.where("witness IS NOT NULL OR tallied_trips IS NOT NULL")
+
 
-    Groups together have enough taxis exactly if their witnesses do, so the trips are needed only
-    once, and no task gathers all taxis of a busy route.
+def _flows_by_route(groups: DataFrame, min_taxis: int) -> DataFrame:
+    """The finished flows of levels 1 and 2, and by ``witness`` what each route leaves to level 3.
+
+    Both zone levels lie within a route and date, so one shuffle decides and totals them. The
+    hours that level 1 leaves have fewer than ``min_taxis`` witnesses each, so their set is small.
     """
-    keys = [*PLACE_COLUMNS, "pickup_date", "pickup_hour"]
-    by_taxi = checkpoint(tallies.tally(reportable, *keys, "taxi_id"))
-    witnesses = (
-        by_taxi.where("taxi_id IS NOT NULL")
-        .withColumn("place", F.row_number().over(Window.partitionBy(keys).orderBy("taxi_id")))
-        .where(F.col("place") <= min_taxis)
-        .groupBy(keys)
-        .agg(F.collect_list("taxi_id").alias("witnesses"))
+    hour, date = Window.partitionBy(_ROUTE_HOUR), Window.partitionBy(_ROUTE_DATE)
+    taxi_no = F.dense_rank().over(hour.orderBy(F.asc_nulls_last("witness")))
+    hour_taxis = F.expr("max(if(witness IS NULL, 0, taxi_no))").over(hour)
+    date_taxis = F.size(F.expr("collect_set(if(is_safe_hour, NULL, witness))").over(date))
+    level = F.when(F.col("is_safe_hour"), 1).when(_are_enough(date_taxis, min_taxis), 2)
+    coarsened = {
+        "pickup_place": F.expr("if(level < 3, pickup_zone, pickup_borough)"),
+        "dropoff_place": F.expr("if(level < 3, dropoff_zone, dropoff_borough)"),
+        "period_start": hour_start(F.col("pickup_date"), F.expr("if(level = 1, pickup_hour, 0)")),
+        "witness": F.expr("if(level < 3, NULL, witness)"),
+    }
+    flows = (
+        groups.repartition(*_ROUTE_DATE)
+        .withColumn("taxi_no", taxi_no)
+        .withColumn("is_safe_hour", _are_enough(hour_taxis, min_taxis))
+        .withColumn("level", level.otherwise(3))
+        .withColumns(coarsened)
     )
-    return checkpoint(tallies.tally(by_taxi, *keys).join(witnesses, keys, "left"))
+    totals = tallies.tally(flows, *_ROUTE_DATE, *_FLOW_KEYS, "witness")
+    return totals.drop(*_ROUTE_DATE, "distance_sum")
+
+
+def _are_enough(taxis: Column, min_taxis: int) -> Column:
+    """Whether so many taxis allow a release. A group without any is never released."""
+    return taxis >= max(min_taxis, 1)

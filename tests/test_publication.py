@@ -2,9 +2,23 @@
 
 import json
 
+import pytest
+
+from kerbside.operators import geocoding, privacy
 from kerbside.plans import publication
+from kerbside.plans.inputs import TripData
 from kerbside.sources.schemas import PICKUP_TIME
-from tests.support import assert_rows, at, cell_number, csv_lines, file_lines, trip, write_inputs
+from kerbside.workspace import checkpoint
+from tests.support import (
+    assert_rows,
+    at,
+    cell_number,
+    csv_lines,
+    file_lines,
+    listing,
+    trip,
+    write_inputs,
+)
 
 
 def test_every_kind_of_correction_reaches_the_second_edition(spark, tmp_path):
@@ -48,3 +62,57 @@ def test_groups_are_coarsened_until_they_stand_for_five_taxis(spark, tmp_path):
         ],
     )
     assert json.loads((tmp_path / "withheld_flows.json").read_text()) == {"trips": 50}
+
+
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_a_taxi_counts_once_across_partitions_hours_and_boroughs(spark, tmp_path, partitions):
+    lookup = [listing(1, "A"), listing(2, "B"), listing(3, "A", "North"), listing(4, "D", "South")]
+    trips = [trip(taxi, start=1 + taxi % 2 * 2) for taxi in range(5)] * 3
+    trips += [trip(taxi, f"2015-01-20 0{hour}:00") for taxi in range(4) for hour in range(3)]
+    trips += [trip(taxi, start=start, end=4) for taxi in (1, 2, 3, 4, None) for start in (1, 3)] * 3
+    data = TripData(spark, write_inputs(tmp_path, trips=trips, zone_cells=lookup))
+    flows, withheld = privacy.anonymous_flows(data.reportable().repartition(partitions))
+    assert_rows(flows, [(1, "A", "B", at("2015-01-20 12:00"), 15, 10.0)])
+    assert withheld == 12 + 30
+
+
+def test_a_trip_without_a_place_or_time_never_counts_as_a_taxi(spark, tmp_path):
+    lookup = [listing(1, "A"), listing(2, "B"), listing(3, "B", None), listing(4, None)]
+    trips = [trip(taxi, end=end) for taxi in range(5) for end in (2, 3, 4)]
+    trips += [trip(taxi, "2015-01-21 08:00", end=3) for taxi in range(5)]
+    trips += [trip(taxi, time=None) for taxi in range(5)]
+    data = TripData(spark, write_inputs(tmp_path, trips=trips, zone_cells=lookup))
+    flows, withheld = privacy.anonymous_flows(geocoding.geocode(data.trips, data.zone_cells))
+    assert_rows(flows, [(1, "A", "B", at("2015-01-20 12:00"), 10, 10.0)])
+    assert withheld == 15
+
+
+@pytest.mark.parametrize("min_taxis, released", [(0, 0), (1, 2), (2, 2), (3, 0)])
+def test_the_least_number_of_taxis_can_be_chosen(spark, tmp_path, min_taxis, released):
+    data = TripData(spark, write_inputs(tmp_path, trips=[trip(1), trip(2), trip(None, end=3)]))
+    flows, withheld = privacy.anonymous_flows(data.reportable(), min_taxis)
+    assert sum(flow.number_of_trips for flow in flows.collect()) == released
+    assert withheld == 3 - released
+
+
+def test_a_busy_route_shrinks_to_a_few_rows_before_it_is_gathered(spark, tmp_path):
+    data = TripData(spark, write_inputs(tmp_path, trips=map(trip, [*range(500), *[0, None] * 250])))
+    groups = privacy._finest_groups(data.reportable().repartition(4), 5).collect()
+    assert len(groups) == 4 * 5
+    assert sum(group.tallied_trips or 0 for group in groups) == 1000
+
+
+def test_the_zone_levels_share_one_shuffle(spark, odd_data, configure, monkeypatch, capsys):
+    def explain_and_checkpoint(rows):
+        rows.explain()
+        return checkpoint(rows)
+
+    monkeypatch.setattr(privacy, "checkpoint", explain_and_checkpoint)
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    flows, _ = privacy.anonymous_flows(TripData(spark, odd_data).reportable())
+    flows.explain()
+    plans = capsys.readouterr().out
+    # One to tally the trips, one by route and date, and two to count the taxis of the boroughs.
+    assert plans.count("- Exchange ") == 4
+    assert "SortMergeJoin" not in plans
+    assert "distance_sum" not in plans
