@@ -48,17 +48,18 @@ def tables_equal(left: DataFrame, right: DataFrame) -> bool:
 def unseen_trips(batch: DataFrame, earlier: DataFrame, sizes: Mapping[int, int]) -> DataFrame:
     """The distinct rows of ``batch`` that are not among the ``earlier`` trips.
 
-    Both number their pickup hours as ``hour_no``, and ``sizes`` counts the batch's rows by it. The
-    earlier trips may far outnumber the batch, so they are narrowed down before anything is
-    shuffled: to the batch's hours, and to the very times in as many of those as a broadcast allows.
-    The hours with the fewest rows go first, so a late trip never brings a whole hour with it.
+    Both number their pickup hours as ``hour_no``, and ``sizes`` counts the batch's rows in every
+    hour that may have earlier trips. Those may far outnumber the batch, so a single scan narrows
+    them down before anything is shuffled: to these hours, and to the very times in as many of them
+    as a broadcast allows. The hours with the fewest rows go first, so a late trip never brings a
+    whole hour with it.
     """
     hours, most_rows = sorted(sizes, key=sizes.get), broadcast_rows(batch.select(PICKUP_TIME))
     sparse = sum(rows <= most_rows for rows in accumulate(map(sizes.get, hours)))
     is_sparse, is_busy = (is_among("hour_no", some) for some in (hours[:sparse], hours[sparse:]))
     times = F.broadcast(batch.where(is_sparse).select(PICKUP_TIME))
-    rivals = earlier.where(is_sparse).join(times, PICKUP_TIME, "left_semi")
-    rivals = rivals.unionByName(earlier.where(is_busy))
+    rivals = earlier.where(is_among("hour_no", hours))
+    rivals = rivals.where(is_busy | F.col(PICKUP_TIME).isin(times))
     copies = count_copies(rivals, batch, sides=("earlier", "batch"))
     return copies.where("earlier_copies = 0").select(batch.columns)
 

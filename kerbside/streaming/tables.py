@@ -51,10 +51,12 @@ def distinct_trips(cleaned: DataFrame, folder: str) -> LiveTable:
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             hours = batch.groupBy("pickup_date", "hour_no").count().collect()
-            days = {f"{path}/pickup_date={day}" for day, _, _ in hours}
-            earlier = stored(*(day for day in days if filesystem.exists(spark, day)))
+            folders = {day: f"{path}/pickup_date={day}" for day, _, _ in hours}
+            stored_days = {day for day in folders if filesystem.exists(spark, folders[day])}
+            earlier = stored(*(folders[day] for day in stored_days))
             earlier = earlier.where(F.col("batch") < batch_id).drop("batch")
-            sizes = {hour: size for _, hour, size in hours}
+            # A trip on a new date can't have come before, so it isn't looked up.
+            sizes = {hour: size for day, hour, size in hours if day in stored_days}
             (
                 comparison.unseen_trips(batch, earlier, sizes)
                 .hint("rebalance", "pickup_date")

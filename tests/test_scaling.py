@@ -11,6 +11,7 @@ from kerbside.operators import cell_graph, cleaning, comparison, fleet, insights
 from kerbside.plans.catalog import all_jobs
 from kerbside.plans.inputs import TripData
 from kerbside.sinks.daily_table import DailyTripTable
+from kerbside.sources.schemas import CORE_COLUMNS, PICKUP_TIME
 from tests.support import assert_rows, cell, data_files, trip, write_inputs, write_table
 
 
@@ -97,6 +98,25 @@ def test_a_long_erasure_list_is_joined_once_and_after_all_filters(
     assert tasks.agg(F.max("count")).first()[0] < 400
 
 
+def test_earlier_trips_are_scanned_once_for_sparse_and_busy_hours(
+    spark, tmp_path, configure, plan_of
+):
+    copies = [trip(time="2015-01-20 03:00"), trip(1), trip(2)]
+    folder = write_inputs(tmp_path, trips=copies, resent_trips=[*copies, trip(3)])
+    earlier, batch = (
+        trips.select(*CORE_COLUMNS, F.hour(PICKUP_TIME).alias("hour_no"))
+        for trips in TripData(spark, folder).tables("trips", "resent_trips")
+    )
+    configure(joins.BROADCAST_LIMIT_SETTING, "100")
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    unseen = comparison.unseen_trips(workspace.checkpoint(batch), earlier, {3: 1, 12: 3})
+
+    plan = plan_of(unseen)
+    assert len(re.findall(r"\(\d+\) Scan parquet", plan)) == 1
+    assert "BroadcastHashJoin" in plan
+    assert_rows(unseen.select("taxi_id"), [(3,)])
+
+
 def test_taxis_per_zone_get_room_for_all_sketches_in_any_session(spark, odd_data):
     plain = spark.newSession()
     plain.conf.unset(sketches.SKETCHES_PER_TASK_SETTING)

@@ -7,6 +7,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from kerbside.operators import comparison, joins
 from kerbside.plans import sql, streams
 from kerbside.plans.catalog import all_jobs
 from kerbside.sinks.layered import LayeredTable
@@ -198,6 +199,35 @@ def test_a_batch_opens_only_the_dates_of_its_own_trips(deliver, tmp_path):
     assert found.count() == 4
 
 
+def test_only_trips_on_stored_dates_are_looked_up(deliver, monkeypatch):
+    unseen_trips, looked_up = comparison.unseen_trips, []
+
+    def note_sizes(batch, earlier, sizes):
+        looked_up.append(sum(sizes.values()))
+        return unseen_trips(batch, earlier, sizes)
+
+    monkeypatch.setattr(comparison, "unseen_trips", note_sizes)
+    deliver(streams.stream_distinct_trips, trips=[trip(1), trip(2)])
+    next_day = [trip(taxi, "2015-01-21 08:00") for taxi in (1, 1, 2)]
+    assert deliver(streams.stream_distinct_trips, trips=[trip(1), *next_day]).count() == 4
+    assert looked_up == [0, 1]
+
+
+@pytest.mark.parametrize("limit", [0, 400, 10_000], ids=["no hour", "one hour", "all hours"])
+def test_copies_with_nulls_are_suppressed_whichever_hours_are_broadcast(deliver, configure, limit):
+    configure(joins.BROADCAST_LIMIT_SETTING, str(limit))
+    quiet = [trip(None, "2015-01-20 03:00", fare=None, start=None, end=None)]
+    busy = [trip(1), trip(None), trip(2, fare=None), trip(3, start=""), trip(4, time=None)]
+    new = [trip(5, "2015-01-20 03:00"), trip(6), trip(None, "2015-01-21 03:00", fare=7.0)]
+    deliver(streams.stream_distinct_trips, trips=(quiet + busy) * 2)
+    deliver(streams.stream_distinct_trips, trips=[])
+    found = deliver(streams.stream_distinct_trips, trips=(quiet + busy + new) * 2)
+    assert_rows(
+        found.select("taxi_id", "fare_amount"),
+        [(None, None), (2, None), (None, 7.0), *((taxi, 10.0) for taxi in (None, 1, 3, 5, 6))],
+    )
+
+
 @pytest.mark.parametrize("is_stopped", [False, True], ids=["at once", "after a stop"])
 def test_a_request_leaves_no_fare_of_its_taxi_in_any_file(deliver, tmp_path, is_stopped):
     job = streams.stream_erasure_requests
